@@ -8,6 +8,7 @@ is read once.
 from __future__ import annotations
 
 import json
+import math
 import re
 import sys
 from collections.abc import Callable
@@ -104,3 +105,13 @@ def members(document: Column | str) -> Column:
     member = pa.struct([("tag_key", pa.string()), ("tag_value", pa.string()), ("is_number", pa.bool_())])
     spark_type = "array<struct<tag_key: string, tag_value: string, is_number: boolean>>"
     return _per_document(document_members, pa.list_(member), spark_type)(document)
+
+
+def log_numbers(parsed_members: Column | str) -> Column:
+    """Of a document's ``members``, the positive numbers as an array of (``tag_key``, natural ``log_value``)."""
+
+    def logged(member: Column) -> Column:
+        log_value = F.ln(F.when(member.is_number, member.tag_value).try_cast("double"))
+        return F.struct(member.tag_key.alias("tag_key"), log_value.alias("log_value"))
+
+    return F.filter(F.transform(parsed_members, logged), lambda number: number.log_value < math.inf)

@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.times import date_of_key
+from tallyhouse.functions.times import date_of_key, month_start
 from tallyhouse.lazy import Tables
 from tallyhouse.model.warehouse import FACTS
 from tallyhouse.warehouse.accounts import named_accounts
 
 
 def dated(warehouse: Tables, fact: str) -> DataFrame:
-    """A fact with its ``full_date``."""
-    return warehouse[fact].withColumn("full_date", date_of_key())
+    """A fact with its ``full_date`` and the first day of its ``month``."""
+    return warehouse[fact].withColumns({"full_date": date_of_key(), "month": month_start(date_of_key())})
 
 
 def workloads_with_solver(warehouse: Tables) -> DataFrame:
