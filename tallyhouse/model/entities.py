@@ -6,6 +6,7 @@ drift apart. Conditions are Spark SQL over the feed's columns.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from tallyhouse.model.codes import LOOKUPS
@@ -201,3 +202,12 @@ TRIMMED_COLUMNS = ("email", "buyer_email", "provider_email", "user_email", "node
 def entities_of(feed: str) -> list[Entity]:
     """The kinds of line that a feed holds."""
     return [entity for entity in ENTITIES if entity.feed == feed]
+
+
+def with_parents(entities: Iterable[Entity]) -> set[Entity]:
+    """The given entities and all that they require, directly or through others."""
+    found = set(entities)
+    for parent in reversed(PARENTS):
+        if any(entity.parent and entity.parent.parent == parent.name for entity in found):
+            found.add(parent)
+    return found

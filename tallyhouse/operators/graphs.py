@@ -1,4 +1,4 @@
-"""Connected components and PageRank as sequences of joins and aggregates.
+"""Connected components, communities and PageRank as sequences of joins and aggregates.
 
 Every iteration ends in the shared folder, so plans stay short and a lost executor costs one step.
 """
@@ -44,6 +44,37 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
+def bipartite_communities(edges: DataFrame, left: str, right: str, iterations: int) -> DataFrame:
+    """Each ``left`` vertex of the distinct edges (``left``, ``right``, ``weight``) with its ``degree`` and ``community``.
+
+    Every right vertex starts as a community of its own. Then the two sides take turns to join the
+    community that has the most weight among their neighbours. A neighbour's vote shrinks with the root
+    of its own total weight, so that a hub does not pull everything together.
+    """
+
+    def vote(voters: DataFrame, voter: str, listener: str) -> DataFrame:
+        tallies = (
+            lookup(edges, voters, voter)
+            .groupBy(listener, "community")
+            .agg(
+                F.expr("round(sum(weight / sqrt(strength)), 9) AS support"),
+                F.expr("sum(weight) AS strength"),
+                F.expr("count(*) AS degree"),
+            )
+        )
+        return tallies.groupBy(listener).agg(
+            F.expr("min_by(community, struct(-support, community)) AS community"),
+            F.expr("sum(strength) AS strength"),
+            F.expr("sum(degree) AS degree"),
+        )
+
+    alone = edges.groupBy(right).agg(F.expr(f"{right} AS community"), F.expr("sum(weight) AS strength"))
+    communities = materialize(vote(alone, right, left))
+    for _ in range(iterations):
+        communities = materialize(vote(vote(communities, left, right), right, left))
+    return communities.drop("strength")
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``vertex`` and ``score`` for the distinct edges (``source``, ``target``, positive ``weight``).
 

@@ -46,9 +46,9 @@ class Changes:
             counts[action] += count
         return counts
 
-    def partitions(self, action: str) -> set[int]:
-        """The partitions that hold rows with ``action``."""
-        return {partition for partition, found, _ in self._tally if found == action}
+    def partitions(self, *actions: str) -> set[int]:
+        """The partitions that hold rows with any of the ``actions``."""
+        return {partition for partition, action, _ in self._tally if action in actions}
 
     def label(self, rows: DataFrame, otherwise: str) -> DataFrame:
         """Rows of the table with the ``action`` of their key, or ``otherwise`` if the write was not given it."""
@@ -65,24 +65,45 @@ def classify(table: Table, stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return table.conform(incoming).join(known, list(table.key), "left").selectExpr(*columns, f"{action} AS action")
 
 
-def upsert(batch: Batch, name: str, incoming: DataFrame, within: Collection[int] | None = None) -> Changes:
-    """Insert new keys and overwrite the stored rows that differ; delete nothing.
+def upsert(
+    batch: Batch, name: str, incoming: DataFrame, within: Collection[int] | None = None, delete_where: str = "false"
+) -> Changes:
+    """Insert new keys and overwrite the stored rows that differ.
 
     ``within`` names the only partitions in which the incoming keys can be stored, if that is known.
+    An incoming row that meets ``delete_where`` removes its key instead; nothing else is deleted.
     """
     if batch.is_blank(name):
-        return _fill(batch, name, incoming)
+        return _fill(batch, name, incoming.where(f"NOT ({delete_where})"))
     table = batch.layer.tables[name]
-    changes = Changes(table, materialize(classify(table, batch.read(name, within), incoming)))
-    rewritten = changes.partitions(UPDATED)
+    classified = classify(table, batch.read(name, within), incoming)
+    action = F.expr(f"if({delete_where}, '{DELETED}', action)")
+    changes = Changes(table, materialize(classified.withColumn("action", action)))
+    rewritten = changes.partitions(UPDATED, DELETED)
     if rewritten or changes.counts[INSERTED]:
-        superseded = changes.rows.where(f"action = '{UPDATED}'").select(*table.key)
+        superseded = changes.rows.where(f"action IN ('{UPDATED}', '{DELETED}')")
         untouched = batch.read(name, rewritten).join(superseded, list(table.key), "left_anti")
-        changed = changes.rows.where(f"action != '{UNCHANGED}'").drop("action")
+        changed = changes.rows.where(f"action IN ('{INSERTED}', '{UPDATED}')").drop("action")
         batch.write(name, changed.unionByName(untouched), replacing=rewritten)
     return changes
 
 
+def accumulate(
+    batch: Batch, name: str, parts: DataFrame, combine: Callable[[DataFrame], DataFrame], delete_where: str = "false"
+) -> Changes:
+    """Fold ``parts``, which may repeat keys, into the stored rows of their keys.
+
+    ``combine`` reduces rows of the table to one per key, and must not mind doing so in stages.
+    """
+    if batch.is_blank(name):
+        return upsert(batch, name, combine(parts), delete_where=delete_where)
+    table = batch.layer.tables[name]
+    arrived = materialize(table.conform(combine(parts)))
+    within = partitions_of(arrived, table.partition) if table.partition in table.key else None
+    stored = batch.read(name, within).join(arrived, list(table.key), "left_semi")
+    return upsert(batch, name, combine(arrived.unionByName(stored)), within, delete_where)
+
+
 def mirror(batch: Batch, name: str, incoming: DataFrame) -> Changes:
     """Make a table equal ``incoming``, deleting the keys that it lacks. Partitions that are equal stay unwritten."""
     if batch.is_blank(name):
@@ -90,7 +111,7 @@ def mirror(batch: Batch, name: str, incoming: DataFrame) -> Changes:
     table, stored = batch.layer.tables[name], batch[name]
     changes = Changes(table, materialize(classify(table, stored, incoming)))
     gone = stored.join(changes.rows, list(table.key), "left_anti").withColumn("action", F.lit(DELETED))
-    differing = changes.partitions(INSERTED) | changes.partitions(UPDATED) | Changes(table, gone).partitions(DELETED)
+    differing = changes.partitions(INSERTED, UPDATED) | Changes(table, gone).partitions(DELETED)
     replace_partitions(batch, name, changes.rows, differing)
     return changes
 

@@ -10,31 +10,19 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import from_micros, instant
-from tallyhouse.lazy import Lazy, Tables
+from tallyhouse.lazy import Tables
 from tallyhouse.model.store import OPERATIONAL_TABLES
 from tallyhouse.model.table import COUNT, TEXT, TIME, Table
 from tallyhouse.operators.merge import INSERTED, UPDATED
-from tallyhouse.operators.rows import row_counts, union_all
+from tallyhouse.operators.rows import row_counts
 from tallyhouse.sources.layer import Batch, Guard, Layer
 from tallyhouse.store.load import merge_feeds, open_store
-from tallyhouse.store.records import split_records
+from tallyhouse.store.records import starting_store
 
 _JOURNAL = Table("journal", dict(batch_ts=TIME, table_name=TEXT, inserted=COUNT, updated=COUNT, row_count=COUNT))
 
 
-def split_deliveries(feeds: Tables) -> dict[datetime, Tables]:
-    """Staged feeds by delivery, that is by ``batch_ts``."""
-    times = union_all(lines.selectExpr("unix_micros(batch_ts) AS micros") for lines in feeds.values()).distinct()
-
-    def delivery(moment: datetime) -> Tables:
-        return Lazy(feeds, lambda name: feeds[name].where(F.col("batch_ts") == instant(moment)))
-
-    return {moment: delivery(moment) for moment in (from_micros(row.micros) for row in times.collect())}
-
-
 def catch_up(
     spark: SparkSession,
     deliveries: Mapping[datetime, Tables],
@@ -49,7 +37,7 @@ def catch_up(
     later delivery is rejected and not tried again.
     """
     store = open_store(spark, store_dir, guard)
-    initial = None if initial_records is None else split_records(initial_records)
+    initial = None if initial_records is None else starting_store(initial_records)
     pending = sorted(deliveries.keys() - _journal(store).keys())
     for moment in pending:
         batch = store.begin(initial)

@@ -17,46 +17,17 @@ from tallyhouse.model.store import OPERATIONAL_TABLES
 from tallyhouse.model.warehouse import FACTS, REPORTING_TABLES
 from tallyhouse.operators.rows import row_counts
 from tallyhouse.plans import summaries
-from tallyhouse.plans.deliveries import catch_up, delivery_journal, split_deliveries
+from tallyhouse.plans.deliveries import catch_up, delivery_journal
 from tallyhouse.plans.drills import RunStopped, stop_after
-from tallyhouse.plans.runs import Load, Run, load_store, load_warehouse, run_all
+from tallyhouse.plans.rehearsal import Rehearsal
+from tallyhouse.plans.runs import load_warehouse
 from tallyhouse.session import new_workspace
-from tallyhouse.sources.csv_feeds import write_feeds
 from tallyhouse.sources.data_folder import EXPORT_TIME, REFRESH_TIME, read_feeds, read_history, read_records
-from tallyhouse.warehouse.load import open_warehouse, starting_tables
-
-
-class Rehearsal:
-    """The inputs of a data folder and a new workspace with a feed, a store and a warehouse folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        workspace = new_workspace(spark, "rehearsal")
-        self.spark = spark
-        self.data_dir = data_dir
-        self.feed_dir = f"{workspace}/feeds"
-        self.store_dir = f"{workspace}/store"
-        self.warehouse_dir = f"{workspace}/warehouse"
-        self.records = read_records(spark, data_dir)
-
-    def deliver_feeds(self) -> Rehearsal:
-        """Write the staged feeds as CSV files into the feed folder."""
-        write_feeds(self.spark, read_feeds(self.spark, self.data_dir), self.feed_dir)
-        return self
-
-    def load_store(self) -> Load:
-        """Load the delivered feeds into the store."""
-        return load_store(self.spark, self.feed_dir, self.store_dir, initial_records=self.records)
-
-    def build_warehouse(self, batch_time: datetime) -> Load:
-        """Load the warehouse from the folder's own records."""
-        history = read_history(self.spark, self.data_dir)
-        return load_warehouse(self.spark, self.data_dir, self.warehouse_dir, batch_time, initial_history=history)
-
-    def run_all(self, batch_time: datetime) -> Run:
-        """Take the delivered feeds through store and warehouse to the views."""
-        history = read_history(self.spark, self.data_dir)
-        folders = (self.feed_dir, self.store_dir, self.warehouse_dir)
-        return run_all(self.spark, *folders, batch_time, initial_records=self.records, initial_history=history)
+from tallyhouse.sources.deliveries import staged_deliveries
+from tallyhouse.store.load import merge_feeds, open_store
+from tallyhouse.store.records import starting_store
+from tallyhouse.warehouse.load import open_warehouse, starting_warehouse
+from tallyhouse.warehouse.snapshot import export_extracts
 
 
 def load_operational_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +66,7 @@ def rerun_changes_nothing(spark: SparkSession, data_dir: str, batch_time: dateti
 
 def load_deliveries_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries one by one, stop within the last, start again, and return the store's journal."""
-    deliveries = split_deliveries(read_feeds(spark, data_dir))
+    deliveries = staged_deliveries(read_feeds(spark, data_dir))
     store_dir, records = new_workspace(spark, "store"), read_records(spark, data_dir)
     with suppress(RunStopped):
         guard = stop_after(2, OPERATIONAL_TABLES, version=len(deliveries))
@@ -108,7 +79,7 @@ def resume_warehouse_after_stop(spark: SparkSession, data_dir: str, batch_time:
     """Stop a warehouse load after its first fact and start it again; count what readers see at each moment."""
     warehouse_dir = new_workspace(spark, "warehouse")
     warehouse = open_warehouse(spark, warehouse_dir)
-    before = warehouse.begin(starting_tables(read_history(spark, data_dir))).publish()
+    before = warehouse.begin(starting_warehouse(read_history(spark, data_dir))).publish()
     with suppress(RunStopped):
         load_warehouse(spark, data_dir, warehouse_dir, batch_time, guard=stop_after(1, FACTS))
     while_stopped = warehouse.snapshot()
@@ -118,3 +89,24 @@ def resume_warehouse_after_stop(spark: SparkSession, data_dir: str, batch_time:
         .join(row_counts(while_stopped, REPORTING_TABLES, "rows_while_stopped"), "table_name")
         .join(row_counts(after, REPORTING_TABLES, "rows_after"), "table_name")
     )
+
+
+def snapshot_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the five extracts while a load changes the store, and count the rows of each.
+
+    All of them show ``store_version``, although the store has reached ``latest_version`` by the end.
+    """
+    workspace = new_workspace(spark, "snapshot")
+    store = open_store(spark, f"{workspace}/store")
+    pinned = store.begin(starting_store(read_records(spark, data_dir))).publish()
+    extracts, latest = together(
+        spark,
+        lambda: export_extracts(pinned, f"{workspace}/extracts"),
+        lambda: merge_feeds(store.begin(), read_feeds(spark, data_dir)).publish(),
+    )
+    return row_counts(extracts, list(extracts)).selectExpr(
+        "table_name AS extract_name",
+        "row_count",
+        f"{extracts.notes['store_version']} AS store_version",
+        f"{latest.version} AS latest_version",
+    )

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.quality import consistency, feeds
-from tallyhouse.sources.data_folder import read_feeds, read_history, read_records
+from tallyhouse.plans.rehearsal import Rehearsal
+from tallyhouse.quality import consistency, constraints, feeds
+from tallyhouse.sources.data_folder import EXPORT_TIME, read_feeds, read_history, read_records
 from tallyhouse.sources.layer import save_table
-from tallyhouse.store.load import read_store
+from tallyhouse.store.load import open_store, read_store
+from tallyhouse.store.records import split_records
+from tallyhouse.warehouse.load import open_warehouse
 
 
 def check_key_conflicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,3 +55,20 @@ def check_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_tasks_against_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find tasks whose status or billed total disagrees with their jobs."""
     return consistency.tasks_at_odds_with_jobs(read_store(spark, data_dir))
+
+
+def check_store_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows that break a key, a required value, a code list, a range or a link."""
+    snapshot = open_store(spark, data_dir).snapshot()
+    return constraints.audit_store(snapshot if snapshot.version else split_records(read_records(spark, data_dir)))
+
+
+def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the warehouse rows that repeat a key, lack a value or miss their dimension.
+
+    Given a data folder in place of a published warehouse, this first loads one from it.
+    """
+    warehouse = open_warehouse(spark, data_dir).snapshot()
+    if not warehouse.version:
+        warehouse = Rehearsal(spark, data_dir).build_warehouse(EXPORT_TIME).published
+    return constraints.audit_warehouse(warehouse)

@@ -21,6 +21,7 @@ from tallyhouse.session import materialize
 from tallyhouse.sources.files import Folder
 
 RECORDS_PER_FILE = 1_000_000
+FILES_PER_BATCH = 10_000
 
 _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8", "timeZone": "UTC"}
 _WRITE_OPTIONS = {
@@ -47,6 +48,12 @@ def write_feeds(spark: SparkSession, feeds: Tables, feed_dir: str) -> None:
     side_by_side(spark, feeds, lambda name: write_feed(FEEDS[name].conform(feeds[name]), f"{feed_dir}/{name}"))
 
 
+def land_deliveries(lines: DataFrame, path: str) -> None:
+    """Add lines as CSV files to a folder that a stream may be watching, with a subfolder for each delivery."""
+    filed = lines.withColumn("delivery", F.unix_micros("batch_ts"))
+    filed.write.options(**_WRITE_OPTIONS).partitionBy("delivery").csv(path, mode="append")
+
+
 def read_feed(spark: SparkSession, feed: Table, path: str) -> DataFrame:
     """The lines of a feed's files. Reading fails at a record that does not fit the schema."""
     return spark.read.schema(feed.schema).options(**_READ_OPTIONS, mode="FAILFAST").csv(path)
@@ -106,7 +113,7 @@ def read_damaged_feed(spark: SparkSession, feed: Table, path: str) -> DataFrame:
     return materialize(records.withColumn("verdict", verdict))
 
 
-def watch_feed(spark: SparkSession, feed: Table, path: str, files_per_batch: int = 10_000) -> DataFrame:
+def watch_feed(spark: SparkSession, feed: Table, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the lines in the CSV files that land under ``path``."""
     reader = spark.readStream.schema(feed.schema).options(**_READ_OPTIONS, mode="FAILFAST")
     return reader.option("maxFilesPerTrigger", files_per_batch).csv(path)

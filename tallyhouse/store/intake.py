@@ -6,7 +6,7 @@ users are settled before nodes and tasks, those before jobs, and jobs before the
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import empty_to_null
 from tallyhouse.lazy import Lazy, Tables
 from tallyhouse.model.entities import (
-    EVENTS,
+    ENTITIES,
     JOBS,
     LOGS,
     METRICS,
@@ -27,6 +27,7 @@ from tallyhouse.model.entities import (
     VALIDATION_STATUS,
     Entity,
     entities_of,
+    with_parents,
 )
 from tallyhouse.model.feeds import ARRIVAL, FEEDS, JOB_COSTS, USAGES
 from tallyhouse.model.store import DETAIL_TABLES, IDENTITIES, OPERATIONAL_TABLES
@@ -57,7 +58,7 @@ class Intake:
 
     Each step runs on first use and only once, so tables may be asked for in any order and from
     several threads. ``next_ids`` says where the previous load stopped numbering each kind of record.
-    ``events`` limits the event feed to some of its record types.
+    ``scope`` limits the work to some kinds of line and the parents that they require.
 
     ``screened`` holds the judged lines by feed, and ``known_ids`` the natural key and id of every
     stored or accepted record by kind.
@@ -68,11 +69,11 @@ class Intake:
         feeds: Tables,
         stored: Tables,
         next_ids: Mapping[str, int] | None = None,
-        events: Collection[Entity] = EVENTS,
+        scope: Iterable[Entity] = ENTITIES,
     ) -> None:
         self._feeds = feeds
         self._stored = stored
-        self._left_out = [event for event in EVENTS if event not in events]
+        self._scope = with_parents(scope)
         self._first_ids = dict(next_ids or {})
         self._numbered: dict[str, DataFrame] = {}
         self._winners = Lazy.of(
@@ -94,7 +95,8 @@ class Intake:
             return table_rows(table, self._logs())
         winners = self._winners[RECORD_OF_TABLE[table]]
         if table == "jobs":
-            winners = winners.join(self.known_ids["nodes"], "node_code", "left")
+            no_nodes = OPERATIONAL_TABLES["nodes"].of(winners.sparkSession).select("node_code", "node_id")
+            winners = winners.join(self.known_ids["nodes"] if NODES in self._scope else no_nodes, "node_code", "left")
         return table_rows(table, winners)
 
     def next_ids(self) -> dict[str, int]:
@@ -110,10 +112,10 @@ class Intake:
     def _screen(self, feed: str) -> DataFrame:
         lines, entities = self._feeds[feed], []
         for entity in entities_of(feed):
-            if entity in self._left_out:
-                lines = lines.where(f"NOT ({entity.selects})")
-            else:
+            if entity in self._scope:
                 entities.append(entity)
+            else:
+                lines = lines.where(f"NOT ({entity.selects})")
         return materialize(screen(lines, entities, self.known_ids))
 
     def _accepted(self, *entities: Entity) -> DataFrame:
@@ -173,13 +175,22 @@ class Intake:
     def _with_ids(self, record: str, winners: DataFrame) -> DataFrame:
         identity = IDENTITIES[record]
         if record not in self._first_ids:
-            self._first_ids[record] = _first_unused_id(self._stored, record)
+            self._first_ids[record] = self._first_unused_id(record)
         matched = winners.join(_stored_ids(self._stored, record), list(identity.natural_key), "left")
         flagged = matched.selectExpr("*", f"{identity.column} IS NULL AS is_new")
         numbered = assign_ids(flagged, identity.column, identity.natural_key, self._first_ids[record])
         self._numbered[record] = materialize(numbered)
         return self._numbered[record]
 
+    def _first_unused_id(self, record: str) -> int:
+        """An id beyond those that any table holds, so that a new record never adopts another's orphans."""
+        held = union_all(
+            self._stored[table].selectExpr(f"{column} AS id")
+            for table, column in IDENTITIES[record].held_in
+            if ENTITY_OF_TABLE[table] in self._scope
+        )
+        return first_free_id(held, "id")
+
     def _stored_and_new_ids(self, record: str) -> DataFrame:
         stored = _stored_ids(self._stored, record)
         return stored.union(self._winners[record].where("is_new").select(*stored.columns))
@@ -189,9 +200,3 @@ def _stored_ids(stored: Tables, record: str) -> DataFrame:
     identity = IDENTITIES[record]
     rows = fold_tables(stored)[record] if record == "ledger" else stored[record]
     return rows.select(*identity.natural_key, identity.column)
-
-
-def _first_unused_id(stored: Tables, record: str) -> int:
-    """An id beyond those that any table holds, so that a new record never adopts another's orphans."""
-    held = union_all(stored[table].selectExpr(f"{column} AS id") for table, column in IDENTITIES[record].held_in)
-    return first_free_id(held, "id")

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.functions.times import month_key
 from tallyhouse.lazy import Lazy, Tables, side_by_side
 from tallyhouse.model.codes import LOOKUPS
-from tallyhouse.model.entities import METRICS
+from tallyhouse.model.entities import METRICS, NODES
 from tallyhouse.model.store import OPERATIONAL_TABLES, QUARANTINE, STORE_TABLES
 from tallyhouse.operators.merge import Changes, insert_missing, partitions_of, upsert
 from tallyhouse.operators.rows import union_all
@@ -53,12 +53,13 @@ def merge_feeds(batch: Batch, feeds: Tables, only: Collection[str] | None = None
     """Screen the feeds, quarantine their faulty lines and upsert the others into the store's tables.
 
     All tables are worked on at once; each waits just for the ids of its parents. A whole load also
-    seeds the lookups that are absent. With ``only``, just those tables are written and just their
-    feeds quarantined; naming the quarantine alone screens all feeds and merges none.
+    seeds the lookups that are absent. A trial load, which is not for publishing, writes ``only`` some
+    tables and quarantines just their feeds; naming the quarantine alone screens all feeds and merges none.
     """
     tables = [name for name in OPERATIONAL_TABLES if only is None or name in only]
     entities = list(dict.fromkeys(ENTITY_OF_TABLE[name] for name in tables or OPERATIONAL_TABLES))
-    intake = Intake(feeds, Lazy(OPERATIONAL_TABLES, batch.before), batch.previous.notes.get("next_ids"), entities)
+    scope = [*entities, NODES] if "jobs" in tables else entities
+    intake = Intake(feeds, Lazy(OPERATIONAL_TABLES, batch.before), batch.previous.notes.get("next_ids"), scope)
 
     def write(name: str) -> Changes:
         if name in LOOKUPS:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.lazy import Lazy, Tables
-from tallyhouse.model.entities import EVENTS, Entity
+from tallyhouse.model.entities import ENTITIES, Entity
 from tallyhouse.model.store import OPERATIONAL_TABLES
 from tallyhouse.operators.merge import UNCHANGED, classify
 from tallyhouse.store.intake import Intake
@@ -17,12 +17,12 @@ from tallyhouse.store.records import fold_tables, split_records
 class Preview:
     """``records`` are the given ones after a load of ``feeds``; each is computed only if it is used.
 
-    ``events`` limits the event feed to some of its record types.
+    ``scope`` limits the work to some kinds of line and the parents that they require.
     """
 
-    def __init__(self, feeds: Tables, records: Tables, events: Collection[Entity] = EVENTS) -> None:
+    def __init__(self, feeds: Tables, records: Tables, scope: Iterable[Entity] = ENTITIES) -> None:
         self._stored = split_records(records)
-        self._intake = Intake(feeds, self._stored, events=events)
+        self._intake = Intake(feeds, self._stored, scope=scope)
         self.records = fold_tables(Lazy(OPERATIONAL_TABLES, self._merged))
 
     def changed_rows(self, table: str) -> DataFrame:

@@ -22,7 +22,7 @@ from tallyhouse.sources.data_folder import read_feeds, read_records
 from tallyhouse.sources.layer import Layer
 from tallyhouse.store.key_map import extend_key_map
 from tallyhouse.store.load import MergedFeeds, merge_feeds, open_store
-from tallyhouse.store.records import split_records
+from tallyhouse.store.records import split_records, starting_store
 from tallyhouse.store.routing import ROUTE_TABLES, route_lines, summarise_routes
 
 
@@ -132,7 +132,8 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trial_load(spark: SparkSession, data_dir: str, *tables: str) -> MergedFeeds:
-    batch = open_store(spark, new_workspace(spark, "store")).begin(split_records(read_records(spark, data_dir)))
+    start = starting_store if "jobs" in tables else split_records
+    batch = open_store(spark, new_workspace(spark, "store")).begin(start(read_records(spark, data_dir)))
     return merge_feeds(batch, read_feeds(spark, data_dir), only=tables)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,23 +34,23 @@ def table_rows(name: str, records: DataFrame) -> DataFrame:
 
 
 def split_records(records: Tables) -> Tables:
-    """Exported records as normalised tables, with their ids.
-
-    An export holds no log lines. A job's link to an unknown node is dropped, as it is in the feed.
-    """
+    """Records as normalised tables, with their ids. Records hold no log lines."""
 
     def split(name: str) -> DataFrame:
         if name not in RECORD_OF_TABLE:
             return OPERATIONAL_TABLES[name].of(records["jobs"].sparkSession)
-        rows = records[RECORD_OF_TABLE[name]]
-        if name == "jobs":
-            nodes = records["nodes"].select("node_id").distinct().selectExpr("node_id", "true AS node_known")
-            rows = lookup(rows, nodes, "node_id", "left").withColumn("node_id", F.expr("if(node_known, node_id, NULL)"))
-        return table_rows(name, rows)
+        return table_rows(name, records[RECORD_OF_TABLE[name]])
 
     return Lazy(OPERATIONAL_TABLES, split)
 
 
+def starting_store(records: Tables) -> Tables:
+    """What a new store holds ahead of its first load. A job's link to an unknown node is dropped, as in the feed."""
+    nodes = records["nodes"].select("node_id").distinct().selectExpr("node_id", "true AS node_known")
+    jobs = lookup(records["jobs"], nodes, "node_id", "left")
+    return split_records(ChainMap({"jobs": jobs.withColumn("node_id", F.expr("if(node_known, node_id, NULL)"))}, records))
+
+
 def fold_tables(tables: Tables) -> Tables:
     """Normalised tables, such as a snapshot of the store, as records."""
 

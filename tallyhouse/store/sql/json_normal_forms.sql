@@ -19,7 +19,7 @@ WITH RECURSIVE documents AS (
         ON t.doc_id = p.doc_id AND t.depth = p.depth + 1 AND t.place > p.place
     WHERE t.token NOT IN ('}', ']')
     QUALIFY p.token = '[' OR row_number() OVER (PARTITION BY t.doc_id, p.place ORDER BY t.place) % 2 = 0
-), siblings AS (
+), siblings AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY doc_id, parent ORDER BY strlen(member_key), member_key, place) AS turn
     FROM (FROM items QUALIFY member_key IS NULL OR place = max(place) OVER (PARTITION BY doc_id, parent, member_key))
 ), placed AS (

@@ -52,7 +52,7 @@ def read_warehouse(spark: SparkSession, folder: str) -> Tables:
     return snapshot if snapshot.version else derive_warehouse(read_records(spark, folder), read_history(spark, folder))
 
 
-def starting_tables(history: DataFrame) -> Tables:
+def starting_warehouse(history: DataFrame) -> Tables:
     """What a new warehouse holds ahead of its first load: an earlier history, its organizations and the seeds."""
     from_history = {_ACCOUNTS: accounts_from_history, "dim_organization": organizations}
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import tally, total
 from tallyhouse.lazy import Tables, together
-from tallyhouse.model.entities import METRICS, PAYOUTS, TRANSACTIONS
+from tallyhouse.model.entities import JOBS, METRICS, NODES, PAYOUTS, TRANSACTIONS
 from tallyhouse.model.store import LEDGER_TABLES
 from tallyhouse.model.warehouse import FACTS
 from tallyhouse.operators.merge import INSERTED, UNCHANGED, UPDATED, upsert
@@ -27,7 +27,7 @@ from tallyhouse.store.preview import Preview
 from tallyhouse.warehouse import extracts
 from tallyhouse.warehouse.accounts import account_emails, named_accounts, replay_accounts
 from tallyhouse.warehouse.facts import FACT_BUILDERS
-from tallyhouse.warehouse.load import merge_records, open_warehouse, read_warehouse, starting_tables
+from tallyhouse.warehouse.load import merge_records, open_warehouse, read_warehouse, starting_warehouse
 from tallyhouse.warehouse.reconciliation import source_fates, summarise_fates
 from tallyhouse.warehouse.restatement import restate_finance_dates, touched_dates
 from tallyhouse.warehouse.views import expose_view
@@ -35,6 +35,13 @@ from tallyhouse.warehouse.views import expose_view
 _STALE = "stale"
 _WORKLOAD_NK = "lower(hex(workload_sk)) AS workload_nk"
 
+# The kinds of feed line that can change each fact, besides their parents.
+_LINES_BEHIND = {
+    "fact_task_daily": (JOBS,),
+    "fact_job_execution_daily": (NODES, METRICS),
+    "fact_finance_daily": (TRANSACTIONS, PAYOUTS),
+}
+
 
 def extract_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with the name, role and organization that the account history tracks."""
@@ -182,7 +189,7 @@ def fact_finance_replace_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finance fact after restating just the dates that late or corrected entries touch."""
     derived, name = read_warehouse(spark, data_dir), "fact_finance_daily"
     records = read_records(spark, data_dir)
-    preview = Preview(read_feeds(spark, data_dir), records, events=[TRANSACTIONS, PAYOUTS])
+    preview = Preview(read_feeds(spark, data_dir), records, _LINES_BEHIND[name])
 
     def find_dates() -> set[int]:
         changed = union_all(preview.changed_rows(table) for table in LEDGER_TABLES)
@@ -218,7 +225,7 @@ def view_finance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_dimensions(spark: SparkSession, data_dir: str, *names: str, batch_time: datetime = EXPORT_TIME) -> Snapshot:
-    start = starting_tables(read_history(spark, data_dir))
+    start = starting_warehouse(read_history(spark, data_dir))
     initial = {name: start[name] for name in names if name in start}
     batch = open_warehouse(spark, new_workspace(spark, "warehouse")).begin(initial)
     merge_records(batch, read_records(spark, data_dir), batch_time, only=names)
@@ -235,7 +242,7 @@ def _upsert_after_load(spark: SparkSession, data_dir: str, derived: Tables, name
     """The stored fact, with actions, after the rows of the loaded store were upserted into those of the export."""
 
     def rebuild() -> DataFrame:
-        preview = Preview(read_feeds(spark, data_dir), read_records(spark, data_dir), events=[METRICS])
+        preview = Preview(read_feeds(spark, data_dir), read_records(spark, data_dir), _LINES_BEHIND[name])
         return FACT_BUILDERS[name](preview.records, derived["dim_user_account"])
 
     published, rebuilt = together(spark, lambda: _write_fact(spark, derived, name), rebuild)
