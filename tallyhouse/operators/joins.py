@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import materialize
 
-BROADCAST_ROWS = 100_000
+BROADCAST_ROWS = 500_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,18 +17,20 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
 
     Adaptive execution splits a skewed join partition only if both sides come straight from a
     shuffle. A side that was just aggregated or joined by the same key would skip its shuffle and
-    pin the hot key to one task. Joining on a hash of the key as well gives both sides a shuffle.
-    A ``table`` that turns out to be small is broadcast as usual.
+    pin the hot key to one task. Joining on a hash of the key first gives both sides a shuffle, and
+    sorts faster than texts that begin alike. A ``table`` that turns out small is broadcast as usual.
     """
     key = [key] if isinstance(key, str) else list(key)
     spread = f"hash({', '.join(key)}) AS _spread"
-    return rows.selectExpr("*", spread).join(table.selectExpr("*", spread), [*key, "_spread"], how).drop("_spread")
+    return rows.selectExpr("*", spread).join(table.selectExpr("*", spread), ["_spread", *key], how).drop("_spread")
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow ``table`` and mark it for broadcast if it is small; else leave it to a shuffle join.
+def broadcast_counted(table: DataFrame, row_count: int) -> DataFrame:
+    """Mark a narrow ``table`` for broadcast if its ``row_count`` is small; else leave it to a shuffle join."""
+    return F.broadcast(table) if row_count <= BROADCAST_ROWS else table
 
-    This spares the other side of the join a shuffle where Spark cannot estimate the size beforehand.
-    """
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a narrow ``table`` whose size Spark cannot estimate, to spare the other side of a join its shuffle."""
     table = materialize(table)
-    return F.broadcast(table) if table.count() <= max_rows else table
+    return broadcast_counted(table, table.count())

@@ -8,7 +8,7 @@ Incoming rows must have distinct, non-null keys (see ``rows.latest`` and ``rows.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.model.table import WHOLE_TABLE, Table
+from tallyhouse.operators.joins import broadcast_counted
 from tallyhouse.session import materialize
 from tallyhouse.sources.layer import Batch
 
@@ -81,10 +82,12 @@ def upsert(
     changes = Changes(table, materialize(classified.withColumn("action", action)))
     rewritten = changes.partitions(UPDATED, DELETED)
     if rewritten or changes.counts[INSERTED]:
-        superseded = changes.rows.where(f"action IN ('{UPDATED}', '{DELETED}')")
-        untouched = batch.read(name, rewritten).join(superseded, list(table.key), "left_anti")
-        changed = changes.rows.where(f"action IN ('{INSERTED}', '{UPDATED}')").drop("action")
-        batch.write(name, changed.unionByName(untouched), replacing=rewritten)
+        key, counts = list(table.key), changes.counts
+        superseded = changes.rows.where(f"action IN ('{UPDATED}', '{DELETED}')").selectExpr(*key)
+        superseded = broadcast_counted(superseded, counts[UPDATED] + counts[DELETED])
+        untouched = batch.read(name, rewritten).join(superseded, key, "left_anti")
+        changed = changes.rows.where(f"action IN ('{INSERTED}', '{UPDATED}')")
+        batch.write(name, changed, replacing=rewritten, keeping=untouched)
     return changes
 
 

@@ -2,44 +2,71 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.lazy import Tables
-from tallyhouse.model.table import TEXT, Table
+from tallyhouse.model.table import MONEY, QUANTITY, TEXT, TIME, Table
 from tallyhouse.operators.rows import union_all
+from tallyhouse.session import materialize
 
-_CELLS = Table("cells", dict(table_name=TEXT, column_name=TEXT, is_text="boolean", value=TEXT, copies="int"))
+_COLUMNS = Table("columns", dict(table_name=TEXT, column_name=TEXT, is_text="boolean", field="int", row_field="int"))
 
 
 def profile_columns(tables: Tables) -> DataFrame:
     """Rows, nulls and distinct values of every column; for text also empty strings and total characters.
 
-    Each table is read once, and equal values are counted before they are shuffled.
+    Each table is read once, its nulls are left out, and equal values are counted before they are shuffled.
     """
-    columns = [(name, column, kind == "string") for name, rows in tables.items() for column, kind in rows.dtypes]
-    spark = next(iter(tables.values())).sparkSession
-    # A cell that counts for nothing keeps the columns of an empty table in the result.
-    placeholders = _CELLS.of(spark, [(*column, None, 0) for column in columns])
-    cells = union_all([placeholders, *(_cells(name, rows) for name, rows in tables.items())])
-    values = cells.groupBy("table_name", "column_name", "is_text", "value").agg(F.expr("sum(copies) AS copies"))
-    return (
-        values.groupBy("table_name", "column_name", "is_text")
+    fields, columns, cells = itertools.count(), [], []
+    for name, rows in tables.items():
+        # One more field, which is never null, counts the table's rows.
+        row_field = next(fields)
+        values = [f"{row_field}, '', 0L"]
+        for (column, kind), field in zip(rows.dtypes, fields):
+            columns.append((name, column, kind == TEXT, field, row_field))
+            values.append(f"{field}, {_text_and_number(f'`{column}`', kind)}")
+        cells.append(rows.selectExpr(f"stack({len(values)}, {', '.join(values)}) AS (field, text, number)"))
+
+    totals = (
+        union_all(cells)
+        .dropna()
+        .groupBy("field", "text", "number")
+        .count()
+        .groupBy("field")
         .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("sum(if(value IS NULL, copies, 0)) AS null_count"),
-            F.expr("count(value) AS distinct_count"),
-            F.expr("if(is_text, sum(if(value = '', copies, 0)), NULL) AS empty_count"),
-            F.expr("if(is_text, sum(zeroifnull(length(value)) * copies), NULL) AS total_chars"),
+            F.expr("sum(count) AS filled"),
+            F.expr("count(*) AS distinct_count"),
+            F.expr("sum(if(text = '', count, 0)) AS empty_count"),
+            F.expr("sum(length(text) * count) AS total_chars"),
+        )
+    )
+    totals = materialize(totals)
+    return (
+        _COLUMNS.of(totals.sparkSession, columns)
+        .join(totals, "field", "left")
+        .join(totals.selectExpr("field AS row_field", "filled AS row_count"), "row_field", "left")
+        .fillna(0)
+        .selectExpr(
+            "table_name",
+            "column_name",
+            "row_count",
+            "row_count - filled AS null_count",
+            "distinct_count",
+            "if(is_text, empty_count, NULL) AS empty_count",
+            "if(is_text, total_chars, NULL) AS total_chars",
         )
-        .drop("is_text")
     )
 
 
-def _cells(name: str, rows: DataFrame) -> DataFrame:
-    def cell(column: str, kind: str) -> str:
-        value = f"unix_micros(`{column}`)" if kind == "timestamp" else f"`{column}`"
-        return f"'{column}', {kind == 'string'}, string({value})"
-
-    stacked = f"stack({len(rows.columns)}, {', '.join(cell(*column) for column in rows.dtypes)})"
-    return rows.selectExpr(f"'{name}' AS table_name", f"{stacked} AS (column_name, is_text, value)", "1 AS copies")
+def _text_and_number(column: str, kind: str) -> str:
+    """A value as a text and a number, one of which stands for it. Numbers are much cheaper to group by."""
+    if kind == TIME:
+        return f"'', unix_micros({column})"
+    if kind in ("int", "bigint"):
+        return f"'', bigint({column})"
+    if kind in (MONEY, QUANTITY):
+        return f"'', bigint({column} * 100)"
+    return f"string({column}), 0L"

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import digest, log_sequence, row_json
+from tallyhouse.functions.text import log_sequence, row_json
 from tallyhouse.lazy import Tables
 from tallyhouse.model.entities import ENTITIES, LOGS, PARENTS, TRIMMED_COLUMNS, Entity, entities_of
 from tallyhouse.model.feeds import FEEDS
+from tallyhouse.model.table import TIME
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import Span, in_order, max_of
 from tallyhouse.operators.rows import union_all
@@ -82,35 +83,51 @@ def unknown_codes(feeds: Tables) -> DataFrame:
 
 def key_conflicts(feeds: Tables) -> Findings:
     """Per entity and delivery: rows, keys, repeated keys, and repeated keys whose rows disagree."""
-    lines = union_all(_keyed_lines(feeds[entity.feed], entity) for entity in ENTITIES)
-    place = ["entity", "batch_ts", "key"]
-    keys = materialize(
-        lines.groupBy(*place).agg(F.expr("count(*) AS row_count"), F.expr("min(content) != max(content) AS conflicts"))
+    keyed = {feed: _keyed_lines(feeds[feed], feed) for feed in FEEDS}
+    place = ["entity", "batch_ts", "key", "subkey"]
+    per_key = (
+        union_all(lines.select(*place, "content") for lines in keyed.values())
+        .groupBy(*place)
+        .agg(F.expr("count(*) AS copies"), F.expr("min(content) != max(content) AS conflicts"))
     )
-    summary = keys.groupBy("entity", "batch_ts").agg(
-        F.expr("sum(row_count) AS row_count"),
-        F.expr("count(*) AS key_count"),
-        F.expr("count_if(row_count > 1) AS repeated_keys"),
-        F.expr("count_if(conflicts) AS conflicting_keys"),
+    # Only a conflicting key is needed again; all others are summed up before they are kept.
+    tallies = materialize(
+        per_key.withColumns({name: F.expr(f"if(conflicts, {name}, NULL)") for name in ("key", "subkey")})
+        .groupBy(*place)
+        .agg(
+            F.expr("sum(copies) AS row_count"),
+            F.expr("count(*) AS key_count"),
+            F.expr("count_if(copies > 1) AS repeated_keys"),
+            F.expr("count_if(conflicts) AS conflicting_keys"),
+        )
+    )
+    counts = [F.expr(f"sum({name}) AS {name}") for name in tallies.columns if name not in place]
+    conflicting = tallies.where("key IS NOT NULL").select(*place)
+    evidence = union_all(
+        lines.join(conflicting, place).select(*place, "line_id", row_json(FEEDS[feed].columns).alias("line"))
+        for feed, lines in keyed.items()
     )
-    return Findings(summary, lines.join(keys.where("conflicts"), place, "left_semi").select(*place, "line_id", "line"))
+    return Findings(tallies.groupBy("entity", "batch_ts").agg(*counts), evidence)
 
 
-def _keyed_lines(lines: DataFrame, entity: Entity) -> DataFrame:
-    key = [F.expr(f"trim({column}) AS {column}") if column in TRIMMED_COLUMNS else column for column in entity.key]
-    values = [column for column in FEEDS[entity.feed].attributes if column not in entity.key]
-    return (
-        lines.where(entity.selects)
-        .dropna(subset=entity.key)
-        .select(
-            F.expr(f"'{entity.name}' AS entity"),
-            "batch_ts",
-            row_json(key).alias("key"),
-            digest(row_json(values)).alias("content"),
-            "line_id",
-            row_json(lines.columns).alias("line"),
-        )
-    )
+def _keyed_lines(lines: DataFrame, feed: str) -> DataFrame:
+    """The lines that have a key, with their entity, its one or two key columns as text, and their ``content``."""
+
+    def as_text(column: str) -> str:
+        if FEEDS[feed].columns[column] == TIME:
+            return f"string(unix_micros({column}))"
+        return f"trim({column})" if column in TRIMMED_COLUMNS else column
+
+    def described(entity: Entity) -> str:
+        key, subkey, *_ = [*map(as_text, entity.key), "''"]
+        # The hash skips nulls, so each value goes in together with whether it is one.
+        values = ", ".join(f"{name}, isnull({name})" for name in FEEDS[feed].attributes if name not in entity.key)
+        return f"struct('{entity.name}' AS entity, {key} AS key, {subkey} AS subkey, xxhash64({values}) AS content)"
+
+    kinds = entities_of(feed)
+    has_key = (" AND ".join([kind.selects, *(f"{name} IS NOT NULL" for name in kind.key)]) for kind in kinds)
+    cases = " ".join(f"WHEN {kind.selects} THEN {described(kind)}" for kind in kinds)
+    return lines.where(" OR ".join(has_key)).selectExpr("*", f"CASE {cases} END AS about").select("*", "about.*")
 
 
 def parent_resolutions(feeds: Tables, records: Tables) -> Findings:

@@ -12,13 +12,22 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load runs the same few hundred generated classes for every delivery.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_RUNTIME_SETTINGS = {
+    # One buyer, node or job can hold a large share of a table. Split it even if that costs a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spare a shuffle join its sorts where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Unlike the default, this type has statistics, so that filters on times skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to the library's jobs; without ``master``, spark-submit chooses it."""
@@ -27,14 +36,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the two run-time settings that the jobs count on to a session started elsewhere.
-
-    One buyer, node or job can hold a large share of a table, so a skewed join partition is always
-    split, even where that costs another shuffle. And the folders of a partitioned table are listed
-    with one task per core instead of one task per folder.
-    """
-    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+    """Give any session the run-time settings that the jobs count on, except those that it sets itself."""
+    # List the folders of a partitioned table with one task per core instead of one task per folder.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    for name, value in {**_RUNTIME_SETTINGS, **listing}.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

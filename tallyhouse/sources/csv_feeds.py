@@ -44,8 +44,14 @@ def write_feed(lines: DataFrame, path: str) -> None:
 
 
 def write_feeds(spark: SparkSession, feeds: Tables, feed_dir: str) -> None:
-    """Write each feed into a new folder of its name under ``feed_dir``."""
-    side_by_side(spark, feeds, lambda name: write_feed(FEEDS[name].conform(feeds[name]), f"{feed_dir}/{name}"))
+    """Write each staged feed into a new folder of its name, in enough files to be read in parallel."""
+
+    def write(name: str) -> None:
+        lines = FEEDS[name].conform(feeds[name])
+        too_few_tasks = lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism // 2
+        write_feed(lines.hint("rebalance") if too_few_tasks else lines, f"{feed_dir}/{name}")
+
+    side_by_side(spark, feeds, write)
 
 
 def land_deliveries(lines: DataFrame, path: str) -> None:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.lazy import Tables, side_by_side
 from tallyhouse.model.table import WHOLE_TABLE, Table
+from tallyhouse.operators.rows import union_all
 from tallyhouse.session import new_workspace, prepare
 from tallyhouse.sources.files import Folder
 
@@ -146,13 +147,22 @@ class Batch(Snapshot):
     def is_blank(self, name: str) -> bool:
         return super().is_blank(name) and not self._is_initial(name)
 
-    def write(self, name: str, rows: DataFrame, replacing: Collection[int] = ()) -> None:
-        """Add ``rows`` to a table, in place of what the partitions ``replacing`` held so far."""
+    def write(
+        self, name: str, rows: DataFrame, replacing: Collection[int] = (), keeping: DataFrame | None = None
+    ) -> None:
+        """Add ``rows`` to a table, in place of what the partitions ``replacing`` held so far.
+
+        ``keeping`` are the rows of those partitions that stay. They are copied file by file, without a shuffle.
+        """
         self.layer.guard(self, name)
         table = self.layer.tables[name]
-        rows = table.conform(rows)
+        loose = [table.conform(rows)]
+        filed = [] if keeping is None else [table.conform(keeping)]
         if self._is_initial(name):
-            rows = rows.union(self.before(name).where(f"NOT ({table.among(replacing)})"))
+            loose, filed = [*loose, *filed, self.before(name).where(f"NOT ({table.among(replacing)})")], []
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        rebalanced = union_all(loose).hint("rebalance", table.partition) if table.partition else union_all(loose)
+        rows = union_all([rebalanced, *filed])
         write = f"{self.version:06d}-{uuid.uuid4().hex[:12]}"
         written = self._save(table, rows, f"{name}/write={write}")
         kept = {
@@ -171,8 +181,7 @@ class Batch(Snapshot):
         if table.partition is None:
             rows.write.parquet(folder / subfolder)
             return [WHOLE_TABLE]
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows.hint("rebalance", table.partition).write.partitionBy(table.partition).parquet(folder / subfolder)
+        rows.write.partitionBy(table.partition).parquet(folder / subfolder)
         return [int(entry.partition("=")[2]) for entry in folder.names(subfolder)]
 
     def publish(self, **notes: Any) -> Snapshot:

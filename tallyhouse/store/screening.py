@@ -14,6 +14,7 @@ from tallyhouse.lazy import Tables
 from tallyhouse.model.entities import JOBS, LOGS, TASKS, TRIMMED_COLUMNS, Entity
 from tallyhouse.model.feeds import FEEDS
 from tallyhouse.model.store import IDENTITIES
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import union_all
 
 # The values that are parsed from a line's text. Text that does not parse is a bad value.
@@ -69,7 +70,7 @@ def _with_parent_id(lines: DataFrame, children: Sequence[Entity], known_ids: Tab
     kinds = " ".join(f"WHEN {entity.selects} THEN '{entity.parent.parent}'" for entity in children)
     keys = " ".join(f"WHEN {entity.selects} THEN trim({entity.parent.column})" for entity in children)
     wanting = lines.selectExpr("*", f"CASE {kinds} END AS parent_kind", f"CASE {keys} END AS parent_key")
-    return wanting.join(parents, ["parent_kind", "parent_key"], "left").drop("parent_kind", "parent_key")
+    return lookup(wanting, parents, ["parent_kind", "parent_key"], "left").drop("parent_kind", "parent_key")
 
 
 def accepted(screened: DataFrame, *entities: Entity) -> DataFrame:

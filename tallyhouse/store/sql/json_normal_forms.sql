@@ -4,8 +4,7 @@ WITH RECURSIVE documents AS (
     SELECT doc, row_number() OVER (ORDER BY doc) AS doc_id,
            regexp_extract_all(doc, '"(?:[^"\\]|\\.)*"|[\[\]{}]|[^\s\[\]{}:,"]+') AS tokens
     FROM (SELECT DISTINCT parameters_json AS doc FROM feed_tasks)
-    WHERE json_valid(doc)
-      AND NOT regexp_matches(regexp_replace(doc, '"(?:[^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[\]}]|nan|inf')
+    WHERE ${is_strict_json}
 ), tokens AS (
     SELECT doc_id, place, token, lag(token) OVER so_far AS previous,
            sum((token IN ('{', '['))::int - (token IN ('}', ']'))::int) OVER so_far - (token IN ('{', '['))::int AS depth

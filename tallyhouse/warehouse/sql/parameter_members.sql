@@ -8,7 +8,8 @@ WITH tokens AS (
         FROM (
             SELECT DISTINCT parameters_json,
                    regexp_extract_all(parameters_json, '"(?:[^"\\]|\\.)*"|[\[\]{},]|[^\[\]{},"]+') AS tokens
-            FROM oltp_tasks WHERE json_valid(parameters_json) AND regexp_matches(parameters_json, '^\s*\{')
+            FROM (SELECT *, parameters_json AS doc FROM oltp_tasks)
+            WHERE regexp_matches(doc, '^\s*\{') AND ${is_strict_json}
         )
     )
 ), written AS (
