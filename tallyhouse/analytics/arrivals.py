@@ -34,7 +34,7 @@ def status_transitions(job_lines: DataFrame, stored_jobs: DataFrame) -> DataFram
 
 
 def lateness(event_lines: DataFrame) -> DataFrame:
-    """Per delivery and record type: lines, those older than the previous delivery or newer than their own, and dates."""
+    """Per delivery and record type: lines, those from before the previous delivery or after their own, and dates."""
     # The window sees one row per delivery.
     deliveries = event_lines.select("batch_ts").distinct()
     previous = deliveries.withColumn("previous_ts", F.lag("batch_ts").over(Window.orderBy("batch_ts")))

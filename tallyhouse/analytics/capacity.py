@@ -53,7 +53,8 @@ def daily_utilization(records: Tables, as_of: datetime) -> DataFrame:
         .selectExpr(
             "node_id",
             "full_date",
-            f"stack(2, greatest(start - {midnight}, 0), 1, least(stop - {midnight}, {MICROS_PER_DAY}), -1) AS (micros, step)",
+            f"""stack(2, greatest(start - {midnight}, 0), 1, least(stop - {midnight}, {MICROS_PER_DAY}), -1)
+                AS (micros, step)""",
         )
         .groupBy("node_id", "full_date", "micros")
         .agg(F.expr("sum(step) AS step"), F.expr("count_if(step > 0) AS starts"))

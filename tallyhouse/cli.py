@@ -6,7 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,7 @@ from tallyhouse.sources.data_folder import read_feeds, read_history, read_record
 from tallyhouse.sources.deliveries import inbox_deliveries
 from tallyhouse.store.load import open_store
 from tallyhouse.streaming import finance, ingest, job_state, sessions, start_delay, usage_windows
-from tallyhouse.warehouse.load import FactMode
+from tallyhouse.warehouse.load import FactPolicy
 from tallyhouse.warehouse.snapshot import export_extracts
 
 _log = logging.getLogger("tallyhouse")
@@ -51,7 +51,7 @@ def _load_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Bring the warehouse up to date with the store."""
     history = _initial_history(spark, args)
     load = runs.load_warehouse(
-        spark, args.store, args.warehouse, args.batch_time, initial_history=history, fact_mode=FactMode(args.facts)
+        spark, args.store, args.warehouse, args.batch_time, initial_history=history, facts=_fact_policy(args)
     )
     _show(summaries.warehouse_changes(load))
 
@@ -67,7 +67,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         initial_records=_initial_records(spark, args),
         initial_history=_initial_history(spark, args),
         delivered_at=args.delivered_at,
-        fact_mode=FactMode(args.facts),
+        facts=_fact_policy(args),
     )
     _show(summaries.monthly_view_totals(run.views))
 
@@ -101,10 +101,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(_SHOWN_ROWS)
 
 
+_WAREHOUSE_OPTIONS = ("--batch-time", "--restate", "--since")
 _COMMANDS = {
     "load-store": (_load_store, ["feeds", "store", "--initial", "--delivered-at"]),
-    "load-warehouse": (_load_warehouse, ["store", "warehouse", "--initial", "--batch-time", "--facts"]),
-    "run": (_run, ["feeds", "store", "warehouse", "--initial", "--delivered-at", "--batch-time", "--facts"]),
+    "load-warehouse": (_load_warehouse, ["store", "warehouse", "--initial", *_WAREHOUSE_OPTIONS]),
+    "run": (_run, ["feeds", "store", "warehouse", "--initial", "--delivered-at", *_WAREHOUSE_OPTIONS]),
     "catch-up": (_catch_up, ["inbox", "store", "--initial", "--unnumbered"]),
     "snapshot": (_snapshot, ["store", "output"]),
     "stream": (_stream, ["job", "landing", "output", "--data", "--interval"]),
@@ -126,7 +127,8 @@ def _parser() -> ArgumentParser:
         "--initial": dict(metavar="DATA", help="data folder from which a new store or warehouse starts"),
         "--delivered-at": dict(type=datetime.fromisoformat, help="for files without line_id and batch_ts"),
         "--batch-time": dict(type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="default: now"),
-        "--facts": dict(choices=[mode.value for mode in FactMode], default=FactMode.UPSERT.value),
+        "--restate": dict(action="store_true", help="remove fact rows that are no longer produced"),
+        "--since": dict(type=date.fromisoformat, metavar="DATE", help="leave the facts of earlier dates alone"),
         "--unnumbered": dict(action="store_true", help="the files lack line_id and batch_ts"),
         "--data": dict(help=f"data folder with the static tables of {' and '.join(_STREAMS_WITH_DATA)}"),
         "--interval": dict(help="keep running and look for files this often, e.g. '5 minutes'"),
@@ -175,5 +177,9 @@ def _initial_history(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return read_history(spark, args.initial) if args.initial else None
 
 
+def _fact_policy(args: Namespace) -> FactPolicy:
+    return FactPolicy(restate=args.restate, since=args.since)
+
+
 def _show(summary: DataFrame) -> None:
     summary.orderBy(*summary.columns[:2]).show(_SHOWN_ROWS, truncate=False)

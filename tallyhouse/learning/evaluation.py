@@ -12,7 +12,7 @@ _log = logging.getLogger(__name__)
 
 
 def report_quality(metric: str, scores: DataFrame, output_dir: str | None) -> None:
-    """Log the one row of ``scores`` (``model``, ``baseline``, ``held_out_rows``) and write it as the table ``quality``."""
+    """Log the one row of ``scores`` (``model``, ``baseline``, ``held_out_rows``) and save it as ``quality``."""
     quality = scores.selectExpr(
         f"'{metric}' AS metric", "double(model) AS model", "double(baseline) AS baseline", "held_out_rows"
     )

@@ -45,7 +45,8 @@ def suggest_providers(trades: DataFrame, count: int = 5) -> Suggestions:
     circles = bipartite_communities(pairs, *_PAIR, iterations=2)
     # Each buyer draws on two lists: 0 is that of their circle and 1 that of all buyers.
     lists = circles.selectExpr("buyer_id", "degree", "stack(2, 0, community, 1, 0L) AS (scope, community)")
-    uses = pairs.join(lists, "buyer_id").groupBy("scope", "community", "provider_id").agg(F.expr("-count(*) AS descent"))
+    listed = pairs.join(lists, "buyer_id")
+    uses = listed.groupBy("scope", "community", "provider_id").agg(F.expr("-count(*) AS descent"))
     places = in_order(uses, ["scope", "community"], ["descent", "provider_id"]).fold(place=sum_of(F.lit(1))).rows
 
     # A buyer rules out their own providers and themselves, so this many places hold their best candidates.
@@ -63,7 +64,10 @@ def suggest_providers(trades: DataFrame, count: int = 5) -> Suggestions:
         )
         .join(pairs, _PAIR, "left_anti")
     )
-    return Suggestions(_best(candidates, count, "circle_place", "overall_place"), _best(candidates, count, "overall_place"))
+    return Suggestions(
+        learned=_best(candidates, count, "circle_place", "overall_place"),
+        popular=_best(candidates, count, "overall_place"),
+    )
 
 
 def _best(candidates: DataFrame, count: int, *places: str) -> DataFrame:

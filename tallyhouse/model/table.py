@@ -44,9 +44,9 @@ class Table:
         """A SQL condition that is true for the rows of the given partitions."""
         return f"{self.partition or WHOLE_TABLE} IN ({', '.join(map(str, partitions))})" if partitions else "false"
 
-    def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
-        """Just this table's columns of ``rows``, in order and with their types, then ``extra``."""
-        return rows.selectExpr(*(f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()), *extra)
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Just this table's columns of ``rows``, in order and with their types."""
+        return rows.selectExpr(*(f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
     def of(self, spark: SparkSession, rows: Iterable[Sequence[object]] = ()) -> DataFrame:
         """A handful of literal rows, or none, as a DataFrame with this table's columns."""

@@ -93,7 +93,8 @@ def _orphans(tables: Tables, links: dict[int, ForeignKey]) -> DataFrame:
 
     targets = {number: (link.parent, link.parent_column) for number, link in links.items()}
     wanted = union_all(
-        keys(link.table, link.column, targets[number]).withColumn("rule", F.lit(number)) for number, link in links.items()
+        keys(link.table, link.column, targets[number]).withColumn("rule", F.lit(number))
+        for number, link in links.items()
     )
     held = union_all(keys(*target, target) for target in dict.fromkeys(targets.values()))
     missing = wanted.groupBy("rule", "target", "key").count().join(held, ["target", "key"], "left_anti")

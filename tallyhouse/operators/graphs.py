@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = materialize(neighbours.groupBy("vertex").agg(lowest))
         merges.append(merge)
         for end in ("a", "b"):
-            edges = edges.join(merge.withColumnRenamed("vertex", end), end).drop(end).withColumnRenamed("component", end)
+            edges = edges.join(merge.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
         edges = materialize(_simplify(edges))
 
     components = edges.selectExpr("a AS vertex", "b AS component").limit(0)
@@ -45,7 +45,7 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def bipartite_communities(edges: DataFrame, left: str, right: str, iterations: int) -> DataFrame:
-    """Each ``left`` vertex of the distinct edges (``left``, ``right``, ``weight``) with its ``degree`` and ``community``.
+    """Each left vertex of the distinct edges (``left``, ``right``, ``weight``) with ``community`` and ``degree``.
 
     Every right vertex starts as a community of its own. Then the two sides take turns to join the
     community that has the most weight among their neighbours. A neighbour's vote shrinks with the root

@@ -61,7 +61,7 @@ def classify(table: Table, stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming rows with their ``action``; nulls compare as equal. A stored key keeps its partition."""
     values = f"struct({', '.join(table.attributes)})"
     known = stored.selectExpr(*table.key, f"{values} AS _stored", f"{table.partition or WHOLE_TABLE} AS _partition")
-    action = f"CASE WHEN _stored IS NULL THEN '{INSERTED}' WHEN _stored = {values} THEN '{UNCHANGED}' ELSE '{UPDATED}' END"
+    action = f"if(_stored IS NULL, '{INSERTED}', if(_stored = {values}, '{UNCHANGED}', '{UPDATED}'))"
     columns = [f"coalesce(_partition, {name}) AS {name}" if name == table.partition else name for name in table.columns]
     return table.conform(incoming).join(known, list(table.key), "left").selectExpr(*columns, f"{action} AS action")
 
@@ -107,11 +107,11 @@ def accumulate(
     return upsert(batch, name, combine(arrived.unionByName(stored)), within, delete_where)
 
 
-def mirror(batch: Batch, name: str, incoming: DataFrame) -> Changes:
-    """Make a table equal ``incoming``, deleting the keys that it lacks. Partitions that are equal stay unwritten."""
+def mirror(batch: Batch, name: str, incoming: DataFrame, within: Collection[int] | None = None) -> Changes:
+    """Like ``upsert``, but also delete the stored keys that are not incoming, if only ``within`` some partitions."""
     if batch.is_blank(name):
         return _fill(batch, name, incoming)
-    table, stored = batch.layer.tables[name], batch[name]
+    table, stored = batch.layer.tables[name], batch.read(name, within)
     changes = Changes(table, materialize(classify(table, stored, incoming)))
     gone = stored.join(changes.rows, list(table.key), "left_anti").withColumn("action", F.lit(DELETED))
     differing = changes.partitions(INSERTED, UPDATED) | Changes(table, gone).partitions(DELETED)

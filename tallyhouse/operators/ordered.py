@@ -114,7 +114,9 @@ class OrderedGroups:
             *(F.expr(f"{column} AS _at_{column}") for column in (*self.group, _SLICE)),
             F.count(_SLICE).over(whole).alias("_slices"),
             *(
-                fold.aggregate(f"_part_{name}").over(whole if fold.span is Span.GROUP else earlier).alias(f"_carry_{name}")
+                fold.aggregate(f"_part_{name}")
+                .over(whole if fold.span is Span.GROUP else earlier)
+                .alias(f"_carry_{name}")
                 for name, fold in folds.items()
             ),
         ).where("_slices > 1")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.lazy import together
 from tallyhouse.model.store import OPERATIONAL_TABLES
-from tallyhouse.model.warehouse import FACTS, REPORTING_TABLES
+from tallyhouse.model.warehouse import FACTS, REPORTING_TABLES, SEEDS
 from tallyhouse.operators.rows import row_counts
 from tallyhouse.plans import summaries
 from tallyhouse.plans.deliveries import catch_up, delivery_journal
@@ -26,6 +26,7 @@ from tallyhouse.sources.data_folder import EXPORT_TIME, REFRESH_TIME, read_feeds
 from tallyhouse.sources.deliveries import staged_deliveries
 from tallyhouse.store.load import merge_feeds, open_store
 from tallyhouse.store.records import starting_store
+from tallyhouse.warehouse.dimensions import seeded
 from tallyhouse.warehouse.load import open_warehouse, starting_warehouse
 from tallyhouse.warehouse.snapshot import export_extracts
 
@@ -79,7 +80,8 @@ def resume_warehouse_after_stop(spark: SparkSession, data_dir: str, batch_time:
     """Stop a warehouse load after its first fact and start it again; count what readers see at each moment."""
     warehouse_dir = new_workspace(spark, "warehouse")
     warehouse = open_warehouse(spark, warehouse_dir)
-    before = warehouse.begin(starting_warehouse(read_history(spark, data_dir))).publish()
+    seeds = {name: seeded(spark, name) for name in SEEDS}
+    before = warehouse.begin({**starting_warehouse(read_history(spark, data_dir)), **seeds}).publish()
     with suppress(RunStopped):
         load_warehouse(spark, data_dir, warehouse_dir, batch_time, guard=stop_after(1, FACTS))
     while_stopped = warehouse.snapshot()

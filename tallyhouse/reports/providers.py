@@ -27,8 +27,9 @@ def provider_tier_value(warehouse: Tables) -> DataFrame:
         .agg(F.expr("count(DISTINCT node_sk) AS node_count"), *job_totals())
     )
     # There are only four tiers, so a window would rank a quarter of all providers in one task.
+    tier = ["performance_tier"]
     ranked = (
-        in_order(values.selectExpr("*", "-total_job_cost AS descent"), ["performance_tier"], ["descent", "provider_email"])
+        in_order(values.withColumn("descent", -F.col("total_job_cost")), tier, ["descent", "provider_email"])
         .fold(
             place=sum_of(F.lit(1)),
             cost_above=last_of("total_job_cost", Span.BEFORE),
@@ -63,7 +64,7 @@ def hardware_cube(warehouse: Tables) -> DataFrame:
     cube = per_buyer.cube(*attributes).agg(
         F.expr("int(grouping_id()) AS level_mask"), *job_totals(), F.expr("count(DISTINCT buyer_email) AS buyer_count")
     )
-    return cube.select("level_mask", *attributes, "jobs_count", "total_runtime_minutes", "total_job_cost", "buyer_count")
+    return cube.selectExpr("level_mask", "* EXCEPT (level_mask)")
 
 
 def provider_settlement(warehouse: Tables) -> DataFrame:
@@ -79,6 +80,7 @@ def provider_settlement(warehouse: Tables) -> DataFrame:
         .agg(amount_of("payout_paid").alias("paid_amount"), amount_of("payout_pending").alias("pending_amount"))
     )
     months_so_far = Window.partitionBy("provider_email").orderBy("month")
+    unsettled = F.expr("sum(job_value - paid_amount - pending_amount)").over(months_so_far)
     return (
         work.unionByName(payouts, allowMissingColumns=True)
         .join(account_emails(warehouse, "user_sk", "provider"), "user_sk")
@@ -88,5 +90,5 @@ def provider_settlement(warehouse: Tables) -> DataFrame:
             tally("jobs_count").alias("jobs_count"),
             *(total(amount).alias(amount) for amount in ("job_value", "paid_amount", "pending_amount")),
         )
-        .withColumn("unsettled", F.expr("sum(job_value - paid_amount - pending_amount)").over(months_so_far).cast(TOTAL))
+        .withColumn("unsettled", unsettled.cast(TOTAL))
     )

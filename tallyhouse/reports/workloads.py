@@ -105,7 +105,7 @@ def parameter_impact(warehouse: Tables) -> DataFrame:
 
 
 def estimate_accuracy(tasks: DataFrame) -> DataFrame:
-    """Per solver and cost band of the completed tasks: totals, overruns, and exact quantiles of actual over estimate."""
+    """Per solver and cost band of completed tasks: totals, overruns, and exact quantiles of actual over estimate."""
     group = ["solver_type", "cost_band"]
     completed = tasks.where("status_code = 'completed' AND estimated_cost > 0").withColumns(
         {"cost_band": cost_band("estimated_cost"), "cost_ratio": ratio("total_cost", "estimated_cost")}

@@ -14,6 +14,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
+    # A long-running stream would otherwise keep the intermediate results of every micro-batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load runs the same few hundred generated classes for every delivery.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

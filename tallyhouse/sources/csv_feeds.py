@@ -39,24 +39,18 @@ _LINES_PER_FILE_BITS = 40
 
 
 def write_feed(lines: DataFrame, path: str) -> None:
-    """Write lines as CSV files into a new folder."""
-    lines.write.options(**_WRITE_OPTIONS).csv(path)
+    """Write lines into a new folder, as CSV files of similar size."""
+    lines.hint("rebalance").write.options(**_WRITE_OPTIONS).csv(path)
 
 
 def write_feeds(spark: SparkSession, feeds: Tables, feed_dir: str) -> None:
-    """Write each staged feed into a new folder of its name, in enough files to be read in parallel."""
-
-    def write(name: str) -> None:
-        lines = FEEDS[name].conform(feeds[name])
-        too_few_tasks = lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism // 2
-        write_feed(lines.hint("rebalance") if too_few_tasks else lines, f"{feed_dir}/{name}")
-
-    side_by_side(spark, feeds, write)
+    """Write each feed into a new folder of its name under ``feed_dir``."""
+    side_by_side(spark, feeds, lambda name: write_feed(FEEDS[name].conform(feeds[name]), f"{feed_dir}/{name}"))
 
 
 def land_deliveries(lines: DataFrame, path: str) -> None:
     """Add lines as CSV files to a folder that a stream may be watching, with a subfolder for each delivery."""
-    filed = lines.withColumn("delivery", F.unix_micros("batch_ts"))
+    filed = lines.withColumn("delivery", F.unix_micros("batch_ts")).hint("rebalance", "delivery")
     filed.write.options(**_WRITE_OPTIONS).partitionBy("delivery").csv(path, mode="append")
 
 

@@ -26,6 +26,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._system.exists(self._hadoop_path(self / name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._hadoop_path(self / name))
@@ -43,5 +47,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        if self.has(name) or not self._system.rename(draft, target):
             raise FileExistsError(self / name)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping
 from typing import Any
 
@@ -24,6 +25,8 @@ from tallyhouse.sources.files import Folder
 
 _log = logging.getLogger(__name__)
 
+MAX_WRITES_PER_PARTITION = 32
+
 # The name under which a guard is asked about the last step of a batch.
 PUBLISH = "publish"
 
@@ -45,14 +48,23 @@ class Layer:
         self.folder = Folder(spark, path)
         self.tables = tables
         self.guard = guard or (lambda batch, step: None)
+        self._last_seen = 0
 
     def versions(self) -> list[int]:
         """The published versions, oldest first."""
         return [int(name.removesuffix(".json")) for name in self.folder.names("versions")]
 
+    def latest_version(self) -> int:
+        """The newest published version, or 0. After the first call, a long history is not listed again."""
+        version = self._last_seen or max(self.versions(), default=0)
+        while self.folder.has(_version_file(version + 1)):
+            version += 1
+        self._last_seen = version
+        return version
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A published version, by default the latest. Version 0 is the empty layer."""
-        version = max(self.versions(), default=0) if version is None else version
+        version = self.latest_version() if version is None else version
         if version == 0:
             return Snapshot(self, 0, {}, {})
         published = json.loads(self.folder.read_text(_version_file(version)))
@@ -101,6 +113,10 @@ class Snapshot(Mapping[str, DataFrame]):
         reader = self.layer.spark.read.schema(f"{table.schema}, write string").option("basePath", folder)
         return reader.parquet(*paths).selectExpr(*table.columns)
 
+    def partitions(self, name: str) -> set[int]:
+        """The partitions of a table that have files."""
+        return {value for values in self.contents.get(name, {}).values() for value in values}
+
     def is_blank(self, name: str) -> bool:
         """Whether a table has no files, which is known without running a job."""
         return not self.contents.get(name)
@@ -156,33 +172,39 @@ class Batch(Snapshot):
         """
         self.layer.guard(self, name)
         table = self.layer.tables[name]
-        loose = [table.conform(rows)]
-        filed = [] if keeping is None else [table.conform(keeping)]
+        loose, filed = [rows], [] if keeping is None else [keeping]
         if self._is_initial(name):
             loose, filed = [*loose, *filed, self.before(name).where(f"NOT ({table.among(replacing)})")], []
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rebalanced = union_all(loose).hint("rebalance", table.partition) if table.partition else union_all(loose)
-        rows = union_all([rebalanced, *filed])
-        write = f"{self.version:06d}-{uuid.uuid4().hex[:12]}"
-        written = self._save(table, rows, f"{name}/write={write}")
-        kept = {
-            earlier: [value for value in values if value not in replacing]
-            for earlier, values in self.contents.get(name, {}).items()
-        }
-        self.contents[name] = {key: values for key, values in {**kept, write: written}.items() if values}
+        elif scattered := self._scattered(name) - set(replacing):
+            loose, replacing = [*loose, self.read(name, scattered)], {*replacing, *scattered}
+        rows = union_all(map(table.conform, loose))
+        if table.partition:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", table.partition)
+        self._add(table, union_all([rows, *map(table.conform, filed)]), replacing)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
         self.contents[name] = {}
         self.write(name, rows)
 
-    def _save(self, table: Table, rows: DataFrame, subfolder: str) -> list[int]:
-        folder = self.layer.folder
-        if table.partition is None:
-            rows.write.parquet(folder / subfolder)
-            return [WHOLE_TABLE]
-        rows.write.partitionBy(table.partition).parquet(folder / subfolder)
-        return [int(entry.partition("=")[2]) for entry in folder.names(subfolder)]
+    def _scattered(self, name: str) -> set[int]:
+        """The partitions that so many appends have added to that their files should be merged."""
+        writes = Counter(value for values in self.contents.get(name, {}).values() for value in values)
+        return {value for value, count in writes.items() if count >= MAX_WRITES_PER_PARTITION}
+
+    def _add(self, table: Table, rows: DataFrame, replacing: Collection[int]) -> None:
+        folder, write = self.layer.folder, f"{self.version:06d}-{uuid.uuid4().hex[:12]}"
+        subfolder = f"{table.name}/write={write}"
+        rows.write.parquet(folder / subfolder, partitionBy=table.partition)
+        written = [WHOLE_TABLE]
+        if table.partition:
+            written = [int(entry.removeprefix(f"{table.partition}=")) for entry in folder.names(subfolder)]
+        kept = {
+            earlier: [value for value in values if value not in replacing]
+            for earlier, values in self.contents.get(table.name, {}).items()
+        }
+        self.contents[table.name] = {key: values for key, values in {**kept, write: written}.items() if values}
 
     def publish(self, **notes: Any) -> Snapshot:
         """Make all writes visible at once, with JSON ``notes`` for later runs.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import empty_to_null
-from tallyhouse.lazy import Lazy, Tables
+from tallyhouse.lazy import Lazy, Tables, once
 from tallyhouse.model.entities import (
     ENTITIES,
     JOBS,
@@ -31,7 +31,7 @@ from tallyhouse.model.entities import (
 )
 from tallyhouse.model.feeds import ARRIVAL, FEEDS, JOB_COSTS, USAGES
 from tallyhouse.model.store import DETAIL_TABLES, IDENTITIES, OPERATIONAL_TABLES
-from tallyhouse.operators.ids import assign_ids, first_free_id
+from tallyhouse.operators.ids import assign_ids, free_id
 from tallyhouse.operators.rows import last_where, latest, union_all
 from tallyhouse.session import materialize
 from tallyhouse.store.records import RECORD_OF_TABLE, fold_tables, table_rows
@@ -74,8 +74,9 @@ class Intake:
         self._feeds = feeds
         self._stored = stored
         self._scope = with_parents(scope)
-        self._first_ids = dict(next_ids or {})
-        self._numbered: dict[str, DataFrame] = {}
+        in_scope = {RECORD_OF_TABLE.get(table) for table, entity in ENTITY_OF_TABLE.items() if entity in self._scope}
+        self._numbered_records = [record for record in IDENTITIES if record in in_scope]
+        self._first_ids = once(lambda: next_ids or self._unused_ids())
         self._winners = Lazy.of(
             {
                 "users": self._users,
@@ -100,14 +101,14 @@ class Intake:
         return table_rows(table, winners)
 
     def next_ids(self) -> dict[str, int]:
-        """Where the next load may start numbering, given the ids that were handed out so far."""
-        if not self._numbered:
-            return dict(self._first_ids)
+        """Where the next load may start numbering each kind of record."""
         ends = union_all(
-            rows.where("is_new").selectExpr(f"'{record}' AS record", f"{IDENTITIES[record].column} + 1 AS next_id")
-            for record, rows in self._numbered.items()
+            self._winners[record]
+            .where("is_new")
+            .selectExpr(f"'{record}' AS record", f"{IDENTITIES[record].column} AS id")
+            for record in self._first_ids()
         )
-        return {**self._first_ids, **dict(ends.groupBy("record").max("next_id").collect())}
+        return {**self._first_ids(), **dict(ends.groupBy("record").agg(F.max("id") + 1).collect())}
 
     def _screen(self, feed: str) -> DataFrame:
         lines, entities = self._feeds[feed], []
@@ -174,22 +175,19 @@ class Intake:
 
     def _with_ids(self, record: str, winners: DataFrame) -> DataFrame:
         identity = IDENTITIES[record]
-        if record not in self._first_ids:
-            self._first_ids[record] = self._first_unused_id(record)
         matched = winners.join(_stored_ids(self._stored, record), list(identity.natural_key), "left")
         flagged = matched.selectExpr("*", f"{identity.column} IS NULL AS is_new")
-        numbered = assign_ids(flagged, identity.column, identity.natural_key, self._first_ids[record])
-        self._numbered[record] = materialize(numbered)
-        return self._numbered[record]
+        return materialize(assign_ids(flagged, identity.column, identity.natural_key, self._first_ids()[record]))
 
-    def _first_unused_id(self, record: str) -> int:
-        """An id beyond those that any table holds, so that a new record never adopts another's orphans."""
+    def _unused_ids(self) -> dict[str, int]:
+        """Ids beyond those that any table holds, so that a new record never adopts another's orphans."""
         held = union_all(
-            self._stored[table].selectExpr(f"{column} AS id")
+            self._stored[table].selectExpr(f"'{record}' AS record", f"{column} AS id")
+            for record in self._numbered_records
             for table, column in IDENTITIES[record].held_in
             if ENTITY_OF_TABLE[table] in self._scope
         )
-        return first_free_id(held, "id")
+        return {**dict.fromkeys(self._numbered_records, 1), **dict(held.groupBy("record").agg(free_id("id")).collect())}
 
     def _stored_and_new_ids(self, record: str) -> DataFrame:
         stored = _stored_ids(self._stored, record)

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tallyhouse.functions.times import month_key
-from tallyhouse.lazy import Lazy, Tables, side_by_side
+from tallyhouse.lazy import Lazy, Tables, side_by_side, together
 from tallyhouse.model.codes import LOOKUPS
 from tallyhouse.model.entities import METRICS, NODES
 from tallyhouse.model.store import OPERATIONAL_TABLES, QUARANTINE, STORE_TABLES
@@ -42,11 +42,12 @@ class MergedFeeds:
 
     batch: Batch
     changes: dict[str, Changes]
-    intake: Intake
+    known_ids: Tables
+    next_ids: dict[str, int]
 
     def publish(self, **notes: Any) -> Snapshot:
         """Make all tables visible together, noting where the next load may start numbering."""
-        return self.batch.publish(next_ids=self.intake.next_ids(), **notes)
+        return self.batch.publish(next_ids=self.next_ids, **notes)
 
 
 def merge_feeds(batch: Batch, feeds: Tables, only: Collection[str] | None = None) -> MergedFeeds:
@@ -56,6 +57,7 @@ def merge_feeds(batch: Batch, feeds: Tables, only: Collection[str] | None = None
     seeds the lookups that are absent. A trial load, which is not for publishing, writes ``only`` some
     tables and quarantines just their feeds; naming the quarantine alone screens all feeds and merges none.
     """
+    spark = batch.layer.spark
     tables = [name for name in OPERATIONAL_TABLES if only is None or name in only]
     entities = list(dict.fromkeys(ENTITY_OF_TABLE[name] for name in tables or OPERATIONAL_TABLES))
     scope = [*entities, NODES] if "jobs" in tables else entities
@@ -63,7 +65,7 @@ def merge_feeds(batch: Batch, feeds: Tables, only: Collection[str] | None = None
 
     def write(name: str) -> Changes:
         if name in LOOKUPS:
-            return insert_missing(batch, name, STORE_TABLES[name].of(batch.layer.spark, LOOKUPS[name].items()))
+            return insert_missing(batch, name, STORE_TABLES[name].of(spark, LOOKUPS[name].items()))
         if name == QUARANTINE.name:
             screened_feeds = dict.fromkeys(entity.feed for entity in entities)
             faults = union_all(quarantine_rows(feed, intake.screened[feed]) for feed in screened_feeds)
@@ -72,8 +74,9 @@ def merge_feeds(batch: Batch, feeds: Tables, only: Collection[str] | None = None
         return upsert(batch, name, intake.rows_for(name), within)
 
     lookups = [] if only else [name for name in LOOKUPS if batch.is_blank(name)]
-    changes = side_by_side(batch.layer.spark, [*tables, QUARANTINE.name, *lookups], write)
-    return MergedFeeds(batch, {name: changes[name] for name in tables}, intake)
+    steps = [*tables, QUARANTINE.name, *lookups]
+    next_ids, changes = together(spark, intake.next_ids, lambda: side_by_side(spark, steps, write))
+    return MergedFeeds(batch, {name: changes[name] for name in tables}, intake.known_ids, next_ids)
 
 
 def _sampled_months(intake: Intake) -> set[int]:

@@ -66,7 +66,7 @@ def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the node feed into nodes, specs and prices, resolving each provider by email."""
     merged = _trial_load(spark, data_dir, "nodes", *DETAIL_TABLES["nodes"])
-    providers = merged.intake.known_ids["users"].toDF("provider_email", "provider_user_id")
+    providers = merged.known_ids["users"].toDF("provider_email", "provider_user_id")
     nodes = _whole_records(merged, "nodes").join(providers, "provider_user_id", "left")
     return nodes.select(*FEEDS["feed_nodes"].attributes, "action")
 
@@ -74,7 +74,7 @@ def load_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the task feed into tasks and configurations, resolving buyers and normalising the parameters."""
     merged = _trial_load(spark, data_dir, "tasks", *DETAIL_TABLES["tasks"])
-    buyers = merged.intake.known_ids["users"].toDF("buyer_email", "user_id")
+    buyers = merged.known_ids["users"].toDF("buyer_email", "user_id")
     tasks = _whole_records(merged, "tasks").join(buyers, "user_id", "left")
     return tasks.select(*FEEDS["feed_tasks"].attributes, "action")
 
@@ -82,7 +82,7 @@ def load_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the job feed into jobs. A job needs a known task, while an unknown node becomes no node."""
     merged = _trial_load(spark, data_dir, "jobs")
-    known = merged.intake.known_ids
+    known = merged.known_ids
     jobs = _labelled(merged, "jobs").join(known["tasks"], "task_id", "left").join(known["nodes"], "node_id", "left")
     times = ["created_at", "started_at", "finished_at"]
     return jobs.select("job_ref", "task_ref", "node_code", "status_code", "retry_count", *times, "action")
@@ -92,7 +92,7 @@ def load_job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each job's result, validation and costs, each with its own action, null for an absent detail."""
     actions = {"job_results": "result_action", "validations": "validation_action", "job_costs": "cost_action"}
     merged = _trial_load(spark, data_dir, *actions)
-    jobs = merged.intake.known_ids["jobs"]
+    jobs = merged.known_ids["jobs"]
     for table, action in actions.items():
         jobs = jobs.join(_labelled(merged, table).withColumnRenamed("action", action), "job_id", "left")
     details = [column for table in actions for column in OPERATIONAL_TABLES[table].attributes]
@@ -102,14 +102,14 @@ def load_job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_job_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert usage samples from the event feed by job and time."""
     merged = _trial_load(spark, data_dir, "job_metrics")
-    samples = _labelled(merged, "job_metrics").join(merged.intake.known_ids["jobs"], "job_id")
+    samples = _labelled(merged, "job_metrics").join(merged.known_ids["jobs"], "job_id")
     return samples.select("job_ref", "metric_timestamp", *USAGES, "action")
 
 
 def load_job_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load log lines from the event feed by job and sequence number."""
     merged = _trial_load(spark, data_dir, "job_logs")
-    logs = merged.batch["job_logs"].join(merged.intake.known_ids["jobs"], "job_id")
+    logs = merged.batch["job_logs"].join(merged.known_ids["jobs"], "job_id")
     return logs.select("job_ref", "log_sequence", "log_text", "created_at")
 
 
@@ -120,7 +120,7 @@ def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     other_types = read_records(spark, data_dir)["ledger"].where(~F.col("record_type").isin(*LEDGER_TABLES.values()))
     return (
         union_all([*parts, other_types.withColumn("action", F.lit("kept"))])
-        .join(merged.intake.known_ids["users"], "user_id", "left")
+        .join(merged.known_ids["users"], "user_id", "left")
         .select("record_type", "event_ref", "email", "event_code", "amount", "created_at", "action")
     )
 

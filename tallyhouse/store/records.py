@@ -48,7 +48,8 @@ def starting_store(records: Tables) -> Tables:
     """What a new store holds ahead of its first load. A job's link to an unknown node is dropped, as in the feed."""
     nodes = records["nodes"].select("node_id").distinct().selectExpr("node_id", "true AS node_known")
     jobs = lookup(records["jobs"], nodes, "node_id", "left")
-    return split_records(ChainMap({"jobs": jobs.withColumn("node_id", F.expr("if(node_known, node_id, NULL)"))}, records))
+    linked = jobs.withColumn("node_id", F.expr("if(node_known, node_id, NULL)"))
+    return split_records(ChainMap({"jobs": linked}, records))
 
 
 def fold_tables(tables: Tables) -> Tables:
@@ -56,7 +57,8 @@ def fold_tables(tables: Tables) -> Tables:
 
     def fold(name: str) -> DataFrame:
         if name == "ledger":
-            rows = union_all(tables[part].withColumn("record_type", F.lit(kind)) for part, kind in LEDGER_TABLES.items())
+            parts = (tables[part].withColumn("record_type", F.lit(kind)) for part, kind in LEDGER_TABLES.items())
+            rows = union_all(parts)
         elif name == "metrics":
             rows = tables["job_metrics"]
         else:

@@ -26,7 +26,9 @@ _BOOKED_UNDER = dict(date_key="int", organization_name=TEXT, event_code=TEXT)
 # Each entry as it is booked now, so that a correction can take exactly that back.
 _ENTRIES = Table(
     "entries",
-    dict(record_type=TEXT, event_ref=TEXT, batch_ts=TIME, line_id=ID, **_BOOKED_UNDER, amount=MONEY, delivery_key="int"),
+    dict(
+        record_type=TEXT, event_ref=TEXT, batch_ts=TIME, line_id=ID, **_BOOKED_UNDER, amount=MONEY, delivery_key="int"
+    ),
     key=("record_type", "event_ref"),
     partition="delivery_key",
 )

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant
-from tallyhouse.lazy import Tables
+from tallyhouse.lazy import Tables, side_by_side
 from tallyhouse.session import new_workspace
 from tallyhouse.sources.csv_feeds import land_deliveries
 from tallyhouse.sources.deliveries import delivery_times
@@ -24,15 +24,16 @@ def replay(spark: SparkSession, job: StreamJob, feeds: Tables, runs: int = 2) ->
     """
     workspace = new_workspace(spark, "stream")
     landing_dir, output_dir = f"{workspace}/landing", f"{workspace}/tables"
-    moments = delivery_times({name: feeds[name] for name in job.feeds})
+    staged = {name: feeds[name] for name in job.feeds}
+    moments = delivery_times(staged)
     for run in range(runs):
         portion = moments[len(moments) * run // runs : len(moments) * (run + 1) // runs]
         if portion:
-            for name in job.feeds:
-                land_deliveries(_delivered_in(feeds[name], portion), f"{landing_dir}/{name}")
+            _land(spark, staged, portion, landing_dir)
             job.start(spark, landing_dir, output_dir).awaitTermination()
     return job.published(spark, output_dir)
 
 
-def _delivered_in(lines: DataFrame, moments: list[datetime]) -> DataFrame:
-    return lines.where(F.col("batch_ts").between(instant(moments[0]), instant(moments[-1])))
+def _land(spark: SparkSession, feeds: Tables, moments: list[datetime], landing_dir: str) -> None:
+    delivered = F.col("batch_ts").between(instant(moments[0]), instant(moments[-1]))
+    side_by_side(spark, feeds, lambda name: land_deliveries(feeds[name].where(delivered), f"{landing_dir}/{name}"))

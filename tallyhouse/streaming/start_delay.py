@@ -70,7 +70,10 @@ def match_starts(tasks: DataFrame, starts: DataFrame) -> DataFrame:
     )
     earlier_span = F.lag("enters").over(Window.partitionBy("task_ref", "job_ref").orderBy("enters"))
     steps = spans.withColumn("leaves", F.greatest("leaves", earlier_span)).selectExpr(
-        "task_ref", "stack(2, -enters, 1, -leaves, -1) AS (rewound, step)", "timestamp(NULL) AS start", "false AS is_task"
+        "task_ref",
+        "stack(2, -enters, 1, -leaves, -1) AS (rewound, step)",
+        "timestamp(NULL) AS start",
+        "false AS is_task",
     )
     timeline = (
         steps.union(starts.selectExpr("task_ref", "-unix_micros(started_at)", "0", "started_at", "false"))

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import datetime
-from enum import Enum
+from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import instant
 from tallyhouse.lazy import Lazy, Tables, once, side_by_side
-from tallyhouse.model.warehouse import FACTS, REPORTING_TABLES, SEEDS, WAREHOUSE_TABLES
+from tallyhouse.model.warehouse import FACTS, REPORTING_TABLES, WAREHOUSE_TABLES
 from tallyhouse.operators.merge import Changes, insert_missing, mirror, upsert
 from tallyhouse.session import materialize
 from tallyhouse.sources.data_folder import read_history, read_records
@@ -21,7 +21,7 @@ from tallyhouse.warehouse.accounts import (
     changed_versions,
     with_unassigned_provider,
 )
-from tallyhouse.warehouse.dimensions import dimension_members, organizations, seeded
+from tallyhouse.warehouse.dimensions import dimension_members, organizations
 from tallyhouse.warehouse.facts import FACT_BUILDERS
 
 _ACCOUNTS = "dim_user_account"
@@ -30,15 +30,19 @@ _ACCOUNTS = "dim_user_account"
 _OVERWRITTEN = ("dim_solver", "dim_workload_profile", "dim_node")
 
 
-class FactMode(Enum):
-    """What becomes of a fact row that a load no longer produces, as when a task changes its status.
+@dataclass(frozen=True)
+class FactPolicy:
+    """How a load maintains the facts. In any case, only the dates on which something differs are written.
 
-    ``UPSERT`` leaves it, so the task counts under both statuses. ``RESTATE`` removes it, so the facts
-    equal a rebuild. Either way, only the dates on which something differs are written.
+    A fact row that is no longer produced, as when a task changes its status, stays by default, so the
+    task counts under both statuses. With ``restate`` it is removed, so the facts equal a rebuild.
+
+    With ``since``, the events of earlier dates are not joined, rolled up or compared, which makes a
+    frequent load much cheaper. Changes to those dates then wait for the next load without it.
     """
 
-    UPSERT = "upsert"
-    RESTATE = "restate"
+    restate: bool = False
+    since: date | None = None
 
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str, guard: Guard | None = None) -> Layer:
@@ -53,13 +57,8 @@ def read_warehouse(spark: SparkSession, folder: str) -> Tables:
 
 
 def starting_warehouse(history: DataFrame) -> Tables:
-    """What a new warehouse holds ahead of its first load: an earlier history, its organizations and the seeds."""
-    from_history = {_ACCOUNTS: accounts_from_history, "dim_organization": organizations}
-
-    def start(name: str) -> DataFrame:
-        return seeded(history.sparkSession, name) if name in SEEDS else from_history[name](history)
-
-    return Lazy([*from_history, *SEEDS], start)
+    """What a new warehouse takes over ahead of its first load: an earlier history and its organizations."""
+    return {_ACCOUNTS: accounts_from_history(history), "dim_organization": organizations(history)}
 
 
 def merge_records(
@@ -67,7 +66,7 @@ def merge_records(
     records: Tables,
     batch_time: datetime,
     only: Collection[str] | None = None,
-    fact_mode: FactMode = FactMode.UPSERT,
+    facts: FactPolicy = FactPolicy(),
 ) -> dict[str, Changes]:
     """Write what ``records`` change in every table, or in ``only`` some, and return the changes by table.
 
@@ -85,13 +84,22 @@ def merge_records(
             return insert_missing(batch, name, history().skipped.withColumn("batch_ts", instant(batch_time)))
         if name in FACTS:
             merge_accounts()
-            rows = FACT_BUILDERS[name](records, batch[_ACCOUNTS])
-            return mirror(batch, name, rows) if fact_mode is FactMode.RESTATE else upsert(batch, name, rows)
+            return _merge_fact(batch, name, records, facts)
         return (upsert if name in _OVERWRITTEN else insert_missing)(batch, name, members[name])
 
     return side_by_side(spark, only or WAREHOUSE_TABLES, write)
 
 
+def _merge_fact(batch: Batch, name: str, records: Tables, policy: FactPolicy) -> Changes:
+    rows, within = FACT_BUILDERS[name](records, batch[_ACCOUNTS]), None
+    if policy.since:
+        first_key = int(f"{policy.since:%Y%m%d}")
+        # Spark moves this filter below the aggregate and the joins, to the scan of the events.
+        rows = rows.where(f"date_key >= {first_key}")
+        within = {key for key in batch.partitions(name) if key >= first_key}
+    return (mirror if policy.restate else upsert)(batch, name, rows, within)
+
+
 def derive_warehouse(records: Tables, history: DataFrame) -> Tables:
     """The warehouse's tables as unwritten DataFrames, with the account history taken as it is.
 

@@ -38,7 +38,8 @@ _CHANGES = {
         [
             _sometimes("task_id", 3, "1", "user_id"),
             _sometimes("task_id", 50, "'paused'", "status_code"),
-            f"if(task_id % 31 < 2, '{{}}', if(task_id % 9 = 0, {_pick(_ODD_DOCUMENTS, 'task_id // 9')}, parameters_json))"
+            f"""CASE WHEN task_id % 31 < 2 THEN '{{}}' WHEN task_id % 9 = 0 THEN {_pick(_ODD_DOCUMENTS, "task_id // 9")}
+                     ELSE parameters_json END"""
             " AS parameters_json",
             "CASE task_id % 31 WHEN 0 THEN 'a|b' WHEN 1 THEN 'a' ELSE solver_type END AS solver_type",
             "CASE task_id % 31 WHEN 0 THEN 'c' WHEN 1 THEN 'b|c' ELSE docker_image END AS docker_image",
@@ -76,7 +77,10 @@ _CHANGES = {
         ],
         None,
     ),
-    "feed_jobs": ([_sometimes("line_id", 3, _HOT_TASK, "task_ref"), _sometimes("line_id", 3, _HOT_JOB, "job_ref")], None),
+    "feed_jobs": (
+        [_sometimes("line_id", 3, _HOT_TASK, "task_ref"), _sometimes("line_id", 3, _HOT_JOB, "job_ref")],
+        None,
+    ),
     "feed_operations": (
         [
             _sometimes("line_id", 4, _HOT_JOB, "job_ref"),

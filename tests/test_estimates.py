@@ -18,7 +18,7 @@ def test_active_buyers(spark, data_dir):
         """WITH days AS (SELECT DISTINCT solver_type, created_at::date AS d FROM oltp_tasks), periods AS (
                SELECT 'day' AS grain, d AS period_date, solver_type, d AS first_day, d AS final_day FROM days
                UNION SELECT 'trailing_28', d, solver_type, d - 27, d FROM days
-               UNION SELECT 'month', date_trunc('month', d)::date, solver_type, date_trunc('month', d), last_day(d) FROM days)
+               UNION SELECT 'month', d - day(d)::int + 1, solver_type, d - day(d)::int + 1, last_day(d) FROM days)
            SELECT grain, period_date, solver_type, count(*), count(DISTINCT user_id)
            FROM periods JOIN oltp_tasks USING (solver_type)
            WHERE created_at::date BETWEEN first_day AND final_day GROUP BY ALL"""
@@ -31,7 +31,8 @@ def test_active_buyers(spark, data_dir):
 def test_job_time_quantiles(spark, data_dir):
     exact = connect(data_dir).sql(
         """SELECT solver_type, month, measure, list(minutes ORDER BY minutes)
-           FROM (SELECT solver_type, date_trunc('month', j.created_at)::date AS month, unnest(['wait', 'runtime']) AS measure,
+           FROM (SELECT solver_type, date_trunc('month', j.created_at)::date AS month,
+                        unnest(['wait', 'runtime']) AS measure,
                         epoch_us(unnest([started_at - j.created_at, finished_at - started_at])) / 6e7 AS minutes
                  FROM oltp_jobs j JOIN oltp_tasks USING (task_id))
            WHERE minutes >= 0 GROUP BY ALL"""
@@ -47,7 +48,8 @@ def test_job_time_quantiles(spark, data_dir):
 
 def test_noisiest_jobs(spark, data_dir):
     exact = connect(data_dir).sql(
-        """SELECT event_timestamp::date AS d, trim(job_ref, ' ') AS job, count(*), sum(count(*)) OVER (PARTITION BY d)::int
+        """SELECT event_timestamp::date AS d, trim(job_ref, ' ') AS job, count(*),
+                  sum(count(*)) OVER (PARTITION BY d)::int
            FROM feed_operations WHERE record_type IN ('job_metric', 'job_log') AND job IS NOT NULL AND d IS NOT NULL
            GROUP BY d, job"""
     )

@@ -72,7 +72,8 @@ def test_days_begin_at_utc_midnight(spark):
     moments = [at("1969-12-31 23:59:59.5"), at("2026-12-31 23:59:59.999999"), at("2027-01-01")]
     times = frame(spark, "moment timestamp", [(moment,) for moment in moments])
     keyed = times.withColumn("date_key", date_key("moment"))
-    assert rows_of(keyed.select("date_key", date_of_key(), month_key("moment"), floor_time("moment", MICROS_PER_HOUR))) == [
+    hour = floor_time("moment", MICROS_PER_HOUR)
+    assert rows_of(keyed.select("date_key", date_of_key(), month_key("moment"), hour)) == [
         (19691231, date(1969, 12, 31), 196912, at("1969-12-31 23:00")),
         (20261231, date(2026, 12, 31), 202612, at("2026-12-31 23:00")),
         (20270101, date(2027, 1, 1), 202701, at("2027-01-01")),

@@ -95,6 +95,17 @@ def test_a_replaced_partition_may_end_up_empty(spark, layer):
     assert rows_of(batch["prices"]) == [("d", 4, 3), ("x", 1, 1)]
 
 
+def test_a_partition_with_many_appends_is_merged(spark, layer, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.layer.MAX_WRITES_PER_PARTITION", 3)
+    added = [(item, 0, 3) for item in "xyz"]
+    for row in added:
+        batch = layer.begin()
+        insert_missing(batch, "prices", PRICES.of(spark, [row]))
+        batch.publish()
+    assert rows_of(layer.snapshot()["prices"]) == START + added
+    assert len(layer.snapshot().read("prices", [3]).inputFiles()) == 1
+
+
 def test_unused_folders_spare_kept_versions_and_running_batches(spark, layer):
     def rename(name):
         batch = layer.begin()

@@ -95,7 +95,8 @@ def test_fewer_distinct_points_than_clusters(spark):
 
 def test_demand_forecast(spark, large_dir, tmp_path):
     forecast = queries.forecast_solver_demand(spark, large_dir, output_dir=str(tmp_path)).toPandas()
-    tasks = connect(large_dir).sql("SELECT solver_type, created_at::date - DATE '2026-01-18' AS day FROM oltp_tasks").df()
+    task_days = "SELECT solver_type, created_at::date - DATE '2026-01-18' AS day FROM oltp_tasks"
+    tasks = connect(large_dir).sql(task_days).df()
     usual = tasks[tasks.day < 0].solver_type.value_counts() / -tasks.day.min()
     assert len(forecast) == 14 * len(usual) and forecast.actual_tasks.sum() == tasks.day.between(0, 13).sum()
     error = (forecast.forecast_tasks - forecast.actual_tasks).abs().sum()
@@ -117,13 +118,14 @@ def test_recommendations(spark, large_dir, tmp_path):
     popular = connection.sql(
         f"""WITH known AS (FROM ({TRADES}) WHERE trains)
             SELECT buyer, provider
-            FROM (FROM (SELECT DISTINCT buyer FROM known), (SELECT provider, count(*) AS buyers FROM known GROUP BY ALL))
+            FROM (SELECT DISTINCT buyer FROM known)
+            JOIN (SELECT provider, count(*) AS buyers FROM known GROUP BY ALL) ON true
             ANTI JOIN known USING (buyer, provider) WHERE buyer <> provider
             QUALIFY row_number() OVER (PARTITION BY buyer ORDER BY buyers DESC, provider) <= 5"""
     )
     rows = rows_of(queries.recommend_providers(spark, large_dir, output_dir=str(tmp_path)))
     suggested = {(buyer, provider) for buyer, _, provider in rows}
-    assert [row[:2] for row in rows] == [(buyer, n) for buyer in sorted({pair[0] for pair in known}) for n in range(1, 6)]
+    assert [row[:2] for row in rows] == sorted({(buyer, rank) for buyer, _ in known for rank in range(1, 6)})
     assert len(suggested) == len(rows) and not suggested & known and all(buyer != other for buyer, other in suggested)
     hits, popular_hits = len(suggested & later), len(set(rows_of(popular)) & later)
     assert hits >= 1.5 * popular_hits

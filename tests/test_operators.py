@@ -67,7 +67,8 @@ def test_the_median_of_decimals_is_exact(spark):
 
 
 def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark):
-    rows = spark.range(0, 60_000, numPartitions=6).selectExpr("if(id % 2 = 0, 0, id) AS owner", "md5(string(id)) AS load")
+    ids = spark.range(0, 60_000, numPartitions=6)
+    rows = ids.selectExpr("if(id % 2 = 0, 0, id) AS owner", "md5(string(id)) AS load")
     counts = rows.groupBy("owner").count()
     skew_at_small_sizes = {
         **MANY_SLICES,
@@ -100,7 +101,8 @@ def test_new_ids_are_unused_and_independent_of_partitioning(spark, stored):
 
 def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
     groups = [set(range(300)), set(range(1_000, 1_200)), {-1, -2}, {-3, -4}]
-    edges = [(n, n + 1) for n in range(299)] + [(1_000, n) for n in groups[1]] + [(-1, -2), (-2, -1), (-3, -4), (-9, -9)]
+    edges = [(n, n + 1) for n in range(299)] + [(1_000, n) for n in groups[1]]
+    edges += [(-1, -2), (-2, -1), (-3, -4), (-9, -9)]
     found = defaultdict(set)
     for vertex, component in rows_of(connected_components(frame(spark, "a bigint, b bigint", edges))):
         found[component].add(vertex)

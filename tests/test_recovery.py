@@ -51,7 +51,8 @@ def test_a_stopped_backlog_shows_the_previous_delivery_and_carries_on(spark, two
         return rows_of(row_counts(store.snapshot(), OPERATIONAL_TABLES))
 
     with pytest.raises(RunStopped):
-        catch_up(spark, deliveries, store_dir, initial_records=records, guard=stop_after(3, OPERATIONAL_TABLES, version=2))
+        guard = stop_after(3, OPERATIONAL_TABLES, version=2)
+        catch_up(spark, deliveries, store_dir, initial_records=records, guard=guard)
     first = expected_changes(two_deliveries, EARLY)
     assert len([name for name in OPERATIONAL_TABLES if list(tmp_path.glob(f"{name}/write=000002-*"))]) == 3
     assert rows_of(delivery_journal(spark, store_dir)) == first
@@ -62,7 +63,8 @@ def test_a_stopped_backlog_shows_the_previous_delivery_and_carries_on(spark, two
     journal = rows_of(delivery_journal(spark, store_dir))
     assert published_counts() == [(table, row_count) for _, table, _, _, row_count in journal[len(first) :]]
     # Records hold no log lines, so the statement cannot know those of the first delivery.
-    second = [row for row in expected_changes(two_deliveries, LATE, fold_tables(store.snapshot(1))) if row[1] != "job_logs"]
+    after_first = fold_tables(store.snapshot(1))
+    second = [row for row in expected_changes(two_deliveries, LATE, after_first) if row[1] != "job_logs"]
     assert set(journal).issuperset(first + second)
     quarantine = store.snapshot()["quarantine"]
     assert quarantine.count() == quarantine.select("feed", "line_id", "scope").distinct().count()
@@ -88,7 +90,8 @@ def test_the_key_map_keeps_stored_ids_and_gives_each_new_key_its_own(spark, awkw
     keys = {"users": "email", "nodes": "node_code", "tasks": "task_ref", "jobs": "job_ref"}
     expected = " UNION ALL ".join(
         f"""SELECT '{name}', {key}, {name[:-1]}_id FROM oltp_{name}
-            FULL JOIN (SELECT DISTINCT trim({key}, ' ') AS {key} FROM feed_{name} WHERE {key} IS NOT NULL) USING ({key})"""
+            FULL JOIN (SELECT DISTINCT trim({key}, ' ') AS {key} FROM feed_{name} WHERE {key} IS NOT NULL)
+            USING ({key})"""
         for name, key in keys.items()
     )
     key_map = rows_of(assign_surrogate_keys(spark, awkward_dir))

@@ -66,7 +66,8 @@ def test_shuffled_and_repeated_arrival_gives_the_same_result(spark, awkward_dir,
         for feed in job.feeds:
             land_deliveries(feeds[feed].where(f"pmod(hash(line_id), 5) {portion}"), f"{tmp_path}/landing/{feed}")
         job.start(spark, f"{tmp_path}/landing", f"{tmp_path}/tables").awaitTermination()
-    assert_same_rows(read(job.published(spark, f"{tmp_path}/tables")), connect(awkward_dir).sql(sqltext.statement(name)))
+    expected = connect(awkward_dir).sql(sqltext.statement(name))
+    assert_same_rows(read(job.published(spark, f"{tmp_path}/tables")), expected)
 
 
 def test_a_failure_before_publishing_loses_nothing(spark, tiny_dir, tmp_path):
