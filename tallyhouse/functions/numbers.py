@@ -18,12 +18,21 @@ def tally(count: Column | str) -> Column:
     return F.zeroifnull(F.sum(count))
 
 
+def rounded_quotient(dividend: str, divisor: str) -> str:
+    """SQL for the quotient of a whole number by a positive one, rounded half away from zero.
+
+    This is exact, and several times cheaper than dividing decimals.
+    """
+    return f"({dividend} + if({dividend} < 0, -1, 1) * ({divisor} div 2)) div {divisor}"
+
+
 def rounded_mean(column: str) -> Column:
-    """Aggregate: the exact mean of a decimal, rounded once to two places, half away from zero.
+    """Aggregate: the exact mean of a decimal with two places, rounded once to two places.
 
-    ``avg`` would first round to six places, which turns 0.004999995 into 0.01.
+    ``avg`` would first go to six places, which turns 0.004999995 into 0.01.
     """
-    return F.expr(f"cast(try_divide(sum({column}), count({column})) as decimal(10,2))")
+    cents = rounded_quotient(f"bigint(sum({column}) * 100)", f"greatest(count({column}), 1)")
+    return F.expr(f"cast(({cents}) * 0.01 AS decimal(10,2))")
 
 
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:

@@ -12,6 +12,10 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+# The bounds of intervals that have no start or no end.
+BEGINNING_OF_TIME = datetime(1900, 1, 1, tzinfo=timezone.utc)
+END_OF_TIME = datetime(9999, 12, 31, tzinfo=timezone.utc)
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 

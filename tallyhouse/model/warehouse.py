@@ -9,12 +9,8 @@ their start can move, so they get numbers. The seeded dimensions have small fixe
 from __future__ import annotations
 
 from tallyhouse.functions.numbers import TOTAL
-from tallyhouse.functions.times import utc
 from tallyhouse.model.table import COUNT, DIGEST, ID, QUANTITY, TEXT, TIME, Table, by_name
 
-BEGINNING_OF_TIME = utc(1900, 1, 1)
-END_OF_TIME = utc(9999, 12, 31)
-
 UNASSIGNED_PROVIDER = "__UNASSIGNED_PROVIDER__"
 UNASSIGNED_NODE = "__UNASSIGNED_NODE__"
 NO_ORGANIZATION = "Independent"

@@ -1,7 +1,4 @@
-"""Type-2 histories: one row per version, valid from ``effective_from`` up to but not at ``effective_to``.
-
-A key gains one version per load at most, so its versions are few however much data there is.
-"""
+"""Type-2 histories: one row per version, valid from ``effective_from`` up to but not at ``effective_to``."""
 
 from __future__ import annotations
 
@@ -12,8 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import instant
-from tallyhouse.model.warehouse import END_OF_TIME
+from tallyhouse.functions.times import END_OF_TIME, instant
 from tallyhouse.session import materialize
 
 
@@ -84,7 +80,8 @@ def replay_history(states: DataFrame, key: str, tracked: Sequence[str]) -> DataF
     """The whole history told by ``states``: one row per key and ``batch_ts``, with ``created_at``.
 
     A state that differs from the key's previous one opens the next ``version_number`` at its
-    ``batch_ts``. Version 1 reaches back to the earliest time known when version 2 opened.
+    ``batch_ts``. Version 1 reaches back to the earliest time known when version 2 opened. The windows
+    hold one row per delivery.
     """
     in_order = Window.partitionBy(key).orderBy("batch_ts")
     values = F.struct(*tracked)
@@ -105,14 +102,3 @@ def replay_history(states: DataFrame, key: str, tracked: Sequence[str]) -> DataF
             F.isnull(next_start).alias("is_current"),
         )
     )
-
-
-def join_as_of(events: DataFrame, versions: DataFrame, key: str, at: str, how: str = "inner") -> DataFrame:
-    """Each event with every version of its ``key`` that is valid at the time in column ``at``.
-
-    This is an equi-join with the interval as a further condition, so Spark splits a hot key as in
-    any other join. The result has the events' columns and those of the versions but the interval.
-    """
-    renamed = versions.withColumnsRenamed({key: "_key", "effective_from": "_from", "effective_to": "_to"})
-    valid = F.expr(f"{key} = _key AND _from <= {at} AND {at} < _to")
-    return events.join(renamed, valid, how).drop("_key", "_from", "_to")

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
-from tallyhouse.functions.times import instant
+from tallyhouse.functions.times import END_OF_TIME, instant
 from tallyhouse.lazy import Tables
 from tallyhouse.model.codes import LOOKUPS
-from tallyhouse.model.warehouse import END_OF_TIME
 from tallyhouse.operators.ordered import Span, in_order, max_of, sum_of
 
 # A version's reach is the greatest end among its user's earlier versions.

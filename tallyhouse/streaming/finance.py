@@ -13,7 +13,7 @@ from tallyhouse.lazy import Tables, together
 from tallyhouse.model.entities import PAYOUTS, TRANSACTIONS
 from tallyhouse.model.feeds import ARRIVAL
 from tallyhouse.model.table import COUNT, ID, MONEY, TEXT, TIME, Table, by_name
-from tallyhouse.operators.history import join_as_of
+from tallyhouse.operators.as_of import Versions, has_long_history
 from tallyhouse.operators.merge import accumulate, upsert
 from tallyhouse.operators.rows import latest
 from tallyhouse.session import materialize
@@ -42,7 +42,11 @@ _TOTALS = Table(
 
 def finance_job(history: DataFrame) -> StreamJob:
     """An entry's last sound line counts, under the organization that ``history`` gives its user at its time."""
-    return StreamJob(("feed_operations",), by_name(_ENTRIES, _TOTALS), _entries, partial(_book, history))
+    intervals = history.selectExpr(
+        "user_nk", "organization_name", "effective_from", "effective_to", "effective_from AS version_start"
+    )
+    versions = Versions(intervals, "user_nk", has_long_history(history, "user_nk"))
+    return StreamJob(("feed_operations",), by_name(_ENTRIES, _TOTALS), _entries, partial(_book, versions))
 
 
 def _entries(lines: DataFrame) -> DataFrame:
@@ -56,11 +60,8 @@ def _entries(lines: DataFrame) -> DataFrame:
     )
 
 
-def _book(history: DataFrame, batch: Batch, lines: DataFrame) -> None:
-    versions = history.selectExpr(
-        "user_nk", "organization_name", "effective_from", "effective_to", "effective_from AS version_start"
-    )
-    candidates = join_as_of(lines, versions, "user_nk", "event_timestamp", "left")
+def _book(versions: Versions, batch: Batch, lines: DataFrame) -> None:
+    candidates = versions.join(lines, "event_timestamp", "left")
     arrived = latest(candidates, _ENTRIES.key, [*ARRIVAL, "version_start"]).withColumns(
         {
             "organization_name": F.expr("coalesce(organization_name, 'Unknown')"),

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import digest
-from tallyhouse.functions.times import instant
+from tallyhouse.functions.times import BEGINNING_OF_TIME, END_OF_TIME, instant
 from tallyhouse.lazy import Tables
-from tallyhouse.model.warehouse import BEGINNING_OF_TIME, DIMENSIONS, END_OF_TIME, UNASSIGNED_PROVIDER, USER_HISTORY
+from tallyhouse.model.warehouse import DIMENSIONS, UNASSIGNED_PROVIDER, USER_HISTORY
 from tallyhouse.operators.history import HistoryChanges, merge_history, replay_history
 from tallyhouse.operators.ids import assign_ids, first_free_id, free_id
 from tallyhouse.operators.rows import latest
@@ -44,8 +44,9 @@ def with_unassigned_provider(accounts: DataFrame) -> DataFrame:
 
 
 def unassigned_provider_key(accounts: DataFrame) -> Column:
-    """The key of the unassigned provider, as a scalar subquery."""
-    return accounts.where(_IS_UNASSIGNED).selectExpr("min_by(user_sk, effective_from)").scalar()
+    """A scalar subquery for the key that the unassigned provider has, or gets from ``with_unassigned_provider``."""
+    held = F.expr(f"min_by(user_sk, if({_IS_UNASSIGNED}, effective_from, NULL))")
+    return accounts.agg(F.coalesce(held, free_id("user_sk"))).scalar()
 
 
 def _unassigned_provider() -> list[Column]:

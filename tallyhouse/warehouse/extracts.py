@@ -1,7 +1,9 @@
 """The five denormalised extracts that the warehouse is loaded from.
 
 Children are aggregated before they meet their parent, so a task with very many jobs or a job with
-very many samples is one row by the time it is joined.
+very many samples is one row by the time it is joined. The task, job and finance extracts come in two
+steps: the ``*_events`` still name users by id, which is all that the facts need, and the ``*_extract``
+put emails and codes in their place.
 """
 
 from __future__ import annotations
@@ -9,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import rounded_mean
-from tallyhouse.functions.times import MICROS_PER_MINUTE, micros_between
+from tallyhouse.functions.numbers import rounded_mean, rounded_quotient
+from tallyhouse.functions.times import MICROS_PER_MINUTE
 from tallyhouse.functions.workloads import CONFIGURATION, workload_nk
 from tallyhouse.lazy import Tables
 from tallyhouse.model.feeds import NODE_PRICES, NODE_SIZES, USAGES
 from tallyhouse.model.warehouse import NO_ORGANIZATION
 
+_JOB_KEYS = ("job_id", "job_ref", "task_id", "node_id")
+
 
 def organization_name(column: str = "organization") -> Column:
     """The organization under which a user is reported; users without one are 'Independent'."""
@@ -35,16 +39,11 @@ def finance_event_code() -> Column:
     )
 
 
-def emails(records: Tables, id_column: str, email_column: str) -> DataFrame:
+def _emails(records: Tables, id_column: str, email_column: str) -> DataFrame:
     """Each user's id and email under the given names."""
     return records["users"].selectExpr(f"user_id AS {id_column}", f"email AS {email_column}")
 
 
-def node_owners(records: Tables) -> DataFrame:
-    """Each node with the ``provider_email`` of its owner, null if that user is not stored."""
-    return records["nodes"].join(emails(records, "provider_user_id", "provider_email"), "provider_user_id", "left")
-
-
 def mean_usage(metrics: DataFrame) -> DataFrame:
     """Per ``job_id`` the mean of each usage as ``avg_<usage>``, rounded once to two places."""
     return metrics.groupBy("job_id").agg(*(rounded_mean(usage).alias(f"avg_{usage}") for usage in USAGES))
@@ -66,76 +65,80 @@ def with_gpu_defaults(nodes: DataFrame) -> DataFrame:
 
 def node_extract(records: Tables) -> DataFrame:
     """Each node of a stored provider, with specs and prices."""
-    nodes = with_gpu_defaults(node_owners(records).where("provider_email IS NOT NULL"))
-    return nodes.select("node_code", "provider_email", *NODE_SIZES, "gpu_model", "gpu_vram_gb", *NODE_PRICES)
+    nodes = records["nodes"].join(_emails(records, "provider_user_id", "provider_email"), "provider_user_id")
+    columns = ["node_code", "provider_email", *NODE_SIZES, "gpu_model", "gpu_vram_gb", *NODE_PRICES]
+    return with_gpu_defaults(nodes).select(*columns)
+
+
+def task_events(records: Tables) -> DataFrame:
+    """Each task with its ``event_ts`` and its ``job_count``."""
+    job_counts = records["jobs"].groupBy("task_id").count()
+    tasks = records["tasks"].join(job_counts, "task_id", "left")
+    return tasks.selectExpr("* EXCEPT (count)", "created_at AS event_ts", "zeroifnull(count) AS job_count")
 
 
 def task_extract(records: Tables) -> DataFrame:
     """Each task of a stored buyer, with its configuration and its number of jobs."""
-    job_counts = records["jobs"].groupBy("task_id").agg(F.expr("count(*) AS job_count"))
-    return (
-        records["tasks"]
-        .join(job_counts, "task_id", "left")
-        .join(emails(records, "user_id", "buyer_email"), "user_id")
-        .selectExpr(
-            "task_ref",
-            "buyer_email",
-            "status_code",
-            "created_at",
-            "total_cost",
-            *CONFIGURATION,
-            "estimated_cost",
-            "coalesce(job_count, 0) AS job_count",
-        )
-    )
+    own = ["status_code", "created_at", "total_cost", *CONFIGURATION, "estimated_cost", "job_count"]
+    tasks = task_events(records).join(_emails(records, "user_id", "buyer_email"), "user_id")
+    return tasks.select("task_ref", "buyer_email", *own)
 
 
-def job_extract(records: Tables) -> DataFrame:
-    """Each job of a stored task and buyer, with provider, node, outcome, runtime, costs and mean usage.
+def job_events(records: Tables) -> DataFrame:
+    """Each job with its ``event_ts``, outcome, runtime, costs and mean usage.
 
     The runtime ends at the event time, so it is 0 for an unfinished job, and it is negative for a
     job that finished before its creation without a start. Missing costs and usage count as 0.
     """
-    tasks = (
-        records["tasks"]
-        .select("task_id", "task_ref", "user_id", "solver_type", workload_nk().alias("workload_nk"))
-        .join(emails(records, "user_id", "buyer_email"), "user_id")
-    )
-    runtime = micros_between(F.coalesce("started_at", "created_at"), job_event_time()).cast("decimal(20,0)")
+    micros = "(unix_micros(event_ts) - unix_micros(coalesce(started_at, created_at)))"
+    runtime = f"({rounded_quotient(micros, str(MICROS_PER_MINUTE // 10_000))}) * 0.0001"
     return (
         records["jobs"]
         .join(mean_usage(records["metrics"]), "job_id", "left")
-        .join(tasks, "task_id")
-        .join(node_owners(records).select("node_id", "node_code", "provider_email"), "node_id", "left")
-        .withColumns({"event_ts": job_event_time(), "runtime_minutes": runtime / MICROS_PER_MINUTE})
+        .withColumn("event_ts", job_event_time())
         .selectExpr(
-            "job_ref",
-            "task_ref",
-            "buyer_email",
-            "provider_email",
-            "node_code",
+            *_JOB_KEYS,
             "event_ts",
             "status_code AS job_status_code",
             "coalesce(validation_status_code, 'not_checked') AS validation_status_code",
-            "cast(runtime_minutes AS decimal(16,4)) AS runtime_minutes",
+            f"cast({runtime} AS decimal(16,4)) AS runtime_minutes",
             "coalesce(cpu_cost, 0.00) AS cpu_cost",
             "coalesce(gpu_cost, 0.00) AS gpu_cost",
             "coalesce(total_cost, 0.00) AS total_job_cost",
             *(f"coalesce(avg_{usage}, 0.00) AS avg_{usage}" for usage in USAGES),
-            "solver_type",
-            "workload_nk",
         )
     )
 
 
+def job_extract(records: Tables) -> DataFrame:
+    """Each job of a stored task and buyer, with provider, node, outcome, runtime, costs, mean usage and workload."""
+    tasks = (
+        records["tasks"]
+        .select("task_id", "task_ref", "user_id", "solver_type", workload_nk().alias("workload_nk"))
+        .join(_emails(records, "user_id", "buyer_email"), "user_id")
+    )
+    nodes = records["nodes"].join(_emails(records, "provider_user_id", "provider_email"), "provider_user_id", "left")
+    jobs = job_events(records)
+    own = [column for column in jobs.columns if column not in _JOB_KEYS]
+    return (
+        jobs.join(tasks, "task_id")
+        .join(nodes, "node_id", "left")
+        .select("job_ref", "task_ref", "buyer_email", "provider_email", "node_code", *own, "solver_type", "workload_nk")
+    )
+
+
+def finance_events(records: Tables) -> DataFrame:
+    """Each ledger entry with its ``event_ts`` and its common ``event_code``, null for an unknown record type."""
+    return records["ledger"].withColumns({"event_ts": F.col("created_at"), "event_code": finance_event_code()})
+
+
 def finance_extract(records: Tables) -> DataFrame:
     """The transactions and payouts of stored users as one list of money events."""
     return (
-        records["ledger"]
-        .where("record_type IN ('transaction', 'payout')")
-        .withColumn("event_code", finance_event_code())
-        .join(emails(records, "user_id", "user_email"), "user_id")
-        .selectExpr("record_type", "event_ref", "created_at AS event_ts", "user_email", "event_code", "amount")
+        finance_events(records)
+        .where("event_code IS NOT NULL")
+        .join(_emails(records, "user_id", "user_email"), "user_id")
+        .select("record_type", "event_ref", "event_ts", "user_email", "event_code", "amount")
     )
 
 

@@ -1,8 +1,4 @@
-"""The three daily facts.
-
-An event counts under every account version that is valid at its time, and not at all if its buyer or
-user has none then, or if its code is not in the seeded dimension. ``reconciliation`` accounts for both.
-"""
+"""The three daily facts: roll-ups of the ``bookings``. ``reconciliation`` accounts for what they leave out."""
 
 from __future__ import annotations
 
@@ -12,42 +8,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import rounded_mean, total
 from tallyhouse.functions.text import digest
 from tallyhouse.functions.times import date_key
-from tallyhouse.functions.workloads import workload_nk
 from tallyhouse.lazy import Tables
-from tallyhouse.model.entities import TRANSACTIONS
 from tallyhouse.model.feeds import USAGES
 from tallyhouse.model.warehouse import FACTS, UNASSIGNED_NODE
-from tallyhouse.operators.history import join_as_of
 from tallyhouse.warehouse.accounts import unassigned_provider_key
-from tallyhouse.warehouse.dimensions import seeded
-from tallyhouse.warehouse.extracts import finance_extract, job_extract, task_extract
-
-
-def with_version(events: DataFrame, accounts: DataFrame, email: str, version: str, how: str = "inner") -> DataFrame:
-    """Events with the key, called ``version``, of each version of ``email`` that is valid at their ``event_ts``."""
-    versions = accounts.selectExpr(f"user_nk AS {email}", f"user_sk AS {version}", "effective_from", "effective_to")
-    return join_as_of(events, versions, email, "event_ts", how)
-
-
-def with_seeded(rows: DataFrame, dimension: str, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Rows with their member of a seeded dimension, which has a handful of them."""
-    return rows.join(F.broadcast(seeded(rows.sparkSession, dimension)), on, how)
-
-
-def with_finance_event(events: DataFrame, how: str = "inner") -> DataFrame:
-    """Money events with their member of the event dimension. A transaction cannot pass for a payout."""
-    code = F.expr(f"if(record_type = 'payout' OR {TRANSACTIONS.codes_known}, event_code, NULL)")
-    return with_seeded(events.withColumn("finance_event_code", code), "dim_finance_event", "finance_event_code", how)
+from tallyhouse.warehouse.bookings import finance_bookings, job_bookings, task_bookings
 
 
 def task_fact(records: Tables, accounts: DataFrame) -> DataFrame:
     """Tasks by date of creation, buyer version, workload and status."""
-    tasks = (
-        with_seeded(task_extract(records), "dim_task_status", "status_code")
-        .withColumnRenamed("created_at", "event_ts")
-        .withColumn("workload_sk", F.unhex(workload_nk()))
-    )
-    return _by_grain(with_version(tasks, accounts, "buyer_email", "buyer_user_sk"), "fact_task_daily").agg(
+    return _by_grain(task_bookings(records, accounts), "fact_task_daily").agg(
         F.expr("count(*) AS tasks_created_count"),
         F.expr("sum(job_count) AS jobs_requested_count"),
         total("estimated_cost").alias("total_estimated_cost"),
@@ -63,13 +33,10 @@ def job_fact(records: Tables, accounts: DataFrame) -> DataFrame:
     A job without a node or a valid provider version goes to the unassigned member. The usage of a row
     is the plain mean of its jobs' means, so a job without samples counts as 0.
     """
-    jobs = with_seeded(job_extract(records), "dim_job_outcome", ["job_status_code", "validation_status_code"])
-    jobs = with_version(jobs, accounts, "buyer_email", "buyer_user_sk")
-    jobs = with_version(jobs, accounts, "provider_email", "provider_user_sk", "left").withColumns(
+    jobs = job_bookings(records, accounts).withColumns(
         {
             "provider_user_sk": F.coalesce("provider_user_sk", unassigned_provider_key(accounts)),
-            "node_sk": digest(F.coalesce("node_code", F.lit(UNASSIGNED_NODE))),
-            "workload_sk": F.unhex("workload_nk"),
+            "node_sk": F.coalesce("node_sk", digest(F.lit(UNASSIGNED_NODE))),
         }
     )
     return _by_grain(jobs, "fact_job_execution_daily").agg(
@@ -84,14 +51,13 @@ def job_fact(records: Tables, accounts: DataFrame) -> DataFrame:
 
 def finance_fact(records: Tables, accounts: DataFrame) -> DataFrame:
     """Money by date, user version and kind of event; amounts keep their sign."""
-    events = with_finance_event(finance_extract(records))
-    return _by_grain(with_version(events, accounts, "user_email", "user_sk"), "fact_finance_daily").agg(
+    return _by_grain(finance_bookings(records, accounts), "fact_finance_daily").agg(
         F.expr("count(*) AS event_count"), total("amount").alias("total_amount")
     )
 
 
-def _by_grain(events: DataFrame, fact: str) -> GroupedData:
-    return events.withColumn("date_key", date_key("event_ts")).groupBy(*FACTS[fact].key)
+def _by_grain(bookings: DataFrame, fact: str) -> GroupedData:
+    return bookings.withColumn("date_key", date_key("event_ts")).groupBy(*FACTS[fact].key)
 
 
 FACT_BUILDERS = {

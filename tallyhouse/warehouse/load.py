@@ -106,13 +106,13 @@ def derive_warehouse(records: Tables, history: DataFrame) -> Tables:
     Views and reports accept this in place of a published snapshot, and Spark computes only what they use.
     """
     members = dimension_members(history.sparkSession, records)
-    accounts = with_unassigned_provider(accounts_from_history(history))
+    accounts = accounts_from_history(history)
 
     def derive(name: str) -> DataFrame:
         if name in FACTS:
             return FACT_BUILDERS[name](records, accounts)
         if name == _ACCOUNTS:
-            return accounts
+            return with_unassigned_provider(accounts)
         return organizations(history) if name == "dim_organization" else members[name]
 
     return Lazy(REPORTING_TABLES, derive)

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import total
 from tallyhouse.lazy import Tables
 from tallyhouse.operators.rows import union_all
-from tallyhouse.warehouse.extracts import emails, finance_event_code, job_event_time, node_owners
-from tallyhouse.warehouse.facts import with_finance_event, with_seeded, with_version
+from tallyhouse.warehouse.bookings import finance_bookings, job_bookings, task_bookings
 
-_FATE = """CASE WHEN NOT has_parent THEN 'missing_parent'
+_FATE = """CASE WHEN has_parent IS NULL THEN 'missing_parent'
                 WHEN bookings = 0 THEN 'no_user_version'
                 WHEN NOT code_known THEN 'unknown_code'
                 WHEN bookings > 1 THEN 'counted_repeatedly'
@@ -21,14 +20,34 @@ _FATE = """CASE WHEN NOT has_parent THEN 'missing_parent'
 
 def source_fates(records: Tables, accounts: DataFrame) -> DataFrame:
     """One row per task, job and ledger entry: its fact, id, amount, ``fate`` and ``times_counted``."""
-    users = emails(records, "user_id", "email")
-    return union_all(
-        [
-            _fates("fact_task_daily", _task_events(records, users), accounts),
-            _fates("fact_job_execution_daily", _job_events(records, users, accounts), accounts),
-            _fates("fact_finance_daily", _money_events(records, users), accounts),
-        ]
+    users = records["users"].selectExpr("user_id", "true AS has_parent")
+    buyers = records["tasks"].select("task_id", "user_id").join(users, "user_id")
+    tasks = _fates(
+        "fact_task_daily",
+        task_bookings(records, accounts, "left").join(users, "user_id", "left"),
+        source_id="task_id",
+        amount="total_cost",
+        version="buyer_user_sk",
+        code="task_status_sk",
     )
+    jobs = _fates(
+        "fact_job_execution_daily",
+        job_bookings(records, accounts, "left").join(buyers, "task_id", "left"),
+        source_id="job_id",
+        amount="total_job_cost",
+        version="buyer_user_sk",
+        code="job_outcome_sk",
+        unassigned="provider_user_sk IS NULL",
+    )
+    entries = _fates(
+        "fact_finance_daily",
+        finance_bookings(records, accounts, "left").join(users, "user_id", "left"),
+        source_id="entry_id",
+        amount="amount",
+        version="user_sk",
+        code="finance_event_sk",
+    )
+    return union_all([tasks, jobs, entries])
 
 
 def summarise_fates(fates: DataFrame) -> DataFrame:
@@ -40,59 +59,18 @@ def summarise_fates(fates: DataFrame) -> DataFrame:
     )
 
 
-def _task_events(records: Tables, users: DataFrame) -> DataFrame:
-    tasks = with_seeded(records["tasks"], "dim_task_status", "status_code", "left")
-    return tasks.join(users, "user_id", "left").selectExpr(
-        "task_id AS source_id",
-        "email",
-        "created_at AS event_ts",
-        "total_cost AS amount",
-        "task_status_sk IS NOT NULL AS code_known",
-        "false AS unassigned",
-    )
-
-
-def _job_events(records: Tables, users: DataFrame, accounts: DataFrame) -> DataFrame:
-    """A row for each job and valid provider version, or one for a job without any."""
-    jobs = records["jobs"].withColumns(
-        {
-            "event_ts": job_event_time(),
-            "job_status_code": F.col("status_code"),
-            "validation_status_code": F.expr("coalesce(validation_status_code, 'not_checked')"),
-        }
-    )
-    jobs = (
-        with_seeded(jobs, "dim_job_outcome", ["job_status_code", "validation_status_code"], "left")
-        .join(records["tasks"].select("task_id", "user_id").join(users, "user_id"), "task_id", "left")
-        .join(node_owners(records).select("node_id", "provider_email"), "node_id", "left")
-    )
-    return with_version(jobs, accounts, "provider_email", "provider_version", "left").selectExpr(
-        "job_id AS source_id",
-        "email",
-        "event_ts",
-        "total_cost AS amount",
-        "job_outcome_sk IS NOT NULL AS code_known",
-        "provider_version IS NULL AS unassigned",
-    )
-
-
-def _money_events(records: Tables, users: DataFrame) -> DataFrame:
-    entries = with_finance_event(records["ledger"].withColumn("event_code", finance_event_code()), "left")
-    return entries.join(users, "user_id", "left").selectExpr(
-        "entry_id AS source_id",
-        "email",
-        "created_at AS event_ts",
-        "amount",
-        "finance_event_sk IS NOT NULL AS code_known",
-        "false AS unassigned",
-    )
-
-
-def _fates(fact: str, events: DataFrame, accounts: DataFrame) -> DataFrame:
+def _fates(
+    fact: str, bookings: DataFrame, *, source_id: str, amount: str, version: str, code: str, unassigned: str = "false"
+) -> DataFrame:
     return (
-        with_version(events, accounts, "email", "version", "left")
-        .groupBy("source_id", "amount", "code_known", "unassigned", F.expr("email IS NOT NULL AS has_parent"))
-        .agg(F.expr("count(version) AS bookings"))
+        bookings.groupBy(
+            F.expr(f"{source_id} AS source_id"),
+            F.expr(f"{amount} AS amount"),
+            F.expr(f"{code} IS NOT NULL AS code_known"),
+            F.expr(f"{unassigned} AS unassigned"),
+            "has_parent",
+        )
+        .agg(F.expr(f"count({version}) AS bookings"))
         .selectExpr(
             f"'{fact}' AS fact_name",
             "source_id",

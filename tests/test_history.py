@@ -1,7 +1,10 @@
+from datetime import timedelta
+
 import pytest
 
-from tallyhouse.model.warehouse import END_OF_TIME as OPEN
-from tallyhouse.operators.history import join_as_of, merge_history, replay_history
+from tallyhouse.functions.times import END_OF_TIME as OPEN
+from tallyhouse.operators.as_of import Versions, has_long_history
+from tallyhouse.operators.history import merge_history, replay_history
 from tests.support import at, frame, rows_of
 
 JAN, FEB, MAR, APR = (at(f"2026-0{month}-01") for month in (1, 2, 3, 4))
@@ -73,5 +76,32 @@ def test_replay_opens_a_version_when_earlier_values_return(spark):
 def test_a_version_includes_its_start_but_not_its_end(spark):
     versions = frame(spark, VERSIONS, [("u", "x", FEB, MAR, False), ("u", "y", MAR, APR, False)]).drop("is_current")
     events = frame(spark, "user string, moment timestamp", [("u", moment) for moment in (JAN, FEB, MAR, APR)])
-    joined = join_as_of(events, versions, "user", "moment", "left")
+    joined = Versions(versions, "user", some_long=False).join(events, "moment", "left")
     assert [team for _, _, team in rows_of(joined)] == [None, "x", "y", None]
+
+
+@pytest.mark.parametrize("some_long", [False, True])
+def test_both_ways_of_joining_find_every_valid_version_of_long_and_short_histories(spark, some_long):
+    def hour(number):
+        return FEB + timedelta(hours=number)
+
+    # The busy user's versions overlap, leave gaps, or are empty or reversed.
+    history = [("busy", f"t{n}", hour(3 * n), hour(3 * n + n % 9 - 1), False) for n in range(100)]
+    history += [("busy", "always", hour(50), OPEN, True), ("quiet", "only", hour(7), OPEN, True)]
+    owners = {1: "busy", 2: "quiet", 3: "unknown"}
+    events = [(task, hour(n)) for task in (1, 2, 3, 4) for n in range(-5, 320)]
+    expected = [
+        (task, moment, team)
+        for task, moment in events
+        for team in [v[1] for v in history if v[0] == owners.get(task) and v[2] <= moment < v[3]] or [None]
+    ]
+    rows = frame(spark, VERSIONS, history).drop("is_current")
+    joined = Versions(rows, "user", some_long).join_through(
+        frame(spark, "task int, moment timestamp", events),
+        frame(spark, "task int, user string", list(owners.items())),
+        link="task",
+        at="moment",
+        how="left",
+    )
+    assert rows_of(joined) == sorted(expected)
+    assert has_long_history(rows, "user") and not has_long_history(rows.where("user = 'quiet'"), "user")
