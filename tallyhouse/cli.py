@@ -8,6 +8,8 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import catalog
@@ -81,7 +83,7 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Export the five extracts from the store's latest version."""
-    export_extracts(open_store(spark, args.store).snapshot(), args.output)
+    export_extracts(open_store(spark, args.store).published(), args.output)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -136,6 +138,8 @@ def _parser() -> ArgumentParser:
     }
     parser = ArgumentParser(prog="tallyhouse", description="Times are ISO 8601, and UTC unless they name a zone.")
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
+    parser.add_argument("--traceback", action="store_true", help="show where a failure arose")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
     for name, (action, argument_names) in _COMMANDS.items():
@@ -155,13 +159,23 @@ def main(argv: Sequence[str] | None = None) -> int:
     _log.setLevel(logging.INFO)
     action, _ = _COMMANDS[args.command]
     try:
-        action(SparkSession.getActiveSession() or build_session(args.master), args)
-    except runs.StageFailed as failure:
-        _log.error("%s", failure)
+        action(SparkSession.getActiveSession() or build_session(args.master, dict(args.conf)), args)
+    except (runs.StageFailed, OSError, PySparkException, Py4JJavaError) as failure:
+        _log.error("%s", _without_stack(failure), exc_info=args.traceback)
         return 1
     return 0
 
 
+def _without_stack(failure: Exception) -> str:
+    """A failure's message and causes, without the JVM's stack frames."""
+    return "\n".join(dict.fromkeys(line for line in str(failure).splitlines() if line and not line.startswith("\t")))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _list_queries() -> None:
     for package in catalog.PACKAGES:
         print(f"{package}:")

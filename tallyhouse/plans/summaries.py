@@ -25,22 +25,31 @@ _CHANGE_COUNTS = Table("change_counts", dict(table_name=TEXT, **dict.fromkeys(_A
 
 def store_changes(load: Load) -> DataFrame:
     """Per operational table: the inserted, updated and unchanged keys, and the published rows."""
-    return _change_counts(load, OPERATIONAL_TABLES)
+    return _change_counts(load, OPERATIONAL_TABLES).join(row_counts(load.published, OPERATIONAL_TABLES), "table_name")
 
 
 def warehouse_changes(load: Load) -> DataFrame:
-    """Per warehouse table: inserted, updated and published rows; for a fact also those no longer produced."""
-    stale = F.when(F.col("table_name").isin(*FACTS), F.expr("row_count - inserted - updated - unchanged"))
-    return _change_counts(load, REPORTING_TABLES).select(
-        "table_name", INSERTED, UPDATED, stale.alias("stale"), "row_count"
+    """Per warehouse table: inserted, updated and published rows.
+
+    For a fact, ``stale`` counts the rows that stay although the load looked at their date and did not produce them.
+    """
+
+    def rows(name: str) -> DataFrame:
+        looked_at = f"int(date_key >= {load.published.notes['first_date_key']})" if name in FACTS else "0"
+        return load.published[name].selectExpr(f"'{name}' AS table_name", "1 AS row_count", f"{looked_at} AS looked_at")
+
+    stale = F.when(F.col("table_name").isin(*FACTS), F.expr("looked_at - inserted - updated - unchanged"))
+    return (
+        sums_by_table(union_all(rows(name) for name in REPORTING_TABLES), REPORTING_TABLES)
+        .join(_change_counts(load, REPORTING_TABLES), "table_name")
+        .select("table_name", INSERTED, UPDATED, stale.alias("stale"), "row_count")
     )
 
 
 def _change_counts(load: Load, names: Collection[str]) -> DataFrame:
     spark = load.published.layer.spark
     counts = side_by_side(spark, names, lambda name: load.changes[name].counts)
-    changed = _CHANGE_COUNTS.of(spark, [(name, *(count[a] for a in _ACTIONS)) for name, count in counts.items()])
-    return changed.join(row_counts(load.published, names), "table_name")
+    return _CHANGE_COUNTS.of(spark, [(name, *(count[a] for a in _ACTIONS)) for name, count in counts.items()])
 
 
 def warehouse_totals(warehouse: Tables) -> DataFrame:

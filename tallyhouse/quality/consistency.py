@@ -73,3 +73,31 @@ def tasks_at_odds_with_jobs(records: Tables) -> DataFrame:
         )
         .where("NOT (status_ok AND cost_ok)")
     )
+
+
+def sample_coverage(records: Tables) -> DataFrame:
+    """Per node: its started jobs, those without any sample, their samples, and those taken outside the job's run.
+
+    The job fact counts a job without samples as using nothing, so a silent node looks idle in every report.
+    """
+    runs = records["jobs"].where("started_at IS NOT NULL").select("job_id", "node_id", "started_at", "finished_at")
+    stray = "metric_timestamp < started_at OR metric_timestamp > finished_at"
+    sampled = (
+        records["metrics"]
+        .join(runs, "job_id")
+        .groupBy("node_id")
+        .agg(
+            F.expr("count(DISTINCT job_id) AS sampled_jobs"),
+            F.expr("count(*) AS sample_count"),
+            F.expr(f"count_if({stray}) AS stray_samples"),
+        )
+    )
+    return (
+        runs.groupBy("node_id")
+        .agg(F.expr("count(*) AS started_jobs"))
+        .join(sampled, "node_id", "left")
+        .fillna(0, ["sampled_jobs", "sample_count", "stray_samples"])
+        .join(records["nodes"], "node_id")
+        .withColumn("silent_jobs", F.expr("started_jobs - sampled_jobs"))
+        .select("node_code", "started_jobs", "silent_jobs", "sample_count", "stray_samples")
+    )

@@ -57,6 +57,11 @@ def check_tasks_against_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.tasks_at_odds_with_jobs(read_store(spark, data_dir))
 
 
+def check_sample_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per node the jobs that ran without sending a sample, and the samples from outside their job's run."""
+    return consistency.sample_coverage(read_store(spark, data_dir))
+
+
 def check_store_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored rows that break a key, a required value, a code list, a range or a link."""
     snapshot = open_store(spark, data_dir).snapshot()

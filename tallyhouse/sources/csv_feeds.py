@@ -18,7 +18,7 @@ from tallyhouse.model.feeds import FEEDS
 from tallyhouse.model.table import Table
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.session import materialize
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import Folder, WrongFolderError
 
 RECORDS_PER_FILE = 1_000_000
 FILES_PER_BATCH = 10_000
@@ -84,7 +84,7 @@ def read_feed_folder(spark: SparkSession, feed_dir: str, delivered_at: datetime
     folder = Folder(spark, feed_dir)
     entries = {entry.removesuffix(".csv"): entry for entry in folder.names()}
     if not entries.keys() & FEEDS.keys():
-        raise FileNotFoundError(f"{feed_dir} holds none of {', '.join(FEEDS)}")
+        raise WrongFolderError(f"{feed_dir} holds none of {', '.join(FEEDS)}")
 
     def read(name: str) -> DataFrame:
         if name not in entries:

@@ -13,6 +13,7 @@ from tallyhouse.model.store import RECORDS
 from tallyhouse.model.table import Table
 from tallyhouse.model.warehouse import USER_HISTORY
 from tallyhouse.session import prepare
+from tallyhouse.sources.files import Folder, WrongFolderError
 
 # The times that queries over a data folder assume unless told otherwise: when the records were
 # exported, and when the last staged delivery had arrived.
@@ -24,6 +25,12 @@ def _read(spark: SparkSession, data_dir: str, name: str, table: Table) -> DataFr
     return prepare(spark).read.schema(table.schema).parquet(f"{data_dir}/{name}.parquet")
 
 
+def require_export(spark: SparkSession, folder: str, alternative: str) -> None:
+    """Raise unless ``folder``, which is known not to be the ``alternative``, holds exported records."""
+    if not any(map(Folder(spark, folder).has, (f"oltp_{name}.parquet" for name in RECORDS))):
+        raise WrongFolderError(f"{folder} is neither {alternative} nor a data folder")
+
+
 def read_feeds(spark: SparkSession, data_dir: str) -> Tables:
     """The staged feeds by name."""
     return Lazy(FEEDS, lambda name: _read(spark, data_dir, name, FEEDS[name]))

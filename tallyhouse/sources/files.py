@@ -7,6 +7,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+class WrongFolderError(FileNotFoundError):
+    """A folder does not hold what the job was told to find in it."""
+
+
 class Folder:
     """A folder that need not exist yet. Names passed to its methods are relative to it."""
 

@@ -21,7 +21,7 @@ from tallyhouse.lazy import Tables, side_by_side
 from tallyhouse.model.table import WHOLE_TABLE, Table
 from tallyhouse.operators.rows import union_all
 from tallyhouse.session import new_workspace, prepare
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import Folder, WrongFolderError
 
 _log = logging.getLogger(__name__)
 
@@ -68,8 +68,17 @@ class Layer:
         if version == 0:
             return Snapshot(self, 0, {}, {})
         published = json.loads(self.folder.read_text(_version_file(version)))
+        if foreign := published["contents"].keys() - self.tables.keys():
+            raise WrongFolderError(f"{self.folder.path} is another kind of folder: it holds the table {min(foreign)}")
         return Snapshot(self, version, published["contents"], published["notes"])
 
+    def published(self) -> Snapshot:
+        """The latest version, for a reader to whom an empty layer can only mean a wrong path."""
+        snapshot = self.snapshot()
+        if not snapshot.version:
+            raise WrongFolderError(f"nothing is published under {self.folder.path}")
+        return snapshot
+
     def begin(self, initial: Tables | None = None) -> Batch:
         """Start the next version. Tables that the layer lacks so far start out as in ``initial``."""
         return Batch(self.snapshot(), initial or {})
@@ -222,7 +231,7 @@ class Batch(Snapshot):
 
 
 def publish_tables(spark: SparkSession, path: str, tables: Tables, **notes: Any) -> Snapshot:
-    """Make ``tables`` the next version of the layer under ``path``, each replacing the table of its name."""
+    """Make ``tables`` the next version of the layer under ``path``, in place of the same tables so far."""
     batch = Layer(spark, path, {name: Table(name, dict(rows.dtypes)) for name, rows in tables.items()}).begin()
     side_by_side(spark, tables, lambda name: batch.replace(name, tables[name]))
     return batch.publish(**notes)

@@ -15,7 +15,7 @@ from tallyhouse.model.entities import METRICS, NODES
 from tallyhouse.model.store import OPERATIONAL_TABLES, QUARANTINE, STORE_TABLES
 from tallyhouse.operators.merge import Changes, insert_missing, partitions_of, upsert
 from tallyhouse.operators.rows import union_all
-from tallyhouse.sources.data_folder import read_records
+from tallyhouse.sources.data_folder import read_records, require_export
 from tallyhouse.sources.layer import Batch, Guard, Layer, Snapshot
 from tallyhouse.store.intake import ENTITY_OF_TABLE, Intake
 from tallyhouse.store.records import fold_tables
@@ -33,7 +33,10 @@ def read_store(spark: SparkSession, folder: str) -> Tables:
     All records come from that one version, even if a load publishes another while they are read.
     """
     snapshot = open_store(spark, folder).snapshot()
-    return fold_tables(snapshot) if snapshot.version else read_records(spark, folder)
+    if snapshot.version:
+        return fold_tables(snapshot)
+    require_export(spark, folder, "a published store")
+    return read_records(spark, folder)
 
 
 @dataclass(frozen=True)

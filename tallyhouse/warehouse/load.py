@@ -13,7 +13,7 @@ from tallyhouse.lazy import Lazy, Tables, once, side_by_side
 from tallyhouse.model.warehouse import FACTS, REPORTING_TABLES, WAREHOUSE_TABLES
 from tallyhouse.operators.merge import Changes, insert_missing, mirror, upsert
 from tallyhouse.session import materialize
-from tallyhouse.sources.data_folder import read_history, read_records
+from tallyhouse.sources.data_folder import read_history, read_records, require_export
 from tallyhouse.sources.layer import Batch, Guard, Layer
 from tallyhouse.warehouse.accounts import (
     account_changes,
@@ -44,6 +44,11 @@ class FactPolicy:
     restate: bool = False
     since: date | None = None
 
+    @property
+    def first_date_key(self) -> int:
+        """The lowest ``date_key`` that the load looks at."""
+        return int(f"{self.since:%Y%m%d}") if self.since else 0
+
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str, guard: Guard | None = None) -> Layer:
     """The warehouse under ``warehouse_dir``, which need not exist yet."""
@@ -53,7 +58,10 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str, guard: Guard | None
 def read_warehouse(spark: SparkSession, folder: str) -> Tables:
     """The latest version of the warehouse under ``folder``, or else the one derived from the export in it."""
     snapshot = open_warehouse(spark, folder).snapshot()
-    return snapshot if snapshot.version else derive_warehouse(read_records(spark, folder), read_history(spark, folder))
+    if snapshot.version:
+        return snapshot
+    require_export(spark, folder, "a published warehouse")
+    return derive_warehouse(read_records(spark, folder), read_history(spark, folder))
 
 
 def starting_warehouse(history: DataFrame) -> Tables:
@@ -93,10 +101,9 @@ def merge_records(
 def _merge_fact(batch: Batch, name: str, records: Tables, policy: FactPolicy) -> Changes:
     rows, within = FACT_BUILDERS[name](records, batch[_ACCOUNTS]), None
     if policy.since:
-        first_key = int(f"{policy.since:%Y%m%d}")
         # Spark moves this filter below the aggregate and the joins, to the scan of the events.
-        rows = rows.where(f"date_key >= {first_key}")
-        within = {key for key in batch.partitions(name) if key >= first_key}
+        rows = rows.where(f"date_key >= {policy.first_date_key}")
+        within = {key for key in batch.partitions(name) if key >= policy.first_date_key}
     return (mirror if policy.restate else upsert)(batch, name, rows, within)
 
 

@@ -28,6 +28,7 @@ from tallyhouse.warehouse import extracts
 from tallyhouse.warehouse.accounts import account_emails, named_accounts, replay_accounts
 from tallyhouse.warehouse.facts import FACT_BUILDERS
 from tallyhouse.warehouse.load import merge_records, open_warehouse, read_warehouse, starting_warehouse
+from tallyhouse.warehouse.prices import replay_prices
 from tallyhouse.warehouse.reconciliation import source_fates, summarise_fates
 from tallyhouse.warehouse.restatement import restate_finance_dates, touched_dates
 from tallyhouse.warehouse.views import expose_view
@@ -131,6 +132,11 @@ def dim_node(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.select("node_nk", "gpu_family_name", "gpu_model", *sizes, "performance_tier", "price_band")
 
 
+def dim_node_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild from the node feed what each node charged when, so that bills can be checked against past prices."""
+    return save_table("node_price_history", replay_prices(read_feeds(spark, data_dir)["feed_nodes"]))
+
+
 def fact_task_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks per day, buyer version, workload and status, with counts and estimated and actual cost."""
     derived = read_warehouse(spark, data_dir)

@@ -2,6 +2,8 @@ import inspect
 
 from tallyhouse import catalog
 from tallyhouse.cli import main
+from tallyhouse.model.store import STORE_TABLES
+from tallyhouse.store.load import open_store
 from tests.sample_feeds import FIRST, SECOND, write_delivery
 from tests.support import rows_of
 
@@ -29,3 +31,18 @@ def test_an_inbox_is_loaded_once_and_the_store_can_be_queried(spark, tmp_path, c
 def test_a_failed_stage_is_reported_in_the_exit_status(spark, tmp_path, caplog):
     assert main(["run", f"{tmp_path}/nowhere", f"{tmp_path}/store", f"{tmp_path}/warehouse"]) == 1
     assert "the store stage failed" in caplog.text
+
+
+def test_a_wrong_folder_is_refused_and_nothing_is_written(spark, tmp_path, caplog):
+    store, nowhere, output = f"{tmp_path}/store", f"{tmp_path}/nowhere", f"{tmp_path}/output"
+    open_store(spark, store).begin({"users": STORE_TABLES["users"].of(spark)}).publish()
+    mistakes = {
+        ("query", "report_cash_flow", store): "another kind of folder",
+        ("load-warehouse", store, store): "another kind of folder",
+        ("load-warehouse", nowhere, output): "neither a published store nor a data folder",
+        ("snapshot", nowhere, output): "nothing is published",
+    }
+    for command, message in mistakes.items():
+        caplog.clear()
+        assert main(command) == 1 and message in caplog.text
+    assert [path.name for path in tmp_path.iterdir()] == ["store"]

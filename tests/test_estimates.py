@@ -1,11 +1,14 @@
 """The sketches stay within their error bounds of the exact answers."""
 
 import math
+from datetime import date
 
 import pytest
 
+from tallyhouse.analytics.estimates import active_buyers, daily_buyer_sketches, job_time_quantiles, noisiest_jobs
 from tallyhouse.analytics.queries import approx_active_buyers, approx_job_time_quantiles, approx_noisiest_jobs
-from tests.support import connect, rows_of
+from tallyhouse.model.store import RECORDS
+from tests.support import at, connect, frame, rows_of
 
 
 @pytest.fixture(params=["awkward_dir", "large_dir"])
@@ -61,3 +64,46 @@ def test_noisiest_jobs(spark, data_dir):
         else:
             assert rows < 0.01 * day_rows
     assert not listed
+
+
+def test_a_trailing_period_covers_28_dates_and_counts_a_returning_buyer_once(spark):
+    tasks = [(1, "2026-01-01"), (1, "2026-01-01"), (2, "2026-01-01 23:59"), (1, "2026-01-28"), (-3, "2026-01-29")]
+    rows = [dict(solver_type="", user_id=buyer, created_at=at(moment)) for buyer, moment in tasks]
+    periods = active_buyers(daily_buyer_sketches(frame(spark, RECORDS["tasks"].schema, rows)))
+    assert rows_of(periods.where("grain != 'day'").drop("solver_type")) == [
+        ("month", date(2026, 1, 1), 5, 3),
+        ("trailing_28", date(2026, 1, 1), 3, 2),
+        ("trailing_28", date(2026, 1, 28), 4, 2),
+        ("trailing_28", date(2026, 1, 29), 2, 2),
+    ]
+
+
+def test_a_buyer_sketch_stays_small_and_close_with_many_buyers(spark):
+    tasks = spark.range(300_000).selectExpr("'s' AS solver_type", "id AS user_id", "timestamp_seconds(0) AS created_at")
+    sketches = daily_buyer_sketches(tasks)
+    assert len(sketches.first().buyers) < 17_000
+    assert active_buyers(sketches).first().active_buyers == pytest.approx(300_000, rel=0.05)
+
+
+def test_durations_of_zero_count_but_negative_and_missing_ones_do_not(spark):
+    noon, later = at("2026-01-31 12:00"), at("2026-01-31 12:01:30")
+    times = [(noon, noon, later), (later, noon, None), (noon, None, later)]
+    jobs = [dict(task_id=1, created_at=a, started_at=b, finished_at=c) for a, b, c in times]
+    records = {
+        "jobs": frame(spark, RECORDS["jobs"].schema, [*jobs, {**jobs[0], "task_id": 2}]),
+        "tasks": frame(spark, RECORDS["tasks"].schema, [dict(task_id=1, solver_type="s")]),
+    }
+    assert rows_of(job_time_quantiles(records).drop("solver_type", "month")) == [
+        ("runtime", 1, 1.5, 1.5, 1.5, 1.5),
+        ("wait", 1, 0.0, 0.0, 0.0, 0.0),
+    ]
+
+
+def test_noisy_jobs_stand_out_among_more_jobs_than_the_sketch_tracks(spark):
+    job = """CASE WHEN id % 3 = 0 THEN ' flood' WHEN id % 300 IN (1, 2, 4) THEN 'loud' WHEN id % 300 = 5 THEN 'soft'
+                  ELSE string(id) END"""
+    lines = spark.range(150_000).selectExpr(
+        "'job_log' AS record_type", f"{job} AS job_ref", "timestamp_seconds(0) AS event_timestamp"
+    )
+    listed = dict(rows_of(noisiest_jobs(lines).select("job_ref", "estimated_rows")))
+    assert listed == pytest.approx({"flood": 50_000, "loud": 1_500}, abs=0.002 * 150_000)

@@ -1,5 +1,6 @@
 """The models beat their baselines on held-out data, and cope with odd or missing training data."""
 
+import json
 from collections import ChainMap
 from datetime import date, timedelta
 
@@ -12,6 +13,7 @@ from tallyhouse.learning.demand import forecast_demand
 from tallyhouse.learning.job_outcomes import predict_failure, predict_runtime
 from tallyhouse.learning.recommendations import suggest_providers
 from tallyhouse.learning.usage_profiles import cluster_jobs
+from tallyhouse.model.store import RECORDS
 from tallyhouse.sources.data_folder import read_records
 from tests.support import at, connect, frame, rows_of
 
@@ -45,6 +47,25 @@ def test_failure_model(spark, large_dir, tmp_path):
     assert quality(spark, tmp_path).model == pytest.approx(area, abs=0.01)
 
 
+def test_a_planted_runtime_law_is_recovered_and_odd_jobs_are_still_scored(spark, tmp_path):
+    def job(number, task, node, day):
+        minutes = (task + 1) * (3 if node == 1 else 1)
+        times = dict(started_at=at(day), finished_at=at(day) + timedelta(minutes=minutes))
+        return dict(job_ref=str(number), task_id=task, node_id=node, status_code="completed", **times)
+
+    def task(number, solver, parameters):
+        return dict(task_id=number, solver_type=solver, docker_image="i", parameters_json=parameters)
+
+    tasks = [task(n, "s", json.dumps({"it's size": n + 1})) for n in range(20)] + [task(20, "unseen", "{")]
+    earlier = [job(n, n % 20, n // 20 % 2, "2025-12-01") for n in range(400)]
+    later = [job(400, 9, 0, "2026-01-02"), job(401, 9, 1, "2026-01-02"), job(402, 20, None, "2026-01-02")]
+    rows = dict(tasks=tasks, jobs=earlier + later, nodes=[dict(node_id=n, cpu_cores=8) for n in (0, 1)])
+    records = {name: frame(spark, RECORDS[name].schema, values) for name, values in rows.items()}
+    fast, slow, odd = (row[2] for row in rows_of(predict_runtime(records, at("2026-01-01"), str(tmp_path))))
+    assert (fast, slow) == pytest.approx((10, 30), rel=0.05)
+    assert 0 < odd < 60
+
+
 def test_models_score_odd_jobs_after_training_on_a_single_one(spark, awkward_dir, tmp_path):
     records = read_records(spark, awkward_dir)
     completed = records["jobs"].where("status_code = 'completed' AND finished_at > started_at")

@@ -11,11 +11,12 @@ from tallyhouse.plans.drills import RunStopped, stop_after
 from tallyhouse.plans.queries import load_deliveries_with_restart, rerun_changes_nothing
 from tallyhouse.plans.summaries import compare_states
 from tallyhouse.sources.data_folder import read_feeds, read_records
-from tallyhouse.sources.deliveries import staged_deliveries
+from tallyhouse.sources.deliveries import inbox_deliveries, staged_deliveries
 from tallyhouse.store.key_map import extend_key_map
 from tallyhouse.store.load import open_store
 from tallyhouse.store.queries import assign_surrogate_keys
 from tallyhouse.store.records import fold_tables
+from tests.sample_feeds import FIRST, write_delivery
 from tests.support import DATA_TABLES, at, connect, frame, rows_of
 
 EARLY, LATE = at("2026-02-17"), at("2026-03-01")
@@ -72,6 +73,22 @@ def test_a_stopped_backlog_shows_the_previous_delivery_and_carries_on(spark, two
     assert rows_of(load_deliveries_with_restart(spark, two_deliveries)) == journal
 
 
+def test_a_line_is_judged_against_the_store_of_its_own_delivery(spark, tmp_path):
+    # The address and the password hash are made up for the test.
+    early_task = "\nt9,late@lab.test,created,2027-01-02 09:00:00+00,0.00,SU2,{},su2:1,1.00"
+    late_user = "\nlate@lab.test,made-up-5,buyer,Lee,,0.00,2026-11-01 00:00:00+00"
+    first = {"feed_users": FIRST["feed_users"], "feed_tasks": FIRST["feed_tasks"] + early_task}
+    write_delivery({**first, "feed_jobs": FIRST["feed_jobs"]}, tmp_path / "inbox" / "20270105T000000Z")
+    second = {"feed_users": late_user, "feed_nodes": FIRST["feed_nodes"]}
+    write_delivery(second, tmp_path / "inbox" / "20270109T000000Z")
+    catch_up(spark, inbox_deliveries(spark, f"{tmp_path}/inbox", numbered=False), f"{tmp_path}/store")
+
+    store = open_store(spark, f"{tmp_path}/store").snapshot()
+    assert rows_of(store["tasks"].select("task_ref")) == [("t1",), ("t2",), ("t3",)]
+    assert rows_of(store["jobs"].select("node_id")) == [(None,)] * 4
+    assert store["users"].select("user_id").distinct().count() == 4
+
+
 def test_a_rerun_changes_no_row(spark, awkward_dir):
     rows = rerun_changes_nothing(spark, awkward_dir).collect()
     assert len(rows) == 31

@@ -1,13 +1,27 @@
 """Every query that has a SQL statement returns what the statement does, on data with orphans and hot keys."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse import catalog, sqltext
 from tests.support import assert_same_rows, connect
 
-QUERIES = catalog.all_queries()
+QUERIES = {name: query for name, query in catalog.all_queries().items() if sqltext.has_statement(name)}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir):
+    """The selected queries, run a few at a time, as one alone leaves most cores idle on so little data."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(QUERIES[name], spark, awkward_dir) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sqltext.has_statement(name)])
-def test_query_matches_its_statement(spark, awkward_dir, name):
-    assert_same_rows(QUERIES[name](spark, awkward_dir), connect(awkward_dir).sql(sqltext.statement(name)))
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_statement(results, awkward_dir, name):
+    result = results[name].result()
+    assert_same_rows(result, connect(awkward_dir).sql(sqltext.statement(name)))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
