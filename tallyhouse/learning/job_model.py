@@ -62,8 +62,9 @@ def describe_jobs(jobs: DataFrame, records: Tables) -> DataFrame:
         )
     )
     nodes = records["nodes"].selectExpr("node_id", "'gpu ' || coalesce(gpu_model, '') AS hardware", *_NODE_SIZES)
+    # The terms take far more room than Spark estimates from the files, so they must not be broadcast.
     return (
-        jobs.join(tasks, "task_id")
+        jobs.join(tasks.hint("merge"), "task_id")
         .join(nodes, "node_id", "left")
         .withColumns(
             {
@@ -86,10 +87,15 @@ class JobModel:
     @classmethod
     def fit(cls, family: Family, training: DataFrame) -> JobModel:
         """Fit to at least one job from ``describe_jobs`` with a ``label``."""
-        shared = _pipeline(family, _commonest_numbers(training)).fit(training)
+        features = _feature_pipeline(_commonest_numbers(training)).fit(training)
+        # Fitting takes several passes, which should not each build the vectors again.
+        vectors = materialize(features.transform(training).select("features", "label", "node_id"))
+        regression = GeneralizedLinearRegression(
+            family=family.name, regParam=_RIDGE, maxIter=8, tol=1e-2, linkPredictionCol="shared_link"
+        ).fit(vectors)
         effect = f"sum(label - prediction) / (sum({family.variance}) + {family.node_prior}) AS node_effect"
-        fitted = shared.transform(training.where("node_id IS NOT NULL"))
-        return cls(family, shared, materialize(fitted.groupBy("node_id").agg(F.expr(effect))))
+        node_effects = regression.transform(vectors.where("node_id IS NOT NULL")).groupBy("node_id").agg(F.expr(effect))
+        return cls(family, PipelineModel([*features.stages, regression]), node_effects)
 
     @classmethod
     def load(cls, spark: SparkSession, family: Family, model_dir: str) -> JobModel:
@@ -117,7 +123,7 @@ def _commonest_numbers(training: DataFrame) -> list[str]:
     return [row["name"] for row in counts.orderBy(F.desc("count"), "name").take(_NUMERIC_PARAMETERS)]
 
 
-def _pipeline(family: Family, number_names: list[str]) -> Pipeline:
+def _feature_pipeline(number_names: list[str]) -> Pipeline:
     # Parameter names are the buyers' text, so they enter the statement as hex literals.
     numbers = {
         f"number_{position}": f"zeroifnull(numbers[string(X'{name.encode().hex()}')])"
@@ -131,8 +137,5 @@ def _pipeline(family: Family, number_names: list[str]) -> Pipeline:
                 inputCol="terms", outputCol="term_flags", vocabSize=_MAX_TERMS, minDF=_MIN_TERM_SHARE, binary=True
             ),
             VectorAssembler(inputCols=["term_flags", *numbers, *_NODE_SIZES], outputCol="features"),
-            GeneralizedLinearRegression(
-                family=family.name, regParam=_RIDGE, maxIter=8, tol=1e-2, linkPredictionCol="shared_link"
-            ),
         ]
     )

@@ -6,7 +6,7 @@ drift apart. Conditions are Spark SQL over the feed's columns.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from tallyhouse.model.codes import LOOKUPS
@@ -204,6 +204,12 @@ def entities_of(feed: str) -> list[Entity]:
     return [entity for entity in ENTITIES if entity.feed == feed]
 
 
+def per_entity(entities: Iterable[Entity], value: Callable[[Entity], str], otherwise: str = "NULL") -> str:
+    """SQL that gives each line the ``value`` of its own entity, so that a mixed feed is read only once."""
+    cases = " ".join(f"WHEN {entity.selects} THEN {value(entity)}" for entity in entities)
+    return f"CASE {cases} ELSE {otherwise} END"
+
+
 def with_parents(entities: Iterable[Entity]) -> set[Entity]:
     """The given entities and all that they require, directly or through others."""
     found = set(entities)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import log_sequence, row_json
 from tallyhouse.lazy import Tables
-from tallyhouse.model.entities import ENTITIES, LOGS, PARENTS, TRIMMED_COLUMNS, Entity, entities_of
+from tallyhouse.model.entities import ENTITIES, LOGS, PARENTS, TRIMMED_COLUMNS, Entity, Link, entities_of, per_entity
 from tallyhouse.model.feeds import FEEDS
 from tallyhouse.model.table import TIME
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.operators.ordered import Span, in_order, max_of
 from tallyhouse.operators.rows import union_all
 from tallyhouse.session import materialize
@@ -102,7 +102,7 @@ def key_conflicts(feeds: Tables) -> Findings:
         )
     )
     counts = [F.expr(f"sum({name}) AS {name}") for name in tallies.columns if name not in place]
-    conflicting = tallies.where("key IS NOT NULL").select(*place)
+    conflicting = broadcast_if_small(tallies.where("key IS NOT NULL").select(*place))
     evidence = union_all(
         lines.join(conflicting, place).select(*place, "line_id", row_json(FEEDS[feed].columns).alias("line"))
         for feed, lines in keyed.items()
@@ -111,40 +111,33 @@ def key_conflicts(feeds: Tables) -> Findings:
 
 
 def _keyed_lines(lines: DataFrame, feed: str) -> DataFrame:
-    """The lines that have a key, with their entity, its one or two key columns as text, and their ``content``."""
+    """The lines that have a key, with their entity, its one or two key columns as text, and a hash of the rest."""
 
     def as_text(column: str) -> str:
         if FEEDS[feed].columns[column] == TIME:
             return f"string(unix_micros({column}))"
         return f"trim({column})" if column in TRIMMED_COLUMNS else column
 
-    def described(entity: Entity) -> str:
-        key, subkey, *_ = [*map(as_text, entity.key), "''"]
+    def content(entity: Entity) -> str:
         # The hash skips nulls, so each value goes in together with whether it is one.
-        values = ", ".join(f"{name}, isnull({name})" for name in FEEDS[feed].attributes if name not in entity.key)
-        return f"struct('{entity.name}' AS entity, {key} AS key, {subkey} AS subkey, xxhash64({values}) AS content)"
+        values = (f"{name}, isnull({name})" for name in FEEDS[feed].attributes if name not in entity.key)
+        return f"xxhash64({', '.join(values)})"
 
-    kinds = entities_of(feed)
-    has_key = (" AND ".join([kind.selects, *(f"{name} IS NOT NULL" for name in kind.key)]) for kind in kinds)
-    cases = " ".join(f"WHEN {kind.selects} THEN {described(kind)}" for kind in kinds)
-    return lines.where(" OR ".join(has_key)).selectExpr("*", f"CASE {cases} END AS about").select("*", "about.*")
+    columns = {
+        "entity": lambda entity: f"'{entity.name}'",
+        "key": lambda entity: as_text(entity.key[0]),
+        "subkey": lambda entity: as_text(entity.key[1]) if entity.key[1:] else "''",
+        "content": content,
+    }
+    described = {name: F.expr(per_entity(entities_of(feed), value)) for name, value in columns.items()}
+    return lines.withColumns(described).dropna(subset=["key", "subkey"])
 
 
 def parent_resolutions(feeds: Tables, records: Tables) -> Findings:
     """Per link: the lines whose parent is 'blank', 'stored', 'delivered', 'delivered_later' or 'unknown'."""
-    mentions = union_all(
-        feeds[entity.feed]
-        .where(entity.selects)
-        .selectExpr(
-            f"'{link.name}' AS rule_name",
-            f"'{link.parent}' AS parent",
-            f"nullif(trim({link.column}), '') AS parent_key",
-            "batch_ts",
-            "line_id",
-        )
-        for entity in ENTITIES
-        for link in filter(None, [entity.parent, entity.optional_parent])
-    )
+    required = ({entity: entity.parent for entity in entities_of(feed) if entity.parent} for feed in FEEDS)
+    optional = ({entity: entity.optional_parent} for entity in ENTITIES if entity.optional_parent)
+    mentions = union_all(_mentions(feeds, links) for links in [*required, *optional] if links)
     place = ["rule_name", "parent", "parent_key", "batch_ts"]
     # Lines are counted per key and delivery first, so a much-named parent is resolved only a few times.
     wanted = mentions.groupBy(*place).agg(F.expr("count(DISTINCT line_id) AS line_count"))
@@ -161,7 +154,20 @@ def parent_resolutions(feeds: Tables, records: Tables) -> Findings:
     summary = resolved.groupBy("rule_name", "resolution").agg(
         F.expr("sum(line_count) AS line_count"), F.expr("count(DISTINCT parent_key) AS key_count")
     )
-    return Findings(summary, mentions.join(resolved.where("resolution = 'unknown'"), place, "left_semi").distinct())
+    unknown = broadcast_if_small(resolved.where("resolution = 'unknown'").select(*place))
+    return Findings(summary, mentions.join(unknown, place, "left_semi").distinct())
+
+
+def _mentions(feeds: Tables, links: dict[Entity, Link]) -> DataFrame:
+    """The parent that each line names, given one link for some entities of one feed."""
+    (feed,) = {entity.feed for entity in links}
+    columns = {
+        "rule_name": lambda entity: f"'{links[entity].name}'",
+        "parent": lambda entity: f"'{links[entity].parent}'",
+        "parent_key": lambda entity: f"nullif(trim({links[entity].column}), '')",
+    }
+    named = (f"{per_entity(links, value)} AS {name}" for name, value in columns.items())
+    return feeds[feed].selectExpr(*named, "batch_ts", "line_id").where("rule_name IS NOT NULL")
 
 
 def _parent_keys(feeds: Tables, records: Tables) -> DataFrame:

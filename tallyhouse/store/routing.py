@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import date_key
 from tallyhouse.lazy import Tables, side_by_side
-from tallyhouse.model.entities import EVENTS
+from tallyhouse.model.entities import EVENTS, per_entity
 from tallyhouse.model.feeds import ARRIVAL, FEEDS
 from tallyhouse.model.table import Table, by_name
 from tallyhouse.operators.merge import insert_missing
@@ -17,7 +17,7 @@ from tallyhouse.sources.layer import Batch
 UNROUTED = "unrouted"
 
 # The route of a line, as SQL.
-ROUTE = f"CASE WHEN {' OR '.join(event.selects for event in EVENTS)} THEN record_type ELSE '{UNROUTED}' END"
+ROUTE = per_entity(EVENTS, lambda event: f"'{event.name}'", otherwise=f"'{UNROUTED}'")
 
 _LINE = FEEDS["feed_operations"].columns
 

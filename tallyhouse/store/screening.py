@@ -11,7 +11,7 @@ from tallyhouse.functions.parameters import normal_form
 from tallyhouse.functions.text import log_sequence, row_json
 from tallyhouse.functions.times import month_key
 from tallyhouse.lazy import Tables
-from tallyhouse.model.entities import JOBS, LOGS, TASKS, TRIMMED_COLUMNS, Entity
+from tallyhouse.model.entities import JOBS, LOGS, TASKS, TRIMMED_COLUMNS, Entity, per_entity
 from tallyhouse.model.feeds import FEEDS
 from tallyhouse.model.store import IDENTITIES
 from tallyhouse.operators.joins import lookup
@@ -44,8 +44,7 @@ def screen(lines: DataFrame, entities: Sequence[Entity], known_ids: Tables) -> D
     children = [entity for entity in entities if entity.parent]
     if children:
         lines = _with_parent_id(lines, children, known_ids)
-    reasons = " ".join(f"WHEN {entity.selects} THEN {_reason(entity)}" for entity in entities)
-    return lines.selectExpr("*", f"CASE {reasons} ELSE 'unknown_record_type' END AS reason")
+    return lines.withColumn("reason", F.expr(per_entity(entities, _reason, otherwise="'unknown_record_type'")))
 
 
 def _reason(entity: Entity) -> str:
@@ -67,9 +66,9 @@ def _with_parent_id(lines: DataFrame, children: Sequence[Entity], known_ids: Tab
         )
         for name in sorted({entity.parent.parent for entity in children})
     )
-    kinds = " ".join(f"WHEN {entity.selects} THEN '{entity.parent.parent}'" for entity in children)
-    keys = " ".join(f"WHEN {entity.selects} THEN trim({entity.parent.column})" for entity in children)
-    wanting = lines.selectExpr("*", f"CASE {kinds} END AS parent_kind", f"CASE {keys} END AS parent_key")
+    kind = per_entity(children, lambda child: f"'{child.parent.parent}'")
+    key = per_entity(children, lambda child: f"trim({child.parent.column})")
+    wanting = lines.selectExpr("*", f"{kind} AS parent_kind", f"{key} AS parent_key")
     return lookup(wanting, parents, ["parent_kind", "parent_key"], "left").drop("parent_kind", "parent_key")
 
 
