@@ -3,6 +3,9 @@
 Each operator first finds out what differs and then writes only that: new rows are appended, a
 partition is rewritten only if one of its rows changed, and equal input writes nothing at all.
 Incoming rows must have distinct, non-null keys (see ``rows.latest`` and ``rows.require_unique``).
+
+They are compared with the whole table, unless the caller gives a part of it as ``against``: some
+partitions, or the result of ``stored_for``. That part must hold every stored row with an incoming key.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.model.table import WHOLE_TABLE, Table
-from tallyhouse.operators.joins import broadcast_counted
+from tallyhouse.operators.joins import broadcast_counted, broadcast_if_small, lookup
 from tallyhouse.session import materialize
 from tallyhouse.sources.layer import Batch
 
@@ -25,6 +28,8 @@ UPDATED = "updated"
 UNCHANGED = "unchanged"
 DELETED = "deleted"
 
+LARGE_TABLE_FILES = 200
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -67,17 +72,16 @@ def classify(table: Table, stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def upsert(
-    batch: Batch, name: str, incoming: DataFrame, within: Collection[int] | None = None, delete_where: str = "false"
+    batch: Batch, name: str, incoming: DataFrame, against: DataFrame | None = None, delete_where: str = "false"
 ) -> Changes:
     """Insert new keys and overwrite the stored rows that differ.
 
-    ``within`` names the only partitions in which the incoming keys can be stored, if that is known.
     An incoming row that meets ``delete_where`` removes its key instead; nothing else is deleted.
     """
     if batch.is_blank(name):
         return _fill(batch, name, incoming.where(f"NOT ({delete_where})"))
     table = batch.layer.tables[name]
-    classified = classify(table, batch.read(name, within), incoming)
+    classified = classify(table, _compared(batch, name, against), incoming)
     action = F.expr(f"if({delete_where}, '{DELETED}', action)")
     changes = Changes(table, materialize(classified.withColumn("action", action)))
     rewritten = changes.partitions(UPDATED, DELETED)
@@ -103,15 +107,15 @@ def accumulate(
     table = batch.layer.tables[name]
     arrived = materialize(table.conform(combine(parts)))
     within = partitions_of(arrived, table.partition) if table.partition in table.key else None
-    stored = batch.read(name, within).join(arrived, list(table.key), "left_semi")
-    return upsert(batch, name, combine(arrived.unionByName(stored)), within, delete_where)
+    stored = stored_for(batch, name, arrived.select(*table.key), within)
+    return upsert(batch, name, combine(arrived.unionByName(stored)), stored, delete_where)
 
 
-def mirror(batch: Batch, name: str, incoming: DataFrame, within: Collection[int] | None = None) -> Changes:
-    """Like ``upsert``, but also delete the stored keys that are not incoming, if only ``within`` some partitions."""
+def mirror(batch: Batch, name: str, incoming: DataFrame, against: DataFrame | None = None) -> Changes:
+    """Like ``upsert``, but also delete the keys that are not incoming. ``against`` must be whole partitions."""
     if batch.is_blank(name):
         return _fill(batch, name, incoming)
-    table, stored = batch.layer.tables[name], batch.read(name, within)
+    table, stored = batch.layer.tables[name], _compared(batch, name, against)
     changes = Changes(table, materialize(classify(table, stored, incoming)))
     gone = stored.join(changes.rows, list(table.key), "left_anti").withColumn("action", F.lit(DELETED))
     differing = changes.partitions(INSERTED, UPDATED) | Changes(table, gone).partitions(DELETED)
@@ -119,12 +123,13 @@ def mirror(batch: Batch, name: str, incoming: DataFrame, within: Collection[int]
     return changes
 
 
-def insert_missing(batch: Batch, name: str, incoming: DataFrame, within: Collection[int] | None = None) -> Changes:
+def insert_missing(batch: Batch, name: str, incoming: DataFrame, against: DataFrame | None = None) -> Changes:
     """Append the incoming rows whose key is not stored. The changes hold just those rows."""
     if batch.is_blank(name):
         return _fill(batch, name, incoming)
     table = batch.layer.tables[name]
-    missing = materialize(table.conform(incoming).join(batch.read(name, within), list(table.key), "left_anti"))
+    stored = _compared(batch, name, against)
+    missing = materialize(table.conform(incoming).join(stored, list(table.key), "left_anti"))
     if not missing.isEmpty():
         batch.write(name, missing)
     return Changes(table, missing.withColumn("action", F.lit(INSERTED)))
@@ -136,11 +141,25 @@ def replace_partitions(batch: Batch, name: str, rows: DataFrame, partitions: Col
         batch.write(name, rows.where(batch.layer.tables[name].among(partitions)), replacing=partitions)
 
 
+def stored_for(batch: Batch, name: str, keys: DataFrame, within: Collection[int] | None = None) -> DataFrame:
+    """The rows of a table, or of its partitions ``within``, that agree with one of the distinct ``keys``.
+
+    A large table is only scanned, not shuffled, if a count shows the keys to be few.
+    """
+    stored = batch.read(name, within)
+    is_large = len(stored.inputFiles()) >= LARGE_TABLE_FILES
+    return lookup(stored, broadcast_if_small(keys) if is_large else keys, keys.columns, "left_semi")
+
+
 def partitions_of(rows: DataFrame, column: str) -> set[int]:
     """The values of a date or month key among ``rows``; the calendar bounds their number."""
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
+def _compared(batch: Batch, name: str, against: DataFrame | None) -> DataFrame:
+    return batch[name] if against is None else against
+
+
 def _fill(batch: Batch, name: str, incoming: DataFrame) -> Changes:
     batch.write(name, incoming)
     return Changes(batch.layer.tables[name], batch[name].withColumn("action", F.lit(INSERTED)))

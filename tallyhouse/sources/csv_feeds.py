@@ -50,7 +50,7 @@ def write_feeds(spark: SparkSession, feeds: Tables, feed_dir: str) -> None:
 
 def land_deliveries(lines: DataFrame, path: str) -> None:
     """Add lines as CSV files to a folder that a stream may be watching, with a subfolder for each delivery."""
-    filed = lines.withColumn("delivery", F.unix_micros("batch_ts")).hint("rebalance", "delivery")
+    filed = lines.withColumn("delivery", F.unix_micros("batch_ts")).hint("rebalance")
     filed.write.options(**_WRITE_OPTIONS).partitionBy("delivery").csv(path, mode="append")
 
 

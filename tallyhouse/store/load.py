@@ -73,8 +73,8 @@ def merge_feeds(batch: Batch, feeds: Tables, only: Collection[str] | None = None
             screened_feeds = dict.fromkeys(entity.feed for entity in entities)
             faults = union_all(quarantine_rows(feed, intake.screened[feed]) for feed in screened_feeds)
             return insert_missing(batch, name, faults)
-        within = _sampled_months(intake) if name == "job_metrics" else None
-        return upsert(batch, name, intake.rows_for(name), within)
+        against = batch.read(name, _sampled_months(intake)) if name == "job_metrics" else None
+        return upsert(batch, name, intake.rows_for(name), against)
 
     lookups = [] if only else [name for name in LOOKUPS if batch.is_blank(name)]
     steps = [*tables, QUARANTINE.name, *lookups]

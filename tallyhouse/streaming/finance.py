@@ -14,7 +14,7 @@ from tallyhouse.model.entities import PAYOUTS, TRANSACTIONS
 from tallyhouse.model.feeds import ARRIVAL
 from tallyhouse.model.table import COUNT, ID, MONEY, TEXT, TIME, Table, by_name
 from tallyhouse.operators.as_of import Versions, has_long_history
-from tallyhouse.operators.merge import accumulate, upsert
+from tallyhouse.operators.merge import accumulate, stored_for, upsert
 from tallyhouse.operators.rows import latest
 from tallyhouse.session import materialize
 from tallyhouse.sources.layer import Batch
@@ -69,17 +69,16 @@ def _book(versions: Versions, batch: Batch, lines: DataFrame) -> None:
             "delivery_key": date_key("batch_ts"),
         }
     )
-    booked = batch[_ENTRIES.name].selectExpr(*_ENTRIES.key, "struct(*) AS booked")
-    newer = materialize(
-        _ENTRIES.conform(arrived)
-        .join(booked, list(_ENTRIES.key), "left")
-        .where("booked IS NULL OR (batch_ts, line_id) > (booked.batch_ts, booked.line_id)")
-    )
+    arrived = materialize(_ENTRIES.conform(arrived))
+    booked = stored_for(batch, _ENTRIES.name, arrived.select(*_ENTRIES.key))
+    paired = arrived.join(booked.selectExpr(*_ENTRIES.key, "struct(*) AS booked"), list(_ENTRIES.key), "left")
+    newer = materialize(paired.where("booked IS NULL OR (batch_ts, line_id) > (booked.batch_ts, booked.line_id)"))
+    replaced = newer.where("booked IS NOT NULL").select("booked.*")
     added = newer.selectExpr(*_TOTALS.key, "1 AS event_count", "amount AS total_amount")
-    taken_back = newer.where("booked IS NOT NULL").select("booked.*").selectExpr(*_TOTALS.key, "-1", "-amount")
+    taken_back = replaced.selectExpr(*_TOTALS.key, "-1", "-amount")
     together(
         batch.layer.spark,
-        lambda: upsert(batch, _ENTRIES.name, newer),
+        lambda: upsert(batch, _ENTRIES.name, newer, against=replaced),
         lambda: accumulate(batch, _TOTALS.name, added.union(taken_back), _per_day, delete_where="event_count = 0"),
     )
 

@@ -35,7 +35,7 @@ def _append_new_lines(batch: Batch, lines: DataFrame) -> None:
     deliveries = partitions_of(distinct, "delivery_key")
 
     def append(route: str) -> None:
-        insert_missing(batch, route, distinct.where(f"route = '{route}'"), within=deliveries)
+        insert_missing(batch, route, distinct.where(f"route = '{route}'"), against=batch.read(route, deliveries))
 
     side_by_side(batch.layer.spark, _TABLES, append)
 

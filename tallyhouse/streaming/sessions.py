@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import MICROS_PER_MINUTE, date_key, floor_time, micros_between, month_key
+from tallyhouse.functions.times import MICROS_PER_MINUTE, date_key, floor_time, micros_between
 from tallyhouse.lazy import Tables
 from tallyhouse.model.entities import METRICS
 from tallyhouse.model.table import COUNT, TEXT, TIME, Table, by_name
-from tallyhouse.operators.merge import insert_missing, partitions_of, upsert
+from tallyhouse.operators.merge import insert_missing, partitions_of, stored_for, upsert
 from tallyhouse.session import materialize
 from tallyhouse.sources.layer import Batch
 from tallyhouse.store.screening import trim_keys
@@ -18,7 +18,7 @@ from tallyhouse.streaming.job import StreamJob
 # A longer silence than this ends a session.
 _MAX_SILENCE = 30 * MICROS_PER_MINUTE
 
-_TIMES = Table("sample_times", dict(job_ref=TEXT, event_timestamp=TIME, month_key="int"), METRICS.key, "month_key")
+_TIMES = Table("sample_times", dict(job_ref=TEXT, event_timestamp=TIME, date_key="int"), METRICS.key, "date_key")
 _SESSIONS = Table(
     "sessions",
     dict(job_ref=TEXT, session_start=TIME, session_end=TIME, sample_count=COUNT, date_key="int"),
@@ -34,12 +34,13 @@ def sessions_job() -> StreamJob:
 
 def _sample_times(lines: DataFrame) -> DataFrame:
     times = trim_keys(lines.where(METRICS.selects)).select(*METRICS.key).dropna()
-    return times.withColumn("month_key", month_key("event_timestamp"))
+    return times.withColumn("date_key", date_key("event_timestamp"))
 
 
 def _extend_sessions(batch: Batch, times: DataFrame) -> None:
     distinct = materialize(times.distinct())
-    fresh = insert_missing(batch, _TIMES.name, distinct, within=partitions_of(distinct, "month_key")).rows
+    known = batch.read(_TIMES.name, partitions_of(distinct, "date_key"))
+    fresh = insert_missing(batch, _TIMES.name, distinct, against=known).rows
     # The times within one clock step are surely one session. After this a job has at most a few rows
     # per step, however many samples it sends, so the windows below are bounded by the calendar.
     new_spells = fresh.groupBy("job_ref", floor_time("event_timestamp", _MAX_SILENCE).alias("step")).agg(
@@ -47,10 +48,10 @@ def _extend_sessions(batch: Batch, times: DataFrame) -> None:
         F.expr("max(event_timestamp) AS session_end"),
         F.expr("count(*) AS sample_count"),
     )
-    stored = batch[_SESSIONS.name].join(fresh.select("job_ref").distinct(), "job_ref", "left_semi")
+    stored = stored_for(batch, _SESSIONS.name, fresh.select("job_ref").distinct())
     spells = new_spells.unionByName(stored, allowMissingColumns=True).selectExpr("*", "step IS NULL AS is_stored")
     sessions = _unite(spells).withColumn("date_key", date_key("session_start"))
-    upsert(batch, _SESSIONS.name, sessions, delete_where="sample_count IS NULL")
+    upsert(batch, _SESSIONS.name, sessions, against=stored, delete_where="sample_count IS NULL")
 
 
 def _unite(spells: DataFrame) -> DataFrame:

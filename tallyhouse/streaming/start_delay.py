@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_time, micros_between, month_key
 from tallyhouse.lazy import Tables, side_by_side
 from tallyhouse.model.table import COUNT, TEXT, TIME, Table, by_name
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.merge import insert_missing, upsert
+from tallyhouse.operators.merge import insert_missing, stored_for, upsert
 from tallyhouse.operators.ordered import in_order, min_of, sum_of
-from tallyhouse.operators.rows import union_all
 from tallyhouse.session import materialize
 from tallyhouse.sources.layer import Batch
 from tallyhouse.store.screening import trim_keys
@@ -33,7 +31,7 @@ _MATCHES = Table(
 
 
 def start_delay_job() -> StreamJob:
-    """Either side may arrive first: both are kept, and a task is matched again whenever either gains a row."""
+    """Either side may arrive first: both are kept, and a task is matched again whenever either names it."""
     return StreamJob(("feed_tasks", "feed_jobs"), by_name(_TASKS, _STARTS, _MATCHES), _both_sides, _rematch)
 
 
@@ -47,13 +45,16 @@ def _both_sides(task_lines: DataFrame, job_lines: DataFrame) -> DataFrame:
 
 def _rematch(batch: Batch, rows: DataFrame) -> None:
     distinct = materialize(rows.distinct())
-    sides = (_TASKS.name, _STARTS.name)
-    added = side_by_side(
-        batch.layer.spark, sides, lambda side: insert_missing(batch, side, distinct.where(f"side = '{side}'"))
-    )
-    touched = union_all(changes.rows.select("task_ref") for changes in added.values()).distinct()
-    tasks, starts = (lookup(batch[side], touched, "task_ref", "left_semi") for side in sides)
-    upsert(batch, _MATCHES.name, match_starts(tasks, starts).withColumn("month_key", month_key("created_at")))
+    touched = distinct.select("task_ref").distinct()
+
+    def extended(side: str) -> DataFrame:
+        known = stored_for(batch, side, touched)
+        added = insert_missing(batch, side, distinct.where(f"side = '{side}'"), against=known)
+        return known.unionByName(added.rows.drop("action"))
+
+    tasks, starts = side_by_side(batch.layer.spark, (_TASKS.name, _STARTS.name), extended).values()
+    matches = match_starts(tasks, starts).withColumn("month_key", month_key("created_at"))
+    upsert(batch, _MATCHES.name, matches, against=stored_for(batch, _MATCHES.name, touched))
 
 
 def match_starts(tasks: DataFrame, starts: DataFrame) -> DataFrame:

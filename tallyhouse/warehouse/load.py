@@ -99,12 +99,12 @@ def merge_records(
 
 
 def _merge_fact(batch: Batch, name: str, records: Tables, policy: FactPolicy) -> Changes:
-    rows, within = FACT_BUILDERS[name](records, batch[_ACCOUNTS]), None
+    rows, against = FACT_BUILDERS[name](records, batch[_ACCOUNTS]), None
     if policy.since:
         # Spark moves this filter below the aggregate and the joins, to the scan of the events.
         rows = rows.where(f"date_key >= {policy.first_date_key}")
-        within = {key for key in batch.partitions(name) if key >= policy.first_date_key}
-    return (mirror if policy.restate else upsert)(batch, name, rows, within)
+        against = batch.read(name, {key for key in batch.partitions(name) if key >= policy.first_date_key})
+    return (mirror if policy.restate else upsert)(batch, name, rows, against)
 
 
 def derive_warehouse(records: Tables, history: DataFrame) -> Tables:

@@ -1,9 +1,9 @@
 import pytest
 
 from tallyhouse.model.table import Table, by_name
-from tallyhouse.operators.merge import insert_missing, mirror, replace_partitions, upsert
+from tallyhouse.operators.merge import insert_missing, mirror, replace_partitions, stored_for, upsert
 from tallyhouse.sources.layer import Layer, publish_tables
-from tests.support import rows_of
+from tests.support import executed_plan, frame, rows_of, settings
 
 PRICES = Table("prices", dict(item="string", price="int", month_key="int"), key=("item",), partition="month_key")
 NAMES = Table("names", dict(item="string", name="string"), key=("item",))
@@ -95,6 +95,14 @@ def test_a_replaced_partition_may_end_up_empty(spark, layer):
     assert rows_of(batch["prices"]) == [("d", 4, 3), ("x", 1, 1)]
 
 
+def test_a_large_table_is_not_shuffled_to_find_a_few_keys(spark, layer, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.merge.LARGE_TABLE_FILES", 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = stored_for(layer.begin(), "prices", frame(spark, "item string", [("c",), ("z",)]))
+        assert rows_of(found) == [("c", 3, 2)]
+        assert "hashpartitioning" not in executed_plan(found)
+
+
 def test_a_partition_with_many_appends_is_merged(spark, layer, monkeypatch):
     monkeypatch.setattr("tallyhouse.sources.layer.MAX_WRITES_PER_PARTITION", 3)
     added = [(item, 0, 3) for item in "xyz"]
