@@ -42,6 +42,11 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file an unused name; raise ``FileExistsError`` if it is taken."""
+        if self.has(new_name) or not self._system.rename(*(self._hadoop_path(self / own) for own in (name, new_name))):
+            raise FileExistsError(self / new_name)
+
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all; raise ``FileExistsError`` if the name is taken."""
         target = self._hadoop_path(self / name)
