@@ -1,8 +1,8 @@
 """Joining events to the versions of their key that were valid at their time.
 
-Usually a key has a handful of versions, and this is an equi-join with the interval as a further
-condition. That is checked, not assumed: a long history is cut into periods about as long as its mean
-version, and an event then meets only the versions that reach into its own period.
+This is an equi-join on key and period, with the interval as a further condition. A key's periods are as
+long as a few dozen of its versions on average, so most keys have only one. An event meets just the versions
+that reach into its period, and a key has at most three times as many pieces as versions.
 """
 
 from __future__ import annotations
@@ -15,78 +15,63 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import END_OF_TIME, instant
 from tallyhouse.operators.joins import broadcast_if_small
 
-SHORT_HISTORY = 32
-
-
-def has_long_history(versions: DataFrame, key: str) -> bool:
-    """Whether any key has too many versions to pair each of its events with all of them."""
-    return not versions.groupBy(key).count().where(f"count > {SHORT_HISTORY}").isEmpty()
+_VERSIONS_PER_PERIOD = 32
 
 
 @dataclass(frozen=True)
 class Versions:
-    """``rows`` are valid for their ``key`` from ``effective_from`` up to but not at ``effective_to``.
-
-    ``some_long`` is the answer of ``has_long_history``; it decides how to join, never what comes out.
-    """
+    """``rows`` are valid for their ``key`` from ``effective_from`` up to but not at ``effective_to``."""
 
     rows: DataFrame
     key: str
-    some_long: bool
+    grids: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> Versions:
+        """Prepare any number of joins. An empty or reversed interval holds no event and is left out."""
+        rows = rows.where("effective_from < effective_to")
+        grids = _grids(rows, key)
+        # Spark drops a join with a table that is known to be empty.
+        return cls(rows, key, grids.limit(0) if grids.isEmpty() else broadcast_if_small(grids))
 
     def join(self, events: DataFrame, at: str, how: str = "inner") -> DataFrame:
         """Each event with the other columns of every version of its key that is valid at its time ``at``."""
-        if not self.some_long:
-            return _join_valid(events, self.rows, [self.key], at, how)
-        grids = broadcast_if_small(self._grids())
 
         def with_period(rows: DataFrame, period: str) -> DataFrame:
-            return rows.join(grids, self.key, "left").selectExpr(*rows.columns, f"{period} AS _period")
-
-        spread = with_period(self.rows, f"explode(sequence({_period('effective_from')}, {_period('effective_to')}))")
-        return _join_valid(with_period(events, _period(at)), spread, [self.key, "_period"], at, how).drop("_period")
-
-    def join_through(self, events: DataFrame, owners: DataFrame, link: str, at: str, how: str = "inner") -> DataFrame:
-        """Like ``join``, for events whose key is that of their row in ``owners``, which is unique by ``link``.
-
-        Short histories are attached to the owners, of which there are fewer, so that the events are
-        shuffled only once. Rely on the owners' other columns only where a version was found.
-        """
-        if self.some_long:
-            return self.join(events.join(owners, link, how), at, how).drop(self.key)
-        return _join_valid(events, owners.join(self.rows, self.key).drop(self.key), [link], at, how)
-
-    def _grids(self) -> DataFrame:
-        """For each long history: its first and last change in microseconds, and the width of its periods."""
-        closed_at = F.when(F.col("effective_to") < instant(END_OF_TIME), F.greatest("effective_from", "effective_to"))
-        return (
-            self.rows.withColumns({"start": F.unix_micros("effective_from"), "end": F.unix_micros(closed_at)})
-            .groupBy(self.key)
-            .agg(
-                F.expr("count(*) AS versions"),
-                F.expr("min(start) AS _first"),
-                F.expr("max(coalesce(end, start)) AS _last"),
-                F.expr("count_if(end IS NULL) AS open_versions"),
-                F.expr("sum(double(zeroifnull(end) - start)) AS known_length"),
-            )
-            .where(f"versions > {SHORT_HISTORY}")
-            .selectExpr(
-                self.key,
-                "_first",
-                "_last",
-                "greatest(ceil((known_length + open_versions * double(_last)) / versions), 1) AS _width",
-            )
+            return rows.join(self.grids, self.key, "left").selectExpr(*rows.columns, f"{period} AS _period")
+
+        pieces = with_period(self.rows, f"explode(sequence({_period('effective_from')}, {_period('effective_to')}))")
+        hidden = {name: f"_version_{name}" for name in (self.key, "_period", "effective_from", "effective_to")}
+        key, period, start, end = hidden.values()
+        valid = F.expr(f"{self.key} = {key} AND _period = {period} AND {start} <= {at} AND {at} < {end}")
+        joined = with_period(events, _period(at)).join(pieces.withColumnsRenamed(hidden), valid, how)
+        return joined.drop("_period", *hidden.values())
+
+
+def _grids(versions: DataFrame, key: str) -> DataFrame:
+    """For each key that needs several periods: its first and last change in microseconds, and their width."""
+    closed_at = F.when(F.col("effective_to") < instant(END_OF_TIME), F.col("effective_to"))
+    mean_length = "(known_length + open_versions * _last) / versions"
+    return (
+        versions.withColumns({"start": F.unix_micros("effective_from"), "end": F.unix_micros(closed_at)})
+        .groupBy(key)
+        .agg(
+            F.expr("count(*) AS versions"),
+            F.expr("min(start) AS _first"),
+            F.expr("max(coalesce(end, start)) AS _last"),
+            F.expr("CAST(count_if(end IS NULL) AS decimal(12,0)) AS open_versions"),
+            F.expr("sum(CAST(zeroifnull(end) - start AS decimal(19,0))) AS known_length"),
         )
+        .where(f"versions > {_VERSIONS_PER_PERIOD}")
+        .selectExpr(
+            key,
+            "_first",
+            "_last",
+            f"bigint(least({_VERSIONS_PER_PERIOD} * ({mean_length}), _last - _first)) + 1 AS _width",
+        )
+    )
 
 
 def _period(moment: str) -> str:
-    """Times outside a long history fall into its outermost periods, and a short history has only period 0."""
+    """Times outside a history fall into its outermost periods, and a key without a grid has only period 0."""
     return f"zeroifnull((greatest(least(unix_micros({moment}), _last), _first) - _first) div _width)"
-
-
-def _join_valid(events: DataFrame, versions: DataFrame, key: list[str], at: str, how: str) -> DataFrame:
-    hidden = {name: f"_version_{name}" for name in [*key, "effective_from", "effective_to"]}
-    same_key = " AND ".join(f"{name} = {hidden[name]}" for name in key)
-    valid = f"{hidden['effective_from']} <= {at} AND {at} < {hidden['effective_to']}"
-    joined = events.join(versions.withColumnsRenamed(hidden), F.expr(f"{same_key} AND {valid}"), how)
-    return joined.drop(*hidden.values())

@@ -13,7 +13,7 @@ from tallyhouse.lazy import Tables, together
 from tallyhouse.model.entities import PAYOUTS, TRANSACTIONS
 from tallyhouse.model.feeds import ARRIVAL
 from tallyhouse.model.table import COUNT, ID, MONEY, TEXT, TIME, Table, by_name
-from tallyhouse.operators.as_of import Versions, has_long_history
+from tallyhouse.operators.as_of import Versions
 from tallyhouse.operators.merge import accumulate, stored_for, upsert
 from tallyhouse.operators.rows import latest
 from tallyhouse.session import materialize
@@ -45,7 +45,7 @@ def finance_job(history: DataFrame) -> StreamJob:
     intervals = history.selectExpr(
         "user_nk", "organization_name", "effective_from", "effective_to", "effective_from AS version_start"
     )
-    versions = Versions(intervals, "user_nk", has_long_history(history, "user_nk"))
+    versions = Versions.of(intervals, "user_nk")
     return StreamJob(("feed_operations",), by_name(_ENTRIES, _TOTALS), _entries, partial(_book, versions))
 
 

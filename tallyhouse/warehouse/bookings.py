@@ -13,7 +13,7 @@ from tallyhouse.functions.text import digest
 from tallyhouse.functions.workloads import workload_nk
 from tallyhouse.lazy import Tables
 from tallyhouse.model.entities import TRANSACTIONS
-from tallyhouse.operators.as_of import Versions, has_long_history
+from tallyhouse.operators.as_of import Versions
 from tallyhouse.warehouse.dimensions import seeded
 from tallyhouse.warehouse.extracts import finance_events, job_events, task_events
 
@@ -29,12 +29,13 @@ def job_bookings(records: Tables, accounts: DataFrame, how: str = "inner") -> Da
     """Job events with both account versions, node, workload and outcome. Provider and node may always be null."""
     versions = _versions(records, accounts)
     tasks = records["tasks"].select("task_id", "user_id", F.unhex(workload_nk()).alias("workload_sk"))
-    owners = records["nodes"].selectExpr("node_id", "provider_user_id AS user_id")
-    nodes = records["nodes"].select("node_id", digest("node_code").alias("node_sk"))
+    nodes = records["nodes"].withColumnRenamed("provider_user_id", "user_id")
+    nodes = nodes.select("node_id", "user_id", digest("node_code").alias("node_sk"))
     jobs = _with_seeded(job_events(records), "dim_job_outcome", ["job_status_code", "validation_status_code"], how)
-    jobs = versions.join_through(jobs, tasks, "task_id", "event_ts", how).withColumnRenamed("user_sk", "buyer_user_sk")
-    jobs = versions.join_through(jobs, owners, "node_id", "event_ts", "left")
-    return jobs.withColumnRenamed("user_sk", "provider_user_sk").join(nodes, "node_id", "left")
+    jobs = versions.join(jobs.join(tasks, "task_id", how), "event_ts", how)
+    jobs = jobs.drop("user_id").withColumnRenamed("user_sk", "buyer_user_sk")
+    jobs = versions.join(jobs.join(nodes, "node_id", "left"), "event_ts", "left")
+    return jobs.drop("user_id").withColumnRenamed("user_sk", "provider_user_sk")
 
 
 def finance_bookings(records: Tables, accounts: DataFrame, how: str = "inner") -> DataFrame:
@@ -45,11 +46,14 @@ def finance_bookings(records: Tables, accounts: DataFrame, how: str = "inner") -
     return _versions(records, accounts).join(events, "event_ts", how)
 
 
-def _versions(records: Tables, accounts: DataFrame) -> Versions:
-    """The ``user_sk`` of the stored users' versions, by ``user_id``."""
+def version_intervals(records: Tables, accounts: DataFrame) -> DataFrame:
+    """The ``user_sk`` and interval of the stored users' versions, by ``user_id``."""
     intervals = accounts.selectExpr("user_nk AS email", "user_sk", "effective_from", "effective_to")
-    by_id = intervals.join(records["users"].select("email", "user_id"), "email").drop("email")
-    return Versions(by_id, "user_id", has_long_history(accounts, "user_nk"))
+    return intervals.join(records["users"].select("email", "user_id"), "email").drop("email")
+
+
+def _versions(records: Tables, accounts: DataFrame) -> Versions:
+    return Versions.of(version_intervals(records, accounts), "user_id")
 
 
 def _with_seeded(rows: DataFrame, dimension: str, on: list[str], how: str) -> DataFrame:

@@ -3,7 +3,7 @@ from datetime import timedelta
 import pytest
 
 from tallyhouse.functions.times import END_OF_TIME as OPEN
-from tallyhouse.operators.as_of import Versions, has_long_history
+from tallyhouse.operators.as_of import Versions
 from tallyhouse.operators.history import merge_history, replay_history
 from tests.support import at, frame, rows_of
 
@@ -76,32 +76,34 @@ def test_replay_opens_a_version_when_earlier_values_return(spark):
 def test_a_version_includes_its_start_but_not_its_end(spark):
     versions = frame(spark, VERSIONS, [("u", "x", FEB, MAR, False), ("u", "y", MAR, APR, False)]).drop("is_current")
     events = frame(spark, "user string, moment timestamp", [("u", moment) for moment in (JAN, FEB, MAR, APR)])
-    joined = Versions(versions, "user", some_long=False).join(events, "moment", "left")
+    joined = Versions.of(versions, "user").join(events, "moment", "left")
     assert [team for _, _, team in rows_of(joined)] == [None, "x", "y", None]
 
 
-@pytest.mark.parametrize("some_long", [False, True])
-def test_both_ways_of_joining_find_every_valid_version_of_long_and_short_histories(spark, some_long):
+def test_every_valid_version_of_long_short_and_damaged_histories_is_found(spark):
     def hour(number):
         return FEB + timedelta(hours=number)
 
-    # The busy user's versions overlap, leave gaps, or are empty or reversed.
-    history = [("busy", f"t{n}", hour(3 * n), hour(3 * n + n % 9 - 1), False) for n in range(100)]
-    history += [("busy", "always", hour(50), OPEN, True), ("quiet", "only", hour(7), OPEN, True)]
-    owners = {1: "busy", 2: "quiet", 3: "unknown"}
-    events = [(task, hour(n)) for task in (1, 2, 3, 4) for n in range(-5, 320)]
+    # Versions overlap, leave gaps, or are empty or reversed.
+    history = [("quiet", "only", hour(7), OPEN)]
+    for count in (32, 33, 100, 5_000):
+        history += [(f"mixed {count}", f"t{n}", hour(3 * n), hour(3 * n + n % 9 - 1)) for n in range(count)]
+        history += [(f"sound {count}", f"t{n}", hour(n), hour(n + 1)) for n in range(count)]
+        history += [(f"reversed {count}", f"t{n}", hour(n + 1), hour(n)) for n in range(count)]
+        history += [(f"brief {count}", f"t{n}", hour(n), hour(n) + timedelta(microseconds=1)) for n in range(count)]
+        history += [(f"mixed {count}", "always", hour(50), OPEN)]
+    users = {
+        user: [version for version in history if version[0] == user] for user in {"unknown", *(v[0] for v in history)}
+    }
+    events = [(user, hour(n)) for user in users for n in (*range(-5, 320), 4_999, 5_000, 14_990, 20_000)]
     expected = [
-        (task, moment, team)
-        for task, moment in events
-        for team in [v[1] for v in history if v[0] == owners.get(task) and v[2] <= moment < v[3]] or [None]
+        (user, moment, team)
+        for user, moment in events
+        for team in [v[1] for v in users[user] if v[2] <= moment < v[3]] or [None]
     ]
-    rows = frame(spark, VERSIONS, history).drop("is_current")
-    joined = Versions(rows, "user", some_long).join_through(
-        frame(spark, "task int, moment timestamp", events),
-        frame(spark, "task int, user string", list(owners.items())),
-        link="task",
-        at="moment",
-        how="left",
+    versions = Versions.of(
+        frame(spark, VERSIONS, [(*version, False) for version in history]).drop("is_current"), "user"
     )
-    assert rows_of(joined) == sorted(expected)
-    assert has_long_history(rows, "user") and not has_long_history(rows.where("user = 'quiet'"), "user")
+    assert rows_of(
+        versions.join(frame(spark, "user string, moment timestamp", events), "moment", "left")
+    ) == sorted(expected)
