@@ -1,82 +1,55 @@
 """The JSON parameters of a task: their normal form and their top-level members.
 
 Spark's JSON functions turn 0.50 into 0.5, but the two are different workloads, so these two helpers
-use Python's ``json`` module with numbers kept as written. Each distinct document of an Arrow batch
-is read once.
+read documents with ``json_text``. Each distinct document of an Arrow batch is read once.
 """
 
 from __future__ import annotations
 
-import json
 import math
-import re
 import sys
 from collections.abc import Callable
-from decimal import Decimal
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.json_text import Value, content, members_of, normalise, parse
+
 # The helpers travel inside the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most digits that a stored number may have before and after its decimal point.
-_MAX_WHOLE_DIGITS = 131_072
-_MAX_FRACTION_DIGITS = 16_383
-
-_PUNCTUATION = re.compile(r"[ \t\r\n]*[{:,}][ \t\r\n]*")
-_UNREADABLE = (ValueError, ArithmeticError, RecursionError)
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
+# Stands for the normal form of valid JSON, such as 1e9999999999, that is longer than any string can be.
+TOO_LARGE = ""
 
-def _decoder() -> json.JSONDecoder:
-    return json.JSONDecoder(parse_float=Decimal, parse_int=Decimal, parse_constant=_refuse_constant)
-
-
-def _render(value: object) -> str:
-    if isinstance(value, dict):
-        keys = sorted(value, key=lambda key: (len(key.encode()), key.encode()))
-        return "{" + ", ".join([f"{_render(key)}: {_render(value[key])}" for key in keys]) + "}"
-    if isinstance(value, list):
-        return "[" + ", ".join([_render(element) for element in value]) + "]"
-    if isinstance(value, Decimal):
-        if (value and value.adjusted() >= _MAX_WHOLE_DIGITS) or -value.as_tuple().exponent > _MAX_FRACTION_DIGITS:
-            raise ValueError("number out of range")
-        return format(value or value.copy_abs(), "f")
-    return json.dumps(value, ensure_ascii=False)
+_POSITIVE_NUMBER = r"^([0-9]+)\.?([0-9]*)[eE]?(.*)"
 
 
 def normalise_document(text: str) -> str | None:
-    """The normal form of one JSON text, or None unless it is strict JSON that UTF-8 can hold."""
+    """The normal form of one JSON text or ``TOO_LARGE``; None unless it is strict JSON that UTF-8 can hold."""
     try:
-        return _render(_decoder().decode(text)).encode().decode()
-    except _UNREADABLE:
+        return normalise(text)
+    except OverflowError:
+        return TOO_LARGE
+    except ValueError:
         return None
 
 
 def document_members(text: str) -> list[tuple[str, str | None, bool]] | None:
     """``(key, value, is_number)`` for each member of one JSON object, or None for any other text."""
-    decoder = _decoder()
-    members = {}
+
+    def shown(value: Value) -> str | None:
+        written = text[value.start : value.end]
+        return content(text, value) if value.kind == "string" else None if written == "null" else written
+
     try:
-        if not isinstance(decoder.decode(text), dict):
-            return None
-        position = _PUNCTUATION.match(text).end()
-        while text.startswith('"', position):
-            key, position = decoder.raw_decode(text, position)
-            start = _PUNCTUATION.match(text, position).end()
-            value, end = decoder.raw_decode(text, start)
-            shown = value if value is None or isinstance(value, str) else text[start:end]
-            members[key.encode()] = (key, shown and shown.encode().decode(), isinstance(value, Decimal))
-            position = _PUNCTUATION.match(text, end).end()
-    except _UNREADABLE:
+        document = parse(text)
+    except ValueError:
+        return None
+    if document.kind != "{":
         return None
-    return list(members.values())
+    return [(key, shown(value), value.kind == "number") for key, value in members_of(text, document).items()]
 
 
 def _per_document(read: Callable[[str], object], arrow_type: pa.DataType, spark_type: str) -> Callable[..., Column]:
@@ -92,7 +65,7 @@ def normal_form(document: Column | str) -> Column:
 
     Members are ordered by the UTF-8 length of their key, then by its bytes, and of repeated keys
     the last stays. One space follows each colon and comma. Numbers lose their exponent but keep
-    their trailing zeros.
+    their trailing zeros. A form that no string can hold is given as ``TOO_LARGE``.
     """
     return _per_document(normalise_document, pa.string(), "string")(document)
 
@@ -111,7 +84,12 @@ def log_numbers(parsed_members: Column | str) -> Column:
     """Of a document's ``members``, the positive numbers as an array of (``tag_key``, natural ``log_value``)."""
 
     def logged(member: Column) -> Column:
-        log_value = F.ln(F.when(member.is_number, member.tag_value).try_cast("double"))
+        number = F.when(member.is_number, member.tag_value)
+        whole, fraction, exponent = (F.regexp_extract(number, _POSITIVE_NUMBER, part) for part in (1, 2, 3))
+        # As 0.digits times a power of ten, a number need not lie within the range of a double.
+        digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+        power = F.length(digits) - F.length(fraction) + F.zeroifnull(exponent.try_cast("double"))
+        log_value = F.ln(F.concat(F.lit("0."), digits).cast("double")) + power * math.log(10)
         return F.struct(member.tag_key.alias("tag_key"), log_value.alias("log_value"))
 
-    return F.filter(F.transform(parsed_members, logged), lambda number: number.log_value < math.inf)
+    return F.filter(F.transform(parsed_members, logged), lambda number: F.abs(number.log_value) < math.inf)

@@ -1,13 +1,21 @@
 import json
+import math
 from datetime import date
 from decimal import Decimal
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.functions.numbers import rounded_mean
-from tallyhouse.functions.parameters import document_members, members, normal_form, normalise_document
+from tallyhouse.functions.parameters import (
+    TOO_LARGE,
+    document_members,
+    log_numbers,
+    members,
+    normal_form,
+    normalise_document,
+)
 from tallyhouse.functions.text import log_sequence, tuple_digest
 from tallyhouse.functions.times import MICROS_PER_HOUR, date_key, date_of_key, floor_time, instant, month_key
 from tests.support import at, frame, rows_of
@@ -34,12 +42,44 @@ def test_normal_form(typed, stored):
 
 
 @pytest.mark.parametrize(
-    "text", ["", "{'a': 1}", '{"a": 1,}', '{"a":', "NaN", "01", "1 2", '"\n"', r'"\ud800"', "1e999999999", "[" * 99_999]
+    "text", ["", "{'a': 1}", '{"a": 1,}', '{"a":', "NaN", "01", "1 2", '"\n"', r'"\ud800"', "1e", "[" * 99_999]
 )
 def test_text_that_is_not_strict_json_has_no_normal_form(text):
     assert normalise_document(text) is None
 
 
+def test_neither_digits_nor_depth_are_limited():
+    assert normalise_document('{"a": 1e131072}') == '{"a": 1' + "0" * 131_072 + "}"
+    assert normalise_document('{"a": 1e-16384}') == '{"a": 0.' + "0" * 16_383 + "1}"
+    assert normalise_document("9" * 200_000) == "9" * 200_000
+    deep = '{"a": [' * 50_000 + "]}" * 50_000
+    assert normalise_document(deep.replace(" ", "")) == deep
+    assert document_members(deep) == [("a", deep[6:-1], False)]
+
+
+def test_a_form_that_no_string_can_hold_is_not_called_invalid():
+    assert normalise_document("1e9999999999") == normalise_document("[1e-" + "9" * 5_000 + "]") == TOO_LARGE
+    assert normalise_document("0e9999999999") == "0"
+
+
+@settings(max_examples=2_000)
+@given(st.lists(st.sampled_from(["{", "}", "[", "]", ",", ":", '"a"', '"a":', "1", "null", " "]), max_size=8))
+def test_validity_agrees_with_the_standard_library(tokens):
+    text = "".join(tokens)
+    try:
+        expected = json.dumps(json.loads(text))
+    except ValueError:
+        expected = None
+    assert normalise_document(text) == expected
+
+
+def test_positive_numbers_beyond_a_double_have_a_logarithm(spark):
+    document = '{"huge": 1e400, "tiny": 2.5E-400, "plain": 0.050, "zero": 0.0e5, "negative": -3, "text": "4"}'
+    numbers = frame(spark, "text string", [(document,)]).select(log_numbers(members("text")).alias("numbers"))
+    expected = {"huge": 400 * math.log(10), "tiny": math.log(2.5) - 400 * math.log(10), "plain": math.log(0.05)}
+    assert dict(rows_of(numbers.selectExpr("inline(numbers)"))) == pytest.approx(expected)
+
+
 @given(JSON_VALUES)
 def test_normal_form_keeps_the_value_and_ignores_layout(value):
     stored = normalise_document(json.dumps(value))
