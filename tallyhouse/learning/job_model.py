@@ -1,28 +1,32 @@
 """A generalised linear model of a job's outcome from what is known before it runs.
 
-MLlib fits the part that all nodes share: solver, image, GPU model, frequent tags, and the logarithms
-of the commonest numeric parameters and of the node's sizes. Nodes are far too many for a coefficient
-vector, so each one's own effect is fitted to the residuals by an aggregate and kept as a table.
+MLlib fits the part that all nodes share: solver, image, GPU model, tags, and the logarithms of the
+numeric parameters and of the node's sizes. Terms and parameters are hashed into slots, so each of them
+takes part however many there are. Nodes are far too many for a coefficient vector, so each one's own
+effect is fitted to the residuals by an aggregate and kept as a table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parameters import log_numbers, members
 from tallyhouse.lazy import Tables, together
 from tallyhouse.session import materialize
 
-_NUMERIC_PARAMETERS = 8
-_MAX_TERMS = 200
-_MIN_TERM_SHARE = 0.005
-_RIDGE = 0.003
+_TERM_SLOTS = 1 << 14
+_NUMBER_SLOTS = 64
+# Without standardisation the penalty holds a rare term close to zero and barely touches a common one.
+_FIT = {"regParam": 0.003, "standardization": False, "maxIter": 40, "tol": 1e-4}
 _NODE_SIZES = ("cpu_cores", "ram_gb", "gpu_vram_gb")
 
 # Keeps every prediction finite, however far a job lies from those that were seen.
@@ -31,19 +35,26 @@ _LINK_LIMIT = 30
 
 @dataclass(frozen=True)
 class Family:
-    """An MLlib family, with SQL for the mean given the ``link`` and for the variance given the ``prediction``.
+    """An MLlib estimator and the ``link`` that its model gives, with SQL for the ``mean`` and its ``variance``.
 
     ``node_prior`` is the weight of evidence that a node needs to get half of its apparent effect.
     """
 
-    name: str
+    estimator: type[Estimator]
+    link: Callable[[], Column]
     mean: str
     variance: str
     node_prior: float
 
 
-GAUSSIAN = Family("gaussian", mean="link", variance="1", node_prior=5.0)
-BINOMIAL = Family("binomial", mean="1 / (1 + exp(-link))", variance="prediction * (1 - prediction)", node_prior=2.0)
+GAUSSIAN = Family(LinearRegression, lambda: F.col("prediction"), mean="link", variance="1", node_prior=5.0)
+BINOMIAL = Family(
+    LogisticRegression,
+    lambda: vector_to_array(F.col("rawPrediction"))[1],
+    mean="1 / (1 + exp(-link))",
+    variance="mean * (1 - mean)",
+    node_prior=2.0,
+)
 
 
 def describe_jobs(jobs: DataFrame, records: Tables) -> DataFrame:
@@ -87,15 +98,18 @@ class JobModel:
     @classmethod
     def fit(cls, family: Family, training: DataFrame) -> JobModel:
         """Fit to at least one job from ``describe_jobs`` with a ``label``."""
-        features = _feature_pipeline(_commonest_numbers(training)).fit(training)
+        features = [
+            HashingTF(inputCol="terms", outputCol="term_flags", numFeatures=_TERM_SLOTS, binary=True),
+            VectorAssembler(inputCols=["term_flags", "number_sums", *_NODE_SIZES], outputCol="features"),
+        ]
         # Fitting takes several passes, which should not each build the vectors again.
-        vectors = materialize(features.transform(training).select("features", "label", "node_id"))
-        regression = GeneralizedLinearRegression(
-            family=family.name, regParam=_RIDGE, maxIter=8, tol=1e-2, linkPredictionCol="shared_link"
-        ).fit(vectors)
-        effect = f"sum(label - prediction) / (sum({family.variance}) + {family.node_prior}) AS node_effect"
-        node_effects = regression.transform(vectors.where("node_id IS NOT NULL")).groupBy("node_id").agg(F.expr(effect))
-        return cls(family, PipelineModel([*features.stages, regression]), node_effects)
+        vectors = PipelineModel(features).transform(_with_number_sums(training))
+        vectors = materialize(vectors.select("features", "label", "node_id").withMetadata("features", {}))
+        regression = family.estimator(**_FIT).fit(vectors)
+        fitted = regression.transform(vectors.where("node_id IS NOT NULL")).withColumn("link", family.link())
+        effect = f"sum(label - mean) / (sum({family.variance}) + {family.node_prior}) AS node_effect"
+        node_effects = fitted.selectExpr("*", f"{family.mean} AS mean").groupBy("node_id").agg(F.expr(effect))
+        return cls(family, PipelineModel([*features, regression]), node_effects)
 
     @classmethod
     def load(cls, spark: SparkSession, family: Family, model_dir: str) -> JobModel:
@@ -113,29 +127,14 @@ class JobModel:
     def score(self, jobs: DataFrame) -> DataFrame:
         """Jobs from ``describe_jobs`` with the ``expected`` label; an unseen node has no effect of its own."""
         link = f"greatest(least(shared_link + zeroifnull(node_effect), {_LINK_LIMIT}), -{_LINK_LIMIT}) AS link"
-        scored = self.shared.transform(jobs).select(*jobs.columns, "shared_link")
+        scored = self.shared.transform(_with_number_sums(jobs)).withColumn("shared_link", self.family.link())
         linked = scored.join(self.node_effects, "node_id", "left").selectExpr("*", link)
         return linked.selectExpr(*jobs.columns, f"{self.family.mean} AS expected")
 
 
-def _commonest_numbers(training: DataFrame) -> list[str]:
-    counts = training.selectExpr("explode(map_keys(numbers)) AS name").groupBy("name").count()
-    return [row["name"] for row in counts.orderBy(F.desc("count"), "name").take(_NUMERIC_PARAMETERS)]
-
-
-def _feature_pipeline(number_names: list[str]) -> Pipeline:
-    # Parameter names are the buyers' text, so they enter the statement as hex literals.
-    numbers = {
-        f"number_{position}": f"zeroifnull(numbers[string(X'{name.encode().hex()}')])"
-        for position, name in enumerate(number_names)
-    }
-    selected = ", ".join(["*", *(f"{value} AS {column}" for column, value in numbers.items())])
-    return Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT {selected} FROM __THIS__"),
-            CountVectorizer(
-                inputCol="terms", outputCol="term_flags", vocabSize=_MAX_TERMS, minDF=_MIN_TERM_SHARE, binary=True
-            ),
-            VectorAssembler(inputCols=["term_flags", *numbers, *_NODE_SIZES], outputCol="features"),
-        ]
-    )
+def _with_number_sums(jobs: DataFrame) -> DataFrame:
+    """Each numeric parameter adds its logarithm to two slots, so that two names seldom share both."""
+    in_slot = " + ".join(f"int(pmod(hash(number.key, {seed}), {_NUMBER_SLOTS}) = slot)" for seed in (1, 2))
+    sums = f"""aggregate(map_entries(coalesce(numbers, map())), array_repeat(0D, {_NUMBER_SLOTS}),
+                         (sums, number) -> transform(sums, (total, slot) -> total + number.value * ({in_slot})))"""
+    return jobs.withColumn("number_sums", array_to_vector(F.expr(sums)))
