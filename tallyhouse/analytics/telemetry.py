@@ -11,7 +11,7 @@ from tallyhouse.functions.workloads import configuration_id
 from tallyhouse.lazy import Tables
 from tallyhouse.model.entities import LOGS, METRICS
 from tallyhouse.model.feeds import ARRIVAL, USAGES
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.operators.ordered import in_order, last_of, sum_of
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.rows import latest
@@ -27,9 +27,10 @@ def idle_episodes(records: Tables, idle_below: int = 5, min_samples: int = 3) ->
     )
     gpu_nodes = records["nodes"].where("gpu_model != ''").select("node_id", "node_code", "price_gpu_hour")
     gpu_jobs = records["jobs"].select("job_id", "job_ref", "node_id").join(gpu_nodes, "node_id")
+    gpu_job_ids = broadcast_if_small(gpu_jobs.select("job_id"))
     # The idle samples of one episode are those that follow the same number of busy ones.
     episodes = (
-        in_order(samples, ["job_id"], ["metric_timestamp"])
+        in_order(samples.join(gpu_job_ids, "job_id", "left_semi"), ["job_id"], ["metric_timestamp"])
         .fold(episode=sum_of("busy"))
         .rows.where("busy = 0")
         .groupBy("job_id", "episode")

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.session import materialize
 
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 << 20
+
+_OPEN_ENDED_TYPES = ("string", "binary", "array", "map", "struct")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,11 +29,38 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
 
 
 def broadcast_counted(table: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow ``table`` for broadcast if its ``row_count`` is small; else leave it to a shuffle join."""
-    return F.broadcast(table) if row_count <= BROADCAST_ROWS else table
+    """Mark a stored ``table`` of ``row_count`` rows for broadcast if it is small; else leave it to a shuffle join."""
+    if row_count > BROADCAST_ROWS:
+        return table
+    return _broadcast_measured(table) if row_count and _open_ended_columns(table) else F.broadcast(table)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Count a narrow ``table`` whose size Spark cannot estimate, to spare the other side of a join its shuffle."""
-    table = materialize(table)
-    return broadcast_counted(table, table.count())
+    """Count the rows and bytes of a ``table`` that Spark cannot estimate, to spare a join's other side its shuffle."""
+    return _broadcast_measured(materialize(table))
+
+
+def _broadcast_measured(table: DataFrame) -> DataFrame:
+    lengths = (f"zeroifnull(octet_length(string(`{name}`)))" for name in _open_ended_columns(table))
+    row_count, size = table.selectExpr("count(*)", f"zeroifnull(sum({' + '.join(['0L', *lengths])}))").first()
+    return F.broadcast(table) if row_count <= BROADCAST_ROWS and size <= BROADCAST_BYTES else table
+
+
+def _open_ended_columns(table: DataFrame) -> list[str]:
+    return [name for name, kind in table.dtypes if kind.startswith(_OPEN_ENDED_TYPES)]
+
+
+def narrowed(stored: DataFrame, keys: DataFrame, sources: Sequence[DataFrame]) -> DataFrame:
+    """At least the rows of ``stored`` that agree with a row of ``keys``, which derive from ``sources``.
+
+    An outer join from a few rows to a large table shuffles that table. If the sources are much smaller,
+    their keys are instead sent to the scan of ``stored``, and only the matching rows go on to the join.
+    """
+    if 4 * sum(map(_input_bytes, sources)) > _input_bytes(stored):
+        return stored
+    return stored.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi").select(*stored.columns)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))

@@ -85,48 +85,55 @@ def key_conflicts(feeds: Tables) -> Findings:
     """Per entity and delivery: rows, keys, repeated keys, and repeated keys whose rows disagree."""
     keyed = {feed: _keyed_lines(feeds[feed], feed) for feed in FEEDS}
     place = ["entity", "batch_ts", "key", "subkey"]
-    per_key = (
-        union_all(lines.select(*place, "content") for lines in keyed.values())
-        .groupBy(*place)
-        .agg(F.expr("count(*) AS copies"), F.expr("min(content) != max(content) AS conflicts"))
-    )
-    # Only a conflicting key is needed again; all others are summed up before they are kept.
+    copies = union_all(lines.select(*place) for lines in keyed.values()).groupBy(*place).count()
+    # Only a repeated key is needed again; all others are summed up before they are kept.
     tallies = materialize(
-        per_key.withColumns({name: F.expr(f"if(conflicts, {name}, NULL)") for name in ("key", "subkey")})
+        copies.withColumns({name: F.expr(f"if(count > 1, {name}, NULL)") for name in ("key", "subkey")})
         .groupBy(*place)
-        .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("count(*) AS key_count"),
-            F.expr("count_if(copies > 1) AS repeated_keys"),
-            F.expr("count_if(conflicts) AS conflicting_keys"),
+        .agg(F.expr("sum(count) AS row_count"), F.expr("count(*) AS key_count"))
+    )
+    repeated = broadcast_if_small(tallies.where("key IS NOT NULL").select(*place))
+    suspects = materialize(
+        union_all(
+            lines.join(repeated, place).select(
+                *place, "content", "line_id", row_json(FEEDS[feed].columns).alias("line")
+            )
+            for feed, lines in keyed.items()
         )
     )
-    counts = [F.expr(f"sum({name}) AS {name}") for name in tallies.columns if name not in place]
-    conflicting = broadcast_if_small(tallies.where("key IS NOT NULL").select(*place))
-    evidence = union_all(
-        lines.join(conflicting, place).select(*place, "line_id", row_json(FEEDS[feed].columns).alias("line"))
-        for feed, lines in keyed.items()
+    conflicting = suspects.groupBy(*place).agg(F.expr("min(content) != max(content) AS conflicts")).where("conflicts")
+    summary = (
+        tallies.join(conflicting, place, "left")
+        .groupBy("entity", "batch_ts")
+        .agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("sum(key_count) AS key_count"),
+            F.expr("count(key) AS repeated_keys"),
+            F.expr("count(conflicts) AS conflicting_keys"),
+        )
     )
-    return Findings(tallies.groupBy("entity", "batch_ts").agg(*counts), evidence)
+    return Findings(summary, lookup(suspects, conflicting, place, "left_semi").drop("content"))
 
 
 def _keyed_lines(lines: DataFrame, feed: str) -> DataFrame:
-    """The lines that have a key, with their entity, its one or two key columns as text, and a hash of the rest."""
+    """The lines that have a key, with their entity, its one or two key columns as text, and the rest as JSON."""
 
     def as_text(column: str) -> str:
         if FEEDS[feed].columns[column] == TIME:
             return f"string(unix_micros({column}))"
-        return f"trim({column})" if column in TRIMMED_COLUMNS else column
+        return f"string({column})"
+
+    def key_part(column: str) -> str:
+        return f"trim({column})" if column in TRIMMED_COLUMNS else as_text(column)
 
     def content(entity: Entity) -> str:
-        # The hash skips nulls, so each value goes in together with whether it is one.
-        values = (f"{name}, isnull({name})" for name in FEEDS[feed].attributes if name not in entity.key)
-        return f"xxhash64({', '.join(values)})"
+        values = (as_text(name) for name in FEEDS[feed].attributes if name not in entity.key)
+        return f"to_json(array({', '.join(values)}))"
 
     columns = {
         "entity": lambda entity: f"'{entity.name}'",
-        "key": lambda entity: as_text(entity.key[0]),
-        "subkey": lambda entity: as_text(entity.key[1]) if entity.key[1:] else "''",
+        "key": lambda entity: key_part(entity.key[0]),
+        "subkey": lambda entity: key_part(entity.key[1]) if entity.key[1:] else "''",
         "content": content,
     }
     described = {name: F.expr(per_entity(entities_of(feed), value)) for name, value in columns.items()}

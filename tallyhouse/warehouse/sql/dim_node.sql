@@ -1,12 +1,12 @@
 SELECT node_code AS node_nk,
-       coalesce(if('H100' IN model, 'Hopper', NULL), if('A100' IN model, 'Ampere Datacenter', NULL),
-                if('RTX' IN model, 'RTX Professional', NULL), if(model = 'CPU_ONLY', 'CPU Only', 'Other GPU'))
-           AS gpu_family_name,
+       CASE WHEN 'H100' IN model THEN 'Hopper' WHEN 'A100' IN model THEN 'Ampere Datacenter'
+            WHEN 'RTX' IN model THEN 'RTX Professional' WHEN model = 'CPU_ONLY' THEN 'CPU Only'
+            ELSE 'Other GPU' END AS gpu_family_name,
        model AS gpu_model, cpu_cores, ram_gb, ifnull(gpu_vram_gb, 0) AS gpu_vram_gb, disk_gb,
-       if(cpu_cores >= 64 OR 'H100' IN model, 'premium', if(cpu_cores >= 32 OR 'A100' IN model, 'standard', 'entry'))
-           AS performance_tier,
-       if(price_gpu_hour < 3 AND price_cpu_hour < 1.5, 'low',
-          if(price_gpu_hour < 5 AND price_cpu_hour < 2.5, 'medium', 'high')) AS price_band
+       CASE WHEN cpu_cores >= 64 OR 'H100' IN model THEN 'premium' WHEN cpu_cores >= 32 OR 'A100' IN model THEN 'standard'
+            ELSE 'entry' END AS performance_tier,
+       CASE WHEN price_gpu_hour >= 5 OR price_cpu_hour >= 2.5 THEN 'high'
+            WHEN price_gpu_hour >= 3 OR price_cpu_hour >= 1.5 THEN 'medium' ELSE 'low' END AS price_band
 FROM (SELECT *, ifnull(gpu_model, 'CPU_ONLY') AS model FROM oltp_nodes)
 UNION ALL
 SELECT '__UNASSIGNED_NODE__', NULL, 'UNASSIGNED', 0, 0, 0, 0, 'unassigned', 'unassigned'
