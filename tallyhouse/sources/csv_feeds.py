@@ -7,17 +7,25 @@ file: the number of files sets the parallelism of a read, and senders should kee
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant
-from tallyhouse.lazy import Lazy, Tables, side_by_side
+from tallyhouse.lazy import Lazy, Tables, once, side_by_side
 from tallyhouse.model.feeds import FEEDS
 from tallyhouse.model.table import Table
 from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.rows import union_all
 from tallyhouse.session import materialize
+from tallyhouse.sources import csv_dialect
 from tallyhouse.sources.files import Folder, WrongFolderError
 
 RECORDS_PER_FILE = 1_000_000
@@ -33,11 +41,43 @@ _WRITE_OPTIONS = {
 }
 # Spark reads a quoted empty field as null unless null has a spelling of its own. This one is made
 # of Unicode noncharacters, which no sender's text holds.
-_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": "\ufdd0\ufdd1", "recursiveFileLookup": "true"}
+_READ_OPTIONS = {
+    **_DIALECT,
+    "nullValue": "\ufdd0\ufdd1",
+    "multiLine": "true",
+    "recursiveFileLookup": "true",
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
 
+# The other name under which each feed may be delivered.
+PLAIN_NAMES = dict(zip(FEEDS, ("user_profiles", "nodes", "tasks", "jobs", "operations")))
+
+_EXTENSION = re.compile(r"\.csv(\.(gz|bz2|deflate|lz4|snappy|zst))?$")
+# What Spark says when it stops at a record.
+_DAMAGE = re.compile(r"(?:Malformed CSV record: |Unescaped quote character |\w+ is not of type ).{0,200}")
 _LINES_PER_FILE_BITS = 40
 
 
+class FeedError(ValueError):
+    """A delivery cannot be loaded because of ``cause`` in ``feed``, which is None for an entry of no feed."""
+
+    def __init__(self, feed: str | None, cause: str) -> None:
+        super().__init__(f"{feed or 'the delivery'}: {cause}")
+        self.feed, self.cause = feed, cause
+
+
+@contextmanager
+def damage_blamed_on(feed: str) -> Iterator[None]:
+    """Turn the failure of a job that met a malformed record of ``feed`` into a ``FeedError``."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as failure:
+        if damage := _DAMAGE.search(str(failure)):
+            raise FeedError(feed, damage[0].partition(" SQLSTATE")[0]) from failure
+        raise
+
+
 def write_feed(lines: DataFrame, path: str) -> None:
     """Write lines into a new folder, as CSV files of similar size."""
     lines.hint("rebalance").write.options(**_WRITE_OPTIONS).csv(path)
@@ -54,20 +94,45 @@ def land_deliveries(lines: DataFrame, path: str) -> None:
     filed.write.options(**_WRITE_OPTIONS).partitionBy("delivery").csv(path, mode="append")
 
 
+def payload_of(feed: Table) -> Table:
+    """A feed without ``line_id`` and ``batch_ts``."""
+    return Table(feed.name, {name: feed.columns[name] for name in feed.attributes})
+
+
 def read_feed(spark: SparkSession, feed: Table, path: str) -> DataFrame:
-    """The lines of a feed's files. Reading fails at a record that does not fit the schema."""
-    return spark.read.schema(feed.schema).options(**_READ_OPTIONS, mode="FAILFAST").csv(path)
+    """The lines of a feed's files. Whichever columns a job uses, it fails at a record that does not fit."""
+    return _read_with_files(spark, feed, path).drop("file")
+
+
+def _read_with_files(spark: SparkSession, feed: Table, path: str) -> DataFrame:
+    _require_closed_quotes(spark, feed.name, [path])
+    return _strictly_typed(spark.read.schema(_as_text(feed)).options(**_READ_OPTIONS).csv(path), feed)
+
+
+def _as_text(feed: Table) -> str:
+    return ", ".join(f"`{name}` string" for name in feed.columns)
+
+
+def _strictly_typed(texts: DataFrame, feed: Table) -> DataFrame:
+    misfit, file = csv_dialect.first_misfit(feed), F.col("_metadata.file_path")
+    fits = F.when(misfit.isNull(), True).otherwise(F.raise_error(F.concat(misfit, F.lit(" in "), file)))
+    return texts.where(fits).select(*csv_dialect.typed_columns(feed), file.alias("file"))
+
+
+def _require_closed_quotes(spark: SparkSession, feed: str, paths: Sequence[str]) -> None:
+    """The CSV parser lets an open quote swallow the rest of its file, so the quotes are counted beforehand."""
+    lines = spark.read.text(list(paths), recursiveFileLookup=True)
+    odd = lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
+    for file, _ in odd.groupBy("_metadata.file_path").count().where("count % 2 = 1").take(1):
+        raise FeedError(feed, f"a quote is never closed in {file}")
 
 
 def read_unnumbered_feed(spark: SparkSession, feed: Table, path: str, delivered_at: datetime) -> DataFrame:
     """The lines of files that lack ``line_id`` and ``batch_ts``, numbered by file name, then position."""
-    payload = Table(feed.name, {name: feed.columns[name] for name in feed.attributes})
     # One task reads a file from start to end, so its lines get consecutive positions.
-    lines = materialize(
-        read_feed(spark, payload, path).selectExpr(
-            "*", "_metadata.file_path AS file", "monotonically_increasing_id() AS position"
-        )
-    )
+    lines = _read_with_files(spark, payload_of(feed), path).withColumn("position", F.monotonically_increasing_id())
+    with damage_blamed_on(feed.name):
+        lines = materialize(lines)
     files = lines.groupBy("file").agg(F.min("position").alias("first_position"))
     numbered_files = files.withColumn("file_number", F.row_number().over(Window.orderBy("file")).cast("bigint") - 1)
     line_id = F.expr(f"shiftleft(file_number, {_LINES_PER_FILE_BITS}) + position - first_position + 1")
@@ -76,44 +141,73 @@ def read_unnumbered_feed(spark: SparkSession, feed: Table, path: str, delivered_
 
 
 def read_feed_folder(spark: SparkSession, feed_dir: str, delivered_at: datetime | None = None) -> Tables:
-    """The five feeds under ``feed_dir``, each a folder ``<feed>`` or a file ``<feed>.csv``.
+    """The five feeds under ``feed_dir``, each a folder or a CSV file, perhaps compressed, named after it.
 
-    A feed that is not there has no lines, but a folder without any feed is taken for a mistake.
-    With ``delivered_at``, the files hold only the senders' columns and are numbered on arrival.
+    Raises ``FeedError`` if a feed is missing or there twice, or if there is any other entry. A feed without
+    records is sound. With ``delivered_at``, the files hold only the senders' columns and are numbered on arrival.
     """
-    folder = Folder(spark, feed_dir)
-    entries = {entry.removesuffix(".csv"): entry for entry in folder.names()}
-    if not entries.keys() & FEEDS.keys():
-        raise WrongFolderError(f"{feed_dir} holds none of {', '.join(FEEDS)}")
+    paths = _locate_feeds(Folder(spark, feed_dir))
 
     def read(name: str) -> DataFrame:
-        if name not in entries:
-            return FEEDS[name].of(spark)
         if delivered_at is None:
-            return read_feed(spark, FEEDS[name], folder / entries[name])
-        return read_unnumbered_feed(spark, FEEDS[name], folder / entries[name], delivered_at)
+            return read_feed(spark, FEEDS[name], paths[name])
+        return read_unnumbered_feed(spark, FEEDS[name], paths[name], delivered_at)
 
-    return Lazy(FEEDS, read)
+    all_feeds = once(lambda: side_by_side(spark, FEEDS, read))
+    return Lazy(FEEDS, lambda name: all_feeds()[name])
+
+
+def _locate_feeds(folder: Folder) -> dict[str, str]:
+    feed_named = {name: feed for feed, plain in PLAIN_NAMES.items() for name in (feed, plain)}
+    feed_of = {entry: feed_named.get(_EXTENSION.sub("", entry)) for entry in folder.names()}
+    if not any(feed_of.values()):
+        raise WrongFolderError(f"{folder.path} holds none of {', '.join(FEEDS)}")
+    for feed in (*FEEDS, None):
+        entries = [entry for entry in feed_of if feed_of[entry] == feed]
+        if feed and not entries:
+            raise FeedError(feed, f"not found among {', '.join(feed_of)} in {folder.path}")
+        if len(entries) > bool(feed):
+            raise FeedError(feed, f"{'delivered twice' if feed else 'not a feed'}: {', '.join(entries)}")
+    return {feed: folder / entry for entry, feed in feed_of.items()}
 
 
 def read_damaged_feed(spark: SparkSession, feed: Table, path: str) -> DataFrame:
-    """Every record of a feed's files with a ``verdict``: 'accepted', 'wrong_field_count' or 'bad_value'.
+    """Every record of a feed's files with a ``verdict``: 'accepted', 'bad_quote', 'wrong_field_count' or 'bad_value'.
 
-    A record that is not accepted has its ``raw_text`` and whichever fields could still be read.
+    A record that is not accepted has its ``raw_text`` and whichever fields could still be read. Finding the
+    next sound record after an open quote means looking ahead, so a task holds a whole file in memory.
     """
-    reader = spark.read.schema(f"{feed.schema}, raw_text string").options(**_READ_OPTIONS)
-    records = reader.csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord="raw_text")
-    separators = F.regexp_replace("raw_text", '"[^"]*"|[^",]+|"', "")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    raw = files.select(F.posexplode(csv_dialect.split_records("value")).alias("place", "raw_text")).where("place > 0")
+    split = raw.withColumn("fields", csv_dialect.split_fields("raw_text"))
+    texts = split.withColumns({name: F.get("fields", place) for place, name in enumerate(feed.columns)})
     verdict = (
-        F.when(F.isnull("raw_text"), "accepted")
-        .when(F.length(separators) + 1 != len(feed.columns), "wrong_field_count")
-        .otherwise("bad_value")
+        F.when(~csv_dialect.has_sound_quotes("raw_text"), "bad_quote")
+        .when(F.size("fields") != len(feed.columns), "wrong_field_count")
+        .when(csv_dialect.first_misfit(feed).isNotNull(), "bad_value")
+        .otherwise("accepted")
     )
-    # Spark checks only the fields that a query uses, so the verdicts are fixed while all are read.
-    return materialize(records.withColumn("verdict", verdict))
+    judged = texts.withColumn("verdict", verdict)
+    damaged_text = F.expr("if(verdict = 'accepted', NULL, raw_text) AS raw_text")
+    return materialize(judged.select(*csv_dialect.typed_columns(feed), damaged_text, "verdict"))
+
+
+def watch_feeds(spark: SparkSession, names: Sequence[str], landing_dir: str, files_per_batch: int) -> DataFrame:
+    """One stream of the lines that land under ``<landing_dir>/<feed>``, for ``landed_lines`` to take apart."""
+
+    def watch(name: str) -> DataFrame:
+        feed, reader = FEEDS[name], spark.readStream.options(**_READ_OPTIONS, maxFilesPerTrigger=files_per_batch)
+        lines = _strictly_typed(reader.schema(_as_text(feed)).csv(f"{landing_dir}/{name}"), feed)
+        others = (F.lit(None).alias(other) for other in names if other != name)
+        return lines.select("file", F.struct(*feed.columns).alias(name), *others)
+
+    return union_all(map(watch, names))
 
 
-def watch_feed(spark: SparkSession, feed: Table, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of the lines in the CSV files that land under ``path``."""
-    reader = spark.readStream.schema(feed.schema).options(**_READ_OPTIONS, mode="FAILFAST")
-    return reader.option("maxFilesPerTrigger", files_per_batch).csv(path)
+def landed_lines(micro_batch: DataFrame, name: str) -> DataFrame:
+    """One feed's lines in a micro-batch of ``watch_feeds``. Raises ``FeedError`` if a file has an open quote."""
+    rows = micro_batch.where(F.isnotnull(name))
+    files = [re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(file)) for (file,) in rows.select("file").distinct().collect()]
+    if files:
+        _require_closed_quotes(rows.sparkSession, name, files)
+    return rows.select(f"{name}.*")

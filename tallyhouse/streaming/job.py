@@ -8,15 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.model.feeds import FEEDS
 from tallyhouse.model.table import Table
-from tallyhouse.sources.csv_feeds import FILES_PER_BATCH, watch_feed
+from tallyhouse.sources.csv_feeds import FILES_PER_BATCH, landed_lines, watch_feeds
 from tallyhouse.sources.layer import Batch, Guard, Layer, Snapshot
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """``select`` turns the streams of ``feeds`` into the rows of interest, without state.
+    """``select`` turns the lines of ``feeds`` into the rows of interest, without state.
 
     ``absorb`` merges one micro-batch of those rows into ``tables``.
     """
@@ -46,12 +45,11 @@ class StreamJob:
             batch = layer.begin()
             # After a failure, Spark offers a micro-batch again that may have been published already.
             if epoch != batch.previous.notes.get("epoch"):
-                self.absorb(batch, rows)
+                self.absorb(batch, self.select(*(landed_lines(rows, feed) for feed in self.feeds)))
                 batch.publish(epoch=epoch)
 
-        streams = (watch_feed(spark, FEEDS[feed], f"{landing_dir}/{feed}", files_per_batch) for feed in self.feeds)
         return (
-            self.select(*streams)
+            watch_feeds(spark, self.feeds, landing_dir, files_per_batch)
             .writeStream.foreachBatch(commit)
             .option("checkpointLocation", layer.folder / "_progress")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))

@@ -48,6 +48,6 @@ transaction,x3,,ada@lab.test,,credit,50.00,,,,2027-01-09 00:00:00+00,""",
 def write_delivery(feeds, folder):
     """Write a delivery as one CSV file per feed, each with a header line, and return the folder."""
     folder.mkdir(parents=True)
-    for name, records in feeds.items():
-        (folder / f"{name}.csv").write_text(",".join(FEEDS[name].attributes) + records)
+    for name, feed in FEEDS.items():
+        (folder / f"{name}.csv").write_text(",".join(feed.attributes) + feeds.get(name, ""))
     return str(folder)

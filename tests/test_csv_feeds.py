@@ -1,11 +1,22 @@
+import gzip
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyhouse.model.feeds import ARRIVAL
 from tallyhouse.model.table import Table
-from tallyhouse.sources.csv_feeds import read_feed, read_feed_folder, read_unnumbered_feed, write_feed
+from tallyhouse.sources.csv_feeds import (
+    FeedError,
+    damage_blamed_on,
+    read_feed,
+    read_feed_folder,
+    read_unnumbered_feed,
+    write_feed,
+)
 from tallyhouse.store.salvage import salvage_feed
+from tallyhouse.streaming.ingest import ingest_job
+from tests.sample_feeds import FIRST, write_delivery
 from tests.support import at, frame, rows_of
 
 NOTES = Table("notes", dict(line_id="bigint", batch_ts="timestamp", amount="decimal(14,2)", note="string"), ARRIVAL)
@@ -30,11 +41,47 @@ def test_the_senders_dialect_is_read(spark, tmp_path):
 
 
 # These records are corrupted on purpose, and made up for the test.
-@pytest.mark.parametrize("record", ["1,,n/a,x", "1,2026-02-30 00:00:00+00,,x", "1,,", "1,,,x,y"])
-def test_a_record_that_does_not_fit_fails_the_read(spark, tmp_path, record):
-    (tmp_path / "notes.csv").write_text(HEADER + record)
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_feed(spark, NOTES, str(tmp_path)).collect()
+DAMAGED = {
+    "2,,n/a,x": "bad_value",
+    '2,,"12,50",x': "bad_value",
+    "2,,1e3,x": "bad_value",
+    "2,2026-02-30 00:00:00+00,,x": "bad_value",
+    "2,2026,,x": "bad_value",
+    "2,04:05:06,,x": "bad_value",
+    "2,,": "wrong_field_count",
+    "2,,,x,y": "wrong_field_count",
+    '2,,,"cut': "bad_quote",
+    '2,,,"closed"early': "bad_quote",
+}
+
+
+@pytest.mark.parametrize("record", [*DAMAGED, '2,,,"cut\n3,,,"cut again'])
+def test_a_record_that_does_not_fit_fails_the_read_whichever_columns_are_used(spark, tmp_path, record):
+    (tmp_path / "notes.csv").write_text(f"{HEADER}1,,,a\n{record}\n4,,,b\n")
+    with pytest.raises(FeedError) as failure, damage_blamed_on(NOTES.name):
+        read_feed(spark, NOTES, str(tmp_path)).select("line_id").collect()
+    assert failure.value.feed == "notes"
+
+
+@pytest.mark.parametrize("last_field", ['"12,50",,,,,', ",,,,2026,", ',,,,,"cut'])
+def test_a_record_that_does_not_fit_stops_a_stream(spark, tmp_path, last_field):
+    landing = tmp_path / "landing" / "feed_operations"
+    landing.mkdir(parents=True)
+    (landing / "a [1] 50%.csv").write_text(f"header\n1,2026-02-03 04:05:06+00,payout,x,,,,,{last_field}\n")
+    with pytest.raises(StreamingQueryException, match="is not of type|never closed"):
+        ingest_job().start(spark, f"{tmp_path}/landing", f"{tmp_path}/out").awaitTermination()
+    assert not ingest_job().published(spark, f"{tmp_path}/out").version
+
+
+def test_salvage_carries_on_after_each_kind_of_damage(spark, tmp_path):
+    sound = ["1,,,plain", '1,,,"quoted, ""twice""\r\nover"']
+    (tmp_path / "notes.csv").write_bytes(
+        (HEADER + "".join("\r\n".join([record, *sound, ""]) for record in DAMAGED)).encode()
+    )
+    salvaged = salvage_feed(spark, NOTES, f"{tmp_path}/notes.csv", f"{tmp_path}/out")
+    assert dict(rows_of(salvaged["malformed"].select("raw_text", "verdict"))) == DAMAGED
+    notes = salvaged["accepted"].groupBy("note").count()
+    assert rows_of(notes) == [("plain", len(DAMAGED)), ('quoted, "twice"\r\nover', len(DAMAGED))]
 
 
 def test_salvage_keeps_the_neighbours_and_the_raw_text_of_damaged_records(spark, tmp_path):
@@ -61,3 +108,23 @@ def test_unnumbered_lines_are_ordered_by_file_then_position(spark, tmp_path):
 def test_a_folder_without_any_feed_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_feed_folder(spark, str(tmp_path))
+
+
+def test_a_compressed_feed_is_read_and_a_missing_doubled_or_unknown_one_is_refused(spark, tmp_path):
+    folder = tmp_path / "feeds"
+    write_delivery(FIRST, folder)
+
+    def refused():
+        with pytest.raises(FeedError) as failure:
+            read_feed_folder(spark, str(folder))
+        return failure.value.feed
+
+    plain = folder / "feed_operations.csv"
+    (folder / "operations.csv.gz").write_bytes(gzip.compress(plain.read_bytes()))
+    assert refused() == "feed_operations"
+    plain = plain.rename(folder / "feed_operation.csv")
+    assert refused() is None
+    plain.rename(tmp_path / "elsewhere.csv")
+    assert read_feed_folder(spark, str(folder), at("2027-01-05"))["feed_operations"].count() == 9
+    (folder / "feed_tasks.csv").rename(folder / "feed_task.csv")
+    assert refused() == "feed_tasks"
