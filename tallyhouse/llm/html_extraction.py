@@ -50,6 +50,7 @@ _FURNITURE_WORDS = _names(
     menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond
     share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget"""
 )
+_HEADER_WORDS = _names("banner header masthead")
 _CONTENT_WORDS = _names("article content entry main post story")
 
 _WORDS_OF_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -101,14 +102,15 @@ class _PageReader(HTMLParser):
         self._current.block = self._current
         self.nodes, self.blocks = [self._current], []
         self._open, self._pending, self._linked = Counter(), [], 0
+        self._line_is_empty = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not (self._current.hidden and not self._current.block.hidden):
             self._end_block()
             while tag in _ENDED_BY.get(self._current.block.tag, ()):
                 self.handle_endtag(self._current.block.tag)
-        if tag == "br":
-            self.handle_data(" ")
+        if tag == "br" and not self._current.hidden:
+            self._break_line()
         if tag in _VOID:
             return
         values, parent = {name: value or "" for name, value in attrs}, self._current
@@ -136,8 +138,16 @@ class _PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._current.hidden:
             self._pending.append(data)
+            self._line_is_empty &= data.isspace()
             self._linked += len(data.strip()) if self._current.in_link else 0
 
+    def _break_line(self) -> None:
+        """A line break is white space, but outside of paragraphs an empty line ends a block."""
+        if self._line_is_empty and self._current.block.tag not in _PARAGRAPHS:
+            self._end_block()
+        self._pending.append(" ")
+        self._line_is_empty = True
+
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Browsers take ``<![...>`` for a comment, where the base class may raise."""
         return self.parse_bogus_comment(i)
@@ -198,12 +208,20 @@ def _measure(nodes: list[_Node], blocks: list[tuple[_Node, str, int]]) -> None:
 
 def _mark_furniture(nodes: list[_Node]) -> None:
     """Whatever its name, the wrapper of the title and most of the prose is none, nor is an article's own header."""
-    prose = nodes[0].chars - nodes[0].link_chars
+    named = {node for node in nodes if node.tag in _FURNITURE_TAGS or node.words & _FURNITURE_WORDS}
+    named -= {node for node in named if node.tag in ("html", "body")}
+    # The prose in the paragraphs below a node, without what is furniture for certain.
+    prose = Counter()
+    for node in reversed(nodes[1:]):
+        if node.tag in _PARAGRAPHS and not prose[node]:
+            prose[node] = node.chars - node.link_chars
+        if node.holds_title or node not in named:
+            prose[node.parent] += prose[node]
     for node in nodes[1:]:
-        named = node.tag in _FURNITURE_TAGS or (node.tag not in ("html", "body") and node.words & _FURNITURE_WORDS)
-        wraps_page = node.tag != "header" and 2 * (node.chars - node.link_chars) > prose
-        excused = node.holds_title and (wraps_page or node.article)
-        node.furniture = node.parent.furniture or bool(named and not excused)
+        node.furniture = node.parent.furniture
+        if node in named and not node.furniture:
+            wraps_page = 2 * prose[node] > prose[nodes[0]] and _HEADER_WORDS.isdisjoint({node.tag, *node.words})
+            node.furniture = not (node.holds_title and (wraps_page or node.article))
 
 
 def _with_siblings(best: _Node, nodes: list[_Node]) -> set[_Node]:
