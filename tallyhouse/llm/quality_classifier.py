@@ -19,6 +19,9 @@ _LEVEL = 3
 # A long text soon serves as its own dictionary. Compressing it in chunks keeps the given one in play.
 _CHUNK_BYTES = 512
 _FOLDS = 5
+# A few words say little, so every text is taken together with this many bytes of the typical margin.
+_PRIOR_BYTES = 100
+_RIDGE = 0.1
 
 
 @dataclass(frozen=True)
@@ -28,32 +31,41 @@ class Dictionaries:
     good: bytes
     bad: bytes
 
-    def margins(self, texts: Iterable[bytes]) -> np.ndarray:
-        """The bytes that the good dictionary saves over the bad one, per byte of each text; 0 for an empty one."""
+    def compare(self, texts: Iterable[bytes]) -> np.ndarray:
+        """A row per text: the bytes that the good dictionary saves over the bad one, the text's bytes, and the
+        highest *margin*, which is the quotient of the two, among its chunks. All are 0 for an empty text.
+        """
         good, bad = (
             zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False).compress
             for content in (self.good, self.bad)
         )
-        return np.array(
-            [sum(len(bad(chunk)) - len(good(chunk)) for chunk in _chunks(text)) / max(len(text), 1) for text in texts]
-        )
+
+        def measure(text: bytes) -> tuple[int, int, float]:
+            chunks = [(len(bad(chunk)) - len(good(chunk)), len(chunk)) for chunk in _chunks(text)]
+            best = max((saved / size for saved, size in chunks), default=0)
+            return sum(saved for saved, _ in chunks), len(text), best
+
+        return np.array([measure(text) for text in texts], float).reshape(-1, 3)
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Two dictionaries and the logistic curve that turns their margin into a probability."""
+    """Two dictionaries and the logistic ``curve`` that turns their margins into a probability.
+
+    Besides the margin of the whole text, the curve sees that of its best chunk. Neither dictionary saves
+    anything on repetition, so that is what tells good text with repeated lines from mere repetition.
+    """
 
     dictionaries: Dictionaries
     typical_margin: float
-    slope: float
-    intercept: float
+    curve: tuple[float, float, float]
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is good. Null and empty texts have the score of margin 0."""
+        """The probability that the whole text is good. A null text is scored as the empty one."""
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            margins = self.dictionaries.margins(value.as_py() for value in texts)
-            return pa.array(_logistic(self.slope * np.arcsinh(margins / self.typical_margin) + self.intercept))
+            compared = self.dictionaries.compare(value.as_py() for value in texts)
+            return pa.array(_logistic(_curve_inputs(compared, self.typical_margin) @ self.curve))
 
         return F.arrow_udf(probabilities, "double")(or_empty(text).cast("binary"))
 
@@ -88,11 +100,12 @@ def fit_classifier(
 
     good_share = (totals.get(1, 0) + 1) / (sum(totals.values()) + 2)
     if not any(good) or not any(bad):
-        return CompressionClassifier(Dictionaries(b"", b""), 1.0, 0.0, float(np.log(good_share / (1 - good_share))))
-    margins = _held_out_margins(good, bad, dictionary_bytes)
-    typical = float(np.median(np.abs(margins))) or 1.0
-    curve = _fit_logistic(np.arcsinh(margins / typical), len(good), good_share)
-    return CompressionClassifier(build_dictionaries(good, bad, dictionary_bytes), typical, *curve)
+        log_odds = float(np.log(good_share / (1 - good_share)))
+        return CompressionClassifier(Dictionaries(b"", b""), 1.0, (0.0, 0.0, log_odds))
+    compared = _compare_held_out(good, bad, dictionary_bytes)
+    typical = float(np.median(np.abs(compared[:, 0]) / np.maximum(compared[:, 1], 1))) or 1.0
+    curve = _fit_logistic(_curve_inputs(compared, typical), len(good), good_share)
+    return CompressionClassifier(build_dictionaries(good, bad, dictionary_bytes), typical, curve)
 
 
 def _draw(labelled: DataFrame, rows: int, room: int) -> list[int]:
@@ -120,32 +133,36 @@ def build_dictionaries(good: list[bytes], bad: list[bytes], size: int) -> Dictio
     return Dictionaries(*(dictionary.as_bytes() for dictionary in trained))
 
 
-def _held_out_margins(good: list[bytes], bad: list[bytes], size: int) -> np.ndarray:
-    """The margins of the good and then the bad texts. Copies share a fold, so none is in its own dictionary."""
+def _compare_held_out(good: list[bytes], bad: list[bytes], size: int) -> np.ndarray:
+    """Compare the good and then the bad texts. Copies share a fold, so none is in its own dictionary."""
     texts = good + bad
     folds = np.array([zlib.crc32(text) % _FOLDS for text in texts])
-    margins = np.zeros(len(texts))
+    compared = np.zeros((len(texts), 3))
     for fold in np.unique(folds):
         others = ([text for text in own if zlib.crc32(text) % _FOLDS != fold] for own in (good, bad))
         held_out = np.flatnonzero(folds == fold)
-        margins[held_out] = build_dictionaries(*others, size).margins(texts[row] for row in held_out)
-    return margins
+        compared[held_out] = build_dictionaries(*others, size).compare(texts[row] for row in held_out)
+    return compared
+
+
+def _curve_inputs(compared: np.ndarray, typical_margin: float) -> np.ndarray:
+    saved, size, best = compared.T
+    whole = (saved + _PRIOR_BYTES * typical_margin) / (size + _PRIOR_BYTES)
+    return np.column_stack([*np.arcsinh(np.array([whole, best]) / typical_margin), np.ones(len(compared))])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _fit_logistic(features: np.ndarray, good_rows: int, good_share: float) -> tuple[float, float]:
-    """Slope and intercept by Newton's method. Platt's softened targets keep them finite for separable classes."""
-    sizes = np.array([good_rows, len(features) - good_rows])
-    targets = np.repeat([(sizes[0] + 1) / (sizes[0] + 2), 1 / (sizes[1] + 2)], sizes)
-    weights = np.repeat([good_share, 1 - good_share] / sizes, sizes)
-    design = np.column_stack([features, np.ones(len(features))])
-    curve = np.zeros(2)
+def _fit_logistic(inputs: np.ndarray, good_rows: int, good_share: float) -> tuple[float, ...]:
+    """The coefficients by Newton's method. A small penalty keeps them finite for separable classes."""
+    sizes = np.array([good_rows, len(inputs) - good_rows])
+    labels, weights = np.repeat([1, 0], sizes), np.repeat([good_share, 1 - good_share] / sizes * len(inputs), sizes)
+    curve = np.zeros(inputs.shape[1])
     for _ in range(100):
-        predicted = _logistic(design @ curve)
-        curvature = design.T @ (design * (weights * predicted * (1 - predicted))[:, None]) + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (weights * (targets - predicted)))
+        predicted = _logistic(inputs @ curve)
+        curvature = inputs.T @ (inputs * (weights * predicted * (1 - predicted))[:, None]) + _RIDGE * np.eye(len(curve))
+        step = np.linalg.solve(curvature, inputs.T @ (weights * (labels - predicted)) - _RIDGE * curve)
         curve += step / max(1.0, np.abs(step).max())
-    return float(curve[0]), float(curve[1])
+    return tuple(curve.tolist())
