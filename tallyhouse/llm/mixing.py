@@ -42,7 +42,8 @@ def _weigh(sizes: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         chosen = [F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
         return sizes.withColumn("weight", F.coalesce(*chosen, F.lit(0.0)))
-    ordered = in_order(sizes.selectExpr("*", "source IS NULL AS unnamed", "0 AS corpus"), ["corpus"], ["unnamed", "source"])
+    flagged = sizes.selectExpr("*", "source IS NULL AS unnamed", "0 AS corpus")
+    ordered = in_order(flagged, ["corpus"], ["unnamed", "source"])
     turn = ((F.col("position") - 1) % len(weights)).cast("int")
     return ordered.fold(position=sum_of(F.lit(1))).rows.select(
         *sizes.columns, F.lit([float(weight) for weight in weights])[turn].alias("weight")

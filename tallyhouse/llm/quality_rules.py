@@ -80,7 +80,9 @@ def judge_by_host(
     failed = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
     judged = stage(measured, "measures").withColumn("base_failed", failed)
 
-    hosts = materialize(judged.groupBy("site").agg(F.count("*").alias("n"), F.count_if("base_failed").alias("failures")))
+    hosts = materialize(
+        judged.groupBy("site").agg(F.count("*").alias("n"), F.count_if("base_failed").alias("failures"))
+    )
     host_count, mean, strength = fit_beta_prior(hosts)
     rates = hosts.select("site", ((F.col("failures") + mean * strength) / (F.col("n") + strength)).alias("host_rate"))
     return lookup(judged, broadcast_counted(rates, host_count), "site").select(

@@ -85,7 +85,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     sized = stage(documents.select("doc_id", "source", word_count("text").alias("size")), "sizes")
     return mixing.draw_copies(sized, F.col("size"), **MIX).selectExpr(
-        "document.doc_id", "document.size", "source_size", "target", "copies * document.size AS taken", "source", "copies"
+        "document.doc_id",
+        "document.size",
+        "source_size",
+        "target",
+        "copies * document.size AS taken",
+        "source",
+        "copies",
     )
 
 

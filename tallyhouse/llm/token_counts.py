@@ -41,7 +41,8 @@ class UnigramVocabulary:
         ids = range(model.vocab_size())
         reserved = (model.is_unknown, model.is_control, model.is_unused, model.is_byte)
         ordinary = (piece for piece in ids if not any(test(piece) for test in reserved))
-        return cls({model.id_to_piece(piece): model.get_score(piece) for piece in ordinary}, any(map(model.is_byte, ids)))
+        scores = {model.id_to_piece(piece): model.get_score(piece) for piece in ordinary}
+        return cls(scores, byte_fallback=any(map(model.is_byte, ids)))
 
 
 class ViterbiCounter:

@@ -170,7 +170,9 @@ def resolve_revisits(records: DataFrame, **of_payload: Column) -> DataFrame:
     """
     captures = records.where("record_type IN ('response', 'revisit')")
     values = F.struct(*(value.alias(name) for name, value in of_payload.items())).alias("values")
-    captures = stage(captures.select("page_id", "url", "record_type", "record_id", "refers_to_record", values), "records")
+    captures = stage(
+        captures.select("page_id", "url", "record_type", "record_id", "refers_to_record", values), "records"
+    )
     responses = captures.where("record_type = 'response'")
     originals = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", "values")
     revisits = captures.where("record_type = 'revisit'").drop("values")
