@@ -16,9 +16,14 @@ from tallyhouse import catalog
 from tallyhouse.lazy import Tables
 from tallyhouse.plans import deliveries, runs, summaries
 from tallyhouse.session import build_session
-from tallyhouse.sources.data_folder import read_feeds, read_history, read_records
+from tallyhouse.sources.csv_feeds import FeedError
+from tallyhouse.sources.data_folder import read_feeds, read_history, read_imported_store, read_records
 from tallyhouse.sources.deliveries import inbox_deliveries
+from tallyhouse.store.adoption import adopt_store, summarise_fates
+from tallyhouse.store.export import by_natural_key, export_feeds
 from tallyhouse.store.load import open_store
+from tallyhouse.store.records import fold_tables
+from tallyhouse.store.retry import retry_waiting_lines
 from tallyhouse.streaming import finance, ingest, job_state, sessions, start_delay, usage_windows
 from tallyhouse.warehouse.load import FactPolicy
 from tallyhouse.warehouse.snapshot import export_extracts
@@ -26,6 +31,9 @@ from tallyhouse.warehouse.snapshot import export_extracts
 _log = logging.getLogger("tallyhouse")
 
 _SHOWN_ROWS = 120
+_EXPECTED_FAILURES = (
+    runs.StageFailed, deliveries.LateDeliveryError, FeedError, OSError, PySparkException, Py4JJavaError
+)
 
 # Each streaming job, built from the session and the data folder that holds its static tables.
 _STREAMS = {
@@ -43,9 +51,8 @@ _STREAMS_WITH_DATA = ("finance", "usage-windows")
 
 def _load_store(spark: SparkSession, args: Namespace) -> None:
     """Load one batch of CSV feeds into the store."""
-    load = runs.load_store(
-        spark, args.feeds, args.store, initial_records=_initial_records(spark, args), delivered_at=args.delivered_at
-    )
+    options = dict(initial_records=_initial_records(spark, args), delivered_at=args.delivered_at)
+    load = runs.load_store(spark, args.feeds, args.store, ordered=not args.unordered, **options)
     _show(summaries.store_changes(load))
 
 
@@ -81,6 +88,22 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
     print(f"loaded {len(loaded)} of {len(inbox)} deliveries")
 
 
+def _retry(spark: SparkSession, args: Namespace) -> None:
+    """Load the quarantined lines whose parent has arrived since."""
+    _show(retry_waiting_lines(spark, args.store).groupBy("feed", "outcome").count())
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the store's latest version as five CSV feeds, which load-store --unordered restores."""
+    store = open_store(spark, args.store).published()
+    export_feeds(spark, by_natural_key(fold_tables(store), store["job_logs"]), args.feeds)
+
+
+def _adopt(spark: SparkSession, args: Namespace) -> None:
+    """Publish the sound rows of a data folder's imported tables as a new store."""
+    _show(summarise_fates(adopt_store(spark, read_imported_store(spark, args.folder), args.store)))
+
+
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Export the five extracts from the store's latest version."""
     export_extracts(open_store(spark, args.store).published(), args.output)
@@ -105,10 +128,13 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 _WAREHOUSE_OPTIONS = ("--batch-time", "--restate", "--since")
 _COMMANDS = {
-    "load-store": (_load_store, ["feeds", "store", "--initial", "--delivered-at"]),
+    "load-store": (_load_store, ["feeds", "store", "--initial", "--delivered-at", "--unordered"]),
     "load-warehouse": (_load_warehouse, ["store", "warehouse", "--initial", *_WAREHOUSE_OPTIONS]),
     "run": (_run, ["feeds", "store", "warehouse", "--initial", "--delivered-at", *_WAREHOUSE_OPTIONS]),
     "catch-up": (_catch_up, ["inbox", "store", "--initial", "--unnumbered"]),
+    "retry": (_retry, ["store"]),
+    "export": (_export, ["store", "feeds"]),
+    "adopt": (_adopt, ["folder", "store"]),
     "snapshot": (_snapshot, ["store", "output"]),
     "stream": (_stream, ["job", "landing", "output", "--data", "--interval"]),
     "query": (_query, ["name", "folder", "--save"]),
@@ -132,6 +158,7 @@ def _parser() -> ArgumentParser:
         "--restate": dict(action="store_true", help="remove fact rows that are no longer produced"),
         "--since": dict(type=date.fromisoformat, metavar="DATE", help="leave the facts of earlier dates alone"),
         "--unnumbered": dict(action="store_true", help="the files lack line_id and batch_ts"),
+        "--unordered": dict(action="store_true", help="reject all records that disagree on a key"),
         "--data": dict(help=f"data folder with the static tables of {' and '.join(_STREAMS_WITH_DATA)}"),
         "--interval": dict(help="keep running and look for files this often, e.g. '5 minutes'"),
         "--save": dict(metavar="FOLDER", help="write the result as Parquet into this new folder"),
@@ -160,7 +187,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     action, _ = _COMMANDS[args.command]
     try:
         action(SparkSession.getActiveSession() or build_session(args.master, dict(args.conf)), args)
-    except (runs.StageFailed, OSError, PySparkException, Py4JJavaError) as failure:
+    except _EXPECTED_FAILURES as failure:
         _log.error("%s", _without_stack(failure), exc_info=args.traceback)
         return 1
     return 0

@@ -29,6 +29,11 @@ def row_json(columns: Iterable[Column | str]) -> Column:
     return F.to_json(F.struct(*columns), _EXACT_JSON)
 
 
+def json_row(text: Column | str, schema: str) -> Column:
+    """The struct that ``row_json`` wrote."""
+    return F.from_json(text, schema, _EXACT_JSON)
+
+
 def tuple_digest(*texts: Column | str) -> Column:
     """A 16-byte digest of several texts that tells ('a|', 'b') from ('a', '|b')."""
     return digest(F.to_json(F.array(*texts)))

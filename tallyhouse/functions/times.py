@@ -67,6 +67,11 @@ def date_key(moment: Column | str) -> Column:
     return key_of_date(utc_date(moment))
 
 
+def week_key(moment: Column | str) -> Column:
+    """The Monday of a timestamp's UTC week as the number yyyymmdd."""
+    return key_of_date(F.trunc(utc_date(moment), "week"))
+
+
 def date_of_key(column: str = "date_key") -> Column:
     """The date that a yyyymmdd column stands for."""
     return F.expr(f"make_date({column} div 10000, {column} div 100 % 100, {column} % 100)")

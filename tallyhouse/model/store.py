@@ -7,22 +7,24 @@ from dataclasses import dataclass
 from tallyhouse.model.codes import LOOKUPS
 from tallyhouse.model.table import ID, MONEY, PERCENT, QUANTITY, TEXT, TIME, Table, by_name
 
+PERIOD = "period_key"
+
 
 def _whole(name: str, /, **columns: str) -> Table:
     """A table keyed by its first column whose changes fall anywhere, so that partitions would save nothing."""
     return Table(name, columns, key=tuple(columns)[:1])
 
 
-def _monthly(name: str, key_length: int = 1, /, **columns: str) -> Table:
-    """A table keyed by its leading columns, filed by the month that a row had when it was first stored.
+def _by_period(name: str, key_length: int = 1, /, **columns: str) -> Table:
+    """A table keyed by its leading columns, filed by the day, week or month that a row had when it was first stored.
 
-    Changes mostly concern recent rows, so a load leaves the older months unwritten.
+    A load rewrites only the periods in which it changes a row, so the larger a table, the shorter its periods.
     """
-    return Table(name, {**columns, "month_key": "int"}, key=tuple(columns)[:key_length], partition="month_key")
+    return Table(name, {**columns, PERIOD: "int"}, key=tuple(columns)[:key_length], partition=PERIOD)
 
 
 def _ledger(name: str) -> Table:
-    return _monthly(name, entry_id=ID, event_ref=TEXT, user_id=ID, event_code=TEXT, amount=MONEY, created_at=TIME)
+    return _by_period(name, entry_id=ID, event_ref=TEXT, user_id=ID, event_code=TEXT, amount=MONEY, created_at=TIME)
 
 
 OPERATIONAL_TABLES = by_name(
@@ -39,11 +41,11 @@ OPERATIONAL_TABLES = by_name(
         disk_gb=QUANTITY,
     ),
     _whole("node_pricing", node_id=ID, price_cpu_hour=QUANTITY, price_gpu_hour=QUANTITY, price_ram_gb_hour=QUANTITY),
-    _monthly("tasks", task_id=ID, task_ref=TEXT, user_id=ID, status_code=TEXT, created_at=TIME, total_cost=MONEY),
-    _monthly(
+    _by_period("tasks", task_id=ID, task_ref=TEXT, user_id=ID, status_code=TEXT, created_at=TIME, total_cost=MONEY),
+    _by_period(
         "task_configs", task_id=ID, solver_type=TEXT, parameters_json=TEXT, docker_image=TEXT, estimated_cost=MONEY
     ),
-    _monthly(
+    _by_period(
         "jobs",
         job_id=ID,
         job_ref=TEXT,
@@ -55,13 +57,15 @@ OPERATIONAL_TABLES = by_name(
         started_at=TIME,
         finished_at=TIME,
     ),
-    _monthly("job_results", job_id=ID, output_path=TEXT, checksum=TEXT, result_created_at=TIME),
-    _monthly("validations", job_id=ID, validation_status_code=TEXT, validation_reason=TEXT, validation_created_at=TIME),
-    _monthly("job_costs", job_id=ID, cpu_cost=MONEY, gpu_cost=MONEY, total_cost=MONEY),
-    _monthly(
+    _by_period("job_results", job_id=ID, output_path=TEXT, checksum=TEXT, result_created_at=TIME),
+    _by_period(
+        "validations", job_id=ID, validation_status_code=TEXT, validation_reason=TEXT, validation_created_at=TIME
+    ),
+    _by_period("job_costs", job_id=ID, cpu_cost=MONEY, gpu_cost=MONEY, total_cost=MONEY),
+    _by_period(
         "job_metrics", 2, job_id=ID, metric_timestamp=TIME, cpu_usage=PERCENT, gpu_usage=PERCENT, memory_usage=QUANTITY
     ),
-    _monthly("job_logs", 2, job_id=ID, log_sequence="int", log_text=TEXT, created_at=TIME),
+    _by_period("job_logs", 2, job_id=ID, log_sequence="int", log_text=TEXT, created_at=TIME),
     _ledger("transactions"),
     _ledger("payouts"),
 )
@@ -69,15 +73,56 @@ OPERATIONAL_TABLES = by_name(
 LOOKUP_TABLES = by_name(*(_whole(name, code=TEXT, description=TEXT) for name in LOOKUPS))
 
 # ``scope`` is 'line' for a rejected line, or the detail that was refused from an accepted one.
-# ``line`` is the whole line as JSON.
+# ``line`` is the whole line as JSON, and ``key`` names the row that it would write.
 QUARANTINE = Table(
     "quarantine",
-    dict(feed=TEXT, line_id=ID, batch_ts=TIME, scope=TEXT, reason=TEXT, line=TEXT, month_key="int"),
+    dict(feed=TEXT, line_id=ID, batch_ts=TIME, scope=TEXT, reason=TEXT, line=TEXT, key=TEXT, month_key="int"),
     key=("feed", "line_id", "batch_ts", "scope"),
     partition="month_key",
 )
 
-STORE_TABLES = {**OPERATIONAL_TABLES, **LOOKUP_TABLES, **by_name(QUARANTINE)}
+# The accepted lines that wrote a ``part`` of a row for whose ``key`` another line waits in the quarantine.
+CLAIMS = Table("claims", dict(key=TEXT, part=TEXT, batch_ts=TIME, line_id=ID), key=("part", "batch_ts", "line_id"))
+
+KEY_MAP = Table(
+    "key_map", dict(entity=TEXT, natural_key=TEXT, stored_id=ID, surrogate_id=ID), ("entity", "natural_key")
+)
+
+# Ledger entries that a store started with and that are neither transactions nor payouts. No load changes them.
+OTHER_ENTRIES = _whole(
+    "other_ledger_entries",
+    entry_id=ID,
+    event_ref=TEXT,
+    user_id=ID,
+    event_code=TEXT,
+    amount=MONEY,
+    created_at=TIME,
+    record_type=TEXT,
+)
+
+# The rows of an imported store that were not taken over as they are, each whole as JSON.
+SET_ASIDE = Table("set_aside", dict(table_name=TEXT, id=ID, fate=TEXT, row=TEXT))
+
+STORE_TABLES = {**OPERATIONAL_TABLES, **LOOKUP_TABLES, **by_name(QUARANTINE, CLAIMS, KEY_MAP, OTHER_ENTRIES, SET_ASIDE)}
+
+# The columns that an imported store names differently, by table.
+IMPORTED_NAMES = {
+    "job_results": {"result_created_at": "created_at"},
+    "validations": {
+        "validation_status_code": "status_code",
+        "validation_reason": "reason",
+        "validation_created_at": "created_at",
+    },
+    "transactions": {
+        "entry_id": "transaction_id", "event_ref": "transaction_ref", "event_code": "transaction_type_code"
+    },
+    "payouts": {
+        "entry_id": "payout_id",
+        "event_ref": "payout_ref",
+        "user_id": "provider_user_id",
+        "event_code": "payout_status_code",
+    },
+}
 
 # The tables that hold at most one row for each row of a parent table.
 DETAIL_TABLES = {
@@ -93,7 +138,7 @@ LEDGER_TABLES = {"transactions": "transaction", "payouts": "payout"}
 
 def _record(name: str, *parts: str, **extra: str) -> Table:
     columns = {column: kind for part in parts for column, kind in OPERATIONAL_TABLES[part].columns.items()}
-    columns.pop("month_key", None)
+    columns.pop(PERIOD, None)
     return Table(name, {**columns, **extra}, key=OPERATIONAL_TABLES[parts[0]].key)
 
 
@@ -123,12 +168,15 @@ IDENTITIES = {
             ("tasks", "user_id"),
             ("transactions", "user_id"),
             ("payouts", "user_id"),
+            (OTHER_ENTRIES.name, "user_id"),
         ),
     ),
     "nodes": Identity("node_id", ("node_code",), (("nodes", "node_id"), ("jobs", "node_id"))),
     "tasks": Identity("task_id", ("task_ref",), (("tasks", "task_id"), ("jobs", "task_id"))),
     "jobs": Identity("job_id", ("job_ref",), (("jobs", "job_id"), ("job_metrics", "job_id"), ("job_logs", "job_id"))),
     "ledger": Identity(
-        "entry_id", ("record_type", "event_ref"), (("transactions", "entry_id"), ("payouts", "entry_id"))
+        "entry_id",
+        ("record_type", "event_ref"),
+        tuple((table, "entry_id") for table in (*LEDGER_TABLES, OTHER_ENTRIES.name)),
     ),
 }

@@ -52,9 +52,17 @@ class Changes:
             counts[action] += count
         return counts
 
+    def sizes(self, *actions: str) -> Counter[int]:
+        """The number of rows with any of the ``actions`` by partition."""
+        sizes: Counter[int] = Counter()
+        for partition, action, count in self._tally:
+            if action in actions:
+                sizes[partition] += count
+        return sizes
+
     def partitions(self, *actions: str) -> set[int]:
         """The partitions that hold rows with any of the ``actions``."""
-        return {partition for partition, action, _ in self._tally if action in actions}
+        return set(self.sizes(*actions))
 
     def label(self, rows: DataFrame, otherwise: str) -> DataFrame:
         """Rows of the table with the ``action`` of their key, or ``otherwise`` if the write was not given it."""

@@ -18,11 +18,15 @@ from tallyhouse.operators.merge import INSERTED, UPDATED
 from tallyhouse.operators.rows import row_counts
 from tallyhouse.sources.layer import Batch, Guard, Layer
 from tallyhouse.store.load import merge_feeds, open_store
-from tallyhouse.store.records import starting_store
+from tallyhouse.store.records import split_records
 
 _JOURNAL = Table("journal", dict(batch_ts=TIME, table_name=TEXT, inserted=COUNT, updated=COUNT, row_count=COUNT))
 
 
+class LateDeliveryError(ValueError):
+    """A delivery turned up after a newer one was loaded."""
+
+
 def catch_up(
     spark: SparkSession,
     deliveries: Mapping[datetime, Tables],
@@ -34,11 +38,15 @@ def catch_up(
     """Load the deliveries that the store has not seen, oldest first, and return their times.
 
     Each is judged against the store that the previous one left, so a line whose parent comes in a
-    later delivery is rejected and not tried again.
+    later delivery is rejected and waits in the quarantine for a retry. Nothing is loaded if a pending
+    delivery is older than one that is done.
     """
     store = open_store(spark, store_dir, guard)
-    initial = None if initial_records is None else starting_store(initial_records)
-    pending = sorted(deliveries.keys() - _journal(store).keys())
+    initial = None if initial_records is None else split_records(initial_records)
+    done = _journal(store).keys()
+    pending = sorted(deliveries.keys() - done)
+    if pending and done and pending[0] < max(done):
+        raise LateDeliveryError(f"the delivery of {pending[0]} would overwrite that of {max(done)}, which is loaded")
     for moment in pending:
         batch = store.begin(initial)
         rows_before = _row_counts_before(batch)

@@ -20,14 +20,24 @@ from tallyhouse.plans import summaries
 from tallyhouse.plans.deliveries import catch_up, delivery_journal
 from tallyhouse.plans.drills import RunStopped, stop_after
 from tallyhouse.plans.rehearsal import Rehearsal
-from tallyhouse.plans.runs import load_warehouse
+from tallyhouse.plans.runs import load_store, load_warehouse
 from tallyhouse.session import new_workspace
-from tallyhouse.sources.data_folder import EXPORT_TIME, REFRESH_TIME, read_feeds, read_history, read_records
+from tallyhouse.sources.data_folder import (
+    EXPORT_TIME,
+    REFRESH_TIME,
+    read_feeds,
+    read_history,
+    read_imported_store,
+    read_records,
+)
 from tallyhouse.sources.deliveries import staged_deliveries
+from tallyhouse.store.adoption import adopt_store, summarise_fates
+from tallyhouse.store.export import by_natural_key, compare_restored, export_feeds
 from tallyhouse.store.load import merge_feeds, open_store
-from tallyhouse.store.records import starting_store
+from tallyhouse.store.records import fold_tables, split_records
+from tallyhouse.store.retry import retry_waiting_lines
 from tallyhouse.warehouse.dimensions import seeded
-from tallyhouse.warehouse.load import open_warehouse, starting_warehouse
+from tallyhouse.warehouse.load import FactPolicy, open_warehouse, starting_warehouse
 from tallyhouse.warehouse.snapshot import export_extracts
 
 
@@ -50,9 +60,16 @@ def refresh_warehouse(
     spark: SparkSession, data_dir: str, first_time: datetime = EXPORT_TIME, batch_time: datetime = REFRESH_TIME
 ) -> DataFrame:
     """Build the warehouse, load the feeds, bring the warehouse up to date, and count what that changed."""
-    rehearsal = Rehearsal(spark, data_dir)
-    together(spark, lambda: rehearsal.build_warehouse(first_time), lambda: rehearsal.deliver_feeds().load_store())
-    return summaries.warehouse_changes(load_warehouse(spark, rehearsal.store_dir, rehearsal.warehouse_dir, batch_time))
+    _, refresh = Rehearsal(spark, data_dir).refresh_warehouse(first_time, batch_time, FactPolicy())
+    return summaries.warehouse_changes(refresh)
+
+
+def restate_warehouse(
+    spark: SparkSession, data_dir: str, first_time: datetime = EXPORT_TIME, batch_time: datetime = REFRESH_TIME
+) -> DataFrame:
+    """Refresh the warehouse so that fact rows which are no longer produced vanish, and count the changes by date."""
+    loads = Rehearsal(spark, data_dir).refresh_warehouse(first_time, batch_time, FactPolicy(restate=True))
+    return summaries.fact_changes_by_date(*(load.published for load in loads))
 
 
 def rerun_changes_nothing(spark: SparkSession, data_dir: str, batch_time: datetime = REFRESH_TIME) -> DataFrame:
@@ -76,6 +93,28 @@ def load_deliveries_with_restart(spark: SparkSession, data_dir: str) -> DataFram
     return delivery_journal(spark, store_dir)
 
 
+def retry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the deliveries one by one, retry the lines that came before their parent, and give their outcomes."""
+    deliveries, store_dir = staged_deliveries(read_feeds(spark, data_dir)), new_workspace(spark, "store")
+    open_store(spark, store_dir).begin().publish()
+    catch_up(spark, deliveries, store_dir, initial_records=read_records(spark, data_dir))
+    return retry_waiting_lines(spark, store_dir)
+
+
+def export_and_restore_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the records as CSV feeds, set up a new store from those alone, and count what was lost or changed."""
+    workspace, records = new_workspace(spark, "restore"), read_records(spark, data_dir)
+    source = by_natural_key(records, split_records(records)["job_logs"])
+    export_feeds(spark, source, f"{workspace}/feeds")
+    load = load_store(spark, f"{workspace}/feeds", f"{workspace}/store", delivered_at=EXPORT_TIME, ordered=False)
+    return compare_restored(source, by_natural_key(fold_tables(load.published), load.published["job_logs"]))
+
+
+def adopt_imported_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the imported tables as a store that keeps every constraint, and count the rows of each fate."""
+    return summarise_fates(adopt_store(spark, read_imported_store(spark, data_dir), new_workspace(spark, "store")))
+
+
 def resume_warehouse_after_stop(spark: SparkSession, data_dir: str, batch_time: datetime = EXPORT_TIME) -> DataFrame:
     """Stop a warehouse load after its first fact and start it again; count what readers see at each moment."""
     warehouse_dir = new_workspace(spark, "warehouse")
@@ -100,7 +139,7 @@ def snapshot_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = new_workspace(spark, "snapshot")
     store = open_store(spark, f"{workspace}/store")
-    pinned = store.begin(starting_store(read_records(spark, data_dir))).publish()
+    pinned = store.begin(split_records(read_records(spark, data_dir))).publish()
     extracts, latest = together(
         spark,
         lambda: export_extracts(pinned, f"{workspace}/extracts"),

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.lazy import together
 from tallyhouse.plans.runs import Load, Run, load_store, load_warehouse, run_all
 from tallyhouse.session import new_workspace
 from tallyhouse.sources.csv_feeds import write_feeds
 from tallyhouse.sources.data_folder import read_feeds, read_history, read_records
+from tallyhouse.store.load import open_store
+from tallyhouse.store.records import split_records
+from tallyhouse.warehouse.load import FactPolicy
 
 
 class Rehearsal:
@@ -38,6 +43,19 @@ class Rehearsal:
         history = read_history(self.spark, self.data_dir)
         return load_warehouse(self.spark, self.data_dir, self.warehouse_dir, batch_time, initial_history=history)
 
+    def refresh_warehouse(self, first_time: datetime, batch_time: datetime, facts: FactPolicy) -> tuple[Load, Load]:
+        """Load the warehouse from the store as it starts, then the feeds into the store, then the warehouse again."""
+        load = partial(load_warehouse, self.spark, self.store_dir, self.warehouse_dir)
+        start = open_store(self.spark, self.store_dir).begin(split_records(self.records))
+        started, _ = together(self.spark, start.publish, self.deliver_feeds)
+        history = read_history(self.spark, self.data_dir)
+        first, _ = together(
+            self.spark,
+            lambda: load(first_time, initial_history=history, store_version=started.version),
+            self.load_store,
+        )
+        return first, load(batch_time, facts=facts)
+
     def run_all(self, batch_time: datetime) -> Run:
         """Take the delivered feeds through store and warehouse to the views."""
         history = read_history(self.spark, self.data_dir)

@@ -1,13 +1,4 @@
-WITH ${merge_pairs}, first_accounts AS (
-    WITH batch AS (SELECT TIMESTAMPTZ '2026-02-01 00:00:00+00') FROM (${merged_accounts})
-), second_accounts AS (
-    WITH batch AS (SELECT TIMESTAMPTZ '2026-03-01 00:00:00+00'), user_history AS (FROM first_accounts), ${loaded_records}
-    FROM (${merged_accounts})
-), first_run AS MATERIALIZED (
-    WITH user_history AS (FROM first_accounts) FROM (${warehouse_rows})
-), second_run AS MATERIALIZED (
-    WITH user_history AS (FROM second_accounts), ${loaded_records} FROM (${warehouse_rows})
-)
+WITH ${both_warehouse_runs}
 SELECT table_name, count(identity) FILTER (f.content IS NULL) AS inserted,
        count(identity) FILTER (f.content <> s.content) AS updated,
        if(table_name LIKE 'fact%', count(identity) FILTER (s.content IS NULL), NULL) AS stale, count(identity) AS row_count

@@ -31,21 +31,45 @@ def store_changes(load: Load) -> DataFrame:
 def warehouse_changes(load: Load) -> DataFrame:
     """Per warehouse table: inserted, updated and published rows.
 
-    For a fact, ``stale`` counts the rows that stay although the load looked at their date and did not produce them.
+    For a fact, ``stale`` counts the rows that stay although they are no longer produced, frozen dates aside.
     """
-
-    def rows(name: str) -> DataFrame:
-        looked_at = f"int(date_key >= {load.published.notes['first_date_key']})" if name in FACTS else "0"
-        return load.published[name].selectExpr(f"'{name}' AS table_name", "1 AS row_count", f"{looked_at} AS looked_at")
-
-    stale = F.when(F.col("table_name").isin(*FACTS), F.expr("looked_at - inserted - updated - unchanged"))
+    notes = load.published.notes
+    stale = (
+        F.when(F.col("table_name") == name, sum(n for key, n in counts.items() if int(key) >= notes["first_date_key"]))
+        for name, counts in notes["stale"].items()
+    )
     return (
-        sums_by_table(union_all(rows(name) for name in REPORTING_TABLES), REPORTING_TABLES)
+        row_counts(load.published, REPORTING_TABLES)
         .join(_change_counts(load, REPORTING_TABLES), "table_name")
-        .select("table_name", INSERTED, UPDATED, stale.alias("stale"), "row_count")
+        .select("table_name", INSERTED, UPDATED, F.coalesce(*stale).cast(COUNT).alias("stale"), "row_count")
     )
 
 
+def fact_changes_by_date(before: Tables, after: Tables) -> DataFrame:
+    """Per fact and date: the keys that two states do and do not share, and the later state's totals."""
+
+    def compare(name: str) -> DataFrame:
+        key, measures = list(FACTS[name].key), f"struct({', '.join(FACTS[name].attributes)})"
+        items, amount = HEADLINE_MEASURES[name]
+        old = before[name].selectExpr(*key, f"{measures} AS old")
+        new = after[name].selectExpr(*key, f"{measures} AS new")
+        return (
+            old.join(new, key, "full")
+            .groupBy(F.lit(name).alias("fact_name"), "date_key")
+            .agg(
+                F.expr("count_if(old IS NULL) AS inserted"),
+                F.expr("count_if(old != new) AS updated"),
+                F.expr("count_if(new IS NULL) AS deleted"),
+                F.expr("count_if(old = new) AS unchanged"),
+                F.expr("count(new) AS row_count"),
+                F.expr(f"zeroifnull(sum(new.{items})) AS item_count"),
+                F.expr(f"CAST(zeroifnull(sum(new.{amount})) AS {TOTAL}) AS total_amount"),
+            )
+        )
+
+    return union_all(map(compare, FACTS))
+
+
 def _change_counts(load: Load, names: Collection[str]) -> DataFrame:
     spark = load.published.layer.spark
     counts = side_by_side(spark, names, lambda name: load.changes[name].counts)

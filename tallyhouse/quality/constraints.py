@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.parameters import normal_form
 from tallyhouse.lazy import Lazy, Tables
 from tallyhouse.model.store import DETAIL_TABLES, IDENTITIES, LEDGER_TABLES, OPERATIONAL_TABLES
 from tallyhouse.model.table import Table
@@ -24,24 +25,52 @@ _OPTIONAL = {
 }
 
 
-def audit_store(tables: Tables) -> DataFrame:
-    """The violations of each constraint of the fifteen operational tables."""
-    checks = _required(OPERATIONAL_TABLES) + [
-        Check(name, kind, rule.column, rule.holds)
+def _required(tables: Mapping[str, Table]) -> list[Check]:
+    return [
+        Check(name, "not_null", column, f"{column} IS NOT NULL")
+        for name, table in tables.items()
+        for column in (*table.key, *table.attributes)
+        if column not in _OPTIONAL.get(name, ())
+    ]
+
+
+def _keys(tables: Mapping[str, Table]) -> list[Unique]:
+    return [Unique(name, table.key) for name, table in tables.items()]
+
+
+STORE_CHECKS = [
+    *_required(OPERATIONAL_TABLES),
+    *(
+        Check(name, kind, rule.column, rule.known if kind == "code" else rule.holds)
         for name, entity in ENTITY_OF_TABLE.items()
         for kind, rules in (("code", entity.codes), ("range", entity.ranges))
         for rule in rules
         if rule.column in OPERATIONAL_TABLES[name].columns
-    ]
-    uniques = _keys(OPERATIONAL_TABLES) + [
-        Unique(name, ENTITY_OF_TABLE[name].key) for name in (*DETAIL_TABLES, *LEDGER_TABLES)
-    ]
-    links = []
-    for parent, details in DETAIL_TABLES.items():
-        identity = IDENTITIES[parent]
-        holders = [*((detail, identity.column) for detail in details), *identity.held_in]
-        links += [ForeignKey(table, column, parent, identity.column) for table, column in holders if table != parent]
-    return count_violations(Lazy(OPERATIONAL_TABLES, tables.get), checks, uniques, links)
+    ),
+    Check("job_logs", "range", "log_sequence", "log_sequence > 0"),
+    Check("task_configs", "json", "parameters_json", "is_json OR parameters_json IS NULL"),
+]
+STORE_UNIQUES = [
+    *_keys(OPERATIONAL_TABLES),
+    *(Unique(name, ENTITY_OF_TABLE[name].key) for name in (*DETAIL_TABLES, *LEDGER_TABLES)),
+]
+STORE_LINKS = [
+    ForeignKey(table, column, parent, IDENTITIES[parent].column)
+    for parent, details in DETAIL_TABLES.items()
+    for table, column in (*((detail, IDENTITIES[parent].column) for detail in details), *IDENTITIES[parent].held_in)
+    if table != parent and table in OPERATIONAL_TABLES
+]
+
+
+def with_parsed_values(name: str, rows: DataFrame) -> DataFrame:
+    """The rows of a store table with what ``STORE_CHECKS`` need beyond its columns."""
+    return rows.withColumn("is_json", normal_form("parameters_json").isNotNull()) if name == "task_configs" else rows
+
+
+def audit_store(tables: Tables) -> DataFrame:
+    """The violations of each constraint of the fifteen operational tables."""
+    parsed = Lazy(OPERATIONAL_TABLES, lambda name: with_parsed_values(name, tables[name]))
+    return count_violations(parsed, STORE_CHECKS, STORE_UNIQUES, STORE_LINKS)
 
 
 def audit_warehouse(tables: Tables) -> DataFrame:
@@ -58,16 +87,3 @@ def audit_warehouse(tables: Tables) -> DataFrame:
     ]
     checks, uniques = [*_required(REPORTING_TABLES), interval], [*_keys(REPORTING_TABLES), version]
     return count_violations(Lazy(REPORTING_TABLES, tables.get), checks, uniques, links)
-
-
-def _required(tables: Mapping[str, Table]) -> list[Check]:
-    return [
-        Check(name, "not_null", column, f"{column} IS NOT NULL")
-        for name, table in tables.items()
-        for column in (*table.key, *table.attributes)
-        if column not in _OPTIONAL.get(name, ())
-    ]
-
-
-def _keys(tables: Mapping[str, Table]) -> list[Unique]:
-    return [Unique(name, table.key) for name, table in tables.items()]

@@ -1,5 +1,6 @@
 """A data folder holds one ``<name>.parquet`` per table: the staged feeds (``feed_*``), an export of
-the operational records (``oltp_*``) and the account history (``user_history``).
+the operational records (``oltp_*``), the account history (``user_history``) and perhaps the tables of an
+imported store, stacked within four (``import_*``).
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.times import utc
 from tallyhouse.lazy import Lazy, Tables
 from tallyhouse.model.feeds import FEEDS
-from tallyhouse.model.store import RECORDS
+from tallyhouse.model.store import IMPORTED_NAMES, OPERATIONAL_TABLES, RECORDS
 from tallyhouse.model.table import Table
 from tallyhouse.model.warehouse import USER_HISTORY
 from tallyhouse.session import prepare
@@ -20,6 +21,14 @@ from tallyhouse.sources.files import Folder, WrongFolderError
 EXPORT_TIME = utc(2026, 2, 1)
 REFRESH_TIME = utc(2026, 3, 1)
 
+# The tables of an imported store by the stack that holds them.
+_STACKS = {
+    "import_account_rows": ("users", "profiles", "transactions", "payouts"),
+    "import_node_rows": ("nodes", "node_specs", "node_pricing"),
+    "import_task_rows": ("tasks", "task_configs"),
+    "import_job_rows": ("jobs", "job_results", "validations", "job_costs", "job_metrics", "job_logs"),
+}
+
 
 def _read(spark: SparkSession, data_dir: str, name: str, table: Table) -> DataFrame:
     return prepare(spark).read.schema(table.schema).parquet(f"{data_dir}/{name}.parquet")
@@ -44,3 +53,22 @@ def read_records(spark: SparkSession, data_dir: str) -> Tables:
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account history from earlier warehouse loads."""
     return _read(spark, data_dir, USER_HISTORY.name, USER_HISTORY)
+
+
+def read_imported_store(spark: SparkSession, data_dir: str) -> Tables:
+    """The fifteen imported tables with the store's column names. A stack's first column is each table's id."""
+    stacks = Lazy(_STACKS, lambda stack: prepare(spark).read.parquet(f"{data_dir}/{stack}.parquet"))
+
+    def unstack(name: str) -> DataFrame:
+        table, (stack,) = OPERATIONAL_TABLES[name], (stack for stack, tables in _STACKS.items() if name in tables)
+        sources = {
+            column: IMPORTED_NAMES.get(name, {}).get(column, column) for column in (*table.key, *table.attributes)
+        }
+        sources[table.key[0]] = stacks[stack].columns[0]
+        stacked = Table(
+            stack, {"table_name": "string", **{sources[column]: table.columns[column] for column in sources}}
+        )
+        rows = _read(spark, data_dir, stack, stacked).where(f"table_name = '{name}'")
+        return rows.selectExpr(*(f"{source} AS {column}" for column, source in sources.items()))
+
+    return Lazy(OPERATIONAL_TABLES, unstack)

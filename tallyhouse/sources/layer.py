@@ -8,6 +8,7 @@ the same however many runs publish while it is read. A layer has one writer at a
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import uuid
@@ -130,6 +131,26 @@ class Snapshot(Mapping[str, DataFrame]):
         """Whether a table has no files, which is known without running a job."""
         return not self.contents.get(name)
 
+    @property
+    def mark(self) -> dict[str, Any]:
+        """What another layer can note to recognise this version, even if its folder was moved or set up anew."""
+        listing = json.dumps(self.contents, sort_keys=True)
+        return {"version": self.version, "digest": hashlib.sha256(listing.encode()).hexdigest()}
+
+    def without(self, other: Snapshot) -> Snapshot:
+        """This version reduced to the folders that ``other`` does not read."""
+
+        def own(name: str, write: str) -> list[int]:
+            return sorted({*self.contents[name][write]} - {*other.contents.get(name, {}).get(write, ())})
+
+        contents = {name: {write: own(name, write) for write in writes} for name, writes in self.contents.items()}
+        return Snapshot(self.layer, self.version, contents, self.notes)
+
+    def is_readable(self) -> bool:
+        """Whether a retention job has left all writes that this version reads."""
+        writes = ((name, write) for name, own in self.contents.items() for write, values in own.items() if values)
+        return all(self.layer.folder.has(f"{name}/write={write}") for name, write in writes)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
@@ -189,7 +210,8 @@ class Batch(Snapshot):
         rows = union_all(map(table.conform, loose))
         if table.partition:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", table.partition)
+            # Within a file, the order of keys lets a scan for a few of them skip row groups.
+            rows = rows.hint("rebalance", table.partition).sortWithinPartitions(table.partition, *table.key[:1])
         self._add(table, union_all([rows, *map(table.conform, filed)]), replacing)
 
     def replace(self, name: str, rows: DataFrame) -> None:
@@ -216,11 +238,11 @@ class Batch(Snapshot):
         self.contents[table.name] = {key: values for key, values in {**kept, write: written}.items() if values}
 
     def publish(self, **notes: Any) -> Snapshot:
-        """Make all writes visible at once, with JSON ``notes`` for later runs.
+        """Make all writes visible at once, with the batch's own and the given JSON ``notes`` for later runs.
 
         Raises ``FileExistsError`` if another run has published since this one began.
         """
-        spark = self.layer.spark
+        spark, notes = self.layer.spark, {**self.notes, **notes}
         unwritten = [name for name in self._initial if self._is_initial(name)]
         side_by_side(spark, unwritten, lambda name: self.write(name, self.layer.tables[name].of(spark)))
         self.layer.guard(self, PUBLISH)
@@ -237,14 +259,14 @@ def publish_tables(spark: SparkSession, path: str, tables: Tables, **notes: Any)
     return batch.publish(**notes)
 
 
-def save_table(name: str, rows: DataFrame, output_dir: str | None = None) -> DataFrame:
+def save_table(name: str, rows: DataFrame, output_dir: str | None = None, partition: str | None = None) -> DataFrame:
     """Write a job's result as Parquet to ``<output_dir>/<name>``, which must be new, and read it back.
 
     Without ``output_dir`` it goes to a new workspace in the shared folder.
     """
     spark = rows.sparkSession
     path = f"{output_dir or new_workspace(spark, 'result')}/{name}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition)
     _log.info("wrote %s", path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -24,16 +24,19 @@ from tallyhouse.model.entities import (
     TASKS,
     TRANSACTIONS,
     USERS,
-    VALIDATION_STATUS,
     Entity,
     entities_of,
     with_parents,
 )
-from tallyhouse.model.feeds import ARRIVAL, FEEDS, JOB_COSTS, USAGES
-from tallyhouse.model.store import DETAIL_TABLES, IDENTITIES, OPERATIONAL_TABLES
-from tallyhouse.operators.ids import assign_ids, free_id
+from tallyhouse.model.feeds import ARRIVAL, FEEDS, USAGES
+from tallyhouse.model.store import DETAIL_TABLES, IDENTITIES, KEY_MAP, OPERATIONAL_TABLES
+from tallyhouse.operators.ids import assign_ids
+from tallyhouse.operators.joins import narrowed
 from tallyhouse.operators.rows import last_where, latest, union_all
 from tallyhouse.session import materialize
+from tallyhouse.sources.csv_feeds import damage_blamed_on
+from tallyhouse.sources.layer import save_table
+from tallyhouse.store.numbering import advanced, first_ids
 from tallyhouse.store.records import RECORD_OF_TABLE, fold_tables, table_rows
 from tallyhouse.store.screening import accepted, screen
 
@@ -45,20 +48,14 @@ ENTITY_OF_TABLE = {
     "payouts": PAYOUTS,
 }
 
-# When a job line carries a result, a validation or costs. A line without a detail leaves it as it is.
-_CARRIES = {
-    "job_results": "output_path != '' AND checksum != ''",
-    "validations": VALIDATION_STATUS.known,
-    "job_costs": " AND ".join([*(f"{cost} IS NOT NULL" for cost in JOB_COSTS), JOBS.detail_holds("costs")]),
-}
-
 
 class Intake:
     """The feeds of one batch, judged against the ``stored`` tables.
 
     Each step runs on first use and only once, so tables may be asked for in any order and from
     several threads. ``next_ids`` says where the previous load stopped numbering each kind of record.
-    ``scope`` limits the work to some kinds of line and the parents that they require.
+    ``scope`` limits the work to some kinds of line and the parents that they require. Unless the lines
+    are ``ordered``, none wins a key that they disagree on.
 
     ``screened`` holds the judged lines by feed, and ``known_ids`` the natural key and id of every
     stored or accepted record by kind.
@@ -70,13 +67,16 @@ class Intake:
         stored: Tables,
         next_ids: Mapping[str, int] | None = None,
         scope: Iterable[Entity] = ENTITIES,
+        ordered: bool = True,
     ) -> None:
         self._feeds = feeds
         self._stored = stored
         self._scope = with_parents(scope)
         in_scope = {RECORD_OF_TABLE.get(table) for table, entity in ENTITY_OF_TABLE.items() if entity in self._scope}
+        self._ordered = ordered
         self._numbered_records = [record for record in IDENTITIES if record in in_scope]
-        self._first_ids = once(lambda: next_ids or self._unused_ids())
+        holders = Lazy([table for table in stored if RECORD_OF_TABLE.get(table) in in_scope], stored.get)
+        self._first_ids = once(lambda: first_ids(holders, self._numbered_records, next_ids))
         self._winners = Lazy.of(
             {
                 "users": self._users,
@@ -88,7 +88,7 @@ class Intake:
             }
         )
         self.screened = Lazy(FEEDS, self._screen)
-        self.known_ids = Lazy(IDENTITIES, self._stored_and_new_ids)
+        self.known_ids = Lazy(IDENTITIES, lambda record: self._with_new_ids(record, _stored_ids(stored, record)))
 
     def rows_for(self, table: str) -> DataFrame:
         """The winning rows for one store table, with ids in place of natural keys."""
@@ -96,19 +96,25 @@ class Intake:
             return table_rows(table, self._logs())
         winners = self._winners[RECORD_OF_TABLE[table]]
         if table == "jobs":
-            no_nodes = OPERATIONAL_TABLES["nodes"].of(winners.sparkSession).select("node_code", "node_id")
-            winners = winners.join(self.known_ids["nodes"] if NODES in self._scope else no_nodes, "node_code", "left")
+            nodes = OPERATIONAL_TABLES["nodes"].of(winners.sparkSession).select("node_code", "node_id")
+            if NODES in self._scope:
+                nodes = self._ids_among("nodes", winners.select("node_code"), JOBS.feed)
+            winners = winners.where("task_id IS NOT NULL").join(nodes, "node_code", "left")
         return table_rows(table, winners)
 
+    def narrow(self, stored: DataFrame, keys: DataFrame, *feeds: str) -> DataFrame:
+        """At least the ``stored`` rows with ``keys``, which come from ``feeds``; just those if these are small."""
+        return narrowed(stored, keys, [self._feeds[feed] for feed in feeds])
+
     def next_ids(self) -> dict[str, int]:
         """Where the next load may start numbering each kind of record."""
-        ends = union_all(
-            self._winners[record]
-            .where("is_new")
-            .selectExpr(f"'{record}' AS record", f"{IDENTITIES[record].column} AS id")
-            for record in self._first_ids()
+        given = (
+            self._winners[record].where("is_new").selectExpr(
+                f"'{record}' AS record", f"{IDENTITIES[record].column} AS id"
+            )
+            for record in self._numbered_records
         )
-        return {**self._first_ids(), **dict(ends.groupBy("record").agg(F.max("id") + 1).collect())}
+        return advanced(self._first_ids(), union_all(given))
 
     def _screen(self, feed: str) -> DataFrame:
         lines, entities = self._feeds[feed], []
@@ -117,23 +123,33 @@ class Intake:
                 entities.append(entity)
             else:
                 lines = lines.where(f"NOT ({entity.selects})")
-        return materialize(screen(lines, entities, self.known_ids))
+
+        def parent_ids(parent: str) -> DataFrame:
+            naming = {f"trim({entity.parent.column})" for entity in entities if entity.parent.parent == parent}
+            return self._ids_among(parent, lines.selectExpr(f"explode(array({', '.join(sorted(naming))}))"), feed)
+
+        with damage_blamed_on(feed):
+            screened = screen(lines, entities, Lazy(IDENTITIES, parent_ids), self._ordered)
+            if feed != METRICS.feed:
+                return materialize(screened)
+            # Each table that the mixed feed serves then reads only the files and columns of its own route.
+            return save_table("screened", screened, partition="route")
 
     def _accepted(self, *entities: Entity) -> DataFrame:
         return accepted(self.screened[entities[0].feed], *entities)
 
     def _users(self) -> DataFrame:
-        return self._with_ids("users", latest(self._accepted(USERS), USERS.key, ARRIVAL))
+        return self._with_ids("users", latest(self._accepted(USERS), USERS.key, ARRIVAL), USERS.feed)
 
     def _nodes(self) -> DataFrame:
         lines = self._accepted(NODES).withColumn("gpu_model", empty_to_null("gpu_model"))
         winners = latest(lines, NODES.key, ARRIVAL)
-        return self._with_ids("nodes", winners.withColumnRenamed("parent_id", "provider_user_id"))
+        return self._with_ids("nodes", winners.withColumnRenamed("parent_id", "provider_user_id"), NODES.feed)
 
     def _tasks(self) -> DataFrame:
         winners = latest(self._accepted(TASKS).drop("parameters_json"), TASKS.key, ARRIVAL)
         renamed = winners.withColumnsRenamed({"canonical_json": "parameters_json", "parent_id": "user_id"})
-        return self._with_ids("tasks", renamed)
+        return self._with_ids("tasks", renamed, TASKS.feed)
 
     def _jobs(self) -> DataFrame:
         """A job's own columns come from its last line, and each detail from the last line that carries it."""
@@ -148,18 +164,23 @@ class Intake:
             }
         )
         own = ["task_id", "node_code", "status_code", "retry_count", "created_at", "started_at", "finished_at"]
-        parts = {"own": last_where("true", own, ARRIVAL)}
-        for detail, carried in _CARRIES.items():
-            parts[detail] = last_where(carried, OPERATIONAL_TABLES[detail].attributes, ARRIVAL)
-        winners = lines.groupBy("job_ref").agg(*(part.alias(name) for name, part in parts.items()))
-        return self._with_ids("jobs", winners.select("job_ref", *(f"{name}.*" for name in parts)))
+        columns = {"jobs": own, **{detail: OPERATIONAL_TABLES[detail].attributes for detail in DETAIL_TABLES["jobs"]}}
+        parts = {part: last_where(f"array_contains(parts, '{part}')", columns[part], ARRIVAL) for part in columns}
+        # Details are filed by their job's creation, also where no line gives the job's own columns.
+        winners = (
+            lines.groupBy("job_ref")
+            .agg(F.max("created_at").alias("filed_at"), *(part.alias(name) for name, part in parts.items()))
+            .select("job_ref", "filed_at", *(f"{name}.*" for name in parts))
+            .withColumn("created_at", F.coalesce("created_at", "filed_at"))
+        )
+        return self._with_ids("jobs", winners, JOBS.feed)
 
     def _ledger(self) -> DataFrame:
         key = IDENTITIES["ledger"].natural_key
         lines = self._accepted(TRANSACTIONS, PAYOUTS).selectExpr(
             *key, *ARRIVAL, "parent_id AS user_id", "event_code", "amount", "event_timestamp AS created_at"
         )
-        return self._with_ids("ledger", latest(lines, key, ARRIVAL))
+        return self._with_ids("ledger", latest(lines, key, ARRIVAL), PAYOUTS.feed)
 
     def _metrics(self) -> DataFrame:
         lines = self._accepted(METRICS).selectExpr(
@@ -173,24 +194,24 @@ class Intake:
         )
         return latest(lines, ["job_id", "log_sequence"], ARRIVAL)
 
-    def _with_ids(self, record: str, winners: DataFrame) -> DataFrame:
-        identity = IDENTITIES[record]
-        matched = winners.join(_stored_ids(self._stored, record), list(identity.natural_key), "left")
-        flagged = matched.selectExpr("*", f"{identity.column} IS NULL AS is_new")
-        return materialize(assign_ids(flagged, identity.column, identity.natural_key, self._first_ids()[record]))
-
-    def _unused_ids(self) -> dict[str, int]:
-        """Ids beyond those that any table holds, so that a new record never adopts another's orphans."""
-        held = union_all(
-            self._stored[table].selectExpr(f"'{record}' AS record", f"{column} AS id")
-            for record in self._numbered_records
-            for table, column in IDENTITIES[record].held_in
-            if ENTITY_OF_TABLE[table] in self._scope
-        )
-        return {**dict.fromkeys(self._numbered_records, 1), **dict(held.groupBy("record").agg(free_id("id")).collect())}
-
-    def _stored_and_new_ids(self, record: str) -> DataFrame:
-        stored = _stored_ids(self._stored, record)
+    def _with_ids(self, record: str, winners: DataFrame, feed: str) -> DataFrame:
+        """A key has its stored id, else the one that the key map reserves for it, else a new one."""
+        column, key = IDENTITIES[record].column, list(IDENTITIES[record].natural_key)
+        stored = self.narrow(_stored_ids(self._stored, record), winners.select(key), feed)
+        matched = winners.drop("parts").join(stored, key, "left").selectExpr("*", f"{column} IS NULL AS is_new")
+        if KEY_MAP.name in self._stored and record in DETAIL_TABLES:
+            mapped = self._stored[KEY_MAP.name].where(f"entity = '{record}' AND stored_id IS NULL")
+            mapped = mapped.selectExpr(f"natural_key AS {key[0]}", "surrogate_id")
+            reserved = self.narrow(mapped, winners.select(key), feed)
+            matched = matched.join(reserved, key, "left").withColumn(column, F.coalesce(column, "surrogate_id"))
+        return materialize(assign_ids(matched, column, key, self._first_ids()[record]))
+
+    def _ids_among(self, record: str, keys: DataFrame, feed: str) -> DataFrame:
+        """Like ``known_ids``, but sure to hold only the natural ``keys``."""
+        stored = self.narrow(_stored_ids(self._stored, record), keys.toDF(*IDENTITIES[record].natural_key), feed)
+        return self._with_new_ids(record, stored)
+
+    def _with_new_ids(self, record: str, stored: DataFrame) -> DataFrame:
         return stored.union(self._winners[record].where("is_new").select(*stored.columns))
 
 

@@ -1,42 +1,48 @@
-"""A lasting map from the natural keys of users, nodes, tasks and jobs to their ids."""
+"""A lasting map from the natural keys of users, nodes, tasks and jobs to their ids.
+
+The map is a table of the store and draws its ids from the same counters as the loads. A load that later
+accepts a mapped key gives it the id reserved here, so the two always agree.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.lazy import Tables, side_by_side
+from tallyhouse.lazy import Lazy, Tables
 from tallyhouse.model.entities import PARENTS, Entity
-from tallyhouse.model.store import IDENTITIES
-from tallyhouse.model.table import ID, TEXT, Table, by_name
-from tallyhouse.operators.ids import assign_ids, first_free_id
+from tallyhouse.model.store import IDENTITIES, KEY_MAP, STORE_TABLES
+from tallyhouse.operators.ids import assign_ids
+from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.rows import require_unique, union_all
-from tallyhouse.sources.layer import Layer
-
-_MAPS = by_name(
-    *(Table(entity.name, dict(natural_key=TEXT, stored_id=ID, surrogate_id=ID), ("natural_key",)) for entity in PARENTS)
-)
+from tallyhouse.store.load import open_store
+from tallyhouse.store.numbering import advanced, first_ids
+from tallyhouse.store.records import RECORD_OF_TABLE, split_records
 
 
-def extend_key_map(spark: SparkSession, records: Tables, feeds: Tables, map_dir: str) -> DataFrame:
-    """Add the stored and delivered keys that the map under ``map_dir`` lacks, and return the whole map.
+def extend_key_map(spark: SparkSession, records: Tables, feeds: Tables, store_dir: str) -> DataFrame:
+    """Bring the map of the store under ``store_dir`` up to date with its keys and those of ``feeds``; return it.
 
-    A stored key keeps its id and any other gets an unused one; ids in the map never change. Nothing
-    is published if an id would then stand for two keys of one entity.
+    ``records`` stand for the tables that the store does not hold yet. A stored key keeps its id and any
+    other gets an unused one; ids in the map never change. Nothing is published if an id would then
+    stand for two keys of one entity.
     """
-    batch = Layer(spark, map_dir, _MAPS).begin()
+    batch, initial = open_store(spark, store_dir).begin(), split_records(records)
+    available = [name for name in STORE_TABLES if name in batch.contents or RECORD_OF_TABLE.get(name) in records]
+    tables = Lazy(available, lambda name: batch[name] if name in batch.contents else initial[name])
+    counters = first_ids(tables, [entity.name for entity in PARENTS], batch.previous.notes.get("next_ids"))
 
-    def extend(entity: Entity) -> None:
+    def extended(entity: Entity) -> DataFrame:
         name, (key,) = entity.name, entity.key
-        mapped = batch[name]
-        stored = records[name].selectExpr(f"{key} AS natural_key", f"{IDENTITIES[name].column} AS stored_id")
-        delivered = feeds[entity.feed].where(f"{key} IS NOT NULL").selectExpr(f"trim({key})", "bigint(NULL)")
-        keys = stored.union(delivered).groupBy("natural_key").max("stored_id").toDF("natural_key", "stored_id")
-        unmapped = keys.join(mapped, "natural_key", "left_anti").selectExpr("*", "stored_id AS surrogate_id")
-        first_id = first_free_id(stored.select("stored_id").union(mapped.select("surrogate_id")), "stored_id")
-        batch.write(name, assign_ids(unmapped, "surrogate_id", ["natural_key"], first_id))
-
-    side_by_side(spark, PARENTS, extend)
-    key_map = union_all(batch[name].selectExpr(f"'{name}' AS entity", "*") for name in _MAPS)
+        stored = tables[name].selectExpr(f"{key} AS natural_key", f"{IDENTITIES[name].column} AS id", "true AS stored")
+        mapped = batch[KEY_MAP.name].where(f"entity = '{name}'").selectExpr("natural_key", "surrogate_id", "false")
+        delivered = feeds[entity.feed].where(f"{key} IS NOT NULL").selectExpr(f"trim({key})", "bigint(NULL)", "false")
+        sightings = stored.union(mapped).union(delivered).groupBy(F.lit(name).alias("entity"), "natural_key")
+        keys = sightings.agg(F.expr("max(if(stored, id, NULL)) AS stored_id"), F.expr("max(id) AS surrogate_id"))
+        return assign_ids(keys, "surrogate_id", ["natural_key"], counters[name])
+
+    upsert(batch, KEY_MAP.name, union_all(map(extended, PARENTS)))
+    key_map = batch[KEY_MAP.name]
     require_unique(key_map, ["entity", "surrogate_id"])
-    batch.publish()
+    batch.publish(next_ids=advanced(counters, key_map.where("stored_id IS NULL").select("entity", "surrogate_id")))
     return key_map

@@ -6,20 +6,26 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import month_key
+from tallyhouse.functions.times import date_key
 from tallyhouse.lazy import Lazy, Tables, side_by_side, together
 from tallyhouse.model.codes import LOOKUPS
-from tallyhouse.model.entities import METRICS, NODES
-from tallyhouse.model.store import OPERATIONAL_TABLES, QUARANTINE, STORE_TABLES
+from tallyhouse.model.entities import JOBS, METRICS, NODES, USERS
+from tallyhouse.model.feeds import ARRIVAL, FEEDS
+from tallyhouse.model.store import CLAIMS, KEY_MAP, OPERATIONAL_TABLES, QUARANTINE, STORE_TABLES
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import Changes, insert_missing, partitions_of, upsert
-from tallyhouse.operators.rows import union_all
+from tallyhouse.operators.rows import latest, union_all
 from tallyhouse.sources.data_folder import read_records, require_export
 from tallyhouse.sources.layer import Batch, Guard, Layer, Snapshot
 from tallyhouse.store.intake import ENTITY_OF_TABLE, Intake
 from tallyhouse.store.records import fold_tables
-from tallyhouse.store.screening import accepted, quarantine_rows
+from tallyhouse.store.screening import WAITING, accepted, claims, quarantine_rows
+
+# The feeds whose lines need a parent.
+CHILD_FEEDS = [feed for feed in FEEDS if feed != USERS.feed]
 
 
 def open_store(spark: SparkSession, store_dir: str, guard: Guard | None = None) -> Layer:
@@ -32,9 +38,14 @@ def read_store(spark: SparkSession, folder: str) -> Tables:
 
     All records come from that one version, even if a load publishes another while they are read.
     """
-    snapshot = open_store(spark, folder).snapshot()
-    if snapshot.version:
-        return fold_tables(snapshot)
+    return records_of(open_store(spark, folder).snapshot())
+
+
+def records_of(store: Snapshot) -> Tables:
+    """The records of a version of the store, or of the export in its folder if nothing is published there."""
+    if store.version:
+        return fold_tables(store)
+    spark, folder = store.layer.spark, store.layer.folder.path
     require_export(spark, folder, "a published store")
     return read_records(spark, folder)
 
@@ -53,7 +64,7 @@ class MergedFeeds:
         return self.batch.publish(next_ids=self.next_ids, **notes)
 
 
-def merge_feeds(batch: Batch, feeds: Tables, only: Collection[str] | None = None) -> MergedFeeds:
+def merge_feeds(batch: Batch, feeds: Tables, only: Collection[str] | None = None, ordered: bool = True) -> MergedFeeds:
     """Screen the feeds, quarantine their faulty lines and upsert the others into the store's tables.
 
     All tables are worked on at once; each waits just for the ids of its parents. A whole load also
@@ -63,26 +74,66 @@ def merge_feeds(batch: Batch, feeds: Tables, only: Collection[str] | None = None
     spark = batch.layer.spark
     tables = [name for name in OPERATIONAL_TABLES if only is None or name in only]
     entities = list(dict.fromkeys(ENTITY_OF_TABLE[name] for name in tables or OPERATIONAL_TABLES))
+    screened_feeds = dict.fromkeys(entity.feed for entity in entities)
     scope = [*entities, NODES] if "jobs" in tables else entities
-    intake = Intake(feeds, Lazy(OPERATIONAL_TABLES, batch.before), batch.previous.notes.get("next_ids"), scope)
+    intake = Intake(feeds, stored_tables(batch), batch.previous.notes.get("next_ids"), scope, ordered)
 
     def write(name: str) -> Changes:
         if name in LOOKUPS:
-            return insert_missing(batch, name, STORE_TABLES[name].of(spark, LOOKUPS[name].items()))
+            return seed_lookup(batch, name)
         if name == QUARANTINE.name:
-            screened_feeds = dict.fromkeys(entity.feed for entity in entities)
-            faults = union_all(quarantine_rows(feed, intake.screened[feed]) for feed in screened_feeds)
-            return insert_missing(batch, name, faults)
-        against = batch.read(name, _sampled_months(intake)) if name == "job_metrics" else None
-        return upsert(batch, name, intake.rows_for(name), against)
-
-    lookups = [] if only else [name for name in LOOKUPS if batch.is_blank(name)]
-    steps = [*tables, QUARANTINE.name, *lookups]
+            faults = {feed: quarantine_rows(feed, intake.screened[feed]) for feed in screened_feeds}
+            return _append_new(batch, intake, name, faults)
+        return note_claims(batch, intake) if name == CLAIMS.name else merge_table(batch, intake, name)
+
+    extras = [] if only else [CLAIMS.name, *(name for name in LOOKUPS if batch.is_blank(name))]
+    steps = [*tables, QUARANTINE.name, *extras]
     next_ids, changes = together(spark, intake.next_ids, lambda: side_by_side(spark, steps, write))
     return MergedFeeds(batch, {name: changes[name] for name in tables}, intake.known_ids, next_ids)
 
 
-def _sampled_months(intake: Intake) -> set[int]:
-    """A sample's month follows from its key, so no other month of the largest table has to be read."""
-    samples = accepted(intake.screened[METRICS.feed], METRICS)
-    return partitions_of(samples.select(month_key("event_timestamp").alias("month_key")), "month_key")
+def stored_tables(batch: Batch) -> Tables:
+    """The store's tables as they were when ``batch`` began, without a key map unless there is one."""
+    return Lazy([name for name in STORE_TABLES if name != KEY_MAP.name or not batch.is_blank(name)], batch.before)
+
+
+def seed_lookup(batch: Batch, name: str) -> Changes:
+    """Add the codes that a lookup table lacks."""
+    return insert_missing(batch, name, STORE_TABLES[name].of(batch.layer.spark, LOOKUPS[name].items()))
+
+
+def merge_table(batch: Batch, intake: Intake, name: str) -> Changes:
+    """Upsert one operational table. Of a large one, a small feed shuffles only the rows with its keys."""
+    rows, days = intake.rows_for(name), None
+    if name == "job_metrics":
+        # A sample's day follows from its key, so no other day of the largest table has to be read.
+        samples = accepted(intake.screened[METRICS.feed], METRICS)
+        days = partitions_of(samples.select(date_key("event_timestamp").alias("day")), "day")
+    stored = intake.narrow(batch.read(name, days), rows.select(*STORE_TABLES[name].key), ENTITY_OF_TABLE[name].feed)
+    return upsert(batch, name, rows, _with_known_nodes_only(batch, intake, stored) if name == "jobs" else stored)
+
+
+def _with_known_nodes_only(batch: Batch, intake: Intake, jobs: DataFrame) -> DataFrame:
+    """A feed cannot name a node that is not stored, so a link to one compares as equal to none, and stays."""
+    nodes = intake.narrow(batch.before("nodes").select("node_id"), jobs.select("node_id"), JOBS.feed)
+    linked = lookup(jobs, nodes.selectExpr("node_id", "true AS node_known"), "node_id", "left")
+    return linked.withColumn("node_id", F.expr("if(node_known, node_id, NULL)"))
+
+
+def note_claims(batch: Batch, intake: Intake) -> Changes:
+    """Remember the accepted lines that a retry of a waiting line with the same key must not undo."""
+    waited = batch.before(QUARANTINE.name).where(WAITING).select("key")
+
+    def contested(feed: str) -> DataFrame:
+        screened = intake.screened[feed]
+        own, waiting = claims(feed, screened), quarantine_rows(feed, screened).where(WAITING).select("key")
+        keys = intake.narrow(waited, own.select("key"), feed).union(waiting)
+        return latest(lookup(own, keys.distinct(), "key", "left_semi"), ["key", "part"], ARRIVAL)
+
+    return _append_new(batch, intake, CLAIMS.name, side_by_side(batch.layer.spark, CHILD_FEEDS, contested))
+
+
+def _append_new(batch: Batch, intake: Intake, name: str, rows_by_feed: Tables) -> Changes:
+    """Add rows about feed lines to a table, unless an earlier run over the same lines did."""
+    rows = union_all(rows_by_feed.values())
+    return insert_missing(batch, name, rows, intake.narrow(batch.before(name), rows.select(*ARRIVAL), *rows_by_feed))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ class Preview:
     def __init__(self, feeds: Tables, records: Tables, scope: Iterable[Entity] = ENTITIES) -> None:
         self._stored = split_records(records)
         self._intake = Intake(feeds, self._stored, scope=scope)
-        self.records = fold_tables(Lazy(OPERATIONAL_TABLES, self._merged))
+        self.records = fold_tables(ChainMap(Lazy(OPERATIONAL_TABLES, self._merged), self._stored))
 
     def changed_rows(self, table: str) -> DataFrame:
         """The rows that the load would insert into or update in one store table."""

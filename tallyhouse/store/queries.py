@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parameters import normal_form
+from tallyhouse.functions.parameters import TOO_LARGE, normal_form
 from tallyhouse.functions.workloads import CONFIGURATION, workload_nk
 from tallyhouse.model.feeds import FEEDS, USAGES
-from tallyhouse.model.store import DETAIL_TABLES, IDENTITIES, LEDGER_TABLES, OPERATIONAL_TABLES
+from tallyhouse.model.store import DETAIL_TABLES, IDENTITIES, LEDGER_TABLES, OPERATIONAL_TABLES, OTHER_ENTRIES, PERIOD
 from tallyhouse.operators.profile import profile_columns
 from tallyhouse.operators.rows import union_all
 from tallyhouse.session import new_workspace
@@ -22,7 +22,7 @@ from tallyhouse.sources.data_folder import read_feeds, read_records
 from tallyhouse.sources.layer import Layer
 from tallyhouse.store.key_map import extend_key_map
 from tallyhouse.store.load import MergedFeeds, merge_feeds, open_store
-from tallyhouse.store.records import split_records, starting_store
+from tallyhouse.store.records import split_records
 from tallyhouse.store.routing import ROUTE_TABLES, route_lines, summarise_routes
 
 
@@ -43,18 +43,17 @@ def route_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task line's parameters in normal form, with the workload key that equal configurations share."""
     lines = read_feeds(spark, data_dir)["feed_tasks"].select("line_id", *CONFIGURATION).distinct()
-    return lines.withColumn("canonical_json", normal_form("parameters_json")).select(
-        "line_id",
-        F.expr("canonical_json IS NOT NULL AS is_valid"),
-        "canonical_json",
-        workload_nk("canonical_json").alias("workload_nk"),
+    return (
+        lines.withColumn("form", normal_form("parameters_json"))
+        .withColumns({"is_valid": F.isnotnull("form"), "canonical_json": F.nullif("form", F.lit(TOO_LARGE))})
+        .select("line_id", "is_valid", "canonical_json", workload_nk("canonical_json").alias("workload_nk"))
     )
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every delivered user, node, task and job an id, without disturbing the stored ones."""
     records, feeds = read_records(spark, data_dir), read_feeds(spark, data_dir)
-    return extend_key_map(spark, records, feeds, new_workspace(spark, "key-map"))
+    return extend_key_map(spark, {name: records[name] for name in DETAIL_TABLES}, feeds, new_workspace(spark, "store"))
 
 
 def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +116,9 @@ def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert transactions and payouts from the event feed, with corrected amounts and payouts that became paid."""
     merged = _trial_load(spark, data_dir, *LEDGER_TABLES)
     parts = [_labelled(merged, table).withColumn("record_type", F.lit(kind)) for table, kind in LEDGER_TABLES.items()]
-    other_types = read_records(spark, data_dir)["ledger"].where(~F.col("record_type").isin(*LEDGER_TABLES.values()))
+    merged.batch.write(OTHER_ENTRIES.name, OTHER_ENTRIES.of(spark))
     return (
-        union_all([*parts, other_types.withColumn("action", F.lit("kept"))])
+        union_all([*parts, merged.batch[OTHER_ENTRIES.name].withColumn("action", F.lit("kept"))])
         .join(merged.known_ids["users"], "user_id", "left")
         .select("record_type", "event_ref", "email", "event_code", "amount", "created_at", "action")
     )
@@ -132,13 +131,12 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trial_load(spark: SparkSession, data_dir: str, *tables: str) -> MergedFeeds:
-    start = starting_store if "jobs" in tables else split_records
-    batch = open_store(spark, new_workspace(spark, "store")).begin(start(read_records(spark, data_dir)))
+    batch = open_store(spark, new_workspace(spark, "store")).begin(split_records(read_records(spark, data_dir)))
     return merge_feeds(batch, read_feeds(spark, data_dir), only=tables)
 
 
 def _labelled(merged: MergedFeeds, table: str) -> DataFrame:
-    return merged.changes[table].label(merged.batch[table], otherwise="kept").drop("month_key")
+    return merged.changes[table].label(merged.batch[table], otherwise="kept").drop(PERIOD)
 
 
 def _whole_records(merged: MergedFeeds, parent: str) -> DataFrame:

@@ -2,54 +2,66 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import month_key
+from tallyhouse.functions.times import date_key, month_key, week_key
 from tallyhouse.lazy import Lazy, Tables
-from tallyhouse.model.store import DETAIL_TABLES, LEDGER_TABLES, OPERATIONAL_TABLES, RECORDS
-from tallyhouse.operators.joins import lookup
+from tallyhouse.model.store import (
+    DETAIL_TABLES,
+    LEDGER_TABLES,
+    OPERATIONAL_TABLES,
+    OTHER_ENTRIES,
+    PERIOD,
+    RECORDS,
+    STORE_TABLES,
+)
 from tallyhouse.operators.rows import union_all
 
 RECORD_OF_TABLE = {
     **{table: parent for parent, details in DETAIL_TABLES.items() for table in (parent, *details)},
     "job_metrics": "metrics",
-    **dict.fromkeys(LEDGER_TABLES, "ledger"),
+    **dict.fromkeys((*LEDGER_TABLES, OTHER_ENTRIES.name), "ledger"),
 }
 
+# The tables with periods shorter than a month.
+_PERIODS = {"job_metrics": date_key, "job_logs": date_key, **dict.fromkeys(("jobs", *DETAIL_TABLES["jobs"]), week_key)}
 
-def table_rows(name: str, records: DataFrame) -> DataFrame:
-    """The rows that ``records`` hold for one normalised table. A job has a detail if it has any of its values."""
-    table = OPERATIONAL_TABLES[name]
+
+def holds_row_of(name: str) -> str:
+    """SQL for whether a record has a row in one of its tables. A job has a detail if it has any of its values."""
     if name in LEDGER_TABLES:
-        records = records.where(f"record_type = '{LEDGER_TABLES[name]}'")
+        return f"record_type = '{LEDGER_TABLES[name]}'"
+    if name == OTHER_ENTRIES.name:
+        return f"NOT ({' OR '.join(map(holds_row_of, LEDGER_TABLES))})"
     if name in DETAIL_TABLES["jobs"]:
-        records = records.where(" OR ".join(f"{column} IS NOT NULL" for column in table.attributes))
+        return " OR ".join(f"{column} IS NOT NULL" for column in STORE_TABLES[name].attributes)
+    return "true"
+
+
+def filed(name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with just a table's columns, and with the period of their sample or else of their ``created_at``."""
+    table = STORE_TABLES[name]
     if table.partition:
         filed_by = "metric_timestamp" if name == "job_metrics" else "created_at"
-        records = records.withColumn(table.partition, month_key(filed_by))
-    return table.conform(records)
+        rows = rows.withColumn(table.partition, _PERIODS.get(name, month_key)(filed_by))
+    return table.conform(rows)
+
+
+def table_rows(name: str, records: DataFrame) -> DataFrame:
+    """The rows that ``records`` hold for one normalised table."""
+    return filed(name, records.where(holds_row_of(name)))
 
 
 def split_records(records: Tables) -> Tables:
-    """Records as normalised tables, with their ids. Records hold no log lines."""
+    """Records as normalised tables, with every row and value that they have. Records hold no log lines."""
 
     def split(name: str) -> DataFrame:
         if name not in RECORD_OF_TABLE:
             return OPERATIONAL_TABLES[name].of(records["jobs"].sparkSession)
         return table_rows(name, records[RECORD_OF_TABLE[name]])
 
-    return Lazy(OPERATIONAL_TABLES, split)
-
-
-def starting_store(records: Tables) -> Tables:
-    """What a new store holds ahead of its first load. A job's link to an unknown node is dropped, as in the feed."""
-    nodes = records["nodes"].select("node_id").distinct().selectExpr("node_id", "true AS node_known")
-    jobs = lookup(records["jobs"], nodes, "node_id", "left")
-    linked = jobs.withColumn("node_id", F.expr("if(node_known, node_id, NULL)"))
-    return split_records(ChainMap({"jobs": linked}, records))
+    return Lazy([*OPERATIONAL_TABLES, OTHER_ENTRIES.name], split)
 
 
 def fold_tables(tables: Tables) -> Tables:
@@ -58,14 +70,14 @@ def fold_tables(tables: Tables) -> Tables:
     def fold(name: str) -> DataFrame:
         if name == "ledger":
             parts = (tables[part].withColumn("record_type", F.lit(kind)) for part, kind in LEDGER_TABLES.items())
-            rows = union_all(parts)
+            rows = union_all(parts).drop(PERIOD).unionByName(tables[OTHER_ENTRIES.name])
         elif name == "metrics":
             rows = tables["job_metrics"]
         else:
             rows, key = tables[name], list(RECORDS[name].key)
             for detail in DETAIL_TABLES[name]:
                 # Stating that the key is unique lets Spark drop the join where a query uses none of its columns.
-                rows = rows.join(tables[detail].drop("month_key").dropDuplicates(key), key, "left")
+                rows = rows.join(tables[detail].drop(PERIOD).dropDuplicates(key), key, "left")
         return RECORDS[name].conform(rows)
 
     return Lazy(RECORDS, fold)

@@ -2,57 +2,96 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parameters import normal_form
+from tallyhouse.functions.parameters import TOO_LARGE, normal_form
 from tallyhouse.functions.text import log_sequence, row_json
 from tallyhouse.functions.times import month_key
 from tallyhouse.lazy import Tables
-from tallyhouse.model.entities import JOBS, LOGS, TASKS, TRIMMED_COLUMNS, Entity, per_entity
-from tallyhouse.model.feeds import FEEDS
+from tallyhouse.model.entities import (
+    EVENTS,
+    JOBS,
+    LOGS,
+    TASKS,
+    TRIMMED_COLUMNS,
+    VALIDATION_STATUS,
+    Entity,
+    entities_of,
+    per_entity,
+)
+from tallyhouse.model.feeds import ARRIVAL, FEEDS, JOB_COSTS
 from tallyhouse.model.store import IDENTITIES
+from tallyhouse.model.table import TIME
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import union_all
+from tallyhouse.session import materialize
+
+
+class _Parsed(NamedTuple):
+    """A ``column`` that is parsed from the text in ``source``. Text that does not parse is a bad value."""
+
+    column: str
+    source: str
+    parse: Callable[[str], Column]
+
 
-# The values that are parsed from a line's text. Text that does not parse is a bad value.
 _PARSED = {
-    TASKS: ("canonical_json", lambda: normal_form("parameters_json")),
-    LOGS: ("log_sequence", log_sequence),
+    TASKS: _Parsed("canonical_json", "parameters_json", normal_form),
+    LOGS: _Parsed("log_sequence", "event_ref", log_sequence),
 }
 
 # The details of a job line that can be refused on their own, with the reason given.
 _DETAIL_REASONS = {"validation": "unknown_code", "costs": "bad_value"}
 
+# When a job line carries a result, a validation or costs. A line without a detail leaves it as it is.
+_CARRIES = {
+    "job_results": "output_path != '' AND checksum != ''",
+    "validations": VALIDATION_STATUS.known,
+    "job_costs": " AND ".join([*(f"{cost} IS NOT NULL" for cost in JOB_COSTS), JOBS.detail_holds("costs")]),
+}
+
+# True of a line whose only fault is that its parent has not arrived.
+WAITING = "reason = 'unknown_parent'"
+
 
 def trim_keys(lines: DataFrame) -> DataFrame:
     """Lines without outer spaces in the columns that name a user, node, task or job."""
     return lines.selectExpr(*(f"trim({c}) AS {c}" if c in TRIMMED_COLUMNS else c for c in lines.columns))
 
 
-def screen(lines: DataFrame, entities: Sequence[Entity], known_ids: Tables) -> DataFrame:
-    """The lines of one feed, unchanged, with their parsed values, ``parent_id`` and ``reason``.
+def screen(lines: DataFrame, entities: Sequence[Entity], known_ids: Tables, ordered: bool = True) -> DataFrame:
+    """The lines of one feed, unchanged, with their parsed values, ``parent_id``, ``reason`` and ``route``.
 
     ``entities`` are the kinds of line that the feed holds, and ``known_ids`` has the natural keys and
     ids of their parents. ``reason`` is null for an accepted line, else the first that applies of
-    'unknown_record_type', 'missing_value', 'unknown_code', 'bad_value' and 'unknown_parent'.
+    'unknown_record_type', 'missing_value', 'unknown_code', 'bad_value', 'too_large' and 'unknown_parent'.
+    Lines that are not ``ordered`` have no last one, so those that share a key but not their values all
+    get 'conflicting_values'. ``route`` is the kind of an accepted line, and otherwise 'rejected'.
     """
-    for column, parse in (_PARSED[entity] for entity in entities if entity in _PARSED):
-        lines = lines.withColumn(column, parse())
+    for column, source, parse in (_PARSED[entity] for entity in entities if entity in _PARSED):
+        lines = lines.withColumn(column, parse(source))
     children = [entity for entity in entities if entity.parent]
     if children:
         lines = _with_parent_id(lines, children, known_ids)
-    return lines.withColumn("reason", F.expr(per_entity(entities, _reason, otherwise="'unknown_record_type'")))
+    judged = lines.withColumn("reason", F.expr(per_entity(entities, _reason, otherwise="'unknown_record_type'")))
+    if not ordered:
+        judged = _refuse_conflicts(judged, entities)
+    kind = per_entity(entities, lambda entity: f"'{entity.name}'")
+    return judged.withColumn("route", F.expr(f"if(reason IS NULL, {kind}, 'rejected')"))
 
 
 def _reason(entity: Entity) -> str:
-    unparsed = f"{_PARSED[entity][0]} IS NULL" if entity in _PARSED else "false"
+    unparsed = f"{_PARSED[entity].column} IS NULL" if entity in _PARSED else "false"
+    too_large = f"canonical_json = '{TOO_LARGE}'" if entity is TASKS else "false"
     orphaned = "parent_id IS NULL" if entity.parent else "false"
     return f"""CASE WHEN NOT ({entity.complete}) THEN 'missing_value'
                     WHEN NOT ({entity.codes_known}) THEN 'unknown_code'
                     WHEN NOT ({entity.in_range}) OR {unparsed} THEN 'bad_value'
+                    WHEN {too_large} THEN 'too_large'
                     WHEN {orphaned} THEN 'unknown_parent' END"""
 
 
@@ -72,10 +111,48 @@ def _with_parent_id(lines: DataFrame, children: Sequence[Entity], known_ids: Tab
     return lookup(wanting, parents, ["parent_kind", "parent_key"], "left").drop("parent_kind", "parent_key")
 
 
+def _exact_values(entity: Entity, columns: Iterable[str], parsed: Collection[str]) -> str:
+    """SQL for a text that is equal for two lines just if they are of one kind and would store equal ``columns``."""
+
+    def stored(column: str) -> str:
+        if FEEDS[entity.feed].columns[column] == TIME:
+            return f"unix_micros({column})"
+        if entity in _PARSED and _PARSED[entity].source == column and _PARSED[entity].column in parsed:
+            return _PARSED[entity].column
+        return f"trim({column})" if column in TRIMMED_COLUMNS else column
+
+    return f"to_json(array('{entity.name}', {', '.join(f'string({stored(column)})' for column in columns)}))"
+
+
+def _line_key(entities: Sequence[Entity], parsed: Collection[str]) -> Column:
+    return F.expr(per_entity(entities, lambda entity: _exact_values(entity, entity.key, parsed)))
+
+
+def _refuse_conflicts(judged: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    def values(entity: Entity) -> str:
+        columns = entity.required if entity in EVENTS else FEEDS[entity.feed].attributes
+        return _exact_values(entity, columns, judged.columns)
+
+    keyed = materialize(judged.withColumn("key", _line_key(entities, judged.columns)))
+    content = per_entity(entities, values)
+    by_key = keyed.where("reason IS NULL").groupBy("key").agg(F.expr(f"min({content}) != max({content}) AS torn"))
+    reason = F.expr("coalesce(reason, if(torn, 'conflicting_values', NULL))")
+    return lookup(keyed, by_key.where("torn"), "key", "left").withColumn("reason", reason).drop("key", "torn")
+
+
 def accepted(screened: DataFrame, *entities: Entity) -> DataFrame:
-    """The accepted lines of the given kinds, with trimmed keys."""
-    kinds = " OR ".join(entity.selects for entity in entities)
-    return trim_keys(screened.where(f"reason IS NULL AND ({kinds})").drop("reason"))
+    """The accepted lines of the given kinds, with trimmed keys and the ``parts`` of a record that each writes."""
+    details = (f"if({carried}, '{detail}', NULL)" for detail, carried in _CARRIES.items())
+    lines = screened.where(F.col("route").isin([entity.name for entity in entities]))
+    parts = F.expr(f"array_compact(array(route, {', '.join(details)}))" if JOBS in entities else "array(route)")
+    return trim_keys(lines.withColumn("parts", parts).drop("reason", "route"))
+
+
+def claims(feed: str, screened: DataFrame) -> DataFrame:
+    """For each accepted line of a feed and each ``part`` that it writes: the ``key`` of its row, and its arrival."""
+    entities = entities_of(feed)
+    key = _line_key(entities, screened.columns).alias("key")
+    return accepted(screened, *entities).select(key, F.explode("parts").alias("part"), *ARRIVAL)
 
 
 def quarantine_rows(feed: str, screened: DataFrame) -> DataFrame:
@@ -90,6 +167,7 @@ def quarantine_rows(feed: str, screened: DataFrame) -> DataFrame:
             "scope",
             F.expr("fault AS reason"),
             row_json(FEEDS[feed].columns).alias("line"),
+            _line_key(entities_of(feed), screened.columns).alias("key"),
             month_key("batch_ts").alias("month_key"),
         )
         .distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.times import instant
 from tallyhouse.lazy import Lazy, Tables, once, side_by_side
 from tallyhouse.model.warehouse import FACTS, REPORTING_TABLES, WAREHOUSE_TABLES
-from tallyhouse.operators.merge import Changes, insert_missing, mirror, upsert
+from tallyhouse.operators.merge import UNCHANGED, UPDATED, Changes, insert_missing, mirror, upsert
 from tallyhouse.session import materialize
 from tallyhouse.sources.data_folder import read_history, read_records, require_export
 from tallyhouse.sources.layer import Batch, Guard, Layer
@@ -23,6 +24,7 @@ from tallyhouse.warehouse.accounts import (
 )
 from tallyhouse.warehouse.dimensions import dimension_members, organizations
 from tallyhouse.warehouse.facts import FACT_BUILDERS
+from tallyhouse.warehouse.store_delta import StoreDelta
 
 _ACCOUNTS = "dim_user_account"
 
@@ -37,8 +39,8 @@ class FactPolicy:
     A fact row that is no longer produced, as when a task changes its status, stays by default, so the
     task counts under both statuses. With ``restate`` it is removed, so the facts equal a rebuild.
 
-    With ``since``, the events of earlier dates are not joined, rolled up or compared, which makes a
-    frequent load much cheaper. Changes to those dates then wait for the next load without it.
+    With ``since``, the facts of earlier dates are frozen, as for a closed month. Changes to those dates
+    then wait for the next load without it, which recomputes all dates.
     """
 
     restate: bool = False
@@ -75,15 +77,28 @@ def merge_records(
     batch_time: datetime,
     only: Collection[str] | None = None,
     facts: FactPolicy = FactPolicy(),
+    delta: StoreDelta | None = None,
 ) -> dict[str, Changes]:
     """Write what ``records`` change in every table, or in ``only`` some, and return the changes by table.
 
-    All tables are worked on at once, except that the facts wait for the merged account history.
+    All tables are worked on at once, except that the facts wait for the merged account history. Given
+    the ``delta`` that led to ``records``, the facts are recomputed only on the dates that it touches.
+    The batch's note ``stale`` counts, per fact and date, the rows that stay although no longer produced.
     """
     spark = batch.layer.spark
     members = dimension_members(spark, records, share=materialize)
     history = once(lambda: account_changes(batch.before(_ACCOUNTS), records, batch_time))
     merge_accounts = once(lambda: upsert(batch, _ACCOUNTS, changed_versions(batch.before(_ACCOUNTS), history())))
+    shifts = once(lambda: delta.shifted_accounts(batch.before(_ACCOUNTS), batch[_ACCOUNTS]))
+    stale = batch.notes["stale"] = {name: {} for name in FACTS} | batch.previous.notes.get("stale", {})
+
+    def merge_fact(name: str) -> Changes:
+        dates = None
+        if delta:
+            dates = delta.touched_dates(name, shifts()) | set(map(int, stale[name] if facts.restate else ()))
+        rows = FACT_BUILDERS[name](delta.records_on(name, dates) if delta else records, batch[_ACCOUNTS])
+        changes, stale[name] = _merge_fact(batch, name, rows, dates, facts, stale[name])
+        return changes
 
     def write(name: str) -> Changes:
         if name == _ACCOUNTS:
@@ -92,19 +107,26 @@ def merge_records(
             return insert_missing(batch, name, history().skipped.withColumn("batch_ts", instant(batch_time)))
         if name in FACTS:
             merge_accounts()
-            return _merge_fact(batch, name, records, facts)
+            return merge_fact(name)
         return (upsert if name in _OVERWRITTEN else insert_missing)(batch, name, members[name])
 
     return side_by_side(spark, only or WAREHOUSE_TABLES, write)
 
 
-def _merge_fact(batch: Batch, name: str, records: Tables, policy: FactPolicy) -> Changes:
-    rows, against = FACT_BUILDERS[name](records, batch[_ACCOUNTS]), None
+def _merge_fact(
+    batch: Batch, name: str, rows: DataFrame, dates: set[int] | None, policy: FactPolicy, stale: dict[str, int]
+) -> tuple[Changes, dict[str, int]]:
+    """Merge the ``rows`` of ``dates``, or of all dates, and bring the counts of ``stale`` rows up to date."""
+    compared = {key for key in (batch.partitions(name) if dates is None else dates) if key >= policy.first_date_key}
     if policy.since:
         # Spark moves this filter below the aggregate and the joins, to the scan of the events.
         rows = rows.where(f"date_key >= {policy.first_date_key}")
-        against = batch.read(name, {key for key in batch.partitions(name) if key >= policy.first_date_key})
-    return (mirror if policy.restate else upsert)(batch, name, rows, against)
+    against = batch.read(name, compared)
+    changes = (mirror if policy.restate else upsert)(batch, name, rows, against)
+    left_behind = Counter({int(key): count for key, count in stale.items() if int(key) not in compared})
+    if compared and not policy.restate:
+        left_behind += Counter(dict(against.groupBy("date_key").count().collect())) - changes.sizes(UPDATED, UNCHANGED)
+    return changes, {str(key): count for key, count in left_behind.items()}
 
 
 def derive_warehouse(records: Tables, history: DataFrame) -> Tables:
