@@ -68,7 +68,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "document.doc_id",
         "n_bytes",
-        F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
+        "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(repeated_passages.kept_bytes("kept"), 256).alias("kept_sha256"),
     )

@@ -37,7 +37,7 @@ _NARROWING = 12
 
 
 def find_repeats(documents: DataFrame, length: int = 200, bucket_bytes: int = 256 << 10) -> DataFrame:
-    """Each input row as the struct ``document``, with ``n_bytes``, the removed ``spans`` and the ``kept`` parts.
+    """Each input row as the struct ``document``, with ``n_bytes``, ``n_removed``, ``spans`` and ``kept``.
 
     A byte of the UTF-8 ``text`` is removed if a string of ``length`` bytes covers it that also starts anywhere
     else, in the same document or another. All occurrences go, overlapping ones too. ``spans`` holds the
@@ -64,6 +64,7 @@ def find_repeats(documents: DataFrame, length: int = 200, bucket_bytes: int = 25
     return marked.selectExpr(
         "document",
         "bigint(length(bytes)) AS n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "spans",
         """zip_with(array_prepend(spans.end, 0L), array_append(spans.start, bigint(length(bytes))),
                     (start, end) -> substring(bytes, int(start + 1), int(end - start))) AS kept""",
@@ -75,13 +76,19 @@ def kept_bytes(kept: Column | str) -> Column:
     return F.array_join(F.transform(kept, lambda part: part.cast("string")), "").cast("binary")
 
 
-def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
-    """The documents with ``text`` reduced as ``find_repeats`` says; a character that a cut splits goes too."""
+def remove_repeats(documents: DataFrame, length: int = 200, keep_empty: bool = True) -> DataFrame:
+    """The documents with ``text`` reduced as ``find_repeats`` says; a character that a cut splits goes too.
+
+    Without ``keep_empty``, the documents that have no byte left, or never had one, are dropped.
+    """
+    found = find_repeats(documents, length)
+    if not keep_empty:
+        found = found.where("n_removed < n_bytes")
     # Decoding turns each stray byte at a cut into the replacement character.
     parts = F.transform("kept", lambda part: F.btrim(F.make_valid_utf8(part.cast("string")), F.lit("\ufffd")))
     text = F.when(F.size("spans") == 0, F.col("document.text")).otherwise(F.array_join(parts, ""))
     rewritten = F.col("document").withField("text", text).alias("document")
-    return find_repeats(documents, length).select(rewritten).select("document.*")
+    return found.select(rewritten).select("document.*")
 
 
 def _gram_lengths(length: int) -> list[int]:
@@ -114,7 +121,9 @@ def _stretches_in_shared_buckets(texts: DataFrame, length: int, gram: int) -> Da
                 )
 
     return (
-        texts.mapInArrow(locate, f"{_PLACE}, bucket long, shared boolean, home boolean")
+        # In a fixed order, a repeated task sends every stretch where its first attempt did.
+        texts.sortWithinPartitions(ROW_KEY)
+        .mapInArrow(locate, f"{_PLACE}, bucket long, shared boolean, home boolean")
         .withColumn("lane", F.expr("if(home, 0, hash(id_key, start))"))
         .withColumn("met", F.expr("count(*) OVER (PARTITION BY bucket, lane)"))
         .where("shared OR met > 1")
@@ -198,10 +207,11 @@ def _spans(suspects: DataFrame, cleared: DataFrame, length: int) -> DataFrame:
     marks = suspects.selectExpr(*ROW_KEY, "start AS opens", "start + windows AS closes").union(
         cleared.selectExpr(*ROW_KEY, "start + windows", "start")
     )
-    runs = "arrays_zip(sort_array(collect_list(opens)), sort_array(collect_list(closes)))"
+    runs = "arrays_zip(sort_array(marks.opens), sort_array(marks.closes))"
     return (
         marks.groupBy(ROW_KEY)
-        .agg(F.expr(f"filter({runs}, run -> run.`0` < run.`1`) AS runs"))
+        .agg(F.expr("collect_set(struct(opens, closes)) AS marks"))
+        .selectExpr(*ROW_KEY, f"filter({runs}, run -> run.`0` < run.`1`) AS runs")
         .selectExpr(*ROW_KEY, "runs.`0` AS starts", f"transform(runs.`1`, close -> close + {length - 1}) AS ends")
         .selectExpr(
             *ROW_KEY,

@@ -7,6 +7,7 @@ the offsets at which they start, and ignore windows that would cross from one te
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,10 +36,15 @@ def bucket_stretches(data: np.ndarray, offsets: np.ndarray, length: int, gram: i
     """Put every window into the bucket of its anchor: the one of its ``gram``-byte strings with the least hash.
 
     The anchor depends on the window's bytes alone, so equal windows share a bucket. So do most neighbours,
-    and that lets a whole stretch of suffixes travel as one row.
+    and that lets a whole stretch of suffixes travel as one row. A long text is taken in parts, and no text's
+    stretches depend on the texts around it.
     """
-    for origin in range(0, len(data) - length + 1, _SPAN):
-        span = data[origin : origin + _SPAN + length - 1]
+    long_texts = np.flatnonzero(np.diff(offsets) > _SPAN)
+    origins = [0, *(cut for text in long_texts for cut in range(offsets[text] + _SPAN, offsets[text + 1], _SPAN))]
+    for origin, end in pairwise([*origins, len(data)]):
+        span = data[origin : end + length - 1]
+        if len(span) < length:
+            continue
         bounds = np.clip(offsets - origin, 0, len(span))
         firsts, buckets = _anchor_runs(span, length, gram)
         cuts = np.sort(np.concatenate([firsts, bounds, np.maximum(bounds - length + 1, 0)]))
