@@ -30,7 +30,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every 200-byte string that occurs twice, recount ``n_chars``, and drop documents that have no text left."""
-    remaining = remove_repeats(docs, 200).where("text != ''")
+    remaining = remove_repeats(docs, 200, keep_empty=False)
     return remaining.withColumns({"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {})
 
 
