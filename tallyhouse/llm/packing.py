@@ -6,9 +6,11 @@ Each piece then finds its place from its rank among the pieces of its length, in
 
 from __future__ import annotations
 
+import string
+import struct
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from functools import partial
+from functools import lru_cache, partial
 from itertools import groupby
 from pathlib import Path
 
@@ -16,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import WordCache, flat_bytes, offsets_of, ranges, slices, split_words
 from tallyhouse.llm.columns import or_empty
@@ -25,7 +27,7 @@ from tallyhouse.llm.tables import shuffle_partitions, stage
 
 _ID = np.dtype("<u4")
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
-_WORDS_PER_CALL = 256
+_CACHED_ENDINGS = 1024
 _LANES_PER_PARTITION = 8
 
 
@@ -36,7 +38,8 @@ def tokenize_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``token_ids`` (little-endian unsigned
     32-bit numbers). ``by_word`` encodes each distinct word once per task, which is several times faster;
-    it gives the same ids for a tokenizer that splits at white space and drops it, and only for such a one.
+    it gives the same ids for a tokenizer that drops white space, splits there and between letters and
+    punctuation, and has no added tokens that begin with a letter.
 
     A null or empty text is the end id alone. Every row is a document of its own, even if its id is null or
     repeated. Other columns are ignored.
@@ -66,27 +69,42 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
 
 
 class _WordEncoder:
-    """Does the work of ``_encode_texts`` from the ids of single words."""
+    """Does the work of ``_encode_texts`` from the ids of single words.
+
+    Normalising and splitting cost a tokenizer more than its model does. Both are known in advance for a word
+    of plain letters, so that goes straight to the model, apart from its closing punctuation.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        # As a token of its own, the space shows where each word of a call ends.
-        tokenizer.add_tokens([AddedToken(" ", normalized=False)])
-        self._tokenizer = tokenizer
-        self._space = tokenizer.token_to_id(" ")
-        self._cache = WordCache(self._encode_words, pa.large_binary())
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spellings = dict(_spell_letters(tokenizer))
+        self._letters = frozenset(map(chr, self._spellings))
+        self._encode_ending = lru_cache(_CACHED_ENDINGS)(self._encode_in_full)
+        self._cache = WordCache(partial(map, self._encode_word), pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, word_offsets = split_words(texts)
         data, byte_offsets = flat_bytes(self._cache.values(words))
         return data.view(_ID), byte_offsets[word_offsets] // _ID.itemsize
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            ids = _encode(self._tokenizer, " ".join(words[first : first + _WORDS_PER_CALL]) + " ")
-            data, start = ids.tobytes(), 0
-            for end in (np.flatnonzero(ids == self._space) * _ID.itemsize).tolist():
-                yield data[start:end]
-                start = end + _ID.itemsize
+    def _encode_word(self, word: str) -> bytes:
+        stem = word.rstrip(string.punctuation)
+        if not stem or not self._letters.issuperset(stem):
+            return self._encode_in_full(word)
+        ids = [token.id for token in self._model.tokenize(stem.translate(self._spellings))]
+        return struct.pack(f"<{len(ids)}I", *ids) + self._encode_ending(word[len(stem) :])
+
+    def _encode_in_full(self, word: str) -> bytes:
+        return _encode(self._tokenizer, word).tobytes()
+
+
+def _spell_letters(tokenizer: Tokenizer) -> Iterator[tuple[int, str]]:
+    """The Latin, Greek and Cyrillic letters that the tokenizer keeps within a word, as its model sees them."""
+    for letter in filter(str.isalpha, map(chr, range(0x500))):
+        probe = tokenizer.normalizer.normalize_str(f"x{letter}x") if tokenizer.normalizer else f"x{letter}x"
+        match tokenizer.pre_tokenizer.pre_tokenize_str(probe):
+            case [(part, _)] if part[0] == part[-1] == "x":
+                yield ord(letter), part[1:-1]
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:
