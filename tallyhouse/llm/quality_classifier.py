@@ -33,7 +33,7 @@ class Dictionaries:
 
     def compare(self, texts: Iterable[bytes]) -> np.ndarray:
         """A row per text: the bytes that the good dictionary saves over the bad one, the text's bytes, and the
-        highest *margin*, which is the quotient of the two, among its chunks. All are 0 for an empty text.
+        *margin*, the quotient of the two, that the best fifth of its chunks reach. All are 0 for an empty text.
         """
         good, bad = (
             zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False).compress
@@ -42,8 +42,8 @@ class Dictionaries:
 
         def measure(text: bytes) -> tuple[int, int, float]:
             chunks = [(len(bad(chunk)) - len(good(chunk)), len(chunk)) for chunk in _chunks(text)]
-            best = max((saved / size for saved, size in chunks), default=0)
-            return sum(saved for saved, _ in chunks), len(text), best
+            margins = sorted(saved / size for saved, size in chunks) or [0]
+            return sum(saved for saved, _ in chunks), len(text), margins[len(margins) * 4 // 5]
 
         return np.array([measure(text) for text in texts], float).reshape(-1, 3)
 
@@ -52,7 +52,7 @@ class Dictionaries:
 class CompressionClassifier:
     """Two dictionaries and the logistic ``curve`` that turns their margins into a probability.
 
-    Besides the margin of the whole text, the curve sees that of its best chunk. Neither dictionary saves
+    Besides the margin of the whole text, the curve sees that of its best chunks. Neither dictionary saves
     anything on repetition, so that is what tells good text with repeated lines from mere repetition.
     """
 
