@@ -54,6 +54,8 @@ _HEADER_WORDS = _names("banner header masthead")
 _CONTENT_WORDS = _names("article content entry main post story")
 
 _WORDS_OF_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name such as "has-sidebar" or "tag-social" does not say what its element is.
+_QUALIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -114,7 +116,7 @@ class _PageReader(HTMLParser):
         if tag in _VOID:
             return
         values, parent = {name: value or "" for name, value in attrs}, self._current
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+        names = _QUALIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
         node = _Node(tag, parent, frozenset(word.lower() for word in _WORDS_OF_NAME.findall(names)))
         node.block = node if tag in _BLOCKS else parent.block
         node.article = parent.article or (node if tag == "article" else None)

@@ -33,7 +33,7 @@ class Dictionaries:
 
     def compare(self, texts: Iterable[bytes]) -> np.ndarray:
         """A row per text: the bytes that the good dictionary saves over the bad one, the text's bytes, and the
-        *margin*, the quotient of the two, that the best fifth of its chunks reach. All are 0 for an empty text.
+        *margin*, the quotient of the two, that the best tenth of its chunks reach. All are 0 for an empty text.
         """
         good, bad = (
             zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False).compress
@@ -43,7 +43,7 @@ class Dictionaries:
         def measure(text: bytes) -> tuple[int, int, float]:
             chunks = [(len(bad(chunk)) - len(good(chunk)), len(chunk)) for chunk in _chunks(text)]
             margins = sorted(saved / size for saved, size in chunks) or [0]
-            return sum(saved for saved, _ in chunks), len(text), margins[len(margins) * 4 // 5]
+            return sum(saved for saved, _ in chunks), len(text), margins[len(margins) * 9 // 10]
 
         return np.array([measure(text) for text in texts], float).reshape(-1, 3)
 

@@ -33,12 +33,13 @@ PAGES = {
         <form><p>{prose(51, 30)}</p><input></form></div><div>All rights reserved.</div>""",
     "split article": f"""<div>{LINKS}</div><div><h1>Title</h1><div class="a1">{PARAGRAPHS[0]}</div><div>{LINKS}</div>
         <div class="a1">{PARAGRAPHS[1]}</div><div class="a1">{"".join(PARAGRAPHS[2:])}</div></div>""",
+    "qualified names": f'<nav>{LINKS}</nav><div class="post has-comments tag-social"><h2>Title</h2>{BODY}</div>',
     "table layout": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY.replace('</p>', '')}<tr><td>Imprint</table>",
     "page in a form": f"<form><nav>{LINKS}</nav><div><h1>Title</h1>{BODY}</div></form>",
     "divisions as paragraphs": f"""<div><h1>Title</h1>{BODY.replace("p>", "div>")}</div>
         <div class=comments>{REMARKS}</div>""",
     "line breaks as paragraphs": f"<div>{LINKS}</div><div><h1>Title</h1>{'<br> <br/>'.join(BLOCKS)}</div>",
-    "wrapper of long comments": f"""<div class="with-sidebar"><div><h1>Title</h1>{BODY}</div>
+    "wrapper of long comments": f"""<div class="sidebar-layout"><div><h1>Title</h1>{BODY}</div>
         <ol class="comment-list">{REMARKS}</ol></div><div class="comments">{REMARKS}{REMARKS}</div>""",
     "hidden parts": f"""<head><title>x</title><style>p {{}}</style></head>
         <h1>Title</h1>{BODY}<script>s = "<p>no</p>"</script>
