@@ -96,6 +96,7 @@ def load_deliveries_with_restart(spark: SparkSession, data_dir: str) -> DataFram
 def retry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries one by one, retry the lines that came before their parent, and give their outcomes."""
     deliveries, store_dir = staged_deliveries(read_feeds(spark, data_dir)), new_workspace(spark, "store")
+    # Without any delivery there would be no store to retry from.
     open_store(spark, store_dir).begin().publish()
     catch_up(spark, deliveries, store_dir, initial_records=read_records(spark, data_dir))
     return retry_waiting_lines(spark, store_dir)

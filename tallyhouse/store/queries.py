@@ -116,6 +116,7 @@ def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert transactions and payouts from the event feed, with corrected amounts and payouts that became paid."""
     merged = _trial_load(spark, data_dir, *LEDGER_TABLES)
     parts = [_labelled(merged, table).withColumn("record_type", F.lit(kind)) for table, kind in LEDGER_TABLES.items()]
+    # Adding nothing writes the entries that the store starts with, as publishing would.
     merged.batch.write(OTHER_ENTRIES.name, OTHER_ENTRIES.of(spark))
     return (
         union_all([*parts, merged.batch[OTHER_ENTRIES.name].withColumn("action", F.lit("kept"))])

@@ -67,6 +67,10 @@ _CHANGES = {
         ],
         None,
     ),
+    "import_account_rows": ([_sometimes("id", 50, "'shared'", "email")], None),
+    "import_node_rows": ([_sometimes("node_id", 40, "'notes'", "table_name")], None),
+    "import_task_rows": ([_sometimes("task_id", 8, _pick(_ODD_DOCUMENTS, "task_id"), "parameters_json")], None),
+    "import_job_rows": ([_sometimes("job_id", 30, "1", "job_id")], None),
     "user_history": (["user_sk - 300 AS user_sk"], None),
     "feed_users": ([_sometimes("line_id", 40, "' '", "email")], None),
     "feed_nodes": ([_sometimes("line_id", 30, "''", "node_code")], None),

@@ -10,7 +10,8 @@ import pyarrow as pa
 from tallyhouse.model.feeds import FEEDS
 from tallyhouse.model.store import RECORDS
 
-DATA_TABLES = [*FEEDS, *(f"oltp_{name}" for name in RECORDS), "user_history"]
+_STACKS = [f"import_{kind}_rows" for kind in ("account", "node", "task", "job")]
+DATA_TABLES = [*FEEDS, *(f"oltp_{name}" for name in RECORDS), "user_history", *_STACKS]
 
 
 def at(text):

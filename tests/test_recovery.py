@@ -16,8 +16,9 @@ from tallyhouse.store.key_map import extend_key_map
 from tallyhouse.store.load import open_store
 from tallyhouse.store.queries import assign_surrogate_keys
 from tallyhouse.store.records import fold_tables
+from tallyhouse.store.retry import retry_waiting_lines
 from tests.sample_feeds import FIRST, write_delivery
-from tests.support import DATA_TABLES, at, connect, frame, rows_of
+from tests.support import DATA_TABLES, assert_same_rows, at, connect, frame, rows_of
 
 EARLY, LATE = at("2026-02-17"), at("2026-03-01")
 
@@ -72,6 +73,11 @@ def test_a_stopped_backlog_shows_the_previous_delivery_and_carries_on(spark, two
 
     assert rows_of(load_deliveries_with_restart(spark, two_deliveries)) == journal
 
+    connection = connect(two_deliveries)
+    assert_same_rows(retry_waiting_lines(spark, store_dir), connection.sql(sqltext.statement("retried_lines")))
+    in_one_batch = rows_of(connection.sql(sqltext.statement("load_operational_store")))
+    assert published_counts() == [(table, row_count) for table, *_, row_count in in_one_batch]
+
 
 def test_a_line_is_judged_against_the_store_of_its_own_delivery(spark, tmp_path):
     # The address and the password hash are made up for the test.
