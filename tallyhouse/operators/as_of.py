@@ -20,32 +20,46 @@ _VERSIONS_PER_PERIOD = 32
 
 @dataclass(frozen=True)
 class Versions:
-    """``rows`` are valid for their ``key`` from ``effective_from`` up to but not at ``effective_to``."""
+    """``rows`` are valid for their ``key`` from ``effective_from`` up to but not at ``effective_to``.
+
+    ``grids`` describes the periods of the keys that have several, and is None if there is no such key.
+    """
 
     rows: DataFrame
     key: str
-    grids: DataFrame
+    grids: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Versions:
         """Prepare any number of joins. An empty or reversed interval holds no event and is left out."""
         rows = rows.where("effective_from < effective_to")
-        grids = _grids(rows, key)
-        # Spark drops a join with a table that is known to be empty.
-        return cls(rows, key, grids.limit(0) if grids.isEmpty() else broadcast_if_small(grids))
+        long_histories = rows.groupBy(key).count().where(f"count > {_VERSIONS_PER_PERIOD}")
+        return cls(rows, key, None if long_histories.isEmpty() else broadcast_if_small(_grids(rows, key)))
 
-    def join(self, events: DataFrame, at: str, how: str = "inner") -> DataFrame:
-        """Each event with the other columns of every version of its key that is valid at its time ``at``."""
+    def known_as(self, names: DataFrame, key: str) -> Versions:
+        """The same versions under another ``key``, of which ``names`` pairs each with one present key."""
 
-        def with_period(rows: DataFrame, period: str) -> DataFrame:
-            return rows.join(self.grids, self.key, "left").selectExpr(*rows.columns, f"{period} AS _period")
+        def renamed(rows: DataFrame) -> DataFrame:
+            return rows.join(names.select(self.key, key), self.key).drop(self.key)
 
-        pieces = with_period(self.rows, f"explode(sequence({_period('effective_from')}, {_period('effective_to')}))")
-        hidden = {name: f"_version_{name}" for name in (self.key, "_period", "effective_from", "effective_to")}
-        key, period, start, end = hidden.values()
-        valid = F.expr(f"{self.key} = {key} AND _period = {period} AND {start} <= {at} AND {at} < {end}")
-        joined = with_period(events, _period(at)).join(pieces.withColumnsRenamed(hidden), valid, how)
-        return joined.drop("_period", *hidden.values())
+        return Versions(
+            renamed(self.rows), key, None if self.grids is None else broadcast_if_small(renamed(self.grids))
+        )
+
+    def join(self, events: DataFrame, at: str, how: str = "inner") -> DataFrame:
+        """Each event with the other columns of every version of its key that is valid at its time ``at``."""
+        pieces, keys = self.rows, [self.key]
+        if self.grids is not None:
+            reached = f"explode(sequence({_period('effective_from')}, {_period('effective_to')}))"
+            events, pieces = self._with_period(events, _period(at)), self._with_period(pieces, reached)
+            keys.append("_period")
+        hidden = {name: f"_version_{name}" for name in (*keys, "effective_from", "effective_to")}
+        same_key = " AND ".join(f"{name} = {hidden[name]}" for name in keys)
+        valid = F.expr(f"{same_key} AND {hidden['effective_from']} <= {at} AND {at} < {hidden['effective_to']}")
+        return events.join(pieces.withColumnsRenamed(hidden), valid, how).drop("_period", *hidden.values())
+
+    def _with_period(self, rows: DataFrame, period: str) -> DataFrame:
+        return rows.join(self.grids, self.key, "left").selectExpr(*rows.columns, f"{period} AS _period")
 
 
 def _grids(versions: DataFrame, key: str) -> DataFrame:

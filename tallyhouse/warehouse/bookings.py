@@ -46,14 +46,10 @@ def finance_bookings(records: Tables, accounts: DataFrame, how: str = "inner") -
     return _versions(records, accounts).join(events, "event_ts", how)
 
 
-def version_intervals(records: Tables, accounts: DataFrame) -> DataFrame:
-    """The ``user_sk`` and interval of the stored users' versions, by ``user_id``."""
-    intervals = accounts.selectExpr("user_nk AS email", "user_sk", "effective_from", "effective_to")
-    return intervals.join(records["users"].select("email", "user_id"), "email").drop("email")
-
-
 def _versions(records: Tables, accounts: DataFrame) -> Versions:
-    return Versions.of(version_intervals(records, accounts), "user_id")
+    """The ``user_sk`` of the stored users' versions, by ``user_id``."""
+    intervals = accounts.selectExpr("user_nk AS email", "user_sk", "effective_from", "effective_to")
+    return Versions.of(intervals, "email").known_as(records["users"], "user_id")
 
 
 def _with_seeded(rows: DataFrame, dimension: str, on: list[str], how: str) -> DataFrame:

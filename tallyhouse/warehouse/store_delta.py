@@ -23,7 +23,6 @@ from tallyhouse.operators.merge import partitions_of
 from tallyhouse.operators.rows import union_all
 from tallyhouse.sources.layer import Snapshot
 from tallyhouse.store.records import fold_tables
-from tallyhouse.warehouse.bookings import version_intervals
 from tallyhouse.warehouse.extracts import job_event_time
 
 
@@ -44,8 +43,13 @@ class StoreDelta:
 
     def shifted_accounts(self, accounts_before: DataFrame, accounts: DataFrame) -> Versions:
         """By ``user_id``, the spans of time in which the two histories do not have the same valid versions."""
-        old = version_intervals(self.before, accounts_before).toDF("user_sk", "old_from", "old_to", "user_id")
-        new = version_intervals(self.after, accounts).toDF("user_sk", "new_from", "new_to", "user_id")
+
+        def intervals(store: Snapshot, history: DataFrame, side: str) -> DataFrame:
+            return history.join(store["users"].withColumnRenamed("email", "user_nk"), "user_nk").selectExpr(
+                "user_sk", "user_id", f"effective_from AS {side}_from", f"effective_to AS {side}_to"
+            )
+
+        old, new = intervals(self.before, accounts_before, "old"), intervals(self.after, accounts, "new")
         # A version that one history lacks counts there as empty.
         spans = old.join(new, ["user_sk", "user_id"], "full").selectExpr(
             "user_id",
