@@ -19,6 +19,8 @@ _STARTUP_SETTINGS = {
     # A load runs the same few hundred generated classes for every delivery.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Parquet has checksums of its own, so a local disk needs no second file beside each one.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
 _RUNTIME_SETTINGS = {
@@ -26,6 +28,8 @@ _RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spare a shuffle join its sorts where every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Opening a file costs more than a few rows do, so a small table with many dates is still written by all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Unlike the default, this type has statistics, so that filters on times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -41,6 +45,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Give any session the run-time settings that the jobs count on, except those that it sets itself."""
     # List the folders of a partitioned table with one task per core instead of one task per folder.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    if spark.sparkContext.master.startswith("local["):
+        # On one machine, a job lists folders no faster than a loop does.
+        listing["spark.sql.sources.parallelPartitionDiscovery.threshold"] = 10_000
     for name, value in {**_RUNTIME_SETTINGS, **listing}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
