@@ -6,6 +6,9 @@ fields are read as text and converted only if they are spelled as the dialect sa
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,14 +31,9 @@ def typed(text: Column, kind: str) -> Column:
     return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(kind))
 
 
-def first_misfit(feed: Table) -> Column:
-    """For a record with the feed's columns as text: the first field that does not fit its type, or null."""
-    misfits = (
-        F.when(typed(F.col(name), kind).isNull(), F.concat(F.lit(f"{name} is not of type {kind}: "), name))
-        for name, kind in feed.columns.items()
-        if kind != TEXT
-    )
-    return F.coalesce(*misfits, F.lit(None).cast(TEXT))
+def all_fields_fit(feed: Table) -> Column:
+    """For a record with the feed's columns as text: whether each is null or a value of its type."""
+    return reduce(and_, (F.isnull(name) | typed(F.col(name), kind).isNotNull() for name, kind in feed.columns.items()))
 
 
 def typed_columns(feed: Table) -> list[Column]:

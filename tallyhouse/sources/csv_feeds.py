@@ -15,13 +15,13 @@ from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant
 from tallyhouse.lazy import Lazy, Tables, once, side_by_side
 from tallyhouse.model.feeds import FEEDS
-from tallyhouse.model.table import Table
+from tallyhouse.model.table import TEXT, Table
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.rows import union_all
 from tallyhouse.session import materialize
@@ -114,9 +114,16 @@ def _as_text(feed: Table) -> str:
 
 
 def _strictly_typed(texts: DataFrame, feed: Table) -> DataFrame:
-    misfit, file = csv_dialect.first_misfit(feed), F.col("_metadata.file_path")
-    fits = F.when(misfit.isNull(), True).otherwise(F.raise_error(F.concat(misfit, F.lit(" in "), file)))
-    return texts.where(fits).select(*csv_dialect.typed_columns(feed), file.alias("file"))
+    file = F.col("_metadata.file_path")
+
+    def converted(name: str, kind: str) -> Column:
+        complaint = F.concat(F.lit(f"{name} is not of type {kind}: "), name, F.lit(" in "), file)
+        refusal = F.when(F.isnotnull(name), F.raise_error(complaint))
+        return F.col(name) if kind == TEXT else F.coalesce(csv_dialect.typed(F.col(name), kind), refusal).alias(name)
+
+    # Spark cannot prune what goes into a generator, so every field is converted, and only once.
+    record = F.struct(*(converted(name, kind) for name, kind in feed.columns.items()), file.alias("file"))
+    return texts.select(F.inline(F.array(record)))
 
 
 def _require_closed_quotes(spark: SparkSession, feed: str, paths: Sequence[str]) -> None:
@@ -184,7 +191,7 @@ def read_damaged_feed(spark: SparkSession, feed: Table, path: str) -> DataFrame:
     verdict = (
         F.when(~csv_dialect.has_sound_quotes("raw_text"), "bad_quote")
         .when(F.size("fields") != len(feed.columns), "wrong_field_count")
-        .when(csv_dialect.first_misfit(feed).isNotNull(), "bad_value")
+        .when(~csv_dialect.all_fields_fit(feed), "bad_value")
         .otherwise("accepted")
     )
     judged = texts.withColumn("verdict", verdict)

@@ -15,7 +15,7 @@ from tallyhouse.model.codes import LOOKUPS
 from tallyhouse.model.entities import JOBS, METRICS, NODES, USERS
 from tallyhouse.model.feeds import ARRIVAL, FEEDS
 from tallyhouse.model.store import CLAIMS, KEY_MAP, OPERATIONAL_TABLES, QUARANTINE, STORE_TABLES
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.operators.merge import Changes, insert_missing, partitions_of, upsert
 from tallyhouse.operators.rows import latest, union_all
 from tallyhouse.sources.data_folder import read_records, require_export
@@ -128,7 +128,7 @@ def note_claims(batch: Batch, intake: Intake) -> Changes:
         screened = intake.screened[feed]
         own, waiting = claims(feed, screened), quarantine_rows(feed, screened).where(WAITING).select("key")
         keys = intake.narrow(waited, own.select("key"), feed).union(waiting)
-        return latest(lookup(own, keys.distinct(), "key", "left_semi"), ["key", "part"], ARRIVAL)
+        return latest(own.join(broadcast_if_small(keys.distinct()), "key", "left_semi"), ["key", "part"], ARRIVAL)
 
     return _append_new(batch, intake, CLAIMS.name, side_by_side(batch.layer.spark, CHILD_FEEDS, contested))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -111,27 +111,28 @@ def _with_parent_id(lines: DataFrame, children: Sequence[Entity], known_ids: Tab
     return lookup(wanting, parents, ["parent_kind", "parent_key"], "left").drop("parent_kind", "parent_key")
 
 
-def _exact_values(entity: Entity, columns: Iterable[str], parsed: Collection[str]) -> str:
-    """SQL for a text that is equal for two lines just if they are of one kind and would store equal ``columns``."""
+def _stored_text(entity: Entity, column: str, parsed: Collection[str]) -> str:
+    """SQL for a text that is equal for two lines just if they would store equal values of ``column``."""
+    if FEEDS[entity.feed].columns[column] == TIME:
+        return f"string(unix_micros({column}))"
+    if entity in _PARSED and _PARSED[entity].source == column and _PARSED[entity].column in parsed:
+        return f"string({_PARSED[entity].column})"
+    return f"trim({column})" if column in TRIMMED_COLUMNS else f"string({column})"
 
-    def stored(column: str) -> str:
-        if FEEDS[entity.feed].columns[column] == TIME:
-            return f"unix_micros({column})"
-        if entity in _PARSED and _PARSED[entity].source == column and _PARSED[entity].column in parsed:
-            return _PARSED[entity].column
-        return f"trim({column})" if column in TRIMMED_COLUMNS else column
 
-    return f"to_json(array('{entity.name}', {', '.join(f'string({stored(column)})' for column in columns)}))"
+def _line_key(entities: Sequence[Entity], parsed: Collection[str]) -> Column:
+    """Kind and key as one text. Of a key's columns only the first can hold a space, so it is unambiguous."""
 
+    def key(entity: Entity) -> str:
+        return " || ' ' || ".join([f"'{entity.name}'", *(_stored_text(entity, name, parsed) for name in entity.key)])
 
-def _line_key(entities: Sequence[Entity], parsed: Collection[str]) -> Column:
-    return F.expr(per_entity(entities, lambda entity: _exact_values(entity, entity.key, parsed)))
+    return F.expr(per_entity(entities, key))
 
 
 def _refuse_conflicts(judged: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     def values(entity: Entity) -> str:
         columns = entity.required if entity in EVENTS else FEEDS[entity.feed].attributes
-        return _exact_values(entity, columns, judged.columns)
+        return f"to_json(array({', '.join(_stored_text(entity, column, judged.columns) for column in columns)}))"
 
     keyed = materialize(judged.withColumn("key", _line_key(entities, judged.columns)))
     content = per_entity(entities, values)
