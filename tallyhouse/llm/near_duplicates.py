@@ -6,8 +6,10 @@ Only the components of the links are wanted, so the pairs within a bucket are ne
 2. Each bucket elects as its leader the member that shares the most buckets with others, which in a group of
    near copies is the one closest to the original. Every member is compared with its leaders.
 3. A set's *home* is the best leader that it is linked with. Sets with the same home need no comparison.
-4. The remaining pairs among a leader's followers are compared in tiles of bounded size, and a tile
-   reports only which homes it joins.
+4. A leader's followers form a group. Where many of them have other homes than most, as pages from one
+   template do, that crowd is regrouped by its rare shingles, which loses no link.
+5. The remaining pairs within a group are compared in tiles of bounded size, and a tile reports only which
+   homes it joins.
 """
 
 from __future__ import annotations
@@ -23,14 +25,17 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import slices
 from tallyhouse.llm.columns import ROW_KEY, keyed_texts, row_key
 from tallyhouse.llm.min_max_hash import AGREEING_BANDS, MinMaxHasher, bands_needed, shingle_sets, similar_pairs
+from tallyhouse.llm.rare_shingles import group_by_rare_shingles
 from tallyhouse.llm.tables import stage
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.joins import broadcast_if_small, lookup
+from tallyhouse.operators.joins import broadcast_counted, broadcast_if_small, lookup
 from tallyhouse.session import materialize
 
 _LONGS = pa.list_(pa.int64())
 # A set takes up one place in a block for every this many shingles that it has.
 _SHINGLES_PER_PLACE = 1024
+# Regrouping a set costs about as much as sending it to this many tiles.
+_CROWD_BLOCKS = 8
 
 
 def find_near_duplicates(
@@ -65,7 +70,8 @@ def find_near_duplicates(
     homes = broadcast_if_small(links.groupBy("set_id").agg(F.expr("max(struct(standing, leader)).leader AS home")))
 
     to_leaders = _at_home(_at_home(links, homes).selectExpr("home AS a", "leader AS set_id"), homes)
-    among_followers = _link_within_tiles(_tiles(_at_home(followers, homes), block_sets), shingles, percent)
+    members = _at_home(followers, homes).selectExpr("leader AS group", "set_id", "n_shingles", "home")
+    among_followers = _link_within_tiles(_tiles(members, shingles, percent, block_sets), shingles, percent)
     joined = connected_components(to_leaders.selectExpr("a", "home AS b").union(among_followers))
 
     joined = broadcast_if_small(joined.withColumnRenamed("vertex", "home"))
@@ -160,35 +166,55 @@ def _at_home(rows: DataFrame, homes: DataFrame) -> DataFrame:
     return lookup(rows, homes, "set_id", "left").withColumn("home", F.coalesce("home", "set_id"))
 
 
-def _tiles(followers: DataFrame, block_sets: int) -> DataFrame:
-    """Deal a leader's followers into tiles so that any two with different homes meet in one.
+def _tiles(members: DataFrame, shingles: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """Tiles in which any two linked ``members`` of a ``group`` meet, unless they have the same ``home``."""
+    blocks = materialize(_count_blocks(members, block_sets))
+    is_crowd = F.col("side_blocks") > _CROWD_BLOCKS
+    groups, crowds = blocks.select(F.count("*"), F.count_if(is_crowd)).first()
+    tiles = _deal(members, broadcast_counted(blocks.where(~is_crowd), groups - crowds))
+    if not crowds:
+        return tiles
 
-    Those of the most common home fill the last blocks and the others the first. A tile is a pair of blocks,
-    except for two of the last kind, so a large group of near copies needs hardly any.
-    """
+    crowded = broadcast_counted(blocks.where(is_crowd).select("group"), crowds)
+    crowd = broadcast_if_small(members.join(crowded, "group", "left_semi").drop("group").distinct())
+    regrouped = group_by_rare_shingles(shingles.join(crowd, "set_id", "left_semi"), percent)
+    members = materialize(regrouped.join(crowd, "set_id"))
+    return tiles.union(_deal(members, _count_blocks(members, block_sets)))
+
+
+def _count_blocks(members: DataFrame, block_sets: int) -> DataFrame:
+    """Per group with several homes: the most common one, and the blocks that its sets and the others fill."""
     places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
-    by_home = followers.groupBy("leader", "home").agg(F.sum(F.least(places, F.lit(block_sets))).alias("places"))
-    unsettled = (
-        by_home.groupBy("leader")
+    by_home = members.groupBy("group", "home").agg(F.sum(F.least(places, F.lit(block_sets))).alias("places"))
+    return (
+        by_home.groupBy("group")
         .agg(F.expr("max(struct(places, home)) AS main"), F.expr("sum(places) AS places"))
         .where("places > main.places")
         .selectExpr(
-            "leader",
+            "group",
             "main.home AS main_home",
             f"ceil((places - main.places) / {block_sets}) AS side_blocks",
             f"ceil(main.places / {block_sets}) AS main_blocks",
         )
     )
+
+
+def _deal(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Deal each group's members into tiles so that any two with different homes meet in one.
+
+    Those of the most common home fill the last blocks and the others the first. A tile is a pair of blocks,
+    except for two of the last kind, so a large group of near copies needs hardly any.
+    """
     in_main, in_side = "side_blocks + pmod(xxhash64(set_id), main_blocks)", "pmod(xxhash64(set_id), side_blocks)"
     return (
-        lookup(followers, broadcast_if_small(unsettled), "leader")
+        lookup(members, blocks, "group")
         .selectExpr(
             "*",
             f"if(home = main_home, {in_main}, {in_side}) AS block",
             "explode(sequence(0, side_blocks - 1 + if(home = main_home, 0, main_blocks))) AS partner",
         )
         .where("block != partner")
-        .selectExpr("leader", "least(block, partner) AS low", "greatest(block, partner) AS high", "set_id", "home")
+        .selectExpr("group", "least(block, partner) AS low", "greatest(block, partner) AS high", "set_id", "home")
     )
 
 
@@ -203,4 +229,4 @@ def _link_within_tiles(tiles: DataFrame, shingles: DataFrame, percent: int) -> D
             least = lower
         return pa.table({"a": homes, "b": least}).filter(homes != least)
 
-    return tiles.join(shingles, "set_id").groupBy("leader", "low", "high").applyInArrow(link, "a long, b long")
+    return tiles.join(shingles, "set_id").groupBy("group", "low", "high").applyInArrow(link, "a long, b long")

@@ -6,13 +6,15 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.min_max_hash import MinMaxHasher
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from tallyhouse.llm.rare_shingles import group_by_rare_shingles
 from tallyhouse.llm.tables import read_table
-from tests.llm.support import documents, prose, with_clashes
+from tests.llm.support import documents, prose, table, with_clashes
 from tests.support import rows_of
 
 
@@ -76,6 +78,39 @@ def test_links_that_bypass_every_leader_are_found(spark, block_sets):
     assert found(spark, rows, 85, block_sets=block_sets) == expected
 
 
+def test_pages_from_one_template_are_told_apart(spark):
+    draw, template = random.Random(0), prose(0, 120)
+    bodies = [prose(1 + n // 2, draw.randint(12, 45)) for n in range(240)]
+    rows = [(n, f"{template} {body}") for n, body in enumerate(bodies)]
+    expected = brute_force(rows, 85)
+    assert 60 < sum(kept for *_, kept in expected) < 200
+    assert found(spark, rows, 85, block_sets=4) == expected
+
+
+def rare_groups(spark, sets, percent):
+    rows = table(spark, list(enumerate(map(sorted, sets))), set_id=pa.int64(), shingles=pa.list_(pa.int64()))
+    groups = [set() for _ in sets]
+    for group, set_id in group_by_rare_shingles(rows, percent).select("group", "set_id").collect():
+        groups[set_id].add(group)
+    return groups
+
+
+def test_all_similar_sets_share_a_rare_shingle(spark):
+    draw = random.Random(0)
+    sets = [set(draw.sample(range(14), draw.randint(1, 12))) for _ in range(150)]
+    groups = rare_groups(spark, sets, 80)
+    pairs = combinations(range(len(sets)), 2)
+    similar = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert len(similar) > 50 and all(groups[a] & groups[b] for a, b in similar)
+
+
+def test_a_template_alone_makes_no_group(spark):
+    # Each set is similar to the bare template, but two of them are similar only if they share their own part.
+    sets = [{*range(100), *range(1000 * n, 1000 * n + 10)} for n in [1, *range(1, 300)]]
+    first, second, *others = rare_groups(spark, sets, 85)
+    assert len(first) == 1 and first == second and not any(others)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(0, 200), prose(1, 200)
     rows = [(3, text), (3, text), (4, text + " more"), (3, other), (None, text), (5, None), (6, "")]
