@@ -6,16 +6,16 @@ Spark's own file writer, so any Hadoop file system works and a retried task leav
 
 from __future__ import annotations
 
-import gzip
 import io
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import flat_bytes
 from tallyhouse.llm.columns import or_empty
 from tallyhouse.llm.tables import stage
 from tallyhouse.operators.joins import broadcast_if_small, lookup
@@ -120,34 +120,53 @@ def _write_gzip_members(records: DataFrame, folder: str) -> None:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the ``.warc`` and ``.warc.gz`` files in ``folder``; a task holds one file at a time.
+    """The records of the ``.warc`` and ``.warc.gz`` files in ``folder``.
 
     Returns ``record_type``, ``record_id``, ``url``, ``page_id``, ``payload_digest``, ``refers_to_record``
     and ``payload``, which is the block without its HTTP header. A damaged file raises an error.
+
+    A compressed file streams through its task, so it may have any size. A plain one is read whole, since
+    Spark would split it at lines that need not start a record.
     """
 
-    def parse(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([*((column, pa.string()) for column in _FIELDS), ("payload", pa.binary())])
         rows, size = [], 0
-        for content in (content for batch in files for content in batch["content"]):
-            for fields, payload in parse_records(content.as_py()):
-                rows.append({**{column: fields.get(name) for column, name in _FIELDS.items()}, "payload": payload})
-                size += len(payload) + sum(map(len, fields.values()))
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
+        for fields, payload in parse_records(flat_bytes(batch["content"])[0].data for batch in batches):
+            rows.append({**{column: fields.get(name) for column, name in _FIELDS.items()}, "payload": payload})
+            size += len(payload) + sum(map(len, fields.values()))
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}").select("content")
-    records = files.mapInArrow(parse, "".join(f"{column} string, " for column in _FIELDS) + "payload binary")
+    # One task gets all lines of a compressed file in their order, and the text reader passes their bytes through.
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.warc.gz")
+    plain = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc").select("content")
+    contents = plain.union(lines.select(F.concat(F.col("value").cast("binary"), F.lit(b"\n"))))
+    records = contents.mapInArrow(parse, "".join(f"{column} string, " for column in _FIELDS) + "payload binary")
     return records.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
-def parse_records(content: bytes) -> Iterator[tuple[dict[bytes, bytes], bytes]]:
-    """The header fields, by lower-case name, and the payload of each record of one file."""
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+class _ChunkStream(io.RawIOBase):
+    """Consecutive chunks of bytes as a file."""
+
+    def __init__(self, chunks: Iterable[bytes | memoryview]) -> None:
+        self._chunks, self._rest = filter(len, chunks), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        chunk = self._rest or memoryview(next(self._chunks, b""))
+        size = min(len(buffer), len(chunk))
+        buffer[:size], self._rest = chunk[:size], chunk[size:]
+        return size
+
+
+def parse_records(chunks: Iterable[bytes | memoryview]) -> Iterator[tuple[dict[bytes, bytes], bytes]]:
+    """The header fields, by lower-case name, and the payload of each record. ``chunks`` may be cut anywhere."""
+    stream = io.BufferedReader(_ChunkStream(chunks), _BATCH_BYTES)
     while version := stream.readline():
         if not version.startswith(b"WARC/"):
             raise ValueError(f"a WARC record cannot start with {version[:40]!r}")

@@ -1,5 +1,7 @@
 """Pages survive the way through deduplicated archives, and the files follow the format."""
 
+import gzip
+import random
 import re
 import zlib
 from collections import Counter
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import utc
 from tallyhouse.llm.warc import parse_records, read_archives, resolve_revisits, write_archives
 from tests.llm.support import prose, table, with_clashes
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 PAGE = prose(0, 40)
 # Made up to look like the start of another record.
@@ -55,7 +57,7 @@ def test_each_record_is_a_gzip_member_and_a_revisit_has_no_payload(spark, tmp_pa
     assert response.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and response.endswith(
         f"\n{PAGE}\r\n\r\n".encode()
     )
-    (original, _), (fields, payload) = parse_records(response + revisit)
+    (original, _), (fields, payload) = parse_records([response[:7], b"", response[7:] + revisit])
     assert payload == b"" and fields[b"warc-type"] == b"revisit" and fields[b"warc-date"] == b"2026-02-01T00:00:00Z"
     assert fields[b"warc-refers-to"] == original[b"warc-record-id"] != fields[b"warc-record-id"]
     assert fields[b"warc-refers-to-target-uri"] == b"about:blank"
@@ -65,7 +67,30 @@ def test_each_record_is_a_gzip_member_and_a_revisit_has_no_payload(spark, tmp_pa
     archive(spark, rows, tmp_path / "second")
     assert sorted(gzip_members(tmp_path / "second")) == [response, revisit]
     with pytest.raises(ValueError, match="stated length"):
-        list(parse_records(response[:-9]))
+        list(parse_records([response[:-9]]))
+
+
+def resource(page_id, block):
+    head = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Page-ID: {page_id}\r\nContent-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
+
+
+def test_any_bytes_are_read_from_compressed_and_plain_files_in_batches_that_cut_records(spark, tmp_path):
+    blocks = [b"", b"\r", b"\n", b"\r\n", b"\xef\xbb\xbf\xff\n\xef\xbb\xbf", random.Random(0).randbytes(200_000)]
+    for place, name in enumerate(["a.warc.gz", "b.warc.gz", "c.warc", "d.warc"]):
+        content = b"".join(resource(10 * place + n, block) for n, block in enumerate(blocks))
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    expected = {10 * place + n: block for place in range(4) for n, block in enumerate(blocks)}
+    small = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.files.maxPartitionBytes": "50k"}
+    for options in (small, {"spark.sql.files.minPartitionNum": "1"}):
+        with settings(spark, options):
+            assert dict(read_archives(spark, str(tmp_path)).select("page_id", "payload").collect()) == expected
+
+
+def test_a_compressed_file_that_is_cut_short_is_refused(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(resource(1, b"one")) + gzip.compress(resource(2, b"two"))[:11])
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        read_archives(spark, str(tmp_path)).count()
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
