@@ -84,13 +84,23 @@ def remove_repeats(documents: DataFrame, length: int = 200, keep_empty: bool = T
     found = find_repeats(documents, length)
     if not keep_empty:
         found = found.where("n_removed < n_bytes")
-    # Decoding turns each stray byte at a cut into the replacement character.
-    parts = F.transform("kept", lambda part: F.btrim(F.make_valid_utf8(part.cast("string")), F.lit("\ufffd")))
+    parts = F.transform("kept", _whole_characters)
     text = F.when(F.size("spans") == 0, F.col("document.text")).otherwise(F.array_join(parts, ""))
     rewritten = F.col("document").withField("text", text).alias("document")
     return found.select(rewritten).select("document.*")
 
 
+def _whole_characters(part: Column) -> Column:
+    """UTF-8 bytes as text, without the remains of a character at either end."""
+
+    def stray(edge: Column, in_hex: str) -> Column:
+        return F.shiftright(F.length(F.regexp_extract(F.hex(edge), in_hex, 0)), 1)
+
+    head = stray(F.substring(part, 1, 3), "^([89AB].)*")
+    tail = stray(F.substring(part, -3, 3), "([C-F].|[EF].[89AB].|F.[89AB].[89AB].)$")
+    return F.make_valid_utf8(F.substring(part, head + 1, F.length(part) - head - tail).cast("string"))
+
+
 def _gram_lengths(length: int) -> list[int]:
     """Ever longer q-grams, from about a third of a window to all of it."""
     grams = [max(WORD_BYTES, 1 << (length // 3).bit_length() - 1)]

@@ -103,6 +103,19 @@ def test_text_loses_characters_that_a_cut_splits(spark):
     assert rows_of(remove_repeats(documents(spark, rows))) == [(1, "one."), (2, "two!"), *rows[2:]]
 
 
+def test_whole_characters_beside_a_cut_stay(spark):
+    # Characters of two to four bytes, many of which share their first or last bytes, and the replacement character.
+    edges = [*"éè€₭₮ガ😀😁🙀𐐀�", "", "a"]
+    draw, passages = random.Random(0), [f"<{n:02d}>" * 3 for n in range(70)]
+    texts = ["".join(draw.choice(edges) + draw.choice(passages) for _ in "ab") + draw.choice(edges) for _ in range(90)]
+    expected = []
+    for text, (spans, _) in zip(texts, brute_force(texts, 12)):
+        cuts = [0, *(at for span in spans for at in span), None]
+        parts = (text.encode()[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
+        expected.append("".join(part.decode(errors="ignore") for part in parts))
+    assert rows_of(remove_repeats(documents(spark, enumerate(texts)), 12)) == list(enumerate(expected))
+
+
 def test_no_documents(spark):
     assert find_repeats(documents(spark, [])).count() == 0
 
