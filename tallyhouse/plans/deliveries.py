@@ -18,15 +18,12 @@ from tallyhouse.operators.merge import INSERTED, UPDATED
 from tallyhouse.operators.rows import row_counts
 from tallyhouse.sources.layer import Batch, Guard, Layer
 from tallyhouse.store.load import merge_feeds, open_store
+from tallyhouse.store.precedence import LateDeliveryError
 from tallyhouse.store.records import split_records
 
 _JOURNAL = Table("journal", dict(batch_ts=TIME, table_name=TEXT, inserted=COUNT, updated=COUNT, row_count=COUNT))
 
 
-class LateDeliveryError(ValueError):
-    """A delivery turned up after a newer one was loaded."""
-
-
 def catch_up(
     spark: SparkSession,
     deliveries: Mapping[datetime, Tables],

@@ -19,8 +19,10 @@ from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.operators.merge import Changes, insert_missing, partitions_of, upsert
 from tallyhouse.operators.rows import latest, union_all
 from tallyhouse.sources.data_folder import read_records, require_export
+from tallyhouse.sources.deliveries import delivery_times
 from tallyhouse.sources.layer import Batch, Guard, Layer, Snapshot
 from tallyhouse.store.intake import ENTITY_OF_TABLE, Intake
+from tallyhouse.store.precedence import note_deliveries
 from tallyhouse.store.records import fold_tables
 from tallyhouse.store.screening import WAITING, accepted, claims, quarantine_rows
 
@@ -70,6 +72,8 @@ def merge_feeds(batch: Batch, feeds: Tables, only: Collection[str] | None = None
     All tables are worked on at once; each waits just for the ids of its parents. A whole load also
     seeds the lookups that are absent. A trial load, which is not for publishing, writes ``only`` some
     tables and quarantines just their feeds; naming the quarantine alone screens all feeds and merges none.
+
+    A whole load raises ``LateDeliveryError`` if its lines would overwrite those of a newer delivery.
     """
     spark = batch.layer.spark
     tables = [name for name in OPERATIONAL_TABLES if only is None or name in only]
@@ -86,9 +90,14 @@ def merge_feeds(batch: Batch, feeds: Tables, only: Collection[str] | None = None
             return _append_new(batch, intake, name, faults)
         return note_claims(batch, intake) if name == CLAIMS.name else merge_table(batch, intake, name)
 
+    def check_order() -> None:
+        if not only:
+            timed = {feed: lines.dropna(subset="batch_ts") for feed, lines in intake.screened.items()}
+            note_deliveries(batch, delivery_times(timed))
+
     extras = [] if only else [CLAIMS.name, *(name for name in LOOKUPS if batch.is_blank(name))]
     steps = [*tables, QUARANTINE.name, *extras]
-    next_ids, changes = together(spark, intake.next_ids, lambda: side_by_side(spark, steps, write))
+    next_ids, changes, _ = together(spark, intake.next_ids, lambda: side_by_side(spark, steps, write), check_order)
     return MergedFeeds(batch, {name: changes[name] for name in tables}, intake.known_ids, next_ids)
 
 

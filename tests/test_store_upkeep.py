@@ -5,14 +5,17 @@ import json
 import pytest
 
 from tallyhouse.model.store import IMPORTED_NAMES, OPERATIONAL_TABLES
-from tallyhouse.plans.deliveries import LateDeliveryError, catch_up
+from tallyhouse.plans.deliveries import catch_up
 from tallyhouse.plans.queries import export_and_restore_store
+from tallyhouse.plans.runs import load_store
 from tallyhouse.sources.data_folder import read_feeds, read_imported_store
 from tallyhouse.sources.deliveries import staged_deliveries
 from tallyhouse.store.adoption import adopt_store, summarise_fates
 from tallyhouse.store.load import open_store
+from tallyhouse.store.precedence import LateDeliveryError, note_deliveries
 from tallyhouse.store.records import fold_tables
 from tallyhouse.store.retry import retry_waiting_lines
+from tests.sample_feeds import SECOND, write_delivery
 from tests.small_service import (
     EARLY,
     LATE,
@@ -86,14 +89,32 @@ def test_released_lines_free_their_children_and_undo_no_newer_line(spark, caught
     assert open_store(spark, store_dir).snapshot().contents == store.contents
 
 
-def test_an_older_delivery_cannot_overwrite_a_newer_one(spark, caught_up):
+def test_an_older_delivery_cannot_overwrite_a_newer_one(spark, caught_up, tmp_path):
     deliveries, store_dir = caught_up
     version = open_store(spark, store_dir).latest_version()
     with pytest.raises(LateDeliveryError):
         catch_up(spark, {**deliveries, jan(31): deliveries[EARLY]}, store_dir)
+    with pytest.raises(LateDeliveryError):
+        load_store(spark, write_delivery(SECOND, tmp_path / "feeds"), store_dir, delivered_at=jan(31))
     assert open_store(spark, store_dir).latest_version() == version
 
 
+def test_old_lines_may_come_again_only_with_the_newest_delivery(spark, tmp_path):
+    store = open_store(spark, str(tmp_path))
+
+    def load(*days):
+        batch = store.begin()
+        note_deliveries(batch, [jan(day) for day in days])
+        batch.publish()
+
+    for days in [(), (1, 3), (1, 3), (3,), (1, 3, 5), (7,), ()]:
+        load(*days)
+    store.begin().publish()
+    for days in [(6,), (1, 3, 5), (6, 8)]:
+        with pytest.raises(LateDeliveryError):
+            load(*days)
+
+
 def test_a_restore_loses_orphans_and_keys_that_collide_and_nothing_else(spark, tmp_path):
     tables = {
         **SERVICE,
