@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from tallyhouse.model.store import CLAIMS, KEY_MAP, OPERATIONAL_TABLES, QUARANTI
 from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.operators.merge import Changes, insert_missing, partitions_of, upsert
 from tallyhouse.operators.rows import latest, union_all
+from tallyhouse.sources.csv_feeds import damage_blamed_on
 from tallyhouse.sources.data_folder import read_records, require_export
 from tallyhouse.sources.deliveries import delivery_times
 from tallyhouse.sources.layer import Batch, Guard, Layer, Snapshot
@@ -73,9 +75,12 @@ def merge_feeds(batch: Batch, feeds: Tables, only: Collection[str] | None = None
     seeds the lookups that are absent. A trial load, which is not for publishing, writes ``only`` some
     tables and quarantines just their feeds; naming the quarantine alone screens all feeds and merges none.
 
-    A whole load raises ``LateDeliveryError`` if its lines would overwrite those of a newer delivery.
+    A whole load first reads all feeds through. Before it shuffles or writes a line, it raises ``FeedError`` at a
+    malformed record, and ``LateDeliveryError`` if its lines would overwrite those of a newer delivery.
     """
     spark = batch.layer.spark
+    if not only:
+        _admit(batch, feeds)
     tables = [name for name in OPERATIONAL_TABLES if only is None or name in only]
     entities = list(dict.fromkeys(ENTITY_OF_TABLE[name] for name in tables or OPERATIONAL_TABLES))
     screened_feeds = dict.fromkeys(entity.feed for entity in entities)
@@ -90,17 +95,22 @@ def merge_feeds(batch: Batch, feeds: Tables, only: Collection[str] | None = None
             return _append_new(batch, intake, name, faults)
         return note_claims(batch, intake) if name == CLAIMS.name else merge_table(batch, intake, name)
 
-    def check_order() -> None:
-        if not only:
-            timed = {feed: lines.dropna(subset="batch_ts") for feed, lines in intake.screened.items()}
-            note_deliveries(batch, delivery_times(timed))
-
     extras = [] if only else [CLAIMS.name, *(name for name in LOOKUPS if batch.is_blank(name))]
     steps = [*tables, QUARANTINE.name, *extras]
-    next_ids, changes, _ = together(spark, intake.next_ids, lambda: side_by_side(spark, steps, write), check_order)
+    next_ids, changes = together(spark, intake.next_ids, lambda: side_by_side(spark, steps, write))
     return MergedFeeds(batch, {name: changes[name] for name in tables}, intake.known_ids, next_ids)
 
 
+def _admit(batch: Batch, feeds: Tables) -> None:
+    """Note the times of the deliveries. The scan for them converts every field of a CSV feed."""
+
+    def times(feed: str) -> list[datetime]:
+        with damage_blamed_on(feed):
+            return delivery_times({feed: feeds[feed].dropna(subset="batch_ts")})
+
+    note_deliveries(batch, set().union(*side_by_side(batch.layer.spark, FEEDS, times).values()))
+
+
 def stored_tables(batch: Batch) -> Tables:
     """The store's tables as they were when ``batch`` began, without a key map unless there is one."""
     return Lazy([name for name in STORE_TABLES if name != KEY_MAP.name or not batch.is_blank(name)], batch.before)
