@@ -11,11 +11,12 @@ from tallyhouse.functions.numbers import TOTAL, total
 from tallyhouse.functions.text import digest, row_json
 from tallyhouse.lazy import Tables, side_by_side
 from tallyhouse.model.store import OPERATIONAL_TABLES
-from tallyhouse.model.table import COUNT, TEXT, Table
+from tallyhouse.model.table import COUNT, TEXT, WHOLE_TABLE, Table
 from tallyhouse.model.warehouse import FACTS, REPORTING_TABLES
 from tallyhouse.operators.merge import INSERTED, UNCHANGED, UPDATED
 from tallyhouse.operators.rows import row_counts, sums_by_table, union_all
 from tallyhouse.plans.runs import Load
+from tallyhouse.session import materialize
 from tallyhouse.warehouse.facts import HEADLINE_MEASURES
 from tallyhouse.warehouse.views import FACT_OF_VIEW
 
@@ -123,24 +124,40 @@ def monthly_view_totals(views: Tables) -> DataFrame:
 def compare_states(first: Tables, second: Tables, names: Collection[str]) -> DataFrame:
     """Per table: its rows in two states, and how many were added and removed, compared in all columns.
 
-    Rows are shuffled as 16-byte digests, and repeated rows count as often as they occur.
+    Every row of both states is reduced to a 16-byte digest, and repeated rows count as often as they occur.
+    The digests are first added up by partition, and shuffled only where both states have rows and the sums differ.
     """
 
     def fingerprints(name: str) -> DataFrame:
         earlier = first[name]
         both = earlier.selectExpr("*", "1 AS in_first").union(second[name].selectExpr("*", "0"))
-        return both.select(F.lit(name).alias("table_name"), digest(row_json(earlier.columns)).alias("row"), "in_first")
-
-    copies = (
-        union_all(fingerprints(name) for name in names)
-        .groupBy("table_name", "row")
-        .agg(F.expr("sum(in_first) AS rows_first"), F.expr("sum(1 - in_first) AS rows_second"))
-        .selectExpr(
-            "table_name",
-            "rows_first",
-            "rows_second",
-            "greatest(rows_second - rows_first, 0) AS rows_added",
-            "greatest(rows_first - rows_second, 0) AS rows_removed",
+        return both.select(
+            F.lit(name).alias("table_name"),
+            F.expr(f"{_part(name)} AS part"),
+            digest(row_json(earlier.columns)).alias("row"),
+            "in_first",
         )
+
+    rows = {name: fingerprints(name) for name in names}
+    counts = F.expr("sum(in_first) AS rows_first"), F.expr("sum(1 - in_first) AS rows_second")
+    halves = (f"CAST(conv(hex(substring(row, {start}, 8)), 16, 10) AS decimal(20,0))" for start in (1, 9))
+    unequal = " OR ".join(f"sum({half} * (2 * in_first - 1)) != 0" for half in halves)
+    mixed = F.expr(f"min(in_first) != max(in_first) AND ({unequal}) AS mixed")
+    parts = materialize(union_all(rows.values()).groupBy("table_name", "part").agg(*counts, mixed))
+
+    tallies = parts.where("NOT mixed").drop("part", "mixed")
+    if differing := parts.where("mixed").groupBy("table_name").agg(F.collect_list("part")).collect():
+        suspects = union_all(rows[name].where(F.col("part").isin(values)) for name, values in differing)
+        tallies = tallies.unionByName(suspects.groupBy("table_name", "row").agg(*counts).drop("row"))
+    copies = tallies.selectExpr(
+        "*",
+        "greatest(rows_second - rows_first, 0) AS rows_added",
+        "greatest(rows_first - rows_second, 0) AS rows_removed",
     )
     return sums_by_table(copies, names)
+
+
+def _part(name: str) -> str:
+    """SQL for the partition of a table's row, never null; the calendar bounds their number."""
+    table = OPERATIONAL_TABLES.get(name) or FACTS.get(name)
+    return f"zeroifnull({table.partition})" if table and table.partition else str(WHOLE_TABLE)

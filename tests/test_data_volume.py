@@ -2,12 +2,14 @@
 
 import pytest
 
+from tallyhouse.model.store import STORE_TABLES
 from tallyhouse.operators import joins
 from tallyhouse.plans.runs import load_store
+from tallyhouse.plans.summaries import compare_states
 from tallyhouse.sources.csv_feeds import FeedError
 from tests.event_log import recorded
 from tests.sample_feeds import FIRST, write_delivery
-from tests.support import settings
+from tests.support import rows_of, settings
 
 
 @pytest.fixture
@@ -31,3 +33,24 @@ def test_a_malformed_last_feed_is_refused_before_any_row_is_written(spark, tmp_p
         load_store(spark, feed_dir, f"{tmp_path}/store")
     assert activity.written_rows == 0
     assert not any("Join" in step["nodeName"] for step in activity.plan_steps)
+
+
+def generated(spark, table, count, /, **values):
+    """Rows of a table that are made up for the tests, from SQL over their ``id``. Other columns are null."""
+    columns = (f"{values.get(name, 'NULL')} AS `{name}`" for name in table.columns)
+    return table.conform(spark.range(count, numPartitions=2).selectExpr(*columns))
+
+
+def samples(spark, count, **values):
+    defaults = dict(job_id="id", metric_timestamp="timestamp_seconds(id)", cpu_usage=1, period_key=1)
+    return generated(spark, STORE_TABLES["job_metrics"], count, **{**defaults, **values})
+
+
+def test_comparing_states_shuffles_only_the_partitions_that_differ(spark, watch):
+    days = "CASE WHEN id < 10 THEN 1 WHEN id < 1000 THEN 2 ELSE 3 END"
+    first = samples(spark, 1000, period_key=days)
+    second = samples(spark, 2000, period_key=days, cpu_usage="if(id = 3, NULL, 1)")
+    with watch as activity:
+        compared = rows_of(compare_states({"job_metrics": first}, {"job_metrics": second}, ["job_metrics"]))
+    assert compared == [("job_metrics", 1000, 2000, 1001, 1)]
+    assert activity.shuffled_rows < 100
