@@ -11,6 +11,7 @@ from tallyhouse.session import materialize
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 64 << 20
+SIEVE_WORDS = 500_000
 
 _OPEN_ENDED_TYPES = ("string", "binary", "array", "map", "struct")
 
@@ -50,6 +51,20 @@ def _open_ended_columns(table: DataFrame) -> list[str]:
     return [name for name, kind in table.dtypes if kind.startswith(_OPEN_ENDED_TYPES)]
 
 
+def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the ``rows`` that agree with a row of ``keys``, found without a shuffle of ``rows``.
+
+    Each key sets three bits in one of ``SIEVE_WORDS`` words, so the broadcast is bounded however many keys there
+    are. The share of other rows that pass grows with the number of keys, so an exact join has to follow.
+    """
+    types = dict(rows.dtypes)
+    code = f"xxhash64({', '.join(f'CAST(`{name}` AS {types[name]})' for name in keys.columns)})"
+    word = f"pmod({code}, {SIEVE_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {place}) & 63))" for place in (40, 46, 52))
+    sieve = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(sieve), F.expr(f"_word = {word} AND (_bits | {bits}) = _bits"), "left_semi")
+
+
 def narrowed(stored: DataFrame, keys: DataFrame, sources: Sequence[DataFrame]) -> DataFrame:
     """At least the rows of ``stored`` that agree with a row of ``keys``, which derive from ``sources``.
 
@@ -58,7 +73,7 @@ def narrowed(stored: DataFrame, keys: DataFrame, sources: Sequence[DataFrame]) -
     """
     if 4 * sum(map(_input_bytes, sources)) > _input_bytes(stored):
         return stored
-    return stored.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi").select(*stored.columns)
+    return sieved(stored, keys)
 
 
 def _input_bytes(rows: DataFrame) -> int:

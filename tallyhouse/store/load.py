@@ -16,7 +16,7 @@ from tallyhouse.model.codes import LOOKUPS
 from tallyhouse.model.entities import JOBS, METRICS, NODES, USERS
 from tallyhouse.model.feeds import ARRIVAL, FEEDS
 from tallyhouse.model.store import CLAIMS, KEY_MAP, OPERATIONAL_TABLES, QUARANTINE, STORE_TABLES
-from tallyhouse.operators.joins import broadcast_if_small, lookup
+from tallyhouse.operators.joins import lookup, sieved
 from tallyhouse.operators.merge import Changes, insert_missing, partitions_of, upsert
 from tallyhouse.operators.rows import latest, union_all
 from tallyhouse.sources.csv_feeds import damage_blamed_on
@@ -26,7 +26,7 @@ from tallyhouse.sources.layer import Batch, Guard, Layer, Snapshot
 from tallyhouse.store.intake import ENTITY_OF_TABLE, Intake
 from tallyhouse.store.precedence import note_deliveries
 from tallyhouse.store.records import fold_tables
-from tallyhouse.store.screening import WAITING, accepted, claims, quarantine_rows
+from tallyhouse.store.screening import WAITING, accepted, claims, quarantine_rows, waiting_keys
 
 # The feeds whose lines need a parent.
 CHILD_FEEDS = [feed for feed in FEEDS if feed != USERS.feed]
@@ -141,13 +141,13 @@ def _with_known_nodes_only(batch: Batch, intake: Intake, jobs: DataFrame) -> Dat
 
 def note_claims(batch: Batch, intake: Intake) -> Changes:
     """Remember the accepted lines that a retry of a waiting line with the same key must not undo."""
-    waited = batch.before(QUARANTINE.name).where(WAITING).select("key")
+    waited = batch.before(QUARANTINE.name).where(WAITING)
 
     def contested(feed: str) -> DataFrame:
         screened = intake.screened[feed]
-        own, waiting = claims(feed, screened), quarantine_rows(feed, screened).where(WAITING).select("key")
-        keys = intake.narrow(waited, own.select("key"), feed).union(waiting)
-        return latest(own.join(broadcast_if_small(keys.distinct()), "key", "left_semi"), ["key", "part"], ARRIVAL)
+        own, earlier = claims(feed, screened), waited.where(f"feed = '{feed}'").select("key")
+        keys = intake.narrow(earlier, own.select("key"), feed).union(waiting_keys(feed, screened))
+        return latest(sieved(own, keys), ["key", "part"], ARRIVAL).join(keys.distinct(), "key", "left_semi")
 
     return _append_new(batch, intake, CLAIMS.name, side_by_side(batch.layer.spark, CHILD_FEEDS, contested))
 

@@ -156,6 +156,11 @@ def claims(feed: str, screened: DataFrame) -> DataFrame:
     return accepted(screened, *entities).select(key, F.explode("parts").alias("part"), *ARRIVAL)
 
 
+def waiting_keys(feed: str, screened: DataFrame) -> DataFrame:
+    """The ``key`` of each line of a feed that waits for its parent."""
+    return screened.where(WAITING).select(_line_key(entities_of(feed), screened.columns).alias("key"))
+
+
 def quarantine_rows(feed: str, screened: DataFrame) -> DataFrame:
     """The quarantine's rows for a screened feed: one per rejected line and per refused detail."""
     return (

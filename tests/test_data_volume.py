@@ -54,3 +54,18 @@ def test_comparing_states_shuffles_only_the_partitions_that_differ(spark, watch)
         compared = rows_of(compare_states({"job_metrics": first}, {"job_metrics": second}, ["job_metrics"]))
     assert compared == [("job_metrics", 1000, 2000, 1001, 1)]
     assert activity.shuffled_rows < 100
+
+
+def test_narrowing_to_more_keys_than_a_broadcast_takes_does_not_shuffle_the_table(spark, watch):
+    stored, keys = spark.range(5000), spark.range(20).selectExpr("int(id * 7) AS id")
+    with watch as activity:
+        kept = rows_of(joins.narrowed(stored, keys, [keys]))
+    assert kept == rows_of(keys)
+    assert activity.shuffled_rows < 100
+
+
+def test_a_crowded_sieve_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 3)
+    rows = spark.range(500).selectExpr("id", "string(id % 9) AS kind")
+    keys = rows.where("id % 10 = 0").select("kind", "id")
+    assert set(rows_of(keys.select("id", "kind"))) < set(rows_of(joins.sieved(rows, keys))) < set(rows_of(rows))
