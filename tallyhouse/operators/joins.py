@@ -12,6 +12,7 @@ from tallyhouse.session import materialize
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 64 << 20
 SIEVE_WORDS = 500_000
+SIEVE_FROM_BYTES = 1 << 20
 
 _OPEN_ENDED_TYPES = ("string", "binary", "array", "map", "struct")
 
@@ -65,6 +66,11 @@ def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(sieve), F.expr(f"_word = {word} AND (_bits | {bits}) = _bits"), "left_semi")
 
 
+def sieved_if_large(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Like ``sieved``, but a table that is shuffled faster than a sieve is built stays whole."""
+    return sieved(stored, keys) if _input_bytes(stored) >= SIEVE_FROM_BYTES else stored
+
+
 def narrowed(stored: DataFrame, keys: DataFrame, sources: Sequence[DataFrame]) -> DataFrame:
     """At least the rows of ``stored`` that agree with a row of ``keys``, which derive from ``sources``.
 

@@ -80,16 +80,25 @@ def classify(table: Table, stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def upsert(
-    batch: Batch, name: str, incoming: DataFrame, against: DataFrame | None = None, delete_where: str = "false"
+    batch: Batch,
+    name: str,
+    incoming: DataFrame,
+    against: DataFrame | None = None,
+    delete_where: str = "false",
+    new: DataFrame | None = None,
 ) -> Changes:
     """Insert new keys and overwrite the stored rows that differ.
 
     An incoming row that meets ``delete_where`` removes its key instead; nothing else is deleted.
+    ``new`` are further incoming rows whose keys are known not to be stored, which spares them the comparison.
     """
     if batch.is_blank(name):
-        return _fill(batch, name, incoming.where(f"NOT ({delete_where})"))
+        rows = incoming if new is None else incoming.unionByName(new)
+        return _fill(batch, name, rows.where(f"NOT ({delete_where})"))
     table = batch.layer.tables[name]
     classified = classify(table, _compared(batch, name, against), incoming)
+    if new is not None:
+        classified = classified.unionByName(table.conform(new).withColumn("action", F.lit(INSERTED)))
     action = F.expr(f"if({delete_where}, '{DELETED}', action)")
     changes = Changes(table, materialize(classified.withColumn("action", action)))
     rewritten = changes.partitions(UPDATED, DELETED)

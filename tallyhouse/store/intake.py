@@ -90,11 +90,16 @@ class Intake:
         self.screened = Lazy(FEEDS, self._screen)
         self.known_ids = Lazy(IDENTITIES, lambda record: self._with_new_ids(record, _stored_ids(stored, record)))
 
-    def rows_for(self, table: str) -> DataFrame:
-        """The winning rows for one store table, with ids in place of natural keys."""
+    def rows_for(self, table: str, is_new: bool | None = None) -> DataFrame:
+        """The winning rows for one store table, with ids in place of natural keys.
+
+        For records with ids of their own, ``is_new`` picks just those that the store lacks, or just the others.
+        """
         if table == "job_logs":
             return table_rows(table, self._logs())
         winners = self._winners[RECORD_OF_TABLE[table]]
+        if is_new is not None:
+            winners = winners.where(F.col("is_new") == is_new)
         if table == "jobs":
             nodes = OPERATIONAL_TABLES["nodes"].of(winners.sparkSession).select("node_code", "node_id")
             if NODES in self._scope:

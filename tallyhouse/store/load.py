@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import date_key
 from tallyhouse.lazy import Lazy, Tables, side_by_side, together
 from tallyhouse.model.codes import LOOKUPS
-from tallyhouse.model.entities import JOBS, METRICS, NODES, USERS
+from tallyhouse.model.entities import JOBS, LOGS, METRICS, NODES, USERS
 from tallyhouse.model.feeds import ARRIVAL, FEEDS
 from tallyhouse.model.store import CLAIMS, KEY_MAP, OPERATIONAL_TABLES, QUARANTINE, STORE_TABLES
-from tallyhouse.operators.joins import lookup, sieved
+from tallyhouse.operators.joins import lookup, sieved, sieved_if_large
 from tallyhouse.operators.merge import Changes, insert_missing, partitions_of, upsert
 from tallyhouse.operators.rows import latest, union_all
 from tallyhouse.sources.csv_feeds import damage_blamed_on
@@ -122,14 +122,31 @@ def seed_lookup(batch: Batch, name: str) -> Changes:
 
 
 def merge_table(batch: Batch, intake: Intake, name: str) -> Changes:
-    """Upsert one operational table. Of a large one, a small feed shuffles only the rows with its keys."""
-    rows, days = intake.rows_for(name), None
-    if name == "job_metrics":
+    """Upsert one operational table. Only records that come again are shuffled to meet their stored rows."""
+    if ENTITY_OF_TABLE[name] in (METRICS, LOGS):
+        return _merge_job_events(batch, intake, name)
+    known = intake.rows_for(name, is_new=False)
+    keys = known.select(*STORE_TABLES[name].key)
+    stored = _candidates(intake, batch.read(name), keys, keys, ENTITY_OF_TABLE[name].feed)
+    if name == "jobs":
+        stored = _with_known_nodes_only(batch, intake, stored)
+    return upsert(batch, name, known, stored, new=intake.rows_for(name, is_new=True))
+
+
+def _merge_job_events(batch: Batch, intake: Intake, name: str) -> Changes:
+    entity, rows, days = ENTITY_OF_TABLE[name], intake.rows_for(name), None
+    lines = accepted(intake.screened[entity.feed], entity)
+    if entity is METRICS:
         # A sample's day follows from its key, so no other day of the largest table has to be read.
-        samples = accepted(intake.screened[METRICS.feed], METRICS)
-        days = partitions_of(samples.select(date_key("event_timestamp").alias("day")), "day")
-    stored = intake.narrow(batch.read(name, days), rows.select(*STORE_TABLES[name].key), ENTITY_OF_TABLE[name].feed)
-    return upsert(batch, name, rows, _with_known_nodes_only(batch, intake, stored) if name == "jobs" else stored)
+        days = partitions_of(lines.select(date_key("event_timestamp").alias("day")), "day")
+    keys, jobs = rows.select(*STORE_TABLES[name].key), lines.selectExpr("parent_id AS job_id")
+    return upsert(batch, name, rows, _candidates(intake, batch.read(name, days), keys, jobs, entity.feed))
+
+
+def _candidates(intake: Intake, stored: DataFrame, keys: DataFrame, ids: DataFrame, feed: str) -> DataFrame:
+    """The ``stored`` rows with the ``keys`` of a small feed, or with the ``ids`` of the records in a large one."""
+    few = intake.narrow(stored, keys, feed)
+    return sieved_if_large(stored, ids) if few is stored else few
 
 
 def _with_known_nodes_only(batch: Batch, intake: Intake, jobs: DataFrame) -> DataFrame:

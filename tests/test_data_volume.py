@@ -2,11 +2,16 @@
 
 import pytest
 
+from tallyhouse.model.entities import USERS
+from tallyhouse.model.feeds import FEEDS
 from tallyhouse.model.store import STORE_TABLES
 from tallyhouse.operators import joins
+from tallyhouse.operators.merge import INSERTED, UPDATED
 from tallyhouse.plans.runs import load_store
 from tallyhouse.plans.summaries import compare_states
 from tallyhouse.sources.csv_feeds import FeedError
+from tallyhouse.store.intake import Intake
+from tallyhouse.store.load import merge_table, open_store, stored_tables
 from tests.event_log import recorded
 from tests.sample_feeds import FIRST, write_delivery
 from tests.support import rows_of, settings
@@ -69,3 +74,22 @@ def test_a_crowded_sieve_loses_no_row(spark, monkeypatch):
     rows = spark.range(500).selectExpr("id", "string(id % 9) AS kind")
     keys = rows.where("id % 10 = 0").select("kind", "id")
     assert set(rows_of(keys.select("id", "kind"))) < set(rows_of(joins.sieved(rows, keys))) < set(rows_of(rows))
+
+
+def user_lines(spark, count, **values):
+    defaults = dict(line_id="id", email="'u' || id", password_hash="'made-up'", role_code="'buyer'", name="'U'")
+    times = dict.fromkeys(("batch_ts", "created_at"), "timestamp_seconds(0)")
+    return generated(spark, FEEDS["feed_users"], count, **{**defaults, **times, "balance": 1, **values})
+
+
+def test_new_records_are_not_shuffled_to_meet_stored_ones(spark, tmp_path, watch):
+    start = dict(user_id="id", email="'u' || id", name="'U'", balance=0)
+    initial = {name: generated(spark, STORE_TABLES[name], 3, **start) for name in ("users", "profiles")}
+    batch = open_store(spark, f"{tmp_path}/store").begin(initial)
+    intake = Intake({"feed_users": user_lines(spark, 1000)}, stored_tables(batch), scope=[USERS])
+    intake.next_ids()
+    with watch as activity:
+        changes = merge_table(batch, intake, "profiles")
+    assert changes.counts == {INSERTED: 997, UPDATED: 3}
+    assert rows_of(batch["profiles"].groupBy("balance").count()) == [(1, 1000)]
+    assert activity.shuffled_rows < 100
