@@ -11,7 +11,7 @@ partitions, or the result of ``stored_for``. That part must hold every stored ro
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -108,7 +108,7 @@ def upsert(
         superseded = broadcast_counted(superseded, counts[UPDATED] + counts[DELETED])
         untouched = batch.read(name, rewritten).join(superseded, key, "left_anti")
         changed = changes.rows.where(f"action IN ('{INSERTED}', '{UPDATED}')")
-        batch.write(name, changed, replacing=rewritten, keeping=untouched)
+        batch.write(name, changed, replacing=rewritten, keeping=untouched, sizes=changes.sizes(INSERTED, UPDATED))
     return changes
 
 
@@ -136,7 +136,7 @@ def mirror(batch: Batch, name: str, incoming: DataFrame, against: DataFrame | No
     changes = Changes(table, materialize(classify(table, stored, incoming)))
     gone = stored.join(changes.rows, list(table.key), "left_anti").withColumn("action", F.lit(DELETED))
     differing = changes.partitions(INSERTED, UPDATED) | Changes(table, gone).partitions(DELETED)
-    replace_partitions(batch, name, changes.rows, differing)
+    replace_partitions(batch, name, changes.rows, differing, changes.sizes(INSERTED, UPDATED, UNCHANGED))
     return changes
 
 
@@ -152,10 +152,12 @@ def insert_missing(batch: Batch, name: str, incoming: DataFrame, against: DataFr
     return Changes(table, missing.withColumn("action", F.lit(INSERTED)))
 
 
-def replace_partitions(batch: Batch, name: str, rows: DataFrame, partitions: Collection[int]) -> None:
+def replace_partitions(
+    batch: Batch, name: str, rows: DataFrame, partitions: Collection[int], sizes: Mapping[int, int] | None = None
+) -> None:
     """Make the given partitions hold what ``rows`` has for them, which may be nothing. Others stay unwritten."""
     if partitions:
-        batch.write(name, rows.where(batch.layer.tables[name].among(partitions)), replacing=partitions)
+        batch.write(name, rows.where(batch.layer.tables[name].among(partitions)), replacing=partitions, sizes=sizes)
 
 
 def stored_for(batch: Batch, name: str, keys: DataFrame, within: Collection[int] | None = None) -> DataFrame:

@@ -27,6 +27,7 @@ from tallyhouse.sources.files import Folder, WrongFolderError
 _log = logging.getLogger(__name__)
 
 MAX_WRITES_PER_PARTITION = 32
+MIN_ROWS_PER_FILE = 5_000
 
 # The name under which a guard is asked about the last step of a batch.
 PUBLISH = "publish"
@@ -194,25 +195,37 @@ class Batch(Snapshot):
         return super().is_blank(name) and not self._is_initial(name)
 
     def write(
-        self, name: str, rows: DataFrame, replacing: Collection[int] = (), keeping: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        replacing: Collection[int] = (),
+        keeping: DataFrame | None = None,
+        sizes: Mapping[int, int] | None = None,
     ) -> None:
         """Add ``rows`` to a table, in place of what the partitions ``replacing`` held so far.
 
         ``keeping`` are the rows of those partitions that stay. They are copied file by file, without a shuffle.
+        Given the ``sizes`` of stored ``rows`` by partition, those that fill a file in every task need none either.
         """
         self.layer.guard(self, name)
         table = self.layer.tables[name]
-        loose, filed = [rows], [] if keeping is None else [keeping]
+        loose, filed = _split(table, [rows], _dense_partitions(rows, sizes or {}))
+        kept = [] if keeping is None else [table.conform(keeping)]
         if self._is_initial(name):
-            loose, filed = [*loose, *filed, self.before(name).where(f"NOT ({table.among(replacing)})")], []
+            initial = self.before(name)
+            counted = dict(initial.groupBy(table.partition).count().collect()) if table.partition else {}
+            staying = [*kept, initial.where(f"NOT ({table.among(replacing)})")]
+            sparse, kept = _split(table, staying, _dense_partitions(initial, counted))
+            loose += sparse
         elif scattered := self._scattered(name) - set(replacing):
             loose, replacing = [*loose, self.read(name, scattered)], {*replacing, *scattered}
-        rows = union_all(map(table.conform, loose))
         if table.partition:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             # Within a file, the order of keys lets a scan for a few of them skip row groups.
-            rows = rows.hint("rebalance", table.partition).sortWithinPartitions(table.partition, *table.key[:1])
-        self._add(table, union_all([rows, *map(table.conform, filed)]), replacing)
+            rows = union_all([union_all(loose).hint("rebalance", table.partition), *filed, *kept])
+            self._add(table, rows.sortWithinPartitions(table.partition, *table.key[:1]), replacing)
+        else:
+            self._add(table, union_all([*loose, *kept]), replacing)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
@@ -252,6 +265,21 @@ class Batch(Snapshot):
         return Snapshot(self.layer, self.version, dict(self.contents), notes)
 
 
+def _dense_partitions(rows: DataFrame, sizes: Mapping[int, int]) -> set[int]:
+    """The partitions of which the tasks that read ``rows`` hold a file's worth each, on average."""
+    large = {value: count for value, count in sizes.items() if value is not None and count >= MIN_ROWS_PER_FILE}
+    tasks = rows.rdd.getNumPartitions() if large else 0
+    return {value for value, count in large.items() if count >= MIN_ROWS_PER_FILE * tasks}
+
+
+def _split(table: Table, parts: list[DataFrame], dense: set[int]) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The rows of ``parts`` outside and inside the ``dense`` partitions."""
+    rows = union_all(map(table.conform, parts))
+    if not (table.partition and dense):
+        return [rows], []
+    return [rows.where(f"({table.among(dense)}) IS NOT TRUE")], [rows.where(table.among(dense))]
+
+
 def publish_tables(spark: SparkSession, path: str, tables: Tables, **notes: Any) -> Snapshot:
     """Make ``tables`` the next version of the layer under ``path``, in place of the same tables so far."""
     batch = Layer(spark, path, {name: Table(name, dict(rows.dtypes)) for name, rows in tables.items()}).begin()

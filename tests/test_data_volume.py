@@ -6,7 +6,7 @@ from tallyhouse.model.entities import USERS
 from tallyhouse.model.feeds import FEEDS
 from tallyhouse.model.store import STORE_TABLES
 from tallyhouse.operators import joins
-from tallyhouse.operators.merge import INSERTED, UPDATED
+from tallyhouse.operators.merge import INSERTED, UPDATED, upsert
 from tallyhouse.plans.runs import load_store
 from tallyhouse.plans.summaries import compare_states
 from tallyhouse.sources.csv_feeds import FeedError
@@ -93,3 +93,16 @@ def test_new_records_are_not_shuffled_to_meet_stored_ones(spark, tmp_path, watch
     assert changes.counts == {INSERTED: 997, UPDATED: 3}
     assert rows_of(batch["profiles"].groupBy("balance").count()) == [(1, 1000)]
     assert activity.shuffled_rows < 100
+
+
+def test_partitions_that_fill_a_file_in_every_task_are_written_without_a_shuffle(spark, tmp_path, watch):
+    store = open_store(spark, f"{tmp_path}/store")
+    first = samples(spark, 12_000, period_key="if(id % 1000 = 0, 1, 2)")
+    more = samples(spark, 30_000, job_id="-1 - id", period_key=3)
+    with watch as activity:
+        store.begin({"job_metrics": first}).publish()
+        batch = store.begin()
+        upsert(batch, "job_metrics", more.limit(0), new=more)
+    assert rows_of(batch["job_metrics"]) == rows_of(first.union(more))
+    assert len(batch.read("job_metrics", [1]).inputFiles()) == 1
+    assert activity.shuffled_rows < 100
