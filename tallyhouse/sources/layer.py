@@ -29,6 +29,9 @@ _log = logging.getLogger(__name__)
 MAX_WRITES_PER_PARTITION = 32
 MIN_ROWS_PER_FILE = 5_000
 
+# Version 2 pages hold ids and times as differences from their neighbours.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 # The name under which a guard is asked about the last step of a batch.
 PUBLISH = "publish"
 
@@ -240,7 +243,7 @@ class Batch(Snapshot):
     def _add(self, table: Table, rows: DataFrame, replacing: Collection[int]) -> None:
         folder, write = self.layer.folder, f"{self.version:06d}-{uuid.uuid4().hex[:12]}"
         subfolder = f"{table.name}/write={write}"
-        rows.write.parquet(folder / subfolder, partitionBy=table.partition)
+        rows.write.options(**_PARQUET_OPTIONS).parquet(folder / subfolder, partitionBy=table.partition)
         written = [WHOLE_TABLE]
         if table.partition:
             written = [int(entry.removeprefix(f"{table.partition}=")) for entry in folder.names(subfolder)]
@@ -294,7 +297,7 @@ def save_table(name: str, rows: DataFrame, output_dir: str | None = None, partit
     """
     spark = rows.sparkSession
     path = f"{output_dir or new_workspace(spark, 'result')}/{name}"
-    rows.write.parquet(path, partitionBy=partition)
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=partition)
     _log.info("wrote %s", path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -18,7 +18,7 @@ from tallyhouse.functions.workloads import CONFIGURATION
 from tallyhouse.lazy import Tables, together
 from tallyhouse.model.store import LEDGER_TABLES, OPERATIONAL_TABLES
 from tallyhouse.operators.as_of import Versions
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import broadcast_if_small, sieved
 from tallyhouse.operators.merge import partitions_of
 from tallyhouse.operators.rows import union_all
 from tallyhouse.sources.layer import Snapshot
@@ -71,7 +71,7 @@ class StoreDelta:
         return partitions_of(union_all(rows.select(date_key(moment).alias("day")) for rows in find(shifts)), "day")
 
     def records_on(self, fact: str, dates: Collection[int]) -> Tables:
-        """The records that make a fact's rows of ``dates``. Only the samples of those dates' jobs are among them."""
+        """The records that make a fact's rows of ``dates``. The samples of other dates' jobs are sieved out."""
         store = self.after
         if fact == "fact_finance_daily":
             parts = {name: store[name].where(date_key("created_at").isin(list(dates))) for name in LEDGER_TABLES}
@@ -117,12 +117,16 @@ class StoreDelta:
     def _changed(self, name: str, *columns: str) -> DataFrame:
         """The old and the new rows of a table that differ in ``columns``, by default in any."""
         table = OPERATIONAL_TABLES[name]
-        rows = self.before.without(self.after)[name].union(self.after.without(self.before)[name])
-        return rows.groupBy(*table.key, *(columns or table.attributes)).count().where("count != 2")
+        old, new = self.before.without(self.after), self.after.without(self.before)
+        compared, rewritten = [*table.key, *(columns or table.attributes)], old.partitions(name)
+        differing = old[name].union(new.read(name, rewritten)).groupBy(*compared).count().where("count != 2")
+        # A key keeps its partition, so the rows of one that was only appended to have nothing to be compared with.
+        return differing.drop("count").union(new.read(name, new.partitions(name) - rewritten).select(*compared))
 
     def _with(self, name: str, column: str, changes: list[DataFrame]) -> DataFrame:
-        return self._among(union_all(rows.select(column) for rows in changes), name)[name]
+        keys = union_all(rows.select(column) for rows in changes).distinct()
+        return self.after[name].join(broadcast_if_small(keys), column, "left_semi")
 
     def _among(self, keys: DataFrame, *names: str) -> dict[str, DataFrame]:
-        keys = broadcast_if_small(keys.distinct())
-        return {name: self.after[name].join(keys, keys.columns, "left_semi") for name in names}
+        """At least the rows with ``keys``. The facts' own joins drop the others."""
+        return {name: sieved(self.after[name], keys) for name in names}

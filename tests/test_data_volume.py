@@ -6,15 +6,17 @@ from tallyhouse.model.entities import USERS
 from tallyhouse.model.feeds import FEEDS
 from tallyhouse.model.store import STORE_TABLES
 from tallyhouse.operators import joins
+from tallyhouse.operators.as_of import Versions
 from tallyhouse.operators.merge import INSERTED, UPDATED, upsert
 from tallyhouse.plans.runs import load_store
 from tallyhouse.plans.summaries import compare_states
 from tallyhouse.sources.csv_feeds import FeedError
 from tallyhouse.store.intake import Intake
 from tallyhouse.store.load import merge_table, open_store, stored_tables
+from tallyhouse.warehouse.store_delta import StoreDelta
 from tests.event_log import recorded
 from tests.sample_feeds import FIRST, write_delivery
-from tests.support import rows_of, settings
+from tests.support import frame, rows_of, settings
 
 
 @pytest.fixture
@@ -106,3 +108,20 @@ def test_partitions_that_fill_a_file_in_every_task_are_written_without_a_shuffle
     assert rows_of(batch["job_metrics"]) == rows_of(first.union(more))
     assert len(batch.read("job_metrics", [1]).inputFiles()) == 1
     assert activity.shuffled_rows < 100
+
+
+def test_a_refresh_shuffles_no_samples_to_find_its_dates_and_their_jobs(spark, tmp_path, watch):
+    store = open_store(spark, f"{tmp_path}/store")
+    jobs = generated(spark, STORE_TABLES["jobs"], 10, job_id="id", created_at="timestamp_seconds(0)", period_key=1)
+    before = store.begin({"jobs": jobs}).publish()
+    batch = store.begin()
+    batch.write("job_metrics", samples(spark, 3000, job_id="id % 20"))
+    delta = StoreDelta(before, batch.publish())
+    no_shifts = frame(spark, "user_id bigint, effective_from timestamp, effective_to timestamp", [])
+    with watch as activity:
+        dates = delta.touched_dates("fact_job_execution_daily", Versions.of(no_shifts, "user_id"))
+        found = rows_of(delta.records_on("fact_job_execution_daily", dates)["metrics"])
+    assert (dates, len(found)) == ({19700101}, 1500)
+    assert activity.shuffled_rows < 300
+    (file,) = (tmp_path / "store/job_metrics").rglob("*.parquet")
+    assert file.name.endswith(".zstd.parquet")
