@@ -18,6 +18,10 @@ class Activity:
     def shuffled_rows(self):
         return self._total("Shuffle Write Metrics", "Shuffle Records Written")
 
+    @property
+    def shuffled_bytes(self):
+        return self._total("Shuffle Write Metrics", "Shuffle Bytes Written")
+
     @property
     def written_rows(self):
         return self._total("Output Metrics", "Records Written")

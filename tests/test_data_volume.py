@@ -13,6 +13,7 @@ from tallyhouse.plans.summaries import compare_states
 from tallyhouse.sources.csv_feeds import FeedError
 from tallyhouse.store.intake import Intake
 from tallyhouse.store.load import merge_table, open_store, stored_tables
+from tallyhouse.store.screening import screen
 from tallyhouse.warehouse.store_delta import StoreDelta
 from tests.event_log import recorded
 from tests.sample_feeds import FIRST, write_delivery
@@ -125,3 +126,15 @@ def test_a_refresh_shuffles_no_samples_to_find_its_dates_and_their_jobs(spark, t
     assert activity.shuffled_rows < 300
     (file,) = (tmp_path / "store/job_metrics").rglob("*.parquet")
     assert file.name.endswith(".zstd.parquet")
+
+
+LONG_TEXT = " || ".join(f"sha2(string(id + {step / 8}), 512)" for step in range(8))
+
+
+def test_unordered_lines_are_not_shuffled_whole_to_find_those_that_disagree(spark, watch):
+    lines = user_lines(spark, 1000, email="'u' || greatest(id, 1)", name=LONG_TEXT)
+    with watch as activity:
+        screened = screen(lines.union(lines.where("line_id = 9")), [USERS], {}, ordered=False)
+        refused = rows_of(screened.where("reason IS NOT NULL").select("line_id", "reason"))
+    assert refused == [(0, "conflicting_values"), (1, "conflicting_values")]
+    assert activity.shuffled_bytes < 100_000
