@@ -58,6 +58,23 @@ class Versions:
         valid = F.expr(f"{same_key} AND {hidden['effective_from']} <= {at} AND {at} < {hidden['effective_to']}")
         return events.join(pieces.withColumnsRenamed(hidden), valid, how).drop("_period", *hidden.values())
 
+    def join_through(
+        self, events: DataFrame, owners: DataFrame, link: str, at: str, how: str = "inner", few_owners: bool = False
+    ) -> DataFrame:
+        """Like ``join``, for events that get their key from the ``owners`` that they are joined to on ``link``.
+
+        If all histories are short, they travel with the owners, which spares the events a shuffle by key.
+        With ``few_owners``, these are counted, and broadcast if that shows them to be small.
+        """
+        if self.grids is not None:
+            return self.join(events.join(owners, link, how), at, how)
+        version = F.struct(*(name for name in self.rows.columns if name != self.key))
+        owners = owners.join(self.rows.groupBy(self.key).agg(F.collect_list(version).alias("_history")), self.key, how)
+        joined = events.join(broadcast_if_small(owners) if few_owners else owners, link, how)
+        valid = F.expr(f"filter(_history, held -> held.effective_from <= {at} AND {at} < held.effective_to)")
+        spread = F.inline if how == "inner" else F.inline_outer
+        return joined.select("*", spread(valid)).drop("_history", "effective_from", "effective_to")
+
     def _with_period(self, rows: DataFrame, period: str) -> DataFrame:
         return rows.join(self.grids, self.key, "left").selectExpr(*rows.columns, f"{period} AS _period")
 

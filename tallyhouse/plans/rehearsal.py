@@ -30,8 +30,8 @@ class Rehearsal:
         self.records = read_records(spark, data_dir)
 
     def deliver_feeds(self) -> Rehearsal:
-        """Write the staged feeds as CSV files into the feed folder."""
-        write_feeds(self.spark, read_feeds(self.spark, self.data_dir), self.feed_dir)
+        """Write the staged feeds as compressed CSV files into the feed folder."""
+        write_feeds(self.spark, read_feeds(self.spark, self.data_dir), self.feed_dir, compression="gzip")
         return self
 
     def load_store(self) -> Load:

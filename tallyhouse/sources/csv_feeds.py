@@ -28,7 +28,7 @@ from tallyhouse.session import materialize
 from tallyhouse.sources import csv_dialect
 from tallyhouse.sources.files import Folder, WrongFolderError
 
-RECORDS_PER_FILE = 1_000_000
+RECORDS_PER_FILE = 100_000
 FILES_PER_BATCH = 10_000
 
 _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8", "timeZone": "UTC"}
@@ -78,14 +78,18 @@ def damage_blamed_on(feed: str) -> Iterator[None]:
         raise
 
 
-def write_feed(lines: DataFrame, path: str) -> None:
-    """Write lines into a new folder, as CSV files of similar size."""
-    lines.hint("rebalance").write.options(**_WRITE_OPTIONS).csv(path)
+def write_feed(lines: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write lines into a new folder without shuffling them, as CSV files of ``RECORDS_PER_FILE`` at most."""
+    lines.write.options(**_WRITE_OPTIONS).csv(path, compression=compression)
 
 
-def write_feeds(spark: SparkSession, feeds: Tables, feed_dir: str) -> None:
+def write_feeds(spark: SparkSession, feeds: Tables, feed_dir: str, compression: str | None = None) -> None:
     """Write each feed into a new folder of its name under ``feed_dir``."""
-    side_by_side(spark, feeds, lambda name: write_feed(FEEDS[name].conform(feeds[name]), f"{feed_dir}/{name}"))
+
+    def write(name: str) -> None:
+        write_feed(FEEDS[name].conform(feeds[name]), f"{feed_dir}/{name}", compression)
+
+    side_by_side(spark, feeds, write)
 
 
 def land_deliveries(lines: DataFrame, path: str) -> None:

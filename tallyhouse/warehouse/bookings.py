@@ -32,9 +32,9 @@ def job_bookings(records: Tables, accounts: DataFrame, how: str = "inner") -> Da
     nodes = records["nodes"].withColumnRenamed("provider_user_id", "user_id")
     nodes = nodes.select("node_id", "user_id", digest("node_code").alias("node_sk"))
     jobs = _with_seeded(job_events(records), "dim_job_outcome", ["job_status_code", "validation_status_code"], how)
-    jobs = versions.join(jobs.join(tasks, "task_id", how), "event_ts", how)
+    jobs = versions.join_through(jobs, tasks, "task_id", "event_ts", how)
     jobs = jobs.drop("user_id").withColumnRenamed("user_sk", "buyer_user_sk")
-    jobs = versions.join(jobs.join(nodes, "node_id", "left"), "event_ts", "left")
+    jobs = versions.join_through(jobs, nodes, "node_id", "event_ts", "left", few_owners=True)
     return jobs.drop("user_id").withColumnRenamed("user_sk", "provider_user_sk")
 
 

@@ -10,7 +10,7 @@ from tallyhouse.operators.as_of import Versions
 from tallyhouse.operators.merge import INSERTED, UPDATED, upsert
 from tallyhouse.plans.runs import load_store
 from tallyhouse.plans.summaries import compare_states
-from tallyhouse.sources.csv_feeds import FeedError
+from tallyhouse.sources.csv_feeds import FeedError, read_feed, write_feed
 from tallyhouse.store.intake import Intake
 from tallyhouse.store.load import merge_table, open_store, stored_tables
 from tallyhouse.store.screening import screen
@@ -138,3 +138,26 @@ def test_unordered_lines_are_not_shuffled_whole_to_find_those_that_disagree(spar
         refused = rows_of(screened.where("reason IS NOT NULL").select("line_id", "reason"))
     assert refused == [(0, "conflicting_values"), (1, "conflicting_values")]
     assert activity.shuffled_bytes < 100_000
+
+
+def test_a_feed_is_written_compressed_and_without_a_shuffle(spark, tmp_path, watch):
+    lines = user_lines(spark, 1000, name="""if(id % 2 = 0, '', ' a "b",\\nc')""")
+    with watch as activity:
+        write_feed(lines, f"{tmp_path}/users", compression="gzip")
+    assert activity.shuffled_rows == 0
+    assert sum(file.stat().st_size for file in (tmp_path / "users").iterdir()) < 20_000
+    assert rows_of(read_feed(spark, FEEDS["feed_users"], f"{tmp_path}/users")) == rows_of(lines)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_events_are_shuffled_once_to_meet_their_owner_and_its_versions(spark, watch, how):
+    spans = [(1, 10, 0, 300), (1, 11, 200, 600), (2, 12, 500, 500), (2, 13, 700, 2000)]
+    history = frame(spark, "user_id int, user_sk int, effective_from int, effective_to int", spans)
+    versions = Versions.of(history, "user_id")
+    owners = frame(spark, "task_id bigint, user_id int", [(0, 1), (1, 2), (2, 3), (3, None)])
+    events = spark.range(1000).selectExpr("int(id) AS moment", "nullif(id % 6, 5) AS task_id")
+    expected = versions.join(events.join(owners, "task_id", how), "moment", how)
+    with watch as activity:
+        found = rows_of(versions.join_through(events, owners, "task_id", "moment", how))
+    assert found == rows_of(expected)
+    assert activity.shuffled_rows < 1100
