@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     return rows.selectExpr("*", spread).join(table.selectExpr("*", spread), ["_spread", *key], how).drop("_spread")
 
 
+def lookup_derived(rows: DataFrame, table: DataFrame, key: Mapping[str, str], how: str = "inner") -> DataFrame:
+    """Like ``lookup``, where ``key`` has SQL over ``rows`` for each key column of ``table``, which the result lacks.
+
+    The key is computed on both sides of the shuffle, so that the rows do not carry a second copy of it.
+    """
+    sides = {f"hash({', '.join(key)})": f"hash({', '.join(key.values())})", **key}
+    return rows.join(table, F.expr(" AND ".join(f"{own} = ({sql})" for own, sql in sides.items())), how).drop(*key)
+
+
 def broadcast_counted(table: DataFrame, row_count: int) -> DataFrame:
     """Mark a stored ``table`` of ``row_count`` rows for broadcast if it is small; else leave it to a shuffle join."""
     if row_count > BROADCAST_ROWS:

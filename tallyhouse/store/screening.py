@@ -26,7 +26,7 @@ from tallyhouse.model.entities import (
 from tallyhouse.model.feeds import ARRIVAL, FEEDS, JOB_COSTS
 from tallyhouse.model.store import IDENTITIES
 from tallyhouse.model.table import TIME
-from tallyhouse.operators.joins import broadcast_if_small, lookup, sieved
+from tallyhouse.operators.joins import broadcast_if_small, lookup, lookup_derived, sieved
 from tallyhouse.operators.rows import repeated_keys, union_all
 from tallyhouse.session import materialize
 
@@ -107,8 +107,7 @@ def _with_parent_id(lines: DataFrame, children: Sequence[Entity], known_ids: Tab
     )
     kind = per_entity(children, lambda child: f"'{child.parent.parent}'")
     key = per_entity(children, lambda child: f"trim({child.parent.column})")
-    wanting = lines.selectExpr("*", f"{kind} AS parent_kind", f"{key} AS parent_key")
-    return lookup(wanting, parents, ["parent_kind", "parent_key"], "left").drop("parent_kind", "parent_key")
+    return lookup_derived(lines, parents, {"parent_kind": kind, "parent_key": key}, "left")
 
 
 def _stored_text(entity: Entity, column: str, parsed: Collection[str]) -> str:

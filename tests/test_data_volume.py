@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyhouse.model.entities import USERS
+from tallyhouse.model.entities import TASKS, USERS
 from tallyhouse.model.feeds import FEEDS
 from tallyhouse.model.store import STORE_TABLES
 from tallyhouse.operators import joins
@@ -161,3 +161,14 @@ def test_events_are_shuffled_once_to_meet_their_owner_and_its_versions(spark, wa
         found = rows_of(versions.join_through(events, owners, "task_id", "moment", how))
     assert found == rows_of(expected)
     assert activity.shuffled_rows < 1100
+
+
+def test_lines_carry_no_copy_of_their_parent_key_through_the_shuffle(spark, watch):
+    buyers = "CASE id WHEN 0 THEN ' ada ' WHEN 1 THEN 'bo' END"
+    lines = generated(spark, FEEDS["feed_tasks"], 3, line_id="id", buyer_email=buyers).checkpoint()
+    users = frame(spark, "email string, user_id bigint", [("ada", 7), (None, 8)])
+    with watch as activity:
+        found = rows_of(screen(lines, [TASKS], {"users": users}).select("line_id", "parent_id"))
+    assert found == [(0, 7), (1, None), (2, None)]
+    shuffles = [step["simpleString"] for step in activity.plan_steps if step["nodeName"] == "Exchange"]
+    assert any("trim(buyer_email" in shuffle for shuffle in shuffles)
