@@ -39,12 +39,12 @@ def last_where(condition: str, columns: Iterable[str], order: Sequence[str]) ->
     return F.expr(f"max_by(struct({', '.join(columns)}), CASE WHEN {condition} THEN struct({', '.join(order)}) END)")
 
 
-def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key by ``order``.
+def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str], keep_order: bool = True) -> DataFrame:
+    """The last row of each key by ``order``, whose columns are left out unless ``keep_order``.
 
     This is an aggregate, not a window, so each task sends one row per key however often it repeats.
     """
-    others = [column for column in rows.columns if column not in key]
+    others = [column for column in rows.columns if column not in key and (keep_order or column not in order)]
     return rows.groupBy(*key).agg(last_where("true", others, order).alias("last")).select(*key, "last.*")
 
 

@@ -191,13 +191,13 @@ class Intake:
         lines = self._accepted(METRICS).selectExpr(
             "parent_id AS job_id", "event_timestamp AS metric_timestamp", *USAGES, *ARRIVAL
         )
-        return latest(lines, ["job_id", "metric_timestamp"], ARRIVAL)
+        return latest(lines, ["job_id", "metric_timestamp"], ARRIVAL, keep_order=False)
 
     def _logs(self) -> DataFrame:
         lines = self._accepted(LOGS).selectExpr(
             "parent_id AS job_id", "log_sequence", "message AS log_text", "event_timestamp AS created_at", *ARRIVAL
         )
-        return latest(lines, ["job_id", "log_sequence"], ARRIVAL)
+        return latest(lines, ["job_id", "log_sequence"], ARRIVAL, keep_order=False)
 
     def _with_ids(self, record: str, winners: DataFrame, feed: str) -> DataFrame:
         """A key has its stored id, else the one that the key map reserves for it, else a new one."""

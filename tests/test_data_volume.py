@@ -8,6 +8,7 @@ from tallyhouse.model.store import STORE_TABLES
 from tallyhouse.operators import joins
 from tallyhouse.operators.as_of import Versions
 from tallyhouse.operators.merge import INSERTED, UPDATED, upsert
+from tallyhouse.operators.rows import latest
 from tallyhouse.plans.runs import load_store
 from tallyhouse.plans.summaries import compare_states
 from tallyhouse.sources.csv_feeds import FeedError, read_feed, write_feed
@@ -172,3 +173,8 @@ def test_lines_carry_no_copy_of_their_parent_key_through_the_shuffle(spark, watc
     assert found == [(0, 7), (1, None), (2, None)]
     shuffles = [step["simpleString"] for step in activity.plan_steps if step["nodeName"] == "Exchange"]
     assert any("trim(buyer_email" in shuffle for shuffle in shuffles)
+
+
+def test_the_latest_rows_can_leave_their_order_behind(spark):
+    rows = frame(spark, "key string, turn int, value string", [("a", 1, "x"), ("a", 2, None), (None, 1, "y")])
+    assert rows_of(latest(rows, ["key"], ["turn"], keep_order=False)) == [(None, "y"), ("a", None)]
