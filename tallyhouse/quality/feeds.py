@@ -12,7 +12,7 @@ from tallyhouse.lazy import Tables
 from tallyhouse.model.entities import ENTITIES, LOGS, PARENTS, TRIMMED_COLUMNS, Entity, Link, entities_of, per_entity
 from tallyhouse.model.feeds import FEEDS
 from tallyhouse.model.table import TIME
-from tallyhouse.operators.joins import broadcast_if_small, lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup, sieved
 from tallyhouse.operators.ordered import Span, in_order, max_of
 from tallyhouse.operators.rows import union_all
 from tallyhouse.session import materialize
@@ -95,9 +95,9 @@ def key_conflicts(feeds: Tables) -> Findings:
     repeated = broadcast_if_small(tallies.where("key IS NOT NULL").select(*place))
     suspects = materialize(
         union_all(
-            lines.join(repeated, place).select(
-                *place, "content", "line_id", row_json(FEEDS[feed].columns).alias("line")
-            )
+            sieved(lines, repeated)
+            .join(repeated, place)
+            .select(*place, "content", "line_id", row_json(FEEDS[feed].columns).alias("line"))
             for feed, lines in keyed.items()
         )
     )

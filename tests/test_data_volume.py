@@ -11,6 +11,7 @@ from tallyhouse.operators.merge import INSERTED, UPDATED, upsert
 from tallyhouse.operators.rows import latest
 from tallyhouse.plans.runs import load_store
 from tallyhouse.plans.summaries import compare_states
+from tallyhouse.quality.feeds import key_conflicts
 from tallyhouse.sources.csv_feeds import FeedError, read_feed, write_feed
 from tallyhouse.store.intake import Intake
 from tallyhouse.store.load import merge_table, open_store, stored_tables
@@ -178,3 +179,14 @@ def test_lines_carry_no_copy_of_their_parent_key_through_the_shuffle(spark, watc
 def test_the_latest_rows_can_leave_their_order_behind(spark):
     rows = frame(spark, "key string, turn int, value string", [("a", 1, "x"), ("a", 2, None), (None, 1, "y")])
     assert rows_of(latest(rows, ["key"], ["turn"], keep_order=False)) == [(None, "y"), ("a", None)]
+
+
+def test_only_lines_of_repeated_keys_are_shuffled_however_many_keys_repeat(spark, watch):
+    feeds = {name: feed.of(spark) for name, feed in FEEDS.items()}
+    feeds["feed_users"] = user_lines(spark, 1000, email="'u' || id % 990", name=LONG_TEXT)
+    with watch as activity:
+        findings = key_conflicts(feeds)
+        summary, lines = rows_of(findings.summary.drop("batch_ts")), rows_of(findings.lines.select("line_id"))
+    assert summary == [("users", 1000, 990, 10, 10)]
+    assert lines == [(number,) for number in (*range(10), *range(990, 1000))]
+    assert activity.shuffled_bytes < 300_000
